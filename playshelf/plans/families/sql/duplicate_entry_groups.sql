@@ -1,11 +1,12 @@
 WITH RECURSIVE marked AS (
     SELECT
         id, release_date,
-        nullif(trim(regexp_replace(lower(name), '[ \t\n\r]+', ' ', 'g'), ' '), '') AS title,
+        nullif(trim(regexp_replace(lower_name, '[ \t\n\r]+', ' ', 'g'), ' '), '') AS title,
         nullif(cover_image_id, '') AS image_id
     FROM ${current_games}
     JOIN (SELECT DISTINCT id, updated_at, cover_image_id FROM ${source_games_load})
         USING (id, updated_at)
+    LEFT JOIN ${lower_names} USING (name)
 ),
 linked AS (
     SELECT a.id, b.id AS other FROM marked AS a JOIN marked AS b USING (title, release_date)

@@ -20,7 +20,7 @@ def run_sql(data_dir: str | Path, text: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(text).to_arrow_table()
+        return database.sql(text).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
