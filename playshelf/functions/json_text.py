@@ -1,7 +1,7 @@
 """Strict reading of JSON text.
 
 Spark's JSON readers are lenient: they ignore text after the first value, accept single quotes, turn
-"12" into 12 and give up on a whole array for one odd element. Here a text is either valid JSON or
+12 into "12" and give up on a whole array for one odd element. Here a text is either valid JSON or
 null, and a value of the wrong kind is null without affecting its neighbours.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
+STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "parse_error",
@@ -22,14 +22,6 @@ _UNESCAPED = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_ID_ARRAY = rf"\A\[{_ID}(?:, ?{_ID})*+\]\z"
 _PLAIN_COVER = rf'\A\{{"id":{_ID},"image_id":{_UNESCAPED},"url":{_UNESCAPED}\}}\z'
 
-# Everything up to the next fraction of zeros (the ".0" of 7.0) that lies outside a string.
-_UP_TO_ZERO_FRACTION = r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE])))*+\.0++'
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
 
 def parse_strictly(text: Column, data_type: str) -> Column:
     """`text` as `data_type`; null unless it is exactly one valid JSON value of that type."""
@@ -37,7 +29,7 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     wrapped = F.concat(F.lit('{"text_value":['), text, F.lit('],"text_ended":true}'))
     schema = f"text_value array<{data_type}>, text_ended boolean, parse_error string"
     return _bind(
-        F.from_json(wrapped, schema, _STRICT),
+        F.from_json(wrapped, schema, STRICT_OPTIONS),
         lambda parsed: F.when(
             parsed.text_ended & parsed.parse_error.isNull() & (F.size(parsed.text_value) == 1),
             parsed.text_value[0],
@@ -45,19 +37,25 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     )
 
 
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array as variants; null if `text` is anything else."""
-    return parse_strictly(text, "array<variant>")
-
+def element_texts(text: Column) -> Column:
+    """The elements of a JSON array as compact texts; null if `text` is no valid array.
 
-def keep_zero_fractions(text: Column) -> Column:
-    """Respell 7.0 as 7.0e0, because a variant would otherwise print it as the integer 7."""
-    return F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")
+    Exactly the objects start with a brace, and a JSON null is null.
+    """
+    # Spark takes the quotes off an element that is a string. Where that could make one look like
+    # an object, a second parse finds the strings and puts their quotes back.
+    texts = parse_strictly(text, "array<string>")
+    requoted = F.zip_with(
+        texts,
+        parse_strictly(text, "array<variant>"),
+        lambda bare, value: F.when(_is_string(value), F.to_json(value)).otherwise(bare),
+    )
+    return F.coalesce(F.when(text.contains('"{') | text.contains('"\\u007'), requoted), texts)
 
 
-def member(value: Column, name: str) -> Column:
-    """The member `name` of a variant; null if it is absent or the variant is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def is_object(element_text: Column) -> Column:
+    """Whether one of `element_texts` is an object."""
+    return element_text.startswith("{")
 
 
 def as_integer(value: Column) -> Column:
@@ -65,20 +63,9 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-def as_double(value: Column) -> Column:
-    """A variant as the nearest double, if it is any JSON number."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.cast("double"))
-
-
 def as_string(value: Column) -> Column:
     """A variant as unescaped text, if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_json(value: Column) -> Column:
-    """A variant of any kind as JSON text; a JSON null becomes null."""
-    return F.nullif(F.to_json(value), F.lit("null"))
+    return F.when(_is_string(value), value.cast("string"))
 
 
 def json_kind(variant_schema: Column) -> Column:
@@ -100,7 +87,7 @@ def id_array(text: Column) -> Column:
     The result is null if `text` is no valid JSON array.
     """
     plain = F.split(F.btrim(text, F.lit("[]")), ",").cast("array<bigint>")
-    parsed = F.transform(array_elements(text), as_integer)
+    parsed = F.transform(parse_strictly(text, "array<variant>"), as_integer)
     return F.when(text.rlike(_PLAIN_ID_ARRAY), plain).when(text.isNotNull(), parsed)
 
 
@@ -125,5 +112,14 @@ def cover_struct(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_COVER), plain).when(text.isNotNull(), parsed)
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
 def _nth_quoted(text: Column, number: int) -> Column:
     return F.substring_index(F.substring_index(text, '"', 2 * number), '"', -1)

@@ -4,7 +4,8 @@ from playshelf.plans.families.duplicates import duplicate_entry_groups
 from playshelf.plans.families.lineage import family_rollup, game_family_roots
 from playshelf.plans.families.related import related_games
 from playshelf.plans.history.archives import popularity_backfill, popularity_history_compaction
-from playshelf.plans.history.loads import games_field_addition, games_load_diff, load_volume_monitor
+from playshelf.plans.history.fields import games_field_addition
+from playshelf.plans.history.loads import games_load_diff, load_volume_monitor
 from playshelf.plans.history.refresh import dashboard_incremental_refresh
 from playshelf.plans.history.upserts import games_upsert, popularity_upsert
 from playshelf.plans.history.versions import (
@@ -57,7 +58,8 @@ from playshelf.plans.sketches.estimates import (
     approx_score_quantiles,
     approx_scored_games,
 )
-from playshelf.plans.warehouse.checks import documented_columns_audit, model_checks
+from playshelf.plans.warehouse.checks import model_checks
+from playshelf.plans.warehouse.dictionary import documented_columns_audit
 from playshelf.plans.warehouse.facets import game_facet_links, game_name_lists
 from playshelf.plans.warehouse.models import (
     games_dashboard,

@@ -1,7 +1,7 @@
 """Walks along parent links of any depth, with loops allowed.
 
-Both operators use pointer jumping: every pass doubles the distance that a link spans, so a chain of
-depth d takes about log2(d) passes and no pass holds more than one row per node. Each pass joins
+Both operators use pointer jumping: every pass at least doubles the distance that a link spans, so a
+chain of depth d takes about log2(d) passes, none with more than one row per node. Each pass joins
 written tables, which lets adaptive execution split the children of a very large parent.
 """
 
@@ -11,8 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.split_windows import Over, with_timeline_aggregates
-from playshelf.sources.scratch import materialize
+from playshelf.operators.split_windows import Over, SplitWindow, find_hot_keys
+from playshelf.sources.scratch import materialize, materialize_parts
+
+# Three jumps between writes take a walk four times as far.
+_JUMPS_PER_PASS = 3
 
 # A very long loop is handled in stretches of this many nodes.
 _LOOP_STRETCH = 100_000
@@ -27,24 +30,25 @@ def find_roots(links: DataFrame) -> DataFrame:
     walks = materialize(
         links.selectExpr("id", "parent AS root", "1L AS depth", "false AS ended"), "walks"
     )
-    finished = []
+    finished = walks.limit(0)
     while True:
-        onward = reduce(DataFrame.union, finished, walks).toDF("root", "next", "more", "next_ended")
-        stepped = walks.join(onward, "root", "left").selectExpr(
-            "id",
-            "coalesce(next, root) AS root",
-            "depth + coalesce(more, 0) AS depth",
-            "coalesce(next_ended, true) AS ended",
-        )
-        stepped = materialize(stepped, "walks")
-        finished.append(stepped.where("ended"))
-        walks = stepped.where("NOT ended")
-        ended, total = stepped.agg(F.count_if("ended"), F.count("*")).first()
+        onward = finished.union(walks).toDF("root", "next", "more", "next_ended")
+        for _ in range(_JUMPS_PER_PASS):
+            walks = walks.join(onward, "root", "left").selectExpr(
+                "id",
+                "coalesce(next, root) AS root",
+                "depth + coalesce(more, 0) AS depth",
+                "coalesce(next_ended, true) AS ended",
+            )
+        parts = materialize_parts(walks, "walks", "if(ended, 'ended', 'open')")
+        if "ended" in parts:
+            finished = finished.union(parts["ended"])
+        if "open" not in parts:
+            return finished.drop("ended")
+        walks = parts["open"]
         # Depths have no gaps: once a pass ends no walk, only endless ones are left.
-        if ended in (0, total):
-            break
-    endless = walks.selectExpr("id", "NULL AS root", "NULL AS depth", "ended")
-    return reduce(DataFrame.union, [*finished, endless]).drop("ended")
+        if "ended" not in parts:
+            return finished.drop("ended").union(walks.selectExpr("id", "NULL", "NULL"))
 
 
 def descendant_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -57,7 +61,9 @@ def descendant_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     sums = ["members", *amounts]
     nodes = materialize(nodes.selectExpr("id", "parent", "1L AS members", *amounts), "nodes")
     # `lowest` is the smallest id among the next `stride` nodes of the walk; it names a loop.
-    state = nodes.selectExpr("*", "parent AS jump", "0L AS levels", "id AS lowest", "0L AS to_lowest")
+    state = nodes.selectExpr(
+        "*", "parent AS jump", "0L AS levels", "id AS lowest", "0L AS to_lowest"
+    )
     finished, stride = [], 1
     while True:
         state = materialize(_double_reach(state, sums, stride), "subtrees")
@@ -127,11 +133,10 @@ def _loop_totals(
     )
     # `farthest` is measured to the loop's lowest node. A tree nearer to that node than this one
     # lies ahead, and has to go all the way around.
-    return with_timeline_aggregates(
+    stretch = f"to_lowest div {_LOOP_STRETCH}"
+    loop = SplitWindow("lowest", find_hot_keys(trees, "lowest"), stretch, order=["to_lowest"])
+    return loop.aggregate(
         trees,
-        ["lowest"],
-        ["to_lowest"],
-        _LOOP_STRETCH,
         length=Over("all", "sum", F.lit(1)),
         farthest_of_all=Over("all", "max", "farthest"),
         farthest_ahead=Over("before", "max", "farthest"),

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's whole row with the greatest `order` columns; null is lowest.
 
-    This is an aggregate, so every task sends at most one row per key into the shuffle.
+    Spark applies the limit of one row in every task before the shuffle (WindowGroupLimit), so a
+    key with very many rows sends only one per task.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(latest).select(*columns)
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")

@@ -1,16 +1,21 @@
 """Window aggregates for groups that may be too large for one task.
 
-A plain window sends all rows of a group to one task. Here each group is cut into pieces. Only one
-summary row per piece passes through the group's window, and the outcome is joined back by piece.
+A plain window sends all rows of a key to one task. Here the rows of hot keys are cut into pieces.
+Only one summary row per piece passes through the key's window, and is then joined back by piece.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_PIECE = "_piece"
+# A key with fewer rows is never worth splitting.
+MIN_HOT_ROWS = 100_000
+
+# The most counters that Spark allows a frequent-items sketch.
+_MAX_COUNTERS = 1_000_000
 
 # Per aggregate: how to reduce rows, and how to combine two partial results that may be null.
 _FUNCTIONS = {
@@ -21,44 +26,80 @@ _FUNCTIONS = {
 
 
 class Over(NamedTuple):
-    """An aggregate of `value` over all rows of the group, or those before or after the row."""
+    """An aggregate of `value` over all rows of the key, or those before or after the row."""
 
     frame: Literal["all", "before", "after"]
     function: Literal["min", "max", "sum"]
     value: Column | str
 
 
-def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Over
-) -> DataFrame:
-    """Add aggregates over all rows with the same non-null `keys`.
+def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The values of `key` that would fill half an average shuffle partition on their own.
 
-    Groups are salted by `spread_by`, a column with many different values in a large group.
+    One scan of that column feeds a fixed-size sketch. Its error affects balance, never results.
     """
-    if any(aggregate.frame != "all" for aggregate in aggregates.values()):
-        raise ValueError("salted pieces have no order; use with_timeline_aggregates")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _aggregate_by_piece(rows, keys, F.pmod(F.xxhash64(spread_by), salts), [], aggregates)
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = f"approx_top_k({key}, {most}, {min(20 * most, _MAX_COUNTERS)})"
+    total, commonest = rows.selectExpr("count(*)", sketch).first()
+    limit = max(MIN_HOT_ROWS, total / most)
+    return [value for value, count in commonest if count > limit and value is not None]
 
 
-def with_timeline_aggregates(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: int, **aggregates: Over
-) -> DataFrame:
-    """Add aggregates over the earlier, later or all rows with the same non-null `keys`.
+@dataclass(frozen=True)
+class SplitWindow:
+    """A window over the rows of each `key`, in which `hot_keys` are cut up by `piece`.
 
-    The first `order` column is a non-null integer, such as epoch seconds; any others break its
-    ties. No task needs more of a group than the rows within one `span` of that column.
+    `piece` is a non-null SQL expression. For the frames 'before' and 'after' it must not decrease
+    along `order`, like the day of a time; for 'all' it may be any salt.
     """
-    return _aggregate_by_piece(rows, keys, F.expr(f"{order[0]} div {span}"), order, aggregates)
+
+    key: str
+    hot_keys: Sequence[int]
+    piece: str
+    order: Sequence[str] = ()
+
+    def aggregate(self, rows: DataFrame, **aggregates: Over) -> DataFrame:
+        """Add a column for each aggregate."""
+        if not self.hot_keys:
+            return rows.withColumns(self._within([self.key], aggregates))
+
+        is_hot = F.col(self.key).isin(*self.hot_keys)
+        cut = rows.withColumn("_piece", F.when(is_hot, F.expr(self.piece)).otherwise(0))
+        piece_key = [self.key, "_piece"]
+        within_piece = self._within(piece_key, aggregates)
+        per_piece, across_pieces, combined = [], [], []
+        for name, (frame, function, value) in aggregates.items():
+            reduce, combine = _FUNCTIONS[function]
+            per_piece.append(reduce(value).alias(name))
+            other_pieces = _frame([self.key], ["_piece"], frame)
+            across_pieces.append(reduce(name).over(other_pieces).alias(name))
+            merge = F.coalesce if frame == "all" else combine
+            combined.append(merge(F.col(name), within_piece[name]).alias(name))
+        summaries = cut.where(is_hot).groupBy(*piece_key).agg(*per_piece)
+        carried = cut.join(summaries.select(*piece_key, *across_pieces), piece_key, "left")
+        return carried.select(*rows.columns, *combined)
+
+    def _within(self, keys: Sequence[str], aggregates: dict[str, Over]) -> dict[str, Column]:
+        return {
+            name: _FUNCTIONS[function][0](value).over(_frame(keys, self.order, frame))
+            for name, (frame, function, value) in aggregates.items()
+        }
 
 
 def as_of_join(
-    events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str, span: int
+    events: DataFrame,
+    states: DataFrame,
+    key: str,
+    *,
+    event_time: str,
+    state_time: str,
+    hot_keys: Sequence[int],
+    span: int,
 ) -> DataFrame:
     """Add to each event the columns of its key's latest state that is not after it, else nulls.
 
-    `states` has one row per key and time. Events and states are merged into one timeline, so the
-    work grows with their sum, not with their product.
+    `states` has one row per key and integer time. Events and states are merged into one timeline,
+    so the work grows with their sum, not their product. Hot keys are cut every `span` of time.
     """
     state = F.struct(state_time, *[c for c in states.columns if c not in (key, state_time)])
     changes = states.select(
@@ -67,37 +108,12 @@ def as_of_join(
     timeline = events.withColumns({"_time": F.col(event_time), "_event": F.lit(True)}).unionByName(
         changes, allowMissingColumns=True
     )
-    filled = with_timeline_aggregates(
-        timeline, [key], ["_time", "_event"], span, _in_force=Over("before", "max", "_state")
-    )
+    window = SplitWindow(key, hot_keys, f"_time div {span}", order=["_time", "_event"])
+    filled = window.aggregate(timeline, _in_force=Over("before", "max", "_state"))
     return filled.where("_event").select(*events.columns, "_in_force.*")
 
 
-def _aggregate_by_piece(
-    rows: DataFrame,
-    keys: Sequence[str],
-    piece: Column,
-    order: Sequence[str],
-    aggregates: dict[str, Over],
-) -> DataFrame:
-    piece_keys = [*keys, _PIECE]
-    per_piece, across_pieces, combined = [], [], []
-    for name, (frame, function, value) in aggregates.items():
-        reduce, combine = _FUNCTIONS[function]
-        per_piece.append(reduce(value).alias(name))
-        across_pieces.append(reduce(name).over(_window(keys, [_PIECE], frame)).alias(name))
-        if frame == "all":
-            combined.append(name)
-        else:
-            within_piece = reduce(value).over(_window(piece_keys, order, frame))
-            combined.append(combine(F.col(name), within_piece).alias(name))
-
-    cut = rows.withColumn(_PIECE, piece)
-    summaries = cut.groupBy(*piece_keys).agg(*per_piece).select(*piece_keys, *across_pieces)
-    return cut.join(summaries, piece_keys, "left").select(*rows.columns, *combined)
-
-
-def _window(keys: Sequence[str], order: Sequence[str], frame: str) -> WindowSpec:
+def _frame(keys: Sequence[str], order: Sequence[str], frame: str) -> WindowSpec:
     window = Window.partitionBy(*keys)
     if frame == "all":
         return window

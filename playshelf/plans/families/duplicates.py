@@ -7,11 +7,14 @@ from playshelf.functions.dates import utc_date
 from playshelf.functions.json_text import cover_struct
 from playshelf.functions.text import normalized_title
 from playshelf.operators.components import smallest_connected
-from playshelf.operators.split_windows import Over, with_group_aggregates
+from playshelf.operators.split_windows import Over, SplitWindow, find_hot_keys
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
 
+# A huge group is counted in this many parts.
+_SALTS = 4096
+
 
 def duplicate_entry_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the entries that are probably one game, so that the views can show it once."""
@@ -43,9 +46,9 @@ def group_duplicates(games: DataFrame) -> DataFrame:
     groups = members.join(merged, "hub", "left").selectExpr(
         "game_id", "coalesce(root, hub) AS group_id"
     )
-    return with_group_aggregates(
-        groups, ["group_id"], "game_id", group_size=Over("all", "sum", F.lit(1))
-    )
+    salt = f"pmod(xxhash64(game_id), {_SALTS})"
+    group = SplitWindow("group_id", find_hot_keys(groups, "group_id"), salt)
+    return group.aggregate(groups, group_size=Over("all", "sum", F.lit(1)))
 
 
 def _identifying_marks(games: DataFrame) -> DataFrame:

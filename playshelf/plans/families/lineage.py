@@ -24,19 +24,16 @@ def trace_roots(games: DataFrame) -> DataFrame:
     known = current.selectExpr("id AS parent")
     links = current.selectExpr("id", "parent_game AS parent").join(known, "parent", "left_semi")
     walked = find_roots(links)
-    tops = current.join(walked, "id", "left_anti").selectExpr("id", "id AS root", "0L AS depth")
-    return (
-        walked.union(tops)
-        .join(current.withColumnRenamed("id", "root"), "root", "left")
-        .selectExpr(
-            "id AS game_id",
-            "root AS root_id",
-            "name AS root_name",
-            "int(depth) AS depth",
-            """CASE WHEN root IS NULL THEN 'loop'
-                    WHEN parent_game IS NULL THEN 'rooted'
-                    ELSE 'dangling' END AS outcome""",
-        )
+    descendants = walked.join(current.withColumnRenamed("id", "root"), "root", "left")
+    roots = current.join(walked, "id", "left_anti").selectExpr("*", "id AS root", "0L AS depth")
+    return descendants.unionByName(roots).selectExpr(
+        "id AS game_id",
+        "root AS root_id",
+        "name AS root_name",
+        "int(depth) AS depth",
+        """CASE WHEN root IS NULL THEN 'loop'
+                WHEN parent_game IS NULL THEN 'rooted'
+                ELSE 'dangling' END AS outcome""",
     )
 
 

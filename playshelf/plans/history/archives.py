@@ -9,11 +9,12 @@ from playshelf.functions.dates import utc_date
 from playshelf.metrics import SITE, STORE
 from playshelf.plans.warehouse.popularity import source_scores
 from playshelf.sources.inputs import read_table
+from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
 # Each step of a backfill scans the history once; a stop loses the step in progress only.
-LOADS_PER_STEP = 7
+LOADS_PER_STEP = 14
 
 _READING = (
     "id",
@@ -29,32 +30,29 @@ def popularity_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: Sequence[str] = ()
 ) -> DataFrame:
     """Build the ten scores for every past load that lacks them, and for the loads in `rebuild`."""
-    table = scores_by_load_table(spark, output_folder(spark, output_dir))
-    backfill_scores(table, read_table(spark, data_dir, "popularity_history"), rebuild)
-    return table.read()
-
-
-def scores_by_load_table(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, f"{root}/history/scores_by_load", ("load", F.col("load_id")))
+    path = f"{output_folder(spark, output_dir)}/history/scores_by_load"
+    history = read_table(spark, data_dir, "popularity_history")
+    return backfill_scores(PartitionedTable(spark, path, BY_LOAD), history, rebuild)
 
 
 def backfill_scores(
-    table: StoredTable,
+    table: PartitionedTable,
     history: DataFrame,
     rebuild: Collection[str] = (),
     loads_per_step: int = LOADS_PER_STEP,
-) -> list[str]:
-    """Write the folders of the unfinished loads, oldest first, and return those loads."""
+) -> DataFrame:
+    """Write the folders of the unfinished loads, oldest first, and return the whole table.
+
+    A load's folder appears only when it is complete, so the folders are the record of progress.
+    """
     scores = source_scores(history, STORE, SITE, per=("load_id",))
     finished = set(table.partitions()) - set(rebuild)
     loads = {load for (load,) in history.select("load_id").distinct().collect()}
     pending = sorted(loads - finished)
     for start in range(0, len(pending), loads_per_step):
         step = pending[start : start + loads_per_step]
-        table.replace_partitions(scores.where(F.col("load_id").isin(step)), step)
-    if not table.exists():
-        table.replace(scores)
-    return pending
+        table.replace_partitions(scores.where(F.col("load_id").isin(step)))
+    return table.read(schema=scores.schema)
 
 
 def popularity_history_compaction(
@@ -66,9 +64,10 @@ def popularity_history_compaction(
     """
     history = read_table(spark, data_dir, "popularity_history")
     path = f"{output_folder(spark, output_dir)}/history/popularity_archive"
-    table = StoredTable(spark, path, ("day", F.col("calculated_on")))
-    archive = compact_readings(history).hint("rebalance", "calculated_on")
-    return table.replace(archive, check=lambda written: require_all_copies(written, history))
+    table = StoredTable(spark, path, Partitioning("day", "calculated_on"))
+    return table.replace(
+        compact_readings(history), check=lambda written: require_all_copies(written, history)
+    )
 
 
 def compact_readings(history: DataFrame) -> DataFrame:

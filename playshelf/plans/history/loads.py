@@ -1,6 +1,6 @@
-"""Compare whole loads: their games, their columns and their volume."""
+"""Compare whole loads: their games and their volume."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.text import names_where
 from playshelf.plans.games import current_games, newest_load
-from playshelf.sources.inputs import read_all_columns, read_table, read_tables
-from playshelf.sources.scratch import output_folder
-from playshelf.sources.stored import StoredTable
+from playshelf.sources.inputs import read_table, read_tables
 
 # A load with fewer ids than this share of the load before it was probably cut short.
 MIN_PERCENT_OF_PREVIOUS = 80
@@ -45,54 +43,6 @@ def diff_games(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def games_field_addition(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Add a load with new columns to the stored earlier loads, and profile each column per load."""
-    earlier = read_all_columns(spark, data_dir, "games_history")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/history/game_loads")
-    if not table.exists():
-        table.replace(earlier)
-    add_load(table, read_all_columns(spark, data_dir, "games"))
-    return profile_columns(table.read(), earlier.columns)
-
-
-def add_load(table: StoredTable, load: DataFrame) -> None:
-    """Append a load, unless this was done before. The stored files are not rewritten."""
-    # Rows patched by hand carry another id, so a load is known by the span of its ids.
-    name = list(load.agg(F.min("load_id"), F.max("load_id")).first())
-    added = table.properties().get("added_loads", [])
-    if name not in added:
-        table.append(load, {"added_loads": [*added, name]})
-
-
-def profile_columns(loads: DataFrame, original: Collection[str]) -> DataFrame:
-    """Per load and column: rows, filled rows, exact distinct values, and whether it was added.
-
-    Cells are unpivoted into one slot per data type, so that one shuffle serves all columns.
-    """
-    types = {name: data_type for name, data_type in loads.dtypes if name != "load_id"}
-    slots = {data_type: f"slot_{n}" for n, data_type in enumerate(sorted(set(types.values())))}
-    cells = ", ".join(
-        f"{number}, " + ", ".join(f"`{name}`" if own == slot else "NULL" for slot in slots)
-        for number, (name, own) in enumerate(types.items())
-    )
-    cell = ["number", *slots.values()]
-    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
-    return (
-        loads.selectExpr("load_id", f"stack({len(types)}, {cells}) AS ({', '.join(cell)})")
-        .groupBy("load_id", *cell)
-        .count()
-        .groupBy("load_id", F.lit(list(types))[F.col("number")].alias("column_name"))
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr(f"sum(if({filled}, count, 0)) AS filled_rows"),
-            F.expr(f"count_if({filled}) AS distinct_values"),
-        )
-        .withColumn("added", ~F.col("column_name").isin(*original))
-    )
-
-
 def load_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each load with the one before, to catch a load that was cut short."""
     names = ("games_history", "popularity_history")
@@ -102,29 +52,39 @@ def load_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_volume(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and load: its rows and ids, the ids gained and lost, and whether it shrank.
 
-    Copies are counted first, so both windows hold one row per load at most.
+    Neighbouring ids are packed into bitmaps before the shuffle, which also folds copies. Both
+    windows therefore hold one row per load at most.
     """
     labelled = [t.select(F.lit(n).alias("table_name"), "load_id", "id") for n, t in tables.items()]
-    sightings = Window.partitionBy("table_name", "id").orderBy("load_id")
-    loads = Window.partitionBy("table_name").orderBy("load_id")
-    # The ids of a load that were seen most recently are carried over if that was in the load before.
-    follows = F.col("last_seen") == F.lag("load_id").over(loads)
-    return (
+    sightings = Window.partitionBy("table_name", "block").orderBy("load_id")
+    blocks = (
         reduce(DataFrame.union, labelled)
-        .groupBy("table_name", "load_id", "id")
-        .count()
+        .groupBy("table_name", "load_id", F.expr("shiftright(id, 6) AS block"))
+        .agg(F.expr("count(*) AS row_count"), F.expr("bit_or(shiftleft(1L, int(id & 63))) AS ids"))
         .withColumn("last_seen", F.lag("load_id").over(sightings))
-        .groupBy("table_name", "load_id", "last_seen")
-        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS ids"))
+        .withColumn("ids_last_seen", F.lag("ids").over(sightings))
+    )
+    loads = (
+        blocks.groupBy("table_name", "load_id", "last_seen")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(bit_count(ids)) AS distinct_ids"),
+            F.expr("sum(bit_count(ids & ids_last_seen)) AS seen_again"),
+        )
         .groupBy("table_name", "load_id")
         .agg(
             F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(ids) AS distinct_ids"),
+            F.expr("sum(distinct_ids) AS distinct_ids"),
             F.expr("max(last_seen) AS last_seen"),
-            F.expr("max_by(ids, last_seen) AS recent_ids"),
+            F.expr("max_by(seen_again, last_seen) AS seen_again"),
         )
-        .withColumn("carried", F.when(follows, F.col("recent_ids")).otherwise(0))
-        .withColumn("previous_ids", F.lag("distinct_ids", default=0).over(loads))
+    )
+    # Ids that are seen again are carried over only if they were last seen in the load before.
+    in_order = Window.partitionBy("table_name").orderBy("load_id")
+    follows = F.col("last_seen") == F.lag("load_id").over(in_order)
+    return (
+        loads.withColumn("carried", F.when(follows, F.col("seen_again")).otherwise(0))
+        .withColumn("previous_ids", F.lag("distinct_ids", default=0).over(in_order))
         .selectExpr(
             "table_name",
             "load_id",

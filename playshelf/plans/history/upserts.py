@@ -1,15 +1,25 @@
 """Merge the newest load into stored tables, without letting stale rows overwrite newer ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.operators.latest import latest_per_key
 from playshelf.plans.scores import SERIES, readings
 from playshelf.sources.inputs import read_tables
-from playshelf.sources.keyed import KeyedTable
-from playshelf.sources.scratch import materialize, output_folder
+from playshelf.sources.scratch import output_folder
+from playshelf.sources.stored import StoredTable
+
+# Readings rank by their time, null lowest, and then by their value.
+_READING_ORDER = ["calculated_at", "value"]
 
-_CHANGES = "action IN ('inserted', 'updated')"
+_ACTION = """
+    CASE WHEN stored IS NULL THEN 'inserted'
+         WHEN incoming IS NULL THEN 'absent'
+         WHEN incoming > stored THEN 'updated'
+         WHEN incoming = stored THEN 'unchanged'
+         ELSE 'stale' END AS action"""
 
 
 def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,28 +28,10 @@ def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     If the table does not exist yet, it starts from the history.
     """
     history, games = read_tables(spark, data_dir, "games_history", "games")
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/merged/games", ["id"])
-    table.create(latest_per_key(history, ["id"], ["updated_at", "load_id"]))
-    actions = merge_games(table, games)
-    return table.read().join(actions, "id").select(*games.columns, "action")
-
-
-def merge_games(table: KeyedTable, games: DataFrame) -> DataFrame:
-    """Store the games that are new or newer than their stored row, adding any new columns.
-
-    Returns id and action: 'inserted', 'updated', 'unchanged', 'stale' or 'absent' from the load.
-    """
-    stored = table.read().selectExpr("id", "updated_at AS stored_at")
-    incoming = games.groupBy("id").agg(F.max("updated_at").alias("incoming_at"))
-    action = """
-        CASE WHEN stored_at IS NULL THEN 'inserted'
-             WHEN incoming_at IS NULL THEN 'absent'
-             WHEN incoming_at > stored_at THEN 'updated'
-             WHEN incoming_at = stored_at THEN 'unchanged'
-             ELSE 'stale' END AS action"""
-    actions = materialize(stored.join(incoming, "id", "full").selectExpr("id", action), "actions")
-    table.replace_keys(actions.where(_CHANGES), latest_per_key(games, ["id"], ["updated_at"]))
-    return actions
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/merged/games")
+    if not table.exists():
+        table.replace(latest_per_key(history, ["id"], ["updated_at", "load_id"]))
+    return upsert(table, games, ["id"], ["updated_at"])
 
 
 def popularity_upsert(
@@ -47,31 +39,35 @@ def popularity_upsert(
 ) -> DataFrame:
     """Merge the newest load into the table of latest readings, and return it with each action.
 
-    If the table does not exist yet, it starts from the history.
+    If the table does not exist yet, it starts from the history. A series is 'inserted', 'updated'
+    or 'kept'.
     """
-    history, newest = read_tables(spark, data_dir, "popularity_history", "popularity_primitives")
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/merged/popularity", SERIES)
-    table.create(latest_readings(history))
-    changes = merge_readings(table, newest).select(*SERIES, "action")
-    return table.read().join(changes, SERIES, "left").fillna({"action": "kept"})
-
-
-def merge_readings(table: KeyedTable, popularity: DataFrame) -> DataFrame:
-    """Store the readings that outrank the stored one, and return them as 'inserted' or 'updated'."""
-    stored = table.read().selectExpr(*SERIES, "struct(calculated_at, value) AS stored")
-    changes = materialize(
-        latest_readings(popularity)
-        .join(stored, SERIES, "left")
-        .where("stored IS NULL OR struct(calculated_at, value) > stored")
-        .withColumn("action", F.expr("if(stored IS NULL, 'inserted', 'updated')"))
-        .drop("stored"),
-        "changes",
+    history, newest = (
+        readings(records).select(*SERIES, "value", "calculated_at")
+        for records in read_tables(spark, data_dir, "popularity_history", "popularity_primitives")
     )
-    table.replace_keys(changes, changes.drop("action"))
-    return changes
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/merged/popularity")
+    if not table.exists():
+        table.replace(latest_per_key(history, SERIES, _READING_ORDER))
+    merged = upsert(table, newest, SERIES, _READING_ORDER)
+    return merged.replace(["absent", "unchanged", "stale"], "kept", subset="action")
 
 
-def latest_readings(popularity: DataFrame) -> DataFrame:
-    """Each series' highest reading, by calculated_at (null lowest) and then by value."""
-    rows = readings(popularity).select(*SERIES, "value", "calculated_at")
-    return latest_per_key(rows, SERIES, ["calculated_at", "value"])
+def upsert(
+    table: StoredTable, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """Store each key's highest incoming row if its `version` columns outrank the stored row's.
+
+    New columns are added. Returns the new table with each key's action: 'inserted', 'updated',
+    'unchanged', 'stale', or 'absent' from `incoming`. A nightly load is a full copy with changes
+    all over the table, so the table is rewritten in one pass and switched in one step.
+    """
+    both = incoming.withColumn("_stored", F.lit(False)).unionByName(
+        table.read().withColumn("_stored", F.lit(True)), allowMissingColumns=True
+    )
+    merged = table.replace(latest_per_key(both, keys, [*version, "_stored"]).drop("_stored"))
+    sides = both.groupBy(*keys).agg(
+        F.max(F.when(F.col("_stored"), F.struct(*version))).alias("stored"),
+        F.max(F.when(~F.col("_stored"), F.struct(*version))).alias("incoming"),
+    )
+    return merged.join(sides.selectExpr(*keys, _ACTION), list(keys))

@@ -1,17 +1,18 @@
 """A game through time: its validity periods, its release date's moves, its state at a reading.
 
-Timelines are split by day, so that a very busy game is spread over many tasks.
+The timeline of a very busy game is split by day. Versions and readings are first reduced to one
+per second, so a day has a bounded number of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import SECONDS_PER_DAY, utc_date
-from playshelf.operators.split_windows import Over, as_of_join, with_timeline_aggregates
+from playshelf.operators.split_windows import Over, SplitWindow, as_of_join, find_hot_keys
 from playshelf.plans.games import game_versions, status_id
 from playshelf.plans.scores import SERIES, dated_readings
 from playshelf.sources.inputs import read_table, read_tables
-from playshelf.sources.scratch import materialize, output_folder
+from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
 _TRACKED = ("name", "first_release_date", "game_status_id")
@@ -29,9 +30,10 @@ def validity_periods(history: DataFrame) -> DataFrame:
     """One row per id and run of versions with equal tracked values, in order of updated_at."""
     versions = game_versions(history.select("*", status_id()), *_TRACKED)
     unchanged = " AND ".join(f"{name} <=> previous.{name}" for name in _TRACKED)
-    starts = _with_previous(versions).where(f"previous IS NULL OR NOT ({unchanged})")
-    return _along_timeline(
-        materialize(starts.drop("previous"), "period-starts"),
+    timeline = _timeline(history)
+    starts = _with_previous(versions, timeline).where(f"previous IS NULL OR NOT ({unchanged})")
+    return timeline.aggregate(
+        starts.drop("previous"),
         earlier=Over("before", "sum", F.lit(1)),
         valid_to=Over("after", "min", "updated_at"),
     ).selectExpr(
@@ -58,7 +60,7 @@ def date_slips(history: DataFrame) -> DataFrame:
     )
     # The first move starts from the first date, and the last one ends on the last.
     slips = (
-        _with_previous(dated)
+        _with_previous(dated, _timeline(history))
         .where("day != previous.day")
         .groupBy("id")
         .agg(
@@ -94,17 +96,25 @@ def attach_game_state(popularity: DataFrame, history: DataFrame) -> DataFrame:
         utc_date("first_release_date").alias("release_day"),
     )
     joined = as_of_join(
-        moments, states, "game_id", "calculated_at", "version_updated_at", SECONDS_PER_DAY
+        moments,
+        states,
+        "game_id",
+        event_time="calculated_at",
+        state_time="version_updated_at",
+        hot_keys=find_hot_keys(popularity.select("game_id").union(history.select("id")), "game_id"),
+        span=SECONDS_PER_DAY,
     )
     days_to_release = F.datediff("release_day", utc_date("calculated_at"))
     return joined.withColumn("days_to_release", days_to_release).drop("release_day")
 
 
-def _with_previous(versions: DataFrame) -> DataFrame:
-    """Add `previous`, the game's version before this one as a struct; null for its first."""
-    others = [name for name in versions.columns if name not in ("id", "updated_at")]
-    return _along_timeline(versions, previous=Over("before", "max", F.struct("updated_at", *others)))
+def _timeline(history: DataFrame) -> SplitWindow:
+    day = f"updated_at div {SECONDS_PER_DAY}"
+    return SplitWindow("id", find_hot_keys(history, "id"), day, order=["updated_at"])
 
 
-def _along_timeline(versions: DataFrame, **aggregates: Over) -> DataFrame:
-    return with_timeline_aggregates(versions, ["id"], ["updated_at"], SECONDS_PER_DAY, **aggregates)
+def _with_previous(versions: DataFrame, timeline: SplitWindow) -> DataFrame:
+    """Add `previous`, the game's version before this one as a struct; null for its first."""
+    others = [name for name in versions.columns if name not in ("id", "updated_at")]
+    latest_earlier = Over("before", "max", F.struct("updated_at", *others))
+    return timeline.aggregate(versions, previous=latest_earlier)

@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.json_text import json_kind
-from playshelf.plans.landing.pages import (
-    HTTP_OK,
-    OFFSET_KEY,
-    RECORDS_PER_PAGE,
-    first_replies,
-    with_crawl_end,
-    with_elements,
-)
+from playshelf.functions.json_text import element_texts, is_object, json_kind, parse_strictly
+from playshelf.plans.landing.pages import RECORDS_PER_PAGE, first_replies, page_sizes, was_answered
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
 
+_OBJECT = "map<string, variant>"
+
 
 def page_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each resource's fields and their kinds, to reveal new fields and type conflicts."""
@@ -23,21 +18,12 @@ def page_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_fields(pages: DataFrame) -> DataFrame:
     """Count the objects of all good pages by resource, top-level field and kind of value."""
-    # The outer explode gives an object without members a row too, so that one pass over the bodies
-    # counts both the fields and the objects.
-    members = (
-        with_elements(pages.where(F.col("http_status") == HTTP_OK), exact_numbers=True)
-        .select("resource", F.explode_outer("elements").alias("element"))
-        .selectExpr("resource", "explode(array(try_cast(element AS map<string, variant>))) object")
-        .where("object IS NOT NULL")
-        .select("resource", F.posexplode_outer("object").alias("place", "field", "value"))
-    )
     # Nested types are cut off: they may differ for every record.
     outer_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("outer_type")
     tally = materialize(
-        members.groupBy("resource", "field", outer_type).agg(
-            F.expr("count(*) AS occurrences"), F.expr("count_if(coalesce(place, 0) = 0) AS objects")
-        ),
+        _members(pages)
+        .groupBy("resource", "field", outer_type)
+        .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(opens_object) AS objects")),
         "fields",
     )
     objects = tally.groupBy("resource").agg(F.sum("objects").alias("objects"))
@@ -51,6 +37,22 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
     )
 
 
+def _members(pages: DataFrame) -> DataFrame:
+    """One row per member of each object. An object without members has one with a null field."""
+    body = F.col("body")
+    at_once = parse_strictly(body, f"array<{_OBJECT}>")
+    one_by_one = F.transform(
+        element_texts(body), lambda text: F.when(is_object(text), F.from_json(text, _OBJECT))
+    )
+    return (
+        pages.where(was_answered())
+        .select("resource", F.explode(F.coalesce(at_once, one_by_one)).alias("object"))
+        .where("object IS NOT NULL")
+        .select("resource", F.posexplode_outer("object").alias("place", "field", "value"))
+        .selectExpr("resource", "field", "value", "coalesce(place, 0) = 0 AS opens_object")
+    )
+
+
 def page_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify that each crawl fetched every page up to its closing empty page."""
     return audit_crawls(read_table(spark, data_dir, "api_pages"))
@@ -61,39 +63,28 @@ def audit_crawls(pages: DataFrame, page_size: int = RECORDS_PER_PAGE) -> DataFra
 
     Missing pages are the expected ones less those found, so no list of offsets is built.
     """
-    sized = with_elements(pages).select(
-        "page_id", *OFFSET_KEY, F.array_size("elements").alias("element_count")
-    )
-    offsets = materialize(
-        first_replies(
-            sized,
-            F.expr("count(*) AS replies"),
-            F.expr("count_if(element_count IS NULL) AS bad_replies"),
-        ),
-        "offsets",
+    offsets = first_replies(
+        page_sizes(pages),
+        F.expr("count(*) AS replies"),
+        F.expr("count_if(element_count IS NULL) AS bad_replies"),
     )
     expected = (
         f"page_offset % {page_size} = 0 "
         "AND page_offset BETWEEN 0 AND coalesce(end_offset, page_offset)"
     )
-    crawls = (
-        with_crawl_end(offsets)
-        .groupBy("crawl_id", "end_offset")
-        .agg(
-            F.expr("sum(replies) AS replies"),
-            F.expr("sum(bad_replies) AS bad_replies"),
-            F.expr("coalesce(end_offset, max(page_offset)) AS last_offset"),
-            F.expr(f"count_if(page_id IS NOT NULL AND {expected}) AS found"),
-            F.expr("count_if(page_id IS NOT NULL AND page_offset > end_offset) AS pages_after_end"),
-        )
+    crawls = offsets.groupBy("crawl_id", "end_offset").agg(
+        F.expr("sum(replies) AS replies"),
+        F.expr("sum(bad_replies) AS bad_replies"),
+        F.expr("coalesce(end_offset, max(page_offset)) AS last_offset"),
+        F.expr(f"count_if(page_id IS NOT NULL AND {expected}) AS found"),
+        F.expr("count_if(page_id IS NOT NULL AND page_offset > end_offset) AS pages_after_end"),
     )
-    missing = F.expr(f"if(last_offset < 0, 0, last_offset div {page_size} + 1) - found")
-    return crawls.select(
+    return crawls.selectExpr(
         "crawl_id",
         "replies",
         "bad_replies",
         "end_offset",
-        missing.alias("missing_pages"),
+        f"if(last_offset < 0, 0, last_offset div {page_size} + 1) - found AS missing_pages",
         "pages_after_end",
-        (F.col("end_offset").isNotNull() & (missing == 0)).alias("complete"),
+        "end_offset IS NOT NULL AND missing_pages = 0 AS complete",
     )

@@ -1,18 +1,20 @@
-"""Land the raw pages as one Parquet table per resource, each load beside the earlier ones."""
+"""Land the raw pages as one Parquet folder per resource, each load beside the earlier ones."""
 
 import re
+from collections import defaultdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
-from playshelf.plans.landing.pages import counted_pages, describe_pages, passed_over, set_aside
-from playshelf.plans.landing.records import EXTRA_FIELDS, typed_records
-from playshelf.schemas import UNKNOWN_RESOURCE
+from playshelf.plans.landing.pages import describe_pages, page_sizes, passed_over, set_aside
+from playshelf.plans.landing.records import EXTRA_FIELDS, landed_schema, typed_records
+from playshelf.sources.constants import constant_rows
+from playshelf.sources.files import read_page_files
 from playshelf.sources.inputs import read_table
-from playshelf.sources.scratch import materialize, output_folder
-from playshelf.sources.stored import StoredTable
+from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning
+from playshelf.sources.scratch import output_folder
 
 _LOAD_KEY = ["resource", "load_id"]
 
@@ -22,6 +24,11 @@ def land_api_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return land_pages(read_table(spark, data_dir, "api_pages"), output_folder(spark, output_dir))
 
 
+def land_page_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land replies that were saved as files `<load id>/<resource>/<offset>.json`."""
+    return land_pages(read_page_files(spark, data_dir), output_folder(spark, output_dir))
+
+
 def land_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the pages of games, and return the typed rows with nested values as JSON text."""
     pages = read_table(spark, data_dir, "api_pages")
@@ -37,47 +44,53 @@ def land_popularity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def land_resource(pages: DataFrame, resource: str, root: str) -> DataFrame:
     """Land one resource, and return its landing table. A load landed before is replaced."""
+    counted = pages.join(passed_over(page_sizes(pages)), "page_id", "left_anti")
     table = landing_table(pages.sparkSession, root, resource)
-    counted = counted_pages(pages).where(F.col("resource") == resource)
     table.replace_partitions(typed_records(counted, resource))
-    return table.read()
+    return table.read(schema=landed_schema(resource))
 
 
 def land_pages(pages: DataFrame, root: str) -> DataFrame:
-    """Land every resource, set aside what is unusable, and write and return the load summary.
+    """Land every resource, set aside what is not used, and write and return the load summary.
 
-    Each table replaces the loads at hand in one step, so a rerun neither loses nor doubles rows.
+    Each table replaces the folders of the loads at hand, so a rerun neither loses nor doubles rows.
     """
     spark = pages.sparkSession
-    described = materialize(describe_pages(pages), "pages")
-    skipped = passed_over(described)
+    described = describe_pages(pages)
+    skipped, loads = run_together(
+        spark, [partial(passed_over, described), partial(_loads_by_resource, described)]
+    )
     counted = pages.join(skipped, "page_id", "left_anti")
-
-    loads: dict[str, list[str]] = {}
-    for resource, load_id in described.select(*_LOAD_KEY).distinct().collect():
-        loads.setdefault(resource, []).append(load_id)
-    arrivals = [f"{load_id} {resource}" for resource in loads for load_id in loads[resource]]
+    judged = described.join(skipped, "page_id", "left").withColumn(
+        "fault", F.coalesce("fault", "passed_over_for")
+    )
 
     def land(resource: str) -> DataFrame:
         table = landing_table(spark, root, resource)
-        table.replace_partitions(typed_records(counted, resource), loads[resource])
-        landed = table.read(loads[resource])
-        return landed.select("id", "load_id", F.lit(resource).alias("resource"))
+        table.replace_partitions(typed_records(counted, resource))
+        landed = table.read(loads[resource], landed_schema(resource))
+        return landed.select(F.lit(resource).alias("resource"), "load_id", "id")
 
     def reject() -> None:
-        unusable = set_aside(described.join(skipped, "page_id", "left_anti"))
-        _log_table(spark, root, "set_aside").replace_partitions(unusable, arrivals)
+        landing_log(spark, root, "set_aside").replace_partitions(set_aside(judged))
 
     *landed, _ = run_together(spark, [*(partial(land, resource) for resource in loads), reject])
-    none = spark.read.schema(UNKNOWN_RESOURCE).parquet().withColumn("resource", F.lit(""))
-    summary = _log_table(spark, root, "load_summary")
-    summary.replace_partitions(_summarize(described, skipped, reduce(DataFrame.union, landed, none)))
-    return summary.read(arrivals)
+    summary = _summarize(judged, landed)
+    log = landing_log(spark, root, "load_summary")
+    log.replace_partitions(summary)
+    arrivals = [f"{load_id}+{resource}" for resource in loads for load_id in loads[resource]]
+    return log.read(arrivals, summary.schema)
 
 
-def landing_table(spark: SparkSession, root: str, resource: str) -> StoredTable:
+def landing_table(spark: SparkSession, root: str, resource: str) -> PartitionedTable:
     """The landed records of a resource, with one folder per load."""
-    return StoredTable(spark, f"{root}/landing/{folder_name(resource)}", ("load", F.col("load_id")))
+    return PartitionedTable(spark, f"{root}/landing/{folder_name(resource)}", BY_LOAD)
+
+
+def landing_log(spark: SparkSession, root: str, name: str) -> PartitionedTable:
+    """The table 'set_aside' or 'load_summary', with one folder per load and resource."""
+    by_arrival = Partitioning("arrival", "concat(load_id, '+', resource)")
+    return PartitionedTable(spark, f"{root}/reports/{name}", by_arrival)
 
 
 def folder_name(resource: str) -> str:
@@ -85,24 +98,25 @@ def folder_name(resource: str) -> str:
     return resource if re.fullmatch("[a-z][a-z0-9_]*", resource) else f"x-{resource.encode().hex()}"
 
 
-def _log_table(spark: SparkSession, root: str, name: str) -> StoredTable:
-    arrival = F.concat_ws(" ", "load_id", "resource")
-    return StoredTable(spark, f"{root}/reports/{name}", ("load", arrival))
+def _loads_by_resource(pages: DataFrame) -> dict[str, list[str]]:
+    loads = defaultdict(list)
+    for resource, load_id in pages.select(*_LOAD_KEY).distinct().collect():
+        loads[resource].append(load_id)
+    return loads
 
 
-def _summarize(described: DataFrame, skipped: DataFrame, landed: DataFrame) -> DataFrame:
-    counts = "element_count IS NOT NULL AND reason IS NULL"
-    replies = (
-        described.join(skipped, "page_id", "left")
-        .groupBy(*_LOAD_KEY)
-        .agg(
-            F.expr("count(*) AS replies"),
-            F.expr(f"count_if({counts}) AS pages"),
-            F.expr(f"sum(if({counts}, element_count - records, 0)) AS rejected"),
-        )
+def _summarize(judged: DataFrame, landed: list[DataFrame]) -> DataFrame:
+    """Records are counted in the written files, so the summary tells what really was landed."""
+    replies = judged.groupBy(*_LOAD_KEY).agg(
+        F.expr("count(*) AS replies"),
+        F.expr("count_if(fault IS NULL) AS pages"),
+        F.expr("sum(if(fault IS NULL, element_count - records, 0)) AS rejected"),
     )
-    records = landed.groupBy(*_LOAD_KEY).agg(
-        F.count("*").alias("records"), F.count_distinct("id").alias("distinct_ids")
+    none = constant_rows(judged.sparkSession, [], resource="string", load_id="string", id="bigint")
+    records = (
+        reduce(DataFrame.union, landed, none)
+        .groupBy(*_LOAD_KEY)
+        .agg(F.count("*").alias("records"), F.count_distinct("id").alias("distinct_ids"))
     )
     return (
         replies.join(records, _LOAD_KEY, "left")

@@ -8,8 +8,8 @@ this is decided on narrow rows, so that bodies need not be shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.json_text import array_elements, as_integer, keep_zero_fractions, member
-from playshelf.operators.split_windows import Over, with_group_aggregates
+from playshelf.functions.json_text import STRICT_OPTIONS, element_texts, is_object, parse_strictly
+from playshelf.operators.split_windows import Over, SplitWindow, find_hot_keys
 from playshelf.sources.scratch import materialize
 
 RECORDS_PER_PAGE = 500
@@ -18,111 +18,110 @@ HTTP_OK = 200
 # What identifies the replies that answer the same request.
 OFFSET_KEY = ["crawl_id", "page_offset"]
 
+# A very long crawl is spread over tasks in stretches of this many pages.
+_PAGES_PER_STRETCH = 10_000
 
-def with_elements(pages: DataFrame, exact_numbers: bool = False) -> DataFrame:
-    """Add `elements`, the body's elements as variants, which is null unless the reply is good.
 
-    `exact_numbers` keeps 7.0 apart from 7 when nested values are printed again.
-    """
-    # JSON allows a member name twice, but by default Spark would refuse the whole page for it.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = keep_zero_fractions(F.col("body")) if exact_numbers else F.col("body")
-    elements = F.when(F.col("http_status") == HTTP_OK, array_elements(body))
-    return pages.withColumn("elements", elements)
+def was_answered() -> Column:
+    return F.col("http_status") == HTTP_OK
 
 
-def record_id(element: Column) -> Column:
-    """The id of an element; null unless it is a record, that is an object with an integer id."""
-    return as_integer(member(element, "id"))
+def page_sizes(pages: DataFrame) -> DataFrame:
+    """Per reply, where it belongs and its `element_count`, which is null unless it is good."""
+    sizes = pages.select("page_id", *OFFSET_KEY, F.array_size(_element_ids()).alias("element_count"))
+    return materialize(sizes, "page-sizes")
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
-    """One row per reply that says what it holds.
+    """Like `page_sizes`, but with all that reports need to know about a reply.
 
-    Good replies have element_count, records, min_id, max_id and their `rejected` elements; bad ones
-    have a `fault` and keep their `body`.
+    Good replies also have records, min_id, max_id and their `rejected` elements; bad ones have a
+    `fault` and keep their `body`.
     """
-    good = F.col("elements").isNotNull()
-    non_records = F.array_compact(F.transform("ids", lambda id_, at: F.when(id_.isNull(), at)))
-    return (
-        with_elements(pages)
-        .withColumn("ids", F.transform("elements", record_id))
-        .select(
-            "page_id",
-            *OFFSET_KEY,
-            "resource",
-            "load_id",
-            F.array_size("elements").alias("element_count"),
-            F.expr("bigint(array_size(array_compact(ids))) AS records"),
-            F.expr("array_min(ids) AS min_id"),
-            F.expr("array_max(ids) AS max_id"),
-            F.transform(non_records, _rejection).alias("rejected"),
-            F.when(~good, _fault()).alias("fault"),
-            F.when(~good, F.col("body")).alias("body"),
-        )
+    is_bad = F.col("ids").isNull()
+    rejected = F.array_compact(F.transform(element_texts(F.col("body")), _rejection))
+    described = pages.withColumn("ids", _element_ids()).select(
+        "page_id",
+        *OFFSET_KEY,
+        "resource",
+        "load_id",
+        F.expr("array_size(ids) AS element_count"),
+        F.expr("bigint(array_size(array_compact(ids))) AS records"),
+        F.expr("array_min(ids) AS min_id"),
+        F.expr("array_max(ids) AS max_id"),
+        F.when(F.exists("ids", F.isnull), rejected).alias("rejected"),
+        F.when(is_bad, _fault()).alias("fault"),
+        F.when(is_bad, F.col("body")).alias("body"),
     )
+    return materialize(described, "pages")
 
 
-def passed_over(described: DataFrame) -> DataFrame:
-    """The good replies that don't count, as page_id and reason.
+def first_replies(sizes: DataFrame, *further: Column) -> DataFrame:
+    """Per offset: page_id and element_count of the first good reply, and further aggregates.
 
-    They are few, so the written list is usually small enough for Spark to broadcast.
+    `end_offset` is the smallest offset of the crawl whose first good reply is empty.
     """
-    good = materialize(
-        described.select("page_id", *OFFSET_KEY, "element_count"), "page-sizes"
-    ).where("element_count IS NOT NULL")
-    firsts = first_replies(good)
-    ends = with_crawl_end(firsts).where("page_offset > end_offset")
-    retries = good.join(firsts, "page_id", "left_anti")
-    return materialize(
-        retries.selectExpr("page_id", "'repeated_offset' AS reason").union(
-            ends.selectExpr("page_id", "'after_empty_page' AS reason")
-        ),
-        "passed-over",
-    )
-
-
-def first_replies(described: DataFrame, *further: Column) -> DataFrame:
-    """Per offset, the page_id and element_count of the first good reply, and further aggregates."""
     good_id = "if(element_count IS NOT NULL, page_id, NULL)"
-    return described.groupBy(*OFFSET_KEY).agg(
+    offsets = sizes.groupBy(*OFFSET_KEY).agg(
         F.expr(f"min({good_id}) AS page_id"),
         F.expr(f"min_by(element_count, {good_id}) AS element_count"),
         *further,
     )
-
-
-def with_crawl_end(firsts: DataFrame) -> DataFrame:
-    """Add `end_offset`, the smallest offset of the crawl whose first good reply is empty."""
+    stretch = f"page_offset div {RECORDS_PER_PAGE * _PAGES_PER_STRETCH}"
+    crawl = SplitWindow("crawl_id", find_hot_keys(sizes, "crawl_id"), stretch)
     empty_at = F.when(F.col("element_count") == 0, F.col("page_offset"))
-    return with_group_aggregates(
-        firsts, ["crawl_id"], "page_offset", end_offset=Over("all", "min", empty_at)
-    )
+    return crawl.aggregate(offsets, end_offset=Over("all", "min", empty_at))
+
 
+def passed_over(sizes: DataFrame) -> DataFrame:
+    """The good replies that don't count, as page_id and `passed_over_for`.
 
-def counted_pages(pages: DataFrame) -> DataFrame:
-    """The replies without the good ones that don't count. Bad ones stay, but hold no elements."""
-    return pages.join(passed_over(describe_pages(pages)), "page_id", "left_anti")
+    They are few, so the written list is usually small enough for Spark to broadcast.
+    """
+    firsts = first_replies(sizes).selectExpr(
+        "page_id", "coalesce(page_offset > end_offset, false) AS after_end"
+    )
+    reason = """CASE WHEN after_end IS NULL THEN 'repeated_offset'
+                     WHEN after_end THEN 'after_empty_page' END AS passed_over_for"""
+    good = sizes.where("element_count IS NOT NULL")
+    reasons = good.join(firsts, "page_id", "left").selectExpr("page_id", reason)
+    return materialize(reasons.where("passed_over_for IS NOT NULL"), "passed-over")
 
 
 def set_aside(described: DataFrame) -> DataFrame:
-    """Bad replies and rejected elements, with reason and content. Only elements have a position."""
+    """Replies with a fault, and the rejected elements of the others, with reason and content.
+
+    Only elements have a position.
+    """
     whole_page = "array(struct(int(NULL) AS position, fault AS reason, body AS content))"
-    return described.selectExpr(
-        "resource", "load_id", "page_id", *OFFSET_KEY, f"inline(coalesce(rejected, {whole_page}))"
+    unusable = f"inline(if(fault IS NULL, rejected, {whole_page}))"
+    return described.selectExpr("resource", "load_id", "page_id", *OFFSET_KEY, unusable)
+
+
+def _element_ids() -> Column:
+    """Per element of a good reply its integer id, or null if it is no record."""
+    # One parse reads a page of objects whose ids are integers or absent; others take two.
+    body = F.col("body")
+    at_once = parse_strictly(body, "array<struct<id: bigint>>")["id"]
+    one_by_one = F.transform(
+        element_texts(body),
+        lambda text: F.when(is_object(text), F.from_json(text, "id bigint", STRICT_OPTIONS)["id"]),
     )
+    return F.when(was_answered(), F.coalesce(at_once, one_by_one))
 
 
 def _fault() -> Column:
-    status = F.col("http_status")
     return (
-        F.when(status.isNull(), "no_reply")
-        .when(status != HTTP_OK, F.format_string("http_%d", status))
-        .otherwise("not_a_json_array")
+        F.when(F.col("http_status").isNull(), "no_reply")
+        .when(was_answered(), "not_a_json_array")
+        .otherwise(F.format_string("http_%d", "http_status"))
     )
 
 
-def _rejection(index: Column) -> Column:
-    content = F.coalesce(F.to_json(F.col("elements")[index]), F.lit("null"))
-    reason = F.when(content.startswith("{"), "no_integer_id").otherwise("not_an_object")
-    return F.struct((index + 1).alias("position"), reason.alias("reason"), content.alias("content"))
+def _rejection(text: Column, index: Column) -> Column:
+    reason = F.when(is_object(text), "no_integer_id").otherwise("not_an_object")
+    content = F.coalesce(text, F.lit("null"))
+    return F.when(
+        F.get("ids", index).isNull(),
+        F.struct((index + 1).alias("position"), reason.alias("reason"), content.alias("content")),
+    )

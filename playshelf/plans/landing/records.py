@@ -1,44 +1,75 @@
 """From the elements of pages to typed rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import MapType, StructField, StructType
 
-from playshelf.functions.json_text import as_double, as_integer, as_json, as_string
-from playshelf.plans.landing.pages import HTTP_OK, with_elements
-from playshelf.schemas import BIGINT, DOUBLE, JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
+from playshelf.functions.json_text import STRICT_OPTIONS, as_string, element_texts, is_object
+from playshelf.plans.landing.pages import was_answered
+from playshelf.schemas import JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
 
 EXTRA_FIELDS = "extra_fields"
 
-_READERS = {BIGINT: as_integer, DOUBLE: as_double, STRING: as_string}
+_RECORD = "_record"
+
+
+def landed_schema(resource: str) -> StructType:
+    """The columns of `typed_records`."""
+    declared = RESOURCES.get(resource, UNKNOWN_RESOURCE)
+    return StructType([*declared, StructField(EXTRA_FIELDS, MapType(STRING, STRING))])
 
 
 def typed_records(pages: DataFrame, resource: str, *page_columns: str) -> DataFrame:
-    """One row per record in the good pages of `resource`, with the columns of its table.
+    """One row per object with an integer id in the good pages of `resource`.
 
-    A field that is absent or of the wrong kind is null. Nothing is lost: undeclared fields and
-    values of the wrong kind are kept as JSON text in the map `extra_fields`.
+    A declared field that is absent or of the wrong kind is null. Nothing is lost: undeclared fields
+    and values of the wrong kind are kept as JSON text in the map `extra_fields`.
     """
     fields = [f for f in RESOURCES.get(resource, UNKNOWN_RESOURCE) if f.name != "load_id"]
     names = [field.name for field in fields]
     carried = ["load_id", *page_columns]
-    answered = pages.where((F.col("resource") == resource) & (F.col("http_status") == HTTP_OK))
-    typed = (
-        with_elements(answered, exact_numbers=any(name in JSON_COLUMNS for name in names))
-        # A plain explode would make Spark parse each body again to filter out the empty ones.
-        .select(*carried, F.explode_outer("elements").alias("_element"))
-        .selectExpr(*carried, "explode(array(try_cast(_element AS map<string, variant>))) _members")
-        .selectExpr(*carried, "_members", *[f"_members['{name}'] AS {name}" for name in names])
-        .select(*map(_read, fields), *carried, "_members")
+    parsed = F.from_json(_RECORD, ", ".join(map(_parsed_as, fields)), STRICT_OPTIONS)
+    return (
+        pages.where((F.col("resource") == resource) & was_answered())
+        .select(*carried, F.explode(element_texts(F.col("body"))).alias(_RECORD))
+        .where(is_object(F.col(_RECORD)))
+        # Unpacked by a generator, the record is parsed once; a projection would repeat the parse
+        # in the filter on id.
+        .select(*carried, _RECORD, F.inline(F.array(parsed)))
         .where("id IS NOT NULL")
+        .select(*carried, _RECORD, *map(_landed_value, fields))
+        .select(*names, *carried, _left_over(names).alias(EXTRA_FIELDS))
     )
-    has_column = " ".join(f"WHEN '{name}' THEN {name} IS NOT NULL" for name in names)
-    left_over = f"map_filter(_members, (k, v) -> NOT CASE k {has_column} ELSE false END)"
-    return typed.selectExpr(
-        *names, *carried, f"transform_values({left_over}, (k, v) -> to_json(v)) AS {EXTRA_FIELDS}"
-    )
 
 
-def _read(field: StructField) -> Column:
-    reader = as_json if field.name in JSON_COLUMNS else _READERS[field.dataType]
-    return reader(F.col(field.name)).alias(field.name)
+def _is_text(field: StructField) -> bool:
+    return field.dataType == STRING and field.name not in JSON_COLUMNS
+
+
+def _parsed_as(field: StructField) -> str:
+    # A string field would accept a value of any kind; a variant remembers which it was.
+    return f"{field.name} {'variant' if _is_text(field) else field.dataType.simpleString()}"
+
+
+def _landed_value(field: StructField) -> Column | str:
+    name = field.name
+    if _is_text(field):
+        return as_string(F.col(name)).alias(name)
+    if name in JSON_COLUMNS:
+        # The parsed value is JSON text already, except that a string has lost its quotes.
+        quoted = F.to_json(F.from_json(_RECORD, f"{name} variant", STRICT_OPTIONS)[name])
+        was_string = F.col(_RECORD).contains(f'"{name}":"') & quoted.startswith('"')
+        return F.when(was_string, quoted).otherwise(F.col(name)).alias(name)
+    return name
+
+
+def _left_over(names: Sequence[str]) -> Column:
+    """The record's members that fill none of the columns `names`; null if there are none."""
+    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
+    fills_column = " ".join(f"WHEN '{name}' THEN {name} IS NOT NULL" for name in names)
+    members = f"from_json({_RECORD}, 'map<string, variant>')"
+    others = f"map_filter({members}, (key, member) -> NOT CASE key {fills_column} ELSE false END)"
+    as_text = F.expr(f"transform_values({others}, (key, member) -> to_json(member))")
+    return F.when(F.size(F.json_object_keys(_RECORD)) > filled, as_text)

@@ -7,6 +7,7 @@ from playshelf.functions.json_text import cover_struct, id_array
 from playshelf.functions.text import names_where
 from playshelf.plans.games import is_rated
 from playshelf.sources.inputs import read_table
+from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -53,5 +54,5 @@ def _is_no_id_array(text: Column) -> Column:
 
 
 def _validated(spark: SparkSession, root: str) -> StoredTable:
-    outcome = F.expr("if(reasons = '', 'clean', 'quarantine')")
-    return StoredTable(spark, f"{root}/validated/games", ("table", outcome))
+    by_outcome = Partitioning("table", "if(reasons = '', 'clean', 'quarantine')")
+    return StoredTable(spark, f"{root}/validated/games", by_outcome)

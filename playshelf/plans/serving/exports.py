@@ -17,6 +17,7 @@ from playshelf.plans.serving.views import (
     popular_games,
     upcoming_games,
 )
+from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -65,5 +66,10 @@ def lay_out_pages(games: DataFrame, sorts: Sequence[str]) -> DataFrame:
 
 def pages_table(spark: SparkSession, root: str, view: str) -> StoredTable:
     """The exported pages of a view. Its partitions are named like 'rating_desc'."""
-    ordering = F.concat_ws("_", "sort_by", "direction")
-    return StoredTable(spark, f"{root}/serving/{view}_pages", ("ordering", ordering))
+    by_ordering = Partitioning("ordering", "concat(sort_by, '_', direction)")
+    return StoredTable(spark, f"{root}/serving/{view}_pages", by_ordering)
+
+
+def exported_page(pages: StoredTable, sort_by: str, direction: str, page: int) -> DataFrame:
+    """One page from a `pages_table`. Its files are sorted, so Parquet skips nearly all of them."""
+    return pages.read([f"{sort_by}_{direction}"]).where(F.col("page") == page)

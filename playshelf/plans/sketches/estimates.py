@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playshelf.plans.scores import SERIES, readings
 from playshelf.sources.inputs import read_table
+from playshelf.sources.partitioned import BY_LOAD, PartitionedTable
 from playshelf.sources.scratch import output_folder
-from playshelf.sources.stored import StoredTable
 
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 HLL_PRECISION = 15
@@ -29,10 +29,11 @@ def approx_scored_games(
     One sketch per source and load is stored, and loads that have theirs are not read again.
     """
     path = f"{output_folder(spark, output_dir)}/sketches/scored_games"
-    table = StoredTable(spark, path, ("load", F.col("load_id")))
+    table = PartitionedTable(spark, path, BY_LOAD)
     history = read_table(spark, data_dir, "popularity_history")
-    table.replace_partitions(sketch_games(history.where(~history.load_id.isin(table.partitions()))))
-    return estimate_games(table.read())
+    sketches = sketch_games(history.where(~F.col("load_id").isin(table.partitions())))
+    table.replace_partitions(sketches)
+    return estimate_games(table.read(schema=sketches.schema))
 
 
 def sketch_games(popularity: DataFrame) -> DataFrame:

@@ -1,21 +1,15 @@
-"""Checks on the models: required and unique columns, and documented against built columns."""
+"""The declared checks of the models: columns that must be filled, and keys that must be unique."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.plans.warehouse.descriptions import DASHBOARD_COLUMNS
-from playshelf.plans.warehouse.models import DASHBOARD_MODEL, Model, define_models, read_sources
+from playshelf.plans.warehouse.models import Model, define_models, read_sources
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
-# The dashboard's columns as the published data dictionary spells them, its one typo included.
-PUBLISHED_COLUMNS = tuple(
-    "paltform_names" if name == "platform_names" else name for name in DASHBOARD_COLUMNS
-)
-
 
 def model_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the not-null and uniqueness checks of the three models, and write the results."""
@@ -23,10 +17,20 @@ def model_checks(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return write_check_results(models, output_folder(spark, output_dir))
 
 
+def model_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the games behind every failed check, so that their entries can be put right."""
+    models = define_models(read_sources(spark, data_dir))
+    return reduce(DataFrame.union, [failing_games(model, rows) for model, rows in models.items()])
+
+
 def write_check_results(models: Mapping[Model, DataFrame], root: str) -> DataFrame:
     """Replace the table of check results. A failed check is a row in it, not an error."""
     results = reduce(DataFrame.union, [check_model(model, rows) for model, rows in models.items()])
-    return StoredTable(results.sparkSession, f"{root}/reports/model_checks").replace(results)
+    return check_results_table(results.sparkSession, root).replace(results)
+
+
+def check_results_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, f"{root}/reports/model_checks")
 
 
 def check_model(model: Model, rows: DataFrame) -> DataFrame:
@@ -34,42 +38,44 @@ def check_model(model: Model, rows: DataFrame) -> DataFrame:
 
     For 'not_null' the failures are rows; for 'unique' they are the non-null values that repeat.
     """
-    filled = [model.key, *model.required]
-    per_key = rows.groupBy(model.key).agg(
-        F.count("*").alias("copies"),
-        *[F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in filled],
-    )
-    checks = [(name, "not_null", f"coalesce(sum(null_{name}), 0)") for name in filled]
-    checks.append((model.key, "unique", f"count_if({model.key} IS NOT NULL AND copies > 1)"))
-    results = ", ".join(
-        f"struct('{name}' AS column_name, '{check}' AS check_name, {failures} AS failures)"
-        for name, check, failures in checks
-    )
+    results = []
+    for column, check, failing_rows in _checks(model):
+        failures = f"least({failing_rows}, 1)" if check == "unique" else failing_rows
+        results.append(
+            f"struct('{column}' AS column_name, '{check}' AS check_name, "
+            f"coalesce(sum({failures}), 0) AS failures)"
+        )
     return (
-        per_key.selectExpr(f"array({results}) AS results")
+        _tally(model, rows)
+        .selectExpr(f"array({', '.join(results)}) AS results")
         .select(F.lit(model.name).alias("model"), F.inline("results"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def documented_columns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the dashboard's documented columns with the built ones, and show how full each is."""
-    dashboard = define_models(read_sources(spark, data_dir))[DASHBOARD_MODEL]
-    return audit_columns(dashboard, PUBLISHED_COLUMNS)
+def failing_games(model: Model, rows: DataFrame) -> DataFrame:
+    """One row per check and game that fails it, with the number of model rows involved."""
+    outcomes = [f"'{column}', '{check}', {failing}" for column, check, failing in _checks(model)]
+    return (
+        _tally(model, rows)
+        .selectExpr(
+            f"'{model.name}' AS model",
+            f"{model.key} AS game_id",
+            f"stack({len(outcomes)}, {', '.join(outcomes)}) "
+            "AS (column_name, check_name, failing_rows)",
+        )
+        .where("failing_rows > 0")
+    )
 
 
-def audit_columns(rows: DataFrame, documented: Sequence[str]) -> DataFrame:
-    """One row per column, 'ok', 'undocumented' or 'not_built', with its filled and null rows."""
-    states = {name: "ok" if name in documented else "undocumented" for name in rows.columns}
-    states |= {name: "not_built" for name in documented if name not in states}
-    totals = rows.agg(
-        F.count("*").alias("row_count"),
-        F.lit(list(states)).alias("column_name"),
-        F.lit(list(states.values())).alias("state"),
-        F.array(*map(F.count, rows.columns)).alias("filled_rows"),
-    )
-    # Columns that are not built come last, where zipping pads the counts with nulls.
-    per_column = F.inline(F.arrays_zip("column_name", "state", "filled_rows"))
-    return totals.select("row_count", per_column).selectExpr(
-        "column_name", "state", "filled_rows", "row_count - filled_rows AS null_rows"
-    )
+def _tally(model: Model, rows: DataFrame) -> DataFrame:
+    """Per key, its rows and its nulls in each column that must be filled."""
+    nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in model.filled_columns]
+    return rows.groupBy(model.key).agg(F.count("*").alias("copies"), *nulls)
+
+
+def _checks(model: Model) -> list[tuple[str, str, str]]:
+    """Each check's column and name, and SQL for the rows that fail it in a row of `_tally`."""
+    not_null = [(name, "not_null", f"null_{name}") for name in model.filled_columns]
+    repeated = f"if({model.key} IS NOT NULL AND copies > 1, copies, 0)"
+    return [*not_null, (model.key, "unique", repeated)]

@@ -20,28 +20,29 @@ def game_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_lists(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per id, the sorted names for the array elements of all its rows, and how many they are.
 
-    Repeats stay: a game that was landed twice lists each name twice. They travel as counts, so a
-    game's group holds one row per distinct id in its arrays, however often it was landed.
+    Repeats stay: a game that was landed twice lists each name twice. Copies travel as a count, and
+    arrays are unpacked only after the last shuffle, so a group holds no more than its own result.
     """
+    landings = games.groupBy("id", "genres", "platforms").agg(F.count("*").alias("copies"))
     mentions = (
-        _facet_arrays(games)
-        .select("id", "facet", F.explode_outer(id_array(F.col("ids"))).alias("facet_id"))
-        .groupBy("id", "facet", "facet_id")
-        .count()
+        _one_row_per_facet(landings.repartition("id"), "copies")
+        .withColumn("facet_id", F.explode_outer(id_array(F.col("ids"))))
         .join(_facet_names(genres, platforms), ["facet", "facet_id"], "left")
     )
+    repeated = F.array_repeat("facet_name", F.col("copies").cast("int"))
     columns = []
     for facet in FACETS:
-        named = f"facet = '{facet}' AND facet_name IS NOT NULL"
-        repeated = f"if({named}, concat_ws(', ', array_repeat(facet_name, int(count))), NULL)"
-        columns += [
-            F.expr(f"listagg({repeated}, ', ') WITHIN GROUP (ORDER BY facet_name) {facet}_names"),
-            F.expr(f"sum(if({named}, count, 0)) AS {facet}_count"),
-        ]
+        named = (F.col("facet") == facet) & F.col("facet_name").isNotNull()
+        names = F.sort_array(F.flatten(F.collect_list(F.when(named, repeated))))
+        count = F.sum(F.when(named, F.col("copies")).otherwise(0))
+        columns.append(F.when(count > 0, F.concat_ws(", ", names)).alias(f"{facet}_names"))
+        columns.append(count.alias(f"{facet}_count"))
     return mentions.groupBy("id").agg(*columns)
 
 
-def game_facet_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def game_facet_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the table that links games to genres and platforms, for report filters."""
     links = facet_links(*read_tables(spark, data_dir, "games", "genres", "platforms"))
     path = f"{output_folder(spark, output_dir)}/models/game_facet_links"
@@ -51,7 +52,7 @@ def game_facet_links(spark: SparkSession, data_dir: str, output_dir: str | None
 def facet_links(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
     """One row per current game, facet and listed id, with the id's first position in its array."""
     return (
-        _facet_arrays(current_games(games, "genres", "platforms"))
+        _one_row_per_facet(current_games(games, "genres", "platforms"))
         .select("id", "facet", F.posexplode(id_array(F.col("ids"))).alias("index", "facet_id"))
         .groupBy("id", "facet", "facet_id")
         .agg((F.min("index") + 1).alias("position"))
@@ -60,10 +61,10 @@ def facet_links(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> Da
     )
 
 
-def _facet_arrays(games: DataFrame) -> DataFrame:
+def _one_row_per_facet(games: DataFrame, *kept: str) -> DataFrame:
     """Two rows per game, so that one pass serves both facets."""
-    both = ", ".join(f"struct('{facet}' AS facet, {facet}s AS ids)" for facet in FACETS)
-    return games.selectExpr("id", f"inline(array({both}))")
+    both = "stack(2, 'genre', genres, 'platform', platforms) AS (facet, ids)"
+    return games.selectExpr("id", *kept, both)
 
 
 def _facet_names(genres: DataFrame, platforms: DataFrame) -> DataFrame:

@@ -37,6 +37,10 @@ class Model:
     key: str
     required: tuple[str, ...] = ()
 
+    @property
+    def filled_columns(self) -> tuple[str, ...]:
+        return (self.key, *self.required)
+
     def table(self, spark: SparkSession, root: str) -> StoredTable:
         return StoredTable(spark, f"{root}/models/{self.name}")
 

@@ -1,12 +1,13 @@
 """The nightly run, from raw pages to the published dashboard."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.plans.landing.land import land_pages, landing_table
+from playshelf.plans.landing.records import landed_schema
 from playshelf.plans.warehouse.checks import write_check_results
+from playshelf.plans.warehouse.dictionary import register_warehouse
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL, build_models
 from playshelf.plans.warehouse.source_tables import replace_sources
 from playshelf.schemas import RESOURCES
@@ -16,18 +17,24 @@ from playshelf.sources.scratch import output_folder
 log = logging.getLogger(__name__)
 
 
-def nightly_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nightly_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Land the pages, replace the source tables, build and check the models; return the dashboard.
 
     A stage that breaks raises, and the later ones don't run. Every write replaces what it wrote
-    before, so the cure is to run again. Failed checks are reported and withhold no rows.
+    before, so the cure is to run again. Failed checks are reported and withhold no rows. With a
+    `database`, the tables can afterwards be queried by name.
     """
     root = output_folder(spark, output_dir)
     land_pages(read_table(spark, data_dir, "api_pages"), root)
-    sources = _load_sources(spark, data_dir, root)
-    models = build_models(sources, root)
+    models = build_models(_load_sources(spark, data_dir, root), root)
     for check in write_check_results(models, root).where("NOT passed").collect():
-        log.warning("%s.%s fails the check %s %d times", *check[:4])
+        log.warning(
+            "%(model)s.%(column_name)s: %(failures)d failures of %(check_name)s", check.asDict()
+        )
+    if database:
+        register_warehouse(spark, root, database)
     return models[DASHBOARD_MODEL]
 
 
@@ -35,10 +42,11 @@ def _load_sources(spark: SparkSession, data_dir: str, root: str) -> dict[str, Da
     def newest_records(resource: str) -> DataFrame:
         landed = landing_table(spark, root, resource)
         loads = landed.partitions()
-        return landed.read(loads[-1:]) if loads else read_table(spark, data_dir, resource)
+        if not loads:
+            return read_table(spark, data_dir, resource)
+        return landed.read([max(loads)], landed_schema(resource))
 
-    sources = replace_sources(spark, root, {r: partial(newest_records, r) for r in RESOURCES})
-    failed = [name for name, outcome in sources.items() if isinstance(outcome, Exception)]
-    if failed:
-        raise RuntimeError(f"source tables not replaced: {failed}") from sources[failed[0]]
+    sources, errors = replace_sources(spark, root, list(RESOURCES), newest_records)
+    if errors:
+        raise ExceptionGroup(f"source tables not replaced: {list(errors)}", list(errors.values()))
     return sources

@@ -1,7 +1,7 @@
 """Replace the warehouse's source tables with the newest landed load of each."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from playshelf.functions.json_text import cover_struct
 from playshelf.plans.landing.inventory import newest_objects
 from playshelf.schemas import RESOURCES
 from playshelf.sources.constants import constant_rows
+from playshelf.sources.files import list_objects
 from playshelf.sources.inputs import read_all_columns, read_table
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
@@ -28,60 +29,81 @@ def source_games_load(
     """Replace the source table of games, and return it with the cover's members as columns."""
     table = source_table(spark, output_folder(spark, output_dir), "games")
     games = table.replace(prepare("games", read_all_columns(spark, data_dir, "games")))
-    columns = [games[name] for name in games.columns]
-    at = games.columns.index("cover")
-    columns[at : at + 1] = [
+    cover = [
         F.col("cover.id").alias("cover_id"),
         F.col("cover.image_id").alias("cover_image_id"),
         F.col("cover.url").alias("cover_thumb_url"),
     ]
-    return games.select(*columns)
+    at = games.columns.index("cover")
+    return games.select(*games.columns[:at], *cover, *games.columns[at + 1 :])
 
 
 def source_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace each source table with the load to which its newest landed object belongs.
-
-    The whole load is taken, not only that object. Returns a row per table, with the status
-    'loaded', 'missing' (nothing is landed) or 'failed'. In the last two cases the old table stays.
-    """
-    root = output_folder(spark, output_dir)
-    listing = read_table(spark, data_dir, "landed_files")
-    newest = {row.folder: row for row in newest_objects(listing, list(RESOURCES)).collect()}
+    """Replace each source table with the load to which its newest landed object belongs."""
 
-    def landed_rows(name: str) -> DataFrame:
+    def read_load(name: str, load_id: str | None) -> DataFrame:
         rows = read_all_columns(spark, data_dir, name)
         if name in _HISTORY:
             earlier = read_all_columns(spark, data_dir, _HISTORY[name])
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        return rows.where(F.col("load_id") == newest[name].load_id)
+        return rows.where(F.col("load_id") == load_id)
+
+    listing = read_table(spark, data_dir, "landed_files")
+    return load_newest(listing, read_load, output_folder(spark, output_dir)).drop("error")
+
+
+def source_load_from_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the source tables from files `landing/<table>/<load id>.<file id>.parquet`."""
+
+    def read_load(name: str, load_id: str | None) -> DataFrame:
+        if load_id is None:
+            raise ValueError(f"the newest object of {name} belongs to no load")
+        files = f"{data_dir}/landing/{name}/{load_id}.*.parquet"
+        return spark.read.option("mergeSchema", True).parquet(files)
+
+    return load_newest(list_objects(spark, data_dir), read_load, output_folder(spark, output_dir))
+
 
-    outcomes = replace_sources(spark, root, {name: partial(landed_rows, name) for name in newest})
+def load_newest(
+    listing: DataFrame, read_load: Callable[[str, str | None], DataFrame], root: str
+) -> DataFrame:
+    """Replace each source table with `read_load(table, load id)` for its newest listed object.
+
+    The whole load is taken, not only that object. Writes and returns a row per table, with the
+    status 'loaded', 'missing' (nothing is landed) or 'failed'; the last two keep the old table.
+    """
+    spark = listing.sparkSession
+    newest = {row.folder: row for row in newest_objects(listing, list(RESOURCES)).collect()}
+    written, errors = replace_sources(
+        spark, root, list(newest), lambda name: read_load(name, newest[name].load_id)
+    )
     statuses = [(name, "missing", None, None, None) for name in RESOURCES if name not in newest]
-    written = []
-    for name, outcome in outcomes.items():
-        _, object_path, load_id = newest[name]
-        if isinstance(outcome, Exception):
-            statuses.append((name, "failed", object_path, load_id, str(outcome)))
-        else:
-            statuses.append((name, "loaded", object_path, load_id, None))
-            written.append(outcome.select(F.lit(name).alias("table_name"), "id"))
-    report = StoredTable(spark, f"{root}/reports/source_load")
-    return report.replace(_with_counts(spark, statuses, written)).drop("error")
+    for name, object_path, load_id in newest.values():
+        status, error = ("failed", str(errors[name])) if name in errors else ("loaded", None)
+        statuses.append((name, status, object_path, load_id, error))
+    columns = dict.fromkeys(["table_name", "status", "object_path", "load_id", "error"], "string")
+    report = _with_counts(constant_rows(spark, statuses, **columns), written)
+    return StoredTable(spark, f"{root}/reports/source_load").replace(report)
 
 
 def replace_sources(
-    spark: SparkSession, root: str, landed: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame | Exception]:
-    """Replace source tables side by side. Returns each new table, or the error that kept it old."""
+    spark: SparkSession, root: str, names: Sequence[str], read_landed: Callable[[str], DataFrame]
+) -> tuple[dict[str, DataFrame], dict[str, Exception]]:
+    """Replace source tables side by side. Returns the new tables, and the errors of the others."""
+    written, errors = {}, {}
 
-    def replace(name: str) -> DataFrame | Exception:
+    def replace(name: str) -> None:
         try:
-            return source_table(spark, root, name).replace(prepare(name, landed[name]()))
+            rows = prepare(name, read_landed(name))
+            written[name] = source_table(spark, root, name).replace(rows)
         except Exception as error:
             log.error("source table %s was not replaced: %s", name, error)
-            return error
+            errors[name] = error
 
-    return dict(zip(landed, run_together(spark, [partial(replace, name) for name in landed])))
+    run_together(spark, [partial(replace, name) for name in names])
+    return written, errors
 
 
 def prepare(name: str, landed: DataFrame) -> DataFrame:
@@ -93,16 +115,15 @@ def source_table(spark: SparkSession, root: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{root}/source/{name}")
 
 
-def _with_counts(spark: SparkSession, statuses: list[tuple], written: list[DataFrame]) -> DataFrame:
-    columns = ["table_name", "status", "object_path", "load_id", "error"]
-    report = constant_rows(spark, statuses, **dict.fromkeys(columns, "string"))
-    none = constant_rows(spark, [], table_name="string", id="bigint")
+def _with_counts(statuses: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
+    ids = [rows.select(F.lit(name).alias("table_name"), "id") for name, rows in written.items()]
+    none = constant_rows(statuses.sparkSession, [], table_name="string", id="bigint")
     counts = (
-        reduce(DataFrame.union, written, none)
+        reduce(DataFrame.union, ids, none)
         .groupBy("table_name")
         .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
     )
-    return report.join(counts, "table_name", "left").withColumns(
+    return statuses.join(counts, "table_name", "left").withColumns(
         {
             name: F.when(F.col("status") == "loaded", F.coalesce(name, F.lit(0)))
             for name in ("row_count", "distinct_ids")

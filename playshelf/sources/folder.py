@@ -14,6 +14,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its scheme, as Spark reports the files below it."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.schemas import TABLES
 
+# A large backlog is worked off in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -27,5 +30,7 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream accepts a single file only through a pattern; the braces make the name one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import materialize
 from playshelf.sources.stored import StoredTable
 
@@ -12,23 +13,27 @@ from playshelf.sources.stored import StoredTable
 # touch few buckets.
 NEIGHBOURS_PER_BLOCK = 4096
 
+BUCKETS_PER_CORE = 3
+
 
 class KeyedTable:
-    """A table at `path` with non-null `keys`, the first of which is an integer id.
+    """A table at `path` with non-null `keys`, the last of which is an integer.
 
-    The number of buckets is fixed by the first write, and defaults to the cores of the cluster.
+    The number of buckets is fixed by the first write; its default follows the size of the cluster.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
     ):
         self.keys = list(keys)
-        stored = StoredTable(spark, path).properties().get("buckets")
-        self._buckets = stored or buckets or spark.sparkContext.defaultParallelism
-        self._bucket = F.expr(
-            f"pmod(xxhash64({keys[0]} div {NEIGHBOURS_PER_BLOCK}), {self._buckets})"
+        self._buckets = (
+            StoredTable(spark, path).properties().get("buckets")
+            or buckets
+            or BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
         )
-        self.table = StoredTable(spark, path, ("bucket", self._bucket))
+        block = ", ".join([*keys[:-1], f"{keys[-1]} div {NEIGHBOURS_PER_BLOCK}"])
+        self._bucket = f"pmod(xxhash64({block}), {self._buckets})"
+        self.table = StoredTable(spark, path, Partitioning("bucket", self._bucket))
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -52,8 +57,6 @@ class KeyedTable:
             untouched = self.table.read(buckets).join(changed, self.keys, "left_anti")
             arriving = rows.join(changed, self.keys, "left_semi")
             self._rewrite(buckets, untouched.unionByName(arriving, allowMissingColumns=True))
-        elif not set(rows.columns) <= set(self.read().columns):
-            self._rewrite([], rows.limit(0))
 
     def merge(
         self,
@@ -70,10 +73,12 @@ class KeyedTable:
         self._rewrite(buckets, fold(self.table.read(buckets).unionByName(incoming)), properties)
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        return [bucket for (bucket,) in rows.selectExpr(self._bucket).distinct().collect()]
 
-    def _rewrite(self, buckets: list[int], rows: DataFrame, properties: Mapping | None = None):
+    def _rewrite(
+        self, buckets: list[int], rows: DataFrame, properties: Mapping | None = None
+    ) -> None:
         # Rebalancing gives each bucket few files, and still splits a large one over many tasks.
-        clustered = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        clustered = rows.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")
         properties = {**(properties or {}), "buckets": self._buckets}
         self.table.replace_partitions(clustered.drop("bucket"), buckets, properties)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf.sources.partitioned import PartitionedTable, Partitioning
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may do without naming one."""
@@ -45,3 +47,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_parts(rows: DataFrame, label: str, part: str) -> dict[str, DataFrame]:
+    """Like `materialize`, split by the few values of the SQL expression `part`.
+
+    Only parts with rows are returned, so a loop needs no further job to see what is left.
+    """
+    spark = rows.sparkSession
+    table = PartitionedTable(spark, fresh_folder(spark, label), Partitioning("part", part))
+    table.create(rows)
+    return {value: table.read([value], rows.schema) for value in table.partitions()}

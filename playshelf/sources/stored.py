@@ -1,7 +1,8 @@
 """Parquet tables that readers see either before a write or after it, never in between.
 
-Spark's own overwrite empties a folder first, so a job that stops halfway leaves no table. Here each
-write goes to a new folder, and a small commit file then names the folders that make up the table:
+Spark's own overwrite empties a folder first, so a job that stops halfway leaves no table, and a
+merge cannot read the table that it replaces. Here each write goes to a new folder, and a small
+commit file then names the folders that make up the table:
 
     <table>/write-<id>/[<label>=<value>/]part-*.parquet
     <table>/_commits/<number>.json
@@ -13,19 +14,18 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playshelf.sources.folder import Folder
-
-# Spark's folder name for rows whose partition value is null or empty.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+from playshelf.sources.partitioned import PartitionedTable, Partitioning
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """A state of a table. `folders` maps each data folder to its partition value."""
+
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     folders: dict[str, str] = field(default_factory=dict)
@@ -33,19 +33,12 @@ class _Commit:
 
 
 class StoredTable:
-    """A table at `path`, optionally with one folder per value of an expression.
-
-    `partition_by` is the folders' label and that expression. The label must not be a column name:
-    the files keep every column, so that each folder can be read on its own. Every write can record
-    `properties`, which become visible together with its rows.
-    """
+    """A table at `path`. A write can record `properties`, which appear together with its rows."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: tuple[str, Column] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path
-        self._partition_by = partition_by
+        self._partitioning = partitioning
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -106,11 +99,11 @@ class StoredTable:
         kept = {name: value for name, value in before.folders.items() if value not in replaced}
         self._commit(before, schema, kept | folders, properties)
 
-    def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any. Columns match by name; new ones are null in old rows."""
         before = self._latest()
         schema = _widened(before.schema, rows.schema)
-        self._commit(before, schema, before.folders | self._write_folders(rows), properties)
+        self._commit(before, schema, before.folders | self._write_folders(rows), None)
 
     def _read_folders(self, schema: StructType, names: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])
@@ -118,17 +111,12 @@ class StoredTable:
     def _write_folders(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new place, and return its folders with their partition values."""
         write = f"write-{uuid.uuid4().hex}"
-        target = f"{self.path}/{write}"
-        if not self._partition_by:
-            rows.write.parquet(target)
+        if not self._partitioning:
+            rows.write.parquet(f"{self.path}/{write}")
             return {write: ""}
-        label, value = self._partition_by
-        if label in rows.columns:
-            raise ValueError(f"the folder label {label!r} is also a column of {self.path}")
-        rows.withColumn(label, value.cast("string")).write.partitionBy(label).parquet(target)
-        names = [name for name in Folder(self.spark, target).names() if name.startswith(label)]
-        values = {name: unquote(name.removeprefix(f"{label}=")) for name in names}
-        return {f"{write}/{n}": "" if v == _NO_VALUE else v for n, v in values.items()}
+        target = PartitionedTable(self.spark, f"{self.path}/{write}", self._partitioning)
+        target.create(rows)
+        return {f"{write}/{name}": value for value, name in target.folder_names().items()}
 
     def _latest(self) -> _Commit:
         names = [name for name in self._commits.names() if name.endswith(".json")]

@@ -11,6 +11,7 @@ from playshelf.plans.landing.pages import OFFSET_KEY, describe_pages, set_aside
 from playshelf.plans.landing.records import typed_records
 from playshelf.sources.inputs import stream_table
 from playshelf.sources.keyed import KeyedTable
+from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 from playshelf.streaming.batches import batch_stamp, drain, was_applied
@@ -51,7 +52,7 @@ class PageLander:
         if was_applied(self.kept.table, batch_id):
             return
         stamp = F.lit(batch_id).cast("bigint")
-        described = materialize(describe_pages(pages).withColumn("batch_id", stamp), "pages")
+        described = describe_pages(pages).withColumn("batch_id", stamp)
         arrived = _first_per_offset(described.where("element_count IS NOT NULL"))
         stored = self.kept.read_near(described) if self.kept.exists() else arrived.limit(0)
         holders = stored.select(*OFFSET_KEY, F.struct(*_KEPT).alias("old"))
@@ -83,7 +84,7 @@ class PageLander:
         table.replace_partitions(records, old_batches)
 
     def _by_batch(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", ("batch", F.col("batch_id")))
+        return StoredTable(self.spark, f"{self.root}/{name}", Partitioning("batch", "batch_id"))
 
 
 def _first_per_offset(pages: DataFrame) -> DataFrame:

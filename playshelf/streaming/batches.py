@@ -4,8 +4,8 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.stored import StoredTable
 
 ApplyBatch = Callable[[DataFrame, int], None]
@@ -41,7 +41,7 @@ def was_applied(table: StoredTable, batch_id: int) -> bool:
 
 def daily_table(spark: SparkSession, path: str, day_column: str = "score_date") -> StoredTable:
     """A table with one folder per day."""
-    return StoredTable(spark, path, ("day", F.col(day_column)))
+    return StoredTable(spark, path, Partitioning("day", day_column))
 
 
 def days_of(rows: DataFrame) -> list[date]:

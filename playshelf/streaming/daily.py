@@ -130,7 +130,7 @@ def _remember_readings(seen: StoredTable, batch: DataFrame) -> list[date]:
         return _start(seen, arrived)
     arrived = materialize(arrived, "readings")
     days = days_of(arrived)
-    seen.append(_by_day(arrived.join(seen.read(days), reading, "left_anti")))
+    seen.append(arrived.join(seen.read(days), reading, "left_anti"))
     return days
 
 
@@ -142,20 +142,15 @@ def _raise_scores(scores: StoredTable, batch: DataFrame) -> list[date]:
     days = days_of(arrived)
     both = scores.read(days).unionByName(arrived)
     highest = both.groupBy(*SERIES, "score_date").agg(F.max("score").alias("score"))
-    scores.replace_partitions(_by_day(highest))
+    scores.replace_partitions(highest)
     return days
 
 
 def _start(state: StoredTable, rows: DataFrame) -> list[date]:
-    state.replace(_by_day(rows))
+    state.replace(rows)
     return [date.fromisoformat(day) for day in state.partitions()]
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    """Cluster rows so that a day gets few files, while a large day is still written in parallel."""
-    return rows.hint("rebalance", "score_date")
-
-
 def _add_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(
         F.sum("readings").alias("readings"),
