@@ -1,5 +1,7 @@
 """Dates and times in UTC, whatever the time zone of the session."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ SECONDS_PER_DAY = 86_400
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
+def day_number(day: date) -> int:
+    """The days since 1970-01-01."""
+    return (day - date(1970, 1, 1)).days
+
+
 def utc_date(epoch_seconds: str) -> Column:
     """The UTC date of a column of epoch seconds, also before 1970."""
     days = F.floor(F.col(epoch_seconds) / SECONDS_PER_DAY)

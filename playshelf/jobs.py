@@ -15,7 +15,12 @@ from playshelf.plans.history.versions import (
 )
 from playshelf.plans.landing.audits import page_field_inventory, page_sequence_audit
 from playshelf.plans.landing.inventory import landing_load_inventory
-from playshelf.plans.landing.land import land_api_pages, land_games, land_popularity
+from playshelf.plans.landing.land import (
+    land_api_pages,
+    land_games,
+    land_page_files,
+    land_popularity,
+)
 from playshelf.plans.learning.forecast import popularity_forecast
 from playshelf.plans.learning.genres import genre_suggestion
 from playshelf.plans.learning.missing_scores import missing_score_estimates
@@ -58,8 +63,8 @@ from playshelf.plans.sketches.estimates import (
     approx_score_quantiles,
     approx_scored_games,
 )
-from playshelf.plans.warehouse.checks import model_checks
-from playshelf.plans.warehouse.dictionary import documented_columns_audit
+from playshelf.plans.warehouse.checks import model_check_failures, model_checks
+from playshelf.plans.warehouse.dictionary import documented_columns_audit, warehouse_catalog
 from playshelf.plans.warehouse.facets import game_facet_links, game_name_lists
 from playshelf.plans.warehouse.models import (
     games_dashboard,
@@ -68,7 +73,11 @@ from playshelf.plans.warehouse.models import (
     warehouse_build,
 )
 from playshelf.plans.warehouse.nightly import nightly_run
-from playshelf.plans.warehouse.source_tables import source_games_load, source_load
+from playshelf.plans.warehouse.source_tables import (
+    source_games_load,
+    source_load,
+    source_load_from_store,
+)
 from playshelf.streaming.arrivals import stream_page_landing
 from playshelf.streaming.bursts import stream_landing_bursts
 from playshelf.streaming.current import stream_games_current, stream_popularity_peaks
@@ -81,76 +90,90 @@ from playshelf.streaming.daily import (
 JOBS = {
     job.__name__: job
     for job in (
-        page_field_inventory,
-        page_sequence_audit,
-        landing_load_inventory,
+        # Landing
         land_api_pages,
         land_games,
         land_popularity,
-        model_checks,
-        documented_columns_audit,
-        game_name_lists,
-        game_facet_links,
+        land_page_files,
+        landing_load_inventory,
+        page_field_inventory,
+        page_sequence_audit,
+        # Warehouse
+        nightly_run,
+        source_load,
+        source_load_from_store,
+        source_games_load,
         site_popularity_model,
         store_popularity_model,
         games_dashboard,
         warehouse_build,
-        nightly_run,
-        source_games_load,
-        source_load,
-        popular_pages_export,
-        upcoming_pages_export,
+        warehouse_catalog,
+        model_checks,
+        model_check_failures,
+        documented_columns_audit,
+        game_name_lists,
+        game_facet_links,
+        # Serving
         serving_extract,
         headline_stats,
-        hosted_report_extracts,
-        title_search,
         popular_games_view,
         top_rated_page,
         upcoming_releases_view,
         view_page_counts,
-        popularity_backfill,
-        popularity_history_compaction,
-        games_load_diff,
-        games_field_addition,
-        load_volume_monitor,
-        dashboard_incremental_refresh,
+        title_search,
+        popular_pages_export,
+        upcoming_pages_export,
+        hosted_report_extracts,
+        # History
         games_upsert,
         popularity_upsert,
+        dashboard_incremental_refresh,
+        games_field_addition,
+        games_load_diff,
+        load_volume_monitor,
         games_version_history,
         release_date_slips,
         scores_with_game_state,
-        popularity_coverage,
-        broken_references_report,
-        repeated_game_ids,
+        popularity_backfill,
+        popularity_history_compaction,
+        # Quality
         games_validation,
+        repeated_game_ids,
+        broken_references_report,
+        popularity_coverage,
+        # Reports
         genre_summary,
         top_rated_per_genre,
         genre_platform_matrix,
         platform_release_years,
         platform_bundles,
-        review_sentiment_by_rating,
-        critic_user_gap,
         type_status_rollup,
         release_calendar,
         most_anticipated_games,
+        review_sentiment_by_rating,
+        critic_user_gap,
         store_leaderboards,
         store_relative_popularity,
         metric_correlations,
         popularity_movers,
         popularity_trailing_average,
         chart_streaks,
-        duplicate_entry_groups,
+        # Families
         game_family_roots,
         family_rollup,
+        duplicate_entry_groups,
         related_games,
+        # Sketches
         approx_scored_games,
         approx_score_quantiles,
         approx_heavy_games,
-        popularity_forecast,
-        genre_suggestion,
-        missing_score_estimates,
+        # Learning
         rating_prediction,
+        genre_suggestion,
         popularity_segments,
+        popularity_forecast,
+        missing_score_estimates,
+        # Streams
         stream_page_landing,
         stream_landing_bursts,
         stream_games_current,

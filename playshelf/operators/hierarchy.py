@@ -20,6 +20,13 @@ _JUMPS_PER_PASS = 3
 # A very long loop is handled in stretches of this many nodes.
 _LOOP_STRETCH = 100_000
 
+# A node is reached while it has a descendant as far away as the jumps go. In the end only the nodes
+# of loops are, and only they and the nodes below them can still jump.
+_PROGRESS = """
+    CASE WHEN jump IS NULL THEN if(reached, 'changing', 'finished')
+         WHEN reached != was_reached OR (reached AND lowest_moved) THEN 'changing'
+         ELSE 'steady' END"""
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow `links` (id, parent; one per id) until a node without a link.
@@ -62,27 +69,20 @@ def descendant_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     nodes = materialize(nodes.selectExpr("id", "parent", "1L AS members", *amounts), "nodes")
     # `lowest` is the smallest id among the next `stride` nodes of the walk; it names a loop.
     state = nodes.selectExpr(
-        "*", "parent AS jump", "0L AS levels", "id AS lowest", "0L AS to_lowest"
+        "*", "parent AS jump", "0L AS levels", "id AS lowest", "0L AS to_lowest", "true AS reached"
     )
-    finished, stride = [], 1
-    while True:
-        state = materialize(_double_reach(state, sums, stride), "subtrees")
-        reached, targets, moved = (
-            state.where("reached")
-            .agg(F.count("*"), F.count_distinct("jump"), F.count_if("lowest_moved"))
-            .first()
-        )
-        # If jumping only permutes the nodes that are still reached, they all lie on loops.
-        if reached == targets and not moved:
-            break
-        finished.append(state.where("NOT reached AND jump IS NULL"))
-        state = state.where("reached OR jump IS NOT NULL")
+    finished, stride, parts = [state.limit(0)], 1, {"changing": state}
+    while "changing" in parts:
+        state = reduce(DataFrame.union, parts.values())
+        parts = materialize_parts(_double_reach(state, sums, stride), "subtrees", _PROGRESS)
+        if "finished" in parts:
+            finished.append(parts.pop("finished"))
         stride *= 2
+    if "steady" in parts:
+        on_loops, off_loops = parts["steady"].where("reached"), parts["steady"].where("NOT reached")
+        finished += [off_loops, _loop_totals(nodes, on_loops, off_loops, sums)]
 
-    off_loops = state.where("NOT reached")
-    totals = reduce(DataFrame.union, finished, off_loops).select("id", "levels", *sums)
-    if reached:
-        totals = totals.union(_loop_totals(nodes, state.where("reached"), off_loops, sums))
+    totals = reduce(DataFrame.union, [rows.select("id", "levels", *sums) for rows in finished])
     children = nodes.where("parent != id").groupBy(F.col("parent").alias("id")).count()
     return (
         totals.where("members > 1")
@@ -113,6 +113,7 @@ def _double_reach(state: DataFrame, sums: Sequence[str], stride: int) -> DataFra
             "least(lowest, next_lowest) AS lowest",
             f"if(next_lowest < lowest, next_to_lowest + {stride}, to_lowest) AS to_lowest",
             "next_lowest < lowest AS lowest_moved",
+            "reached AS was_reached",
             "far_levels IS NOT NULL AS reached",
         )
     )

@@ -16,12 +16,9 @@ Order = Sequence[Column | str]
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Add `position`, which counts all rows from 1 in the given order."""
-    numbered = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
-        "sorted",
-    )
+    place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(in_order.withColumns(place), "sorted")
     # Serials are consecutive within a slice. There is one shift per shuffle partition at most.
     rows_so_far = F.sum("_rows").over(Window.orderBy("_slice"))
     shifts = (
@@ -34,42 +31,41 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Order, **amounts: Column | str
+    rows: DataFrame, group: Sequence[str], order: Order, *amounts: str
 ) -> DataFrame:
-    """Add, under each given name, the sum of a non-null amount up to and including the row."""
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()),
-        "sliced",
-    )
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first group can have begun earlier: one carry per shuffle partition at most.
+    """Add two sums within the group for each non-null column of `amounts`.
+
+    `<amount>_so_far` reaches up to and including the row, and `<amount>_in_all` is the total.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged, "sliced")
+    piece = F.struct("_slice", *group).alias("_piece")
+
+    slices = Window.partitionBy(*group)
+    earlier = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a slice's first and last group can reach beyond it: two rows per shuffle partition.
     carries = (
         sliced.groupBy("_slice", *group)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
-            "_slice",
-            F.struct(*group).alias("_continued"),
-            F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_carry"),
-            F.count("*").over(earlier).alias("_earlier_slices"),
+            piece,
+            F.count("*").over(slices).alias("_slices"),
+            *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in amounts],
+            *[F.sum(name).over(slices).alias(f"_total_{name}") for name in amounts],
         )
-        .where("_earlier_slices > 0")
-    )
-    so_far = (
-        Window.partitionBy("_slice", *group)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    continues = F.col("_continued") == F.struct(*group)
-    totals = [
-        (F.col(name) + F.when(continues, F.col("_carry")[name]).otherwise(0)).alias(name)
-        for name in amounts
-    ]
-    return (
-        sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(F.broadcast(carries), "_slice", "left")
-        .select(*rows.columns, *totals)
+        .where("_slices > 1")
     )
 
+    here = Window.partitionBy("_slice", *group)
+    up_to_here = here.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = []
+    for name in amounts:
+        carried = F.coalesce(f"_earlier_{name}", F.lit(0))
+        totals.append((carried + F.sum(name).over(up_to_here)).alias(f"{name}_so_far"))
+        totals.append(F.coalesce(f"_total_{name}", F.sum(name).over(here)).alias(f"{name}_in_all"))
+    joined = sliced.select("*", piece).join(F.broadcast(carries), "_piece", "left")
+    return joined.select(*rows.columns, *totals)
+
 
 def with_rank(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add `rank`: 1 plus the rows of the group with greater `values`. Nulls are lowest and tie.
@@ -79,26 +75,33 @@ def with_rank(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> D
     """
     keys = [*group, *values]
     tally = rows.groupBy(*keys).agg(F.count("*").alias("_ties"))
-    ranks = with_running_totals(tally, group, [F.desc(v) for v in values], _at_least="_ties").select(
-        *[F.col(key).alias(f"_{key}") for key in keys], F.expr("_at_least - _ties + 1 AS rank")
+    ranks = with_running_totals(tally, group, list(map(F.desc, values)), "_ties").select(
+        *[F.col(key).alias(f"_{key}") for key in keys], F.expr("_ties_so_far - _ties + 1 AS rank")
     )
     same_value = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
     return rows.join(ranks, same_value, "left").select(*rows.columns, "rank")
 
 
-def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of the non-null values of each group with non-null keys.
+def median_and_sums(
+    rows: DataFrame, group: Sequence[str], value: str, **amounts: Column | str
+) -> DataFrame:
+    """Per group, the exact `median` and the `count` of the non-null values, and each amount's sum.
 
-    An even count gives the mean of the two middle values.
+    An even count gives the mean of the two middle values. All comes from one pass over `rows`.
     """
-    tally = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    running = with_running_totals(tally, group, [value], _through="count")
-    # One row per group: writing it lets Spark see that it can be broadcast.
-    sizes = materialize(running.groupBy(*group).agg(F.sum("count").alias("_size")), "group-sizes")
-    middle = running.join(sizes, list(group)).where(
-        "2 * _through >= _size AND 2 * (_through - count) <= _size"
+    tally = rows.groupBy(*group, value).agg(
+        F.count(value).alias("count"),
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()],
+    )
+    in_middle = F.expr("count_in_all BETWEEN 2 * (count_so_far - count) AND 2 * count_so_far")
+    return (
+        with_running_totals(tally, group, [value], "count")
+        .groupBy(*group)
+        .agg(
+            F.avg(F.when(in_middle, F.col(value))).alias("median"),
+            *[F.sum(name).alias(name) for name in ("count", *amounts)],
+        )
     )
-    return middle.groupBy(*group).agg(F.avg(value).alias("median"))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -108,7 +111,6 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: in
         # Up to this threshold Spark cuts each group to `count` rows per task before the shuffle.
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("position", position).where(F.col("position") <= count)
-    numbered = with_running_totals(rows, group, order, position=F.lit(1))
-    return numbered.where(F.col("position") <= count).withColumn(
-        "position", F.col("position").cast("int")
-    )
+    numbered = with_running_totals(rows.withColumn("_rows", F.lit(1)), group, order, "_rows")
+    first = numbered.where(F.col("_rows_so_far") <= count)
+    return first.select(*rows.columns, F.col("_rows_so_far").cast("int").alias("position"))

@@ -18,7 +18,7 @@ def game_family_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_roots(games: DataFrame) -> DataFrame:
     """Each game with its root, depth and outcome.
 
-    The outcome is 'rooted', 'dangling' if the root names a missing parent, or 'loop' without a root.
+    The outcome is 'rooted', 'dangling' if the root names a missing parent, or 'loop' (no root).
     """
     current = materialize(current_games(games, "name", "parent_game"), "games")
     known = current.selectExpr("id AS parent")

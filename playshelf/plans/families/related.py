@@ -14,7 +14,9 @@ def related_games(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
     return find_related(*read_tables(spark, data_dir, "games", "genres", "platforms"), count)
 
 
-def find_related(games: DataFrame, genres: DataFrame, platforms: DataFrame, count: int) -> DataFrame:
+def find_related(
+    games: DataFrame, genres: DataFrame, platforms: DataFrame, count: int
+) -> DataFrame:
     """Each game's first related games by rating_count, with the number of shared platforms.
 
     A shelf is a set of genres on one platform. Whatever ranks above a related game on a shared
@@ -22,7 +24,7 @@ def find_related(games: DataFrame, genres: DataFrame, platforms: DataFrame, coun
     first `count` + 1 of every shared shelf, and joining those leaders alone is exact.
     """
     current = current_games(games, "genres", "platforms", "rating_count")
-    with_genres = with_known_ids(current, "genres", genres)
+    with_genres = with_known_ids(current, "genres", genres).where("size(genres) > 0")
     shelved = materialize(explode_known(with_genres, "platforms", platforms, "platform"), "shelved")
     shelf = ["genres", "platform"]
     order = [F.desc("related_rating_count"), "related_id"]

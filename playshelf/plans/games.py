@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.dates import SECONDS_PER_DAY
+from playshelf.functions.dates import SECONDS_PER_DAY, day_number
 from playshelf.functions.json_text import id_array
 from playshelf.operators.latest import latest_per_key
+from playshelf.operators.lookups import translate_array
 
 # "Today" for callers that name no date. It is fixed so that a rerun gives the same rows.
 REPORT_DATE = date(2025, 4, 14)
@@ -35,6 +36,12 @@ def newest_load(history: DataFrame) -> DataFrame:
     return history.where(F.col("load_id") == history.agg(F.max("load_id")).scalar())
 
 
+def numbered_loads(history: DataFrame) -> DataFrame:
+    """One row per load_id, with its `load_number` from 1 in the order of the ids as text."""
+    number = F.row_number().over(Window.orderBy("load_id"))
+    return history.select("load_id").distinct().withColumn("load_number", number)
+
+
 def explode_known(games: DataFrame, column: str, lookup: DataFrame, name: str) -> DataFrame:
     """One row per game and distinct id in a JSON array `column` that `lookup` lists, as `name`."""
     ids = F.explode_outer(F.array_distinct(id_array(F.col(column))))
@@ -42,22 +49,10 @@ def explode_known(games: DataFrame, column: str, lookup: DataFrame, name: str) -
     return games.withColumn(name, ids).drop(column).join(listed, name, "left_semi")
 
 
-def with_known_ids(
-    games: DataFrame, column: str, lookup: DataFrame, keep_empty: bool = False
-) -> DataFrame:
-    """Turn a JSON array `column` into its sorted distinct ids that `lookup` lists.
-
-    Games without any are dropped, unless `keep_empty`. With rows from `current_games`, regrouping
-    needs no shuffle, and a group is no larger than one array.
-    """
-    others = [name for name in games.columns if name != column]
-    ids = games.withColumn("_id", F.explode_outer(F.array_distinct(id_array(F.col(column)))))
-    listed = lookup.selectExpr("id AS _listed").distinct()
-    return (
-        ids.join(listed, F.expr("_id = _listed"), "left" if keep_empty else "inner")
-        .groupBy(*others)
-        .agg(F.sort_array(F.collect_list("_listed")).alias(column))
-    )
+def with_known_ids(games: DataFrame, column: str, lookup: DataFrame) -> DataFrame:
+    """Turn a JSON array `column` into its sorted distinct ids that `lookup` lists, maybe none."""
+    parsed = games.withColumn(column, F.array_distinct(id_array(F.col(column))))
+    return translate_array(parsed, column, lookup.select("id", "id"))
 
 
 def status_id() -> Column:
@@ -75,8 +70,7 @@ def valid_rating(column: str = "rating") -> Column:
 
 def is_upcoming(today: date) -> Column:
     """Whether the landed first_release_date, in epoch seconds, lies on a UTC day after `today`."""
-    tomorrow = (today - date(1970, 1, 1)).days + 1
-    return F.col("first_release_date") >= tomorrow * SECONDS_PER_DAY
+    return F.col("first_release_date") >= (day_number(today) + 1) * SECONDS_PER_DAY
 
 
 def rating_band() -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_date
 from playshelf.metrics import SITE, STORE
+from playshelf.plans.games import numbered_loads
 from playshelf.plans.warehouse.popularity import source_scores
 from playshelf.sources.inputs import read_table
 from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning
-from playshelf.sources.scratch import output_folder
+from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 
 # Each step of a backfill scans the history once; a stop loses the step in progress only.
@@ -64,7 +65,7 @@ def popularity_history_compaction(
     """
     history = read_table(spark, data_dir, "popularity_history")
     path = f"{output_folder(spark, output_dir)}/history/popularity_archive"
-    table = StoredTable(spark, path, Partitioning("day", "calculated_on"))
+    table = StoredTable(spark, path, Partitioning("day", "calculated_on", gather=True))
     return table.replace(
         compact_readings(history), check=lambda written: require_all_copies(written, history)
     )
@@ -72,11 +73,20 @@ def popularity_history_compaction(
 
 def compact_readings(history: DataFrame) -> DataFrame:
     """Each distinct reading with its day, its first and last load, and its number of copies."""
-    return history.groupBy(*_READING).agg(
-        utc_date("calculated_at").alias("calculated_on"),
-        F.min("load_id").alias("first_load_id"),
-        F.max("load_id").alias("last_load_id"),
-        F.count("*").alias("copies"),
+    # The least and greatest of a text would make Spark sort all readings twice; numbers are hashed.
+    loads = materialize(numbered_loads(history), "loads")
+    return (
+        history.join(loads, "load_id")
+        .groupBy(*_READING)
+        .agg(
+            F.min("load_number").alias("first"),
+            F.max("load_number").alias("last"),
+            F.count("*").alias("copies"),
+        )
+        .join(loads.toDF("first_load_id", "first"), "first")
+        .join(loads.toDF("last_load_id", "last"), "last")
+        .withColumn("calculated_on", utc_date("calculated_at"))
+        .select(*_READING, "calculated_on", "first_load_id", "last_load_id", "copies")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import run_together
 from playshelf.metrics import ALL_METRICS
 from playshelf.plans.games import newest_load
-from playshelf.plans.warehouse.models import DASHBOARD_MODEL, define_models, read_sources
+from playshelf.plans.warehouse.models import define_dashboard, read_sources
 from playshelf.plans.warehouse.source_tables import prepare
 from playshelf.sources.inputs import read_table
 from playshelf.sources.keyed import KeyedTable
@@ -29,8 +29,8 @@ def dashboard_incremental_refresh(
     _, dashboard = run_together(
         spark,
         [
-            lambda: table.create(define_models(yesterday)[DASHBOARD_MODEL]),
-            lambda: materialize(define_models(today)[DASHBOARD_MODEL], "dashboard"),
+            lambda: table.create(define_dashboard(yesterday)),
+            lambda: materialize(define_dashboard(today), "dashboard"),
         ],
     )
     return refresh_dashboard(table, dashboard)

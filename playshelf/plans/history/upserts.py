@@ -1,6 +1,12 @@
-"""Merge the newest load into stored tables, without letting stale rows overwrite newer ones."""
+"""Merge the newest load into stored tables, without letting stale rows overwrite newer ones.
+
+A nightly load is a full copy with changes all over the table, so the table is rewritten in one join
+and switched in one step. Its folders are named after what the last merge did to their rows, which
+lets a later job read the changes alone.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +14,15 @@ from pyspark.sql import functions as F
 from playshelf.operators.latest import latest_per_key
 from playshelf.plans.scores import SERIES, readings
 from playshelf.sources.inputs import read_tables
+from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
+ACTIONS = ("inserted", "updated", "unchanged", "stale", "absent")
+
 # Readings rank by their time, null lowest, and then by their value.
 _READING_ORDER = ["calculated_at", "value"]
 
-_ACTION = """
-    CASE WHEN stored IS NULL THEN 'inserted'
-         WHEN incoming IS NULL THEN 'absent'
-         WHEN incoming > stored THEN 'updated'
-         WHEN incoming = stored THEN 'unchanged'
-         ELSE 'stale' END AS action"""
-
 
 def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest load into the table of one row per game, and return it with each action.
@@ -28,9 +30,8 @@ def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     If the table does not exist yet, it starts from the history.
     """
     history, games = read_tables(spark, data_dir, "games_history", "games")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/merged/games")
-    if not table.exists():
-        table.replace(latest_per_key(history, ["id"], ["updated_at", "load_id"]))
+    table = merged_table(spark, output_folder(spark, output_dir), "games")
+    start_table(table, latest_per_key(history, ["id"], ["updated_at", "load_id"]))
     return upsert(table, games, ["id"], ["updated_at"])
 
 
@@ -46,28 +47,47 @@ def popularity_upsert(
         readings(records).select(*SERIES, "value", "calculated_at")
         for records in read_tables(spark, data_dir, "popularity_history", "popularity_primitives")
     )
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/merged/popularity")
-    if not table.exists():
-        table.replace(latest_per_key(history, SERIES, _READING_ORDER))
+    table = merged_table(spark, output_folder(spark, output_dir), "popularity")
+    start_table(table, latest_per_key(history, SERIES, _READING_ORDER))
     merged = upsert(table, newest, SERIES, _READING_ORDER)
     return merged.replace(["absent", "unchanged", "stale"], "kept", subset="action")
 
 
+def merged_table(spark: SparkSession, root: str, name: str) -> StoredTable:
+    """A table for `upsert`. Its partitions are the ACTIONS."""
+    return StoredTable(spark, f"{root}/merged/{name}", Partitioning("action"))
+
+
+def start_table(table: StoredTable, rows: DataFrame) -> None:
+    """Write the starting rows, one per key, unless the table exists."""
+    if not table.exists():
+        table.replace(rows.withColumn("action", F.lit("inserted")))
+
+
 def upsert(
-    table: StoredTable, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]
+    table: StoredTable, load: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Store each key's highest incoming row if its `version` columns outrank the stored row's.
+    """Store each key's highest row of `load` if its `version` columns outrank the stored row's.
 
     New columns are added. Returns the new table with each key's action: 'inserted', 'updated',
-    'unchanged', 'stale', or 'absent' from `incoming`. A nightly load is a full copy with changes
-    all over the table, so the table is rewritten in one pass and switched in one step.
+    'unchanged', 'stale', or 'absent' from the load.
     """
-    both = incoming.withColumn("_stored", F.lit(False)).unionByName(
-        table.read().withColumn("_stored", F.lit(True)), allowMissingColumns=True
-    )
-    merged = table.replace(latest_per_key(both, keys, [*version, "_stored"]).drop("_stored"))
-    sides = both.groupBy(*keys).agg(
-        F.max(F.when(F.col("_stored"), F.struct(*version))).alias("stored"),
-        F.max(F.when(~F.col("_stored"), F.struct(*version))).alias("incoming"),
+    stored, incoming = table.read(), latest_per_key(load, keys, version)
+    new, old = (F.struct(*[side[name] for name in version]) for side in (incoming, stored))
+    action = (
+        F.when(stored[keys[0]].isNull(), "inserted")
+        .when(incoming[keys[0]].isNull(), "absent")
+        .when(new > old, "updated")
+        .when(new == old, "unchanged")
+        .otherwise("stale")
     )
-    return merged.join(sides.selectExpr(*keys, _ACTION), list(keys))
+    wins = F.col("action").isin("inserted", "updated")
+    offered, held = ({name: side[name] for name in side.columns} for side in (incoming, stored))
+    columns = [
+        F.when(wins, offered.get(name)).otherwise(held.get(name)).alias(name)
+        for name in offered | held
+    ]
+    pairs = stored.join(incoming, [held[key] == offered[key] for key in keys], "full")
+    table.replace(pairs.withColumn("action", action).select(*columns, "action"))
+    parts = [table.read([name]).withColumn("action", F.lit(name)) for name in ACTIONS]
+    return reduce(DataFrame.union, parts)

@@ -1,6 +1,5 @@
 """Land the raw pages as one Parquet folder per resource, each load beside the earlier ones."""
 
-import re
 from collections import defaultdict
 from functools import partial, reduce
 
@@ -8,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
+from playshelf.operators.lookups import id_list
 from playshelf.plans.landing.pages import describe_pages, page_sizes, passed_over, set_aside
 from playshelf.plans.landing.records import EXTRA_FIELDS, landed_schema, typed_records
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.files import read_page_files
-from playshelf.sources.inputs import read_table
-from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning
+from playshelf.sources.inputs import landing_table, read_table
+from playshelf.sources.partitioned import PartitionedTable, Partitioning
 from playshelf.sources.scratch import output_folder
 
 _LOAD_KEY = ["resource", "load_id"]
@@ -44,7 +44,8 @@ def land_popularity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def land_resource(pages: DataFrame, resource: str, root: str) -> DataFrame:
     """Land one resource, and return its landing table. A load landed before is replaced."""
-    counted = pages.join(passed_over(page_sizes(pages)), "page_id", "left_anti")
+    skipped = passed_over(page_sizes(_deciding_pages(pages, resource)))
+    counted = pages.join(id_list(skipped, "page_id"), "page_id", "left_anti")
     table = landing_table(pages.sparkSession, root, resource)
     table.replace_partitions(typed_records(counted, resource))
     return table.read(schema=landed_schema(resource))
@@ -60,7 +61,7 @@ def land_pages(pages: DataFrame, root: str) -> DataFrame:
     skipped, loads = run_together(
         spark, [partial(passed_over, described), partial(_loads_by_resource, described)]
     )
-    counted = pages.join(skipped, "page_id", "left_anti")
+    counted = pages.join(id_list(skipped, "page_id"), "page_id", "left_anti")
     judged = described.join(skipped, "page_id", "left").withColumn(
         "fault", F.coalesce("fault", "passed_over_for")
     )
@@ -82,9 +83,13 @@ def land_pages(pages: DataFrame, root: str) -> DataFrame:
     return log.read(arrivals, summary.schema)
 
 
-def landing_table(spark: SparkSession, root: str, resource: str) -> PartitionedTable:
-    """The landed records of a resource, with one folder per load."""
-    return PartitionedTable(spark, f"{root}/landing/{folder_name(resource)}", BY_LOAD)
+def is_landed(pages: DataFrame, root: str) -> bool:
+    """Whether the load summary, which a landing writes last, accounts for every one of `pages`."""
+    log = landing_log(pages.sparkSession, root, "load_summary")
+    if not log.partitions():
+        return False
+    arrived = pages.groupBy(*_LOAD_KEY).agg(F.count("*").alias("replies"))
+    return arrived.join(log.read(), arrived.columns, "left_anti").isEmpty()
 
 
 def landing_log(spark: SparkSession, root: str, name: str) -> PartitionedTable:
@@ -93,9 +98,11 @@ def landing_log(spark: SparkSession, root: str, name: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/reports/{name}", by_arrival)
 
 
-def folder_name(resource: str) -> str:
-    """A resource name comes from the data, so only a plain one is used as a folder name."""
-    return resource if re.fullmatch("[a-z][a-z0-9_]*", resource) else f"x-{resource.encode().hex()}"
+def _deciding_pages(pages: DataFrame, resource: str) -> DataFrame:
+    """The pages on which it depends which of a resource count: its own, unless a crawl is mixed."""
+    own = F.col("resource") == resource
+    crawls = pages.groupBy("crawl_id").agg((F.bool_or(own) != F.bool_and(own)).alias("mixed"))
+    return pages.where(own) if crawls.where("mixed").isEmpty() else pages
 
 
 def _loads_by_resource(pages: DataFrame) -> dict[str, list[str]]:

@@ -28,8 +28,8 @@ def was_answered() -> Column:
 
 def page_sizes(pages: DataFrame) -> DataFrame:
     """Per reply, where it belongs and its `element_count`, which is null unless it is good."""
-    sizes = pages.select("page_id", *OFFSET_KEY, F.array_size(_element_ids()).alias("element_count"))
-    return materialize(sizes, "page-sizes")
+    element_count = F.array_size(_element_ids()).alias("element_count")
+    return materialize(pages.select("page_id", *OFFSET_KEY, element_count), "page-sizes")
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
@@ -74,10 +74,7 @@ def first_replies(sizes: DataFrame, *further: Column) -> DataFrame:
 
 
 def passed_over(sizes: DataFrame) -> DataFrame:
-    """The good replies that don't count, as page_id and `passed_over_for`.
-
-    They are few, so the written list is usually small enough for Spark to broadcast.
-    """
+    """The good replies that don't count: page_id, `passed_over_for`. They are usually few."""
     firsts = first_replies(sizes).selectExpr(
         "page_id", "coalesce(page_offset > end_offset, false) AS after_end"
     )

@@ -23,6 +23,9 @@ TEST_EVERY = 5
 # Rarer words are mostly invented names, which only add noise.
 MIN_GAMES_PER_WORD = 5
 
+# The model has one weight per genre for each of the commonest words, and so a fixed size.
+MAX_WORDS = 2**18
+
 
 @dataclass(frozen=True)
 class GenreModel:
@@ -52,7 +55,9 @@ class GenreModel:
         return cls(parameters["genres"], PipelineModel.load(folder) if folder else None)
 
 
-def genre_suggestion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def genre_suggestion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn to suggest a genre for every game with a description, also for those that lack one.
 
     The model is saved with its test hit rate and that of always suggesting the commonest genre.
@@ -61,11 +66,10 @@ def genre_suggestion(spark: SparkSession, data_dir: str, output_dir: str | None
     games = materialize(described, "described-games")
     model = learn_genres(games.where("split = 'train'"))
     suggestions = materialize(model.suggest(games).drop("name", "summary"), "suggestions")
-    commonest = F.get(_id_list(model.genres), 0)
     report = suggestions.where("split = 'test'").agg(
         F.count("*").alias("tested"),
-        F.avg(F.array_contains("genres", F.col("suggested_genre_id")).cast("int")).alias("hit_rate"),
-        F.avg(F.array_contains("genres", commonest).cast("int")).alias("baseline_hit_rate"),
+        _hit_rate(F.col("suggested_genre_id")).alias("hit_rate"),
+        _hit_rate(F.get(_id_list(model.genres), 0)).alias("baseline_hit_rate"),
     )
     model.save(SavedModel(spark, output_folder(spark, output_dir), "genres"), report)
     return suggestions.drop("genres")
@@ -74,7 +78,7 @@ def genre_suggestion(spark: SparkSession, data_dir: str, output_dir: str | None
 def described_games(games: DataFrame, genres: DataFrame) -> DataFrame:
     """The current games that have a summary, with their listed genres and their split."""
     current = current_games(games, "name", "summary", "genres").where("summary IS NOT NULL")
-    return with_known_ids(current, "genres", genres, keep_empty=True).selectExpr(
+    return with_known_ids(current, "genres", genres).selectExpr(
         "id AS game_id",
         f"""CASE WHEN size(genres) = 0 THEN 'unlabelled'
                  WHEN id % {TEST_EVERY} = 0 THEN 'test'
@@ -87,14 +91,17 @@ def described_games(games: DataFrame, genres: DataFrame) -> DataFrame:
 
 def learn_genres(train: DataFrame) -> GenreModel:
     """Fit the model. A game with several genres is shared equally between them."""
-    sizes = dict(train.select(F.explode("genres").alias("genre")).groupBy("genre").count().collect())
+    memberships = train.select(F.explode("genres").alias("genre"))
+    sizes = dict(memberships.groupBy("genre").count().collect())
     if not sizes:
         return GenreModel([], None)
     genres = sorted(sizes, key=lambda genre: (-sizes[genre], genre))
     # Among very few games every word is rare, and all must be used.
     min_games = min(MIN_GAMES_PER_WORD, 1 + sizes[genres[0]] // 20)
     worded = _with_words(train)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=min_games).fit(worded)
+    vectorizer = CountVectorizer(
+        inputCol="words", outputCol="features", minDF=min_games, vocabSize=MAX_WORDS
+    ).fit(worded)
     examples = (
         vectorizer.transform(worded)
         .selectExpr("features", "1 / size(genres) AS share", "explode(genres) AS genre")
@@ -110,5 +117,9 @@ def _with_words(games: DataFrame) -> DataFrame:
     return games.withColumn("words", F.array_distinct(F.split(text, r"[^\p{L}\p{M}\p{N}]+")))
 
 
+def _hit_rate(suggested: Column) -> Column:
+    return F.avg(F.array_contains("genres", suggested).cast("int"))
+
+
 def _id_list(ids: list[int]) -> Column:
     return F.lit(ids).cast("array<bigint>")

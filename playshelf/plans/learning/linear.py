@@ -32,7 +32,8 @@ def fit_linear(
 
 def predict_linear(weights: Mapping[str, float], features: Mapping[str, str]) -> Column:
     """The prediction as a plain column expression, which is never null."""
-    terms = [f"{weights[n]!r}D * {_number(feature)}" for n, feature in features.items() if n in weights]
+    fitted = [name for name in features if name in weights]
+    terms = [f"{weights[name]!r}D * {_number(features[name])}" for name in fitted]
     return F.expr(" + ".join([f"{weights[INTERCEPT]!r}D", *terms]))
 
 

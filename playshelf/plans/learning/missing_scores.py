@@ -1,4 +1,8 @@
-"""Estimate the scores that a game lacks from those that it has."""
+"""Estimate the scores that a game lacks from those that it has.
+
+A metric's level is its mean log score, and a score's lead is how far its logarithm lies above that
+level. One linear model predicts any lead of a game from the mean of its other leads.
+"""
 
 from collections.abc import Mapping, Sequence
 from statistics import fmean
@@ -40,7 +44,8 @@ def missing_score_estimates(
 
     The model is saved with its test error and that of each metric's geometric mean.
     """
-    games = materialize(positive_scores(read_table(spark, data_dir, "popularity_primitives")), "scores")
+    popularity = read_table(spark, data_dir, "popularity_primitives")
+    games = materialize(positive_scores(popularity), "scores")
     levels = _typical_levels(games)
     train = _cells(games, levels).where("split = 'train'")
     model = {"levels": levels, "weights": fit_linear(train, "lead", _FEATURES, ridge=0.01)}
@@ -51,7 +56,9 @@ def missing_score_estimates(
         "level - ln(actual_score)",
     )
     SavedModel(spark, output_folder(spark, output_dir), "missing_scores").publish(model, report)
-    return estimates.select("game_id", "popularity_type", "split", "actual_score", "estimated_score")
+    return estimates.select(
+        "game_id", "popularity_type", "split", "actual_score", "estimated_score"
+    )
 
 
 def positive_scores(popularity: DataFrame) -> DataFrame:
@@ -73,41 +80,38 @@ def _typical_levels(games: DataFrame) -> dict[str, float]:
 
 
 def _cells(games: DataFrame, levels: Mapping[str, float]) -> DataFrame:
-    """One row per game and metric, with a summary of the game's other train scores.
-
-    A score's lead is its logarithm less the typical level of its metric.
-    """
-
-    def totals(side: str, metrics: Sequence[Metric]) -> list[str]:
-        leads = [f"lead_{metric.popularity_type}" for metric in metrics]
-        return [
-            " + ".join(f"coalesce({lead}, 0)" for lead in leads) + f" AS {side}_sum",
-            " + ".join(f"int({lead} IS NOT NULL)" for lead in leads) + f" AS {side}_count",
-        ]
-
-    leads = [f"{_train_log(m)} - {levels[m.column]!r}D lead_{m.popularity_type}" for m in ALL_METRICS]
+    """One row per game and metric, with a summary of the leads of the game's other train scores."""
+    leads = {m: f"{_train_log(m)} - {levels[m.column]!r}D" for m in ALL_METRICS}
     cells = ", ".join(
-        f"{m.popularity_type}L, {m.source == SITE}, {levels[m.column]!r}D, {m.column}, "
-        f"lead_{m.popularity_type}"
+        f"struct({m.popularity_type}L AS popularity_type, {m.source == SITE} AS on_site, "
+        f"{levels[m.column]!r}D AS level, {m.column} AS actual_score, {leads[m]} AS lead)"
         for m in ALL_METRICS
     )
-    cell = ["popularity_type", "on_site", "level", "actual_score", "lead"]
+    site = _sum_and_count("site", [leads[metric] for metric in SITE_METRICS])
+    store = _sum_and_count("store", [leads[metric] for metric in STORE_METRICS])
     return (
-        games.selectExpr("*", *leads)
-        .selectExpr("*", *totals("site", SITE_METRICS), *totals("store", STORE_METRICS))
-        .selectExpr("*", f"stack({len(ALL_METRICS)}, {cells}) AS ({', '.join(cell)})")
+        games.selectExpr("*", *site, *store)
+        .selectExpr("*", f"inline(array({cells}))")
         .selectExpr(
-            "game_id",
-            *cell,
+            "*",
             "if(actual_score IS NULL, 'missing', if(lead IS NULL, 'test', 'train')) AS split",
             "if(on_site, site_count, store_count) - int(lead IS NOT NULL) AS near_count",
+            "if(on_site, site_sum, store_sum) - coalesce(lead, 0) AS near_sum",
             "if(on_site, store_count, site_count) AS far_count",
-            "try_divide(if(on_site, site_sum, store_sum) - coalesce(lead, 0), near_count) near_lead",
-            "try_divide(if(on_site, store_sum, site_sum), far_count) AS far_lead",
+            "if(on_site, store_sum, site_sum) AS far_sum",
         )
+        .withColumn("near_lead", F.try_divide("near_sum", "near_count"))
+        .withColumn("far_lead", F.try_divide("far_sum", "far_count"))
     )
 
 
+def _sum_and_count(side: str, leads: Sequence[str]) -> list[str]:
+    return [
+        " + ".join(f"coalesce({lead}, 0)" for lead in leads) + f" AS {side}_sum",
+        " + ".join(f"int({lead} IS NOT NULL)" for lead in leads) + f" AS {side}_count",
+    ]
+
+
 def _train_log(metric: Metric) -> str:
     held_out = f"(pmod(game_id, {TEST_EVERY}) + {metric.popularity_type}) % {TEST_EVERY} = 0"
     return f"if({held_out}, NULL, ln({metric.column}))"

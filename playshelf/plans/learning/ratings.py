@@ -22,6 +22,8 @@ _GENRE_SLOTS = 40
 
 _METRICS = (VISITS, PLAYED, POSITIVE_REVIEWS, NEGATIVE_REVIEWS)
 
+_COPIED = ("rating_count", "aggregated_rating_count", "hypes", "first_release_date", "parent_game")
+
 _MEASURES = {
     "critics": "critic_rating",
     "critic_count": "ln(aggregated_rating_count)",
@@ -64,8 +66,7 @@ def rating_prediction(
 
 def rating_inputs(games: DataFrame, popularity: DataFrame) -> DataFrame:
     """One row per game with its split, its valid rating, and what the model may look at."""
-    plain = ("rating_count", "aggregated_rating_count", "hypes", "first_release_date", "parent_game")
-    current = current_games(games, "rating", "aggregated_rating", "genres", *plain)
+    current = current_games(games, "rating", "aggregated_rating", "genres", *_COPIED)
     split = (
         F.when(valid_rating().isNull(), "unrated")
         .when(F.col("id") % TEST_EVERY == 0, "test")
@@ -78,7 +79,7 @@ def rating_inputs(games: DataFrame, popularity: DataFrame) -> DataFrame:
         valid_rating().alias("actual_rating"),
         valid_rating("aggregated_rating").alias("critic_rating"),
         slots.alias("genre_slots"),
-        *plain,
+        *_COPIED,
         *[metric.column for metric in _METRICS],
     )
 

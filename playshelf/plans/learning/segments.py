@@ -26,7 +26,8 @@ def popularity_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 8
 ) -> DataFrame:
     """Sort games into audience segments by their four site scores; save centres and sizes."""
-    points = materialize(audience_points(read_table(spark, data_dir, "popularity_primitives")), "points")
+    popularity = read_table(spark, data_dir, "popularity_primitives")
+    points = materialize(audience_points(popularity), "points")
     centres = learn_centres(points, segments)
     assigned = assign_segments(points, centres)
     numbered = [(number, *centre) for number, centre in enumerate(centres)]
@@ -71,6 +72,7 @@ def assign_segments(points: DataFrame, centres: Sequence[Sequence[float]]) -> Da
         " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(AXES, centre))
         for centre in centres
     )
-    return points.selectExpr("*", f"cast(array({distances}) AS array<double>) distances").selectExpr(
+    measured = points.selectExpr("*", f"cast(array({distances}) AS array<double>) AS distances")
+    return measured.selectExpr(
         *points.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment"
     )

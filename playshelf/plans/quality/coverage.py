@@ -7,7 +7,7 @@ from playshelf.sources.inputs import read_tables
 
 
 def popularity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, by name, how much of the catalogue each source and metric covers and how fresh it is."""
+    """Show how much of the catalogue each source and metric covers, and how fresh it is."""
     names = ("popularity_primitives", "games", "external_game_sources", "popularity_types")
     return measure_coverage(*read_tables(spark, data_dir, *names))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.text import names_where
+from playshelf.operators.lookups import id_list
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def find_repeats(games: DataFrame) -> DataFrame:
         if name not in ("id", "updated_at")
     }
     return (
-        games.join(repeated, "id", "left_semi")
+        games.join(id_list(repeated, "id"), "id", "left_semi")
         .groupBy(*games.columns)
         .count()
         .groupBy("id")

@@ -12,7 +12,9 @@ from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
 
-def games_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def games_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split games into a clean and a quarantine table, and report the distinct failing rows.
 
     One pass writes both tables and publishes them together, so each row is in exactly one.

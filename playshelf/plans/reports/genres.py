@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.metrics import VISITS
-from playshelf.operators.ranking import medians, top_per_group
+from playshelf.operators.ranking import median_and_sums, top_per_group
 from playshelf.plans.games import (
     REPORT_DATE,
     current_games,
@@ -19,7 +19,6 @@ from playshelf.plans.games import (
 from playshelf.plans.scores import with_scores
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.inputs import read_tables
-from playshelf.sources.scratch import materialize
 
 # A weighted rating counts the catalogue's mean rating as this many further votes.
 PRIOR_VOTES = 10
@@ -36,37 +35,26 @@ def summarize_genres(
 ) -> DataFrame:
     """One row per listed genre, used or not. A game counts fully in each of its genres."""
     current = current_games(games, "genres", "rating", "first_release_date")
-    members = materialize(
-        explode_known(with_scores(current, popularity, [VISITS]), "genres", genres, "genre_id").select(
-            "genre_id",
-            valid_rating().alias("rating"),
-            is_upcoming(today).alias("upcoming"),
-            VISITS.column,
-        ),
-        "genre-members",
+    scored = with_scores(current, popularity, [VISITS])
+    members = explode_known(scored, "genres", genres, "genre_id")
+    totals = median_and_sums(
+        members.withColumn("rating", valid_rating()),
+        ["genre_id"],
+        "rating",
+        games=F.lit(1),
+        rating_sum="rating",
+        upcoming_games=is_upcoming(today).cast("int"),
+        visits_score=VISITS.column,
     )
-    totals = members.groupBy("genre_id").agg(
-        F.count("*").alias("games"),
-        F.count("rating").alias("rated_games"),
-        F.avg("rating").alias("mean_rating"),
-        F.count_if("upcoming").alias("upcoming_games"),
-        F.sum(VISITS.column).alias("visits_score"),
-    )
-    return (
-        genres.selectExpr("id AS genre_id", "name AS genre_name")
-        .join(totals, "genre_id", "left")
-        .join(medians(members, ["genre_id"], "rating"), "genre_id", "left")
-        .fillna(0, ["games", "rated_games", "upcoming_games", "visits_score"])
-        .selectExpr(
-            "genre_id",
-            "genre_name",
-            "games",
-            "rated_games",
-            "mean_rating",
-            "median AS median_rating",
-            "upcoming_games",
-            "visits_score",
-        )
+    return genres.join(totals, F.col("id") == F.col("genre_id"), "left").selectExpr(
+        "id AS genre_id",
+        "name AS genre_name",
+        "coalesce(games, 0) AS games",
+        "coalesce(count, 0) AS rated_games",
+        "try_divide(rating_sum, count) AS mean_rating",
+        "median AS median_rating",
+        "coalesce(upcoming_games, 0) AS upcoming_games",
+        "coalesce(visits_score, 0) AS visits_score",
     )
 
 
@@ -85,7 +73,8 @@ def best_by_genre(games: DataFrame, genres: DataFrame, count: int) -> DataFrame:
     members = explode_known(
         rated.withColumn("weighted_rating", weighted), "genres", genres, "genre_id"
     )
-    return top_per_group(members, ["genre_id"], [F.desc("weighted_rating"), "id"], count).selectExpr(
+    top = top_per_group(members, ["genre_id"], [F.desc("weighted_rating"), "id"], count)
+    return top.selectExpr(
         "genre_id", "position", "id AS game_id", "name", "rating", "rating_count", "weighted_rating"
     )
 
@@ -98,11 +87,11 @@ def genre_platform_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def tabulate_facets(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
     """Games, ratings and mean rating per genre and platform; a null id stands for all of them."""
     current = current_games(games, "genres", "platforms", "rating", "rating_count")
-    placed = with_known_ids(with_known_ids(current, "genres", genres), "platforms", platforms)
-    # A null among a game's ids puts it into each margin once, so no distinct count is needed.
-    cells = placed.withColumn("genre_id", F.expr("explode(array_append(genres, NULL))")).withColumn(
-        "platform_id", F.expr("explode(array_append(platforms, NULL))")
-    )
+    cells = with_known_ids(with_known_ids(current, "genres", genres), "platforms", platforms)
+    # A null after a game's ids puts it into each margin once, so no distinct count is needed.
+    for ids, name in (("genres", "genre_id"), ("platforms", "platform_id")):
+        with_margin = F.when(F.size(ids) > 0, F.array_append(ids, None))
+        cells = cells.withColumn(name, F.explode(with_margin))
     # A row without a game makes the total appear even if no game counts.
     no_game = constant_rows(games.sparkSession, [(None,)], id="bigint")
     return (

@@ -59,7 +59,7 @@ def frequent_bundles(games: DataFrame, platforms: DataFrame, one_in: int) -> Dat
     """
     listed = with_known_ids(current_games(games, "platforms"), "platforms", platforms)
     baskets = materialize(listed.groupBy("platforms").count(), "baskets")
-    total = baskets.agg(F.sum("count")).first()[0] or 0
+    total = baskets.where("size(platforms) > 0").agg(F.sum("count")).first()[0] or 0
 
     def frequent(candidates: DataFrame, *members: str) -> DataFrame:
         counted = candidates.groupBy(*members).agg(F.sum("count").alias("games"))

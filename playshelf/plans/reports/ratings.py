@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_date
 from playshelf.metrics import NEGATIVE_REVIEWS, POSITIVE_REVIEWS
-from playshelf.operators.ranking import medians, top_per_group
+from playshelf.operators.ranking import median_and_sums, top_per_group
 from playshelf.plans.games import current_games, is_rated, rating_band
 from playshelf.plans.scores import with_scores
 from playshelf.sources.inputs import read_table, read_tables
-from playshelf.sources.scratch import materialize
 
 # Below this many user ratings, a gap to the critics is mostly noise.
 MIN_USER_RATINGS = 10
@@ -23,7 +22,7 @@ def review_sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def approval_by_band(games: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per band of ten rating points, the mean, median and pooled share of positive reviews."""
     rated = current_games(games, "rating").where(is_rated())
-    reviewed = materialize(
+    reviewed = (
         with_scores(rated, popularity, [POSITIVE_REVIEWS, NEGATIVE_REVIEWS])
         .select(
             rating_band().alias("rating_band"),
@@ -31,16 +30,15 @@ def approval_by_band(games: DataFrame, popularity: DataFrame) -> DataFrame:
             F.col(NEGATIVE_REVIEWS.column).alias("negative"),
         )
         .where("positive >= 0 AND negative >= 0 AND positive + negative > 0")
-        .withColumn("approval", F.expr("positive / (positive + negative)")),
-        "reviewed",
+        .withColumn("approval", F.expr("positive / (positive + negative)"))
     )
-    bands = reviewed.groupBy("rating_band").agg(
-        F.expr("count(*) AS games"),
-        F.expr("avg(approval) AS mean_approval"),
-        F.expr("sum(positive) / sum(positive + negative) AS pooled_approval"),
-    )
-    return bands.join(medians(reviewed, ["rating_band"], "approval"), "rating_band").selectExpr(
-        "rating_band", "games", "mean_approval", "median AS median_approval", "pooled_approval"
+    sums = {f"{name}_sum": name for name in ("approval", "positive", "negative")}
+    return median_and_sums(reviewed, ["rating_band"], "approval", **sums).selectExpr(
+        "rating_band",
+        "count AS games",
+        "approval_sum / count AS mean_approval",
+        "median AS median_approval",
+        "positive_sum / (positive_sum + negative_sum) AS pooled_approval",
     )
 
 

@@ -21,7 +21,9 @@ def type_status_rollup(spark: SparkSession, data_dir: str, today: date = REPORT_
     return roll_up_types(*tables, today)
 
 
-def roll_up_types(games: DataFrame, types: DataFrame, statuses: DataFrame, today: date) -> DataFrame:
+def roll_up_types(
+    games: DataFrame, types: DataFrame, statuses: DataFrame, today: date
+) -> DataFrame:
     """Totals at the levels 'type_status', 'type' and 'all'. A null type is a group of its own."""
     columns = ("game_type", "game_status", "parent_game", "first_release_date", "rating_count")
     measures = {
@@ -37,14 +39,15 @@ def roll_up_types(games: DataFrame, types: DataFrame, statuses: DataFrame, today
     )
     # A rollup of no rows has no grand total, so an empty cell is added and counted only there.
     empty_cell = constant_rows(games.sparkSession, [(0,)], games="bigint")
-    level = "CASE grouping_id() WHEN 0 THEN 'type_status' WHEN 1 THEN 'type' ELSE 'all' END AS level"
+    level = "CASE grouping_id() WHEN 0 THEN 'type_status' WHEN 1 THEN 'type' ELSE 'all' END"
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
     type_names = types.selectExpr("id AS game_type_id", "type AS game_type_name")
     status_names = statuses.selectExpr("id AS game_status_id", "status AS game_status_name")
     ids = ["game_type_id", "game_status_id"]
     return (
         cells.unionByName(empty_cell, allowMissingColumns=True)
         .rollup(*ids)
-        .agg(F.expr(level), *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures])
+        .agg(F.expr(level).alias("level"), *totals)
         .where("games > 0 OR level = 'all'")
         .join(type_names, "game_type_id", "left")
         .join(status_names, "game_status_id", "left")

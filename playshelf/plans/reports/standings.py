@@ -34,25 +34,18 @@ def store_relative_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_standing(popularity: DataFrame) -> DataFrame:
     """One row per store metric and game with a positive score. Equal scores stand equal."""
     scores = score_rows(popularity.where("value > 0"), STORE_METRICS)
-    running = with_running_totals(
-        scores.groupBy("popularity_type", "score").count(),
-        ["popularity_type"],
-        [F.desc("score")],
-        games_so_far="count",
-        sum_so_far=F.expr("score * count"),
+    ties = scores.groupBy("popularity_type", "score").agg(
+        F.count("*").alias("games"), F.sum("score").alias("scores")
     )
-    totals = running.groupBy("popularity_type").agg(
-        F.expr("sum(count) AS all_games"), F.expr("sum(score * count) AS sum_of_all")
-    )
-    standings = running.join(F.broadcast(totals), "popularity_type")  # one row per store metric
+    standings = with_running_totals(ties, ["popularity_type"], [F.desc("score")], "games", "scores")
     return scores.join(standings, ["popularity_type", "score"]).selectExpr(
         "popularity_type",
         "game_id",
         "score",
-        "games_so_far - count + 1 AS score_rank",
-        "(all_games - games_so_far + count) / all_games AS percentile",
-        "score / sum_of_all AS share",
-        "sum_so_far / sum_of_all AS cumulative_share",
+        "games_so_far - games + 1 AS score_rank",
+        "(games_in_all - games_so_far + games) / games_in_all AS percentile",
+        "score / scores_in_all AS share",
+        "scores_so_far / scores_in_all AS cumulative_share",
     )
 
 

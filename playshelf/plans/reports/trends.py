@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playshelf.metrics import ALL_METRICS
 from playshelf.operators.ranking import top_per_group, with_rank
-from playshelf.plans.games import newest_load
+from playshelf.plans.games import newest_load, numbered_loads
 from playshelf.plans.scores import SERIES, daily_scores, score_rows
 from playshelf.sources.inputs import read_table, read_tables
 from playshelf.sources.scratch import materialize
@@ -76,17 +76,11 @@ def find_streaks(history: DataFrame, chart_size: int) -> DataFrame:
     order = [F.desc("score"), "game_id"]
     charts = top_per_group(scores, ["load_id", "popularity_type"], order, chart_size)
     # Both windows hold one row per load at most.
-    in_order = Window.orderBy("load_id")
-    loads = (
-        history.select("load_id")
-        .distinct()
-        .withColumn("number", F.row_number().over(in_order))
-        .withColumn("is_last", F.lead("load_id").over(in_order).isNull())
-    )
-    entries = Window.partitionBy("popularity_type", "game_id").orderBy("number")
+    is_last = F.lead("load_id").over(Window.orderBy("load_id")).isNull()
+    entries = Window.partitionBy("popularity_type", "game_id").orderBy("load_number")
     return (
-        charts.join(loads, "load_id")
-        .withColumn("loads_missed", F.col("number") - F.row_number().over(entries))
+        charts.join(numbered_loads(history).withColumn("is_last", is_last), "load_id")
+        .withColumn("loads_missed", F.col("load_number") - F.row_number().over(entries))
         .groupBy("popularity_type", "game_id", "loads_missed")
         .agg(
             F.expr("min(load_id) AS first_load_id"),

@@ -30,7 +30,7 @@ def popular_pages_export(
     """Write all pages of the popular view, with one folder for each of its four orderings."""
     pages = lay_out_pages(popular_games(served_games(spark, data_dir)), POPULAR_SORTS)
     table = pages_table(spark, output_folder(spark, output_dir), "popular")
-    return table.replace(pages.select(*_PLACE, "rating", "rating_count"))
+    return _publish(table, pages.select(*_PLACE, "rating", "rating_count"))
 
 
 def upcoming_pages_export(
@@ -40,7 +40,7 @@ def upcoming_pages_export(
     pages = lay_out_pages(upcoming_games(served_games(spark, data_dir), today), UPCOMING_SORTS)
     shown = release_text(F.col("first_release_date")).alias("release_text")
     table = pages_table(spark, output_folder(spark, output_dir), "upcoming")
-    return table.replace(pages.select(*_PLACE, "first_release_date", shown, "hypes"))
+    return _publish(table, pages.select(*_PLACE, "first_release_date", shown, "hypes"))
 
 
 def lay_out_pages(games: DataFrame, sorts: Sequence[str]) -> DataFrame:
@@ -66,10 +66,14 @@ def lay_out_pages(games: DataFrame, sorts: Sequence[str]) -> DataFrame:
 
 def pages_table(spark: SparkSession, root: str, view: str) -> StoredTable:
     """The exported pages of a view. Its partitions are named like 'rating_desc'."""
-    by_ordering = Partitioning("ordering", "concat(sort_by, '_', direction)")
-    return StoredTable(spark, f"{root}/serving/{view}_pages", by_ordering)
+    return StoredTable(spark, f"{root}/serving/{view}_pages", Partitioning("ordering"))
 
 
 def exported_page(pages: StoredTable, sort_by: str, direction: str, page: int) -> DataFrame:
     """One page from a `pages_table`. Its files are sorted, so Parquet skips nearly all of them."""
     return pages.read([f"{sort_by}_{direction}"]).where(F.col("page") == page)
+
+
+def _publish(table: StoredTable, pages: DataFrame) -> DataFrame:
+    labelled = pages.withColumn("ordering", F.concat_ws("_", "sort_by", "direction"))
+    return table.replace(labelled.sortWithinPartitions("ordering", "position"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.text import update_text
 from playshelf.plans.warehouse.dashboard import game_details
+from playshelf.plans.warehouse.models import DASHBOARD_MODEL
 from playshelf.plans.warehouse.source_tables import prepare
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import output_folder
@@ -24,7 +25,14 @@ SERVED_COLUMNS = (
 
 
 def served_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served columns of every dashboard row. None of them needs the dashboard's joins."""
+    """The served columns of every dashboard row.
+
+    They are read from the dashboard if the folder has a published one. Otherwise they are worked
+    out from the games, since none of them needs the dashboard's joins.
+    """
+    published = DASHBOARD_MODEL.table(spark, data_dir)
+    if published.exists():
+        return published.read().select(*SERVED_COLUMNS)
     games = prepare("games", read_table(spark, data_dir, "games"))
     return game_details(games).select(*SERVED_COLUMNS)
 

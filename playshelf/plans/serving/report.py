@@ -9,7 +9,8 @@ from playshelf.metrics import ALL_METRICS
 from playshelf.operators.latest import latest_per_key
 from playshelf.operators.ranking import top_per_group
 from playshelf.plans.games import REPORT_DATE, rating_band, valid_rating
-from playshelf.plans.warehouse.models import DASHBOARD_MODEL, define_models, read_sources
+from playshelf.plans.warehouse.facets import facet_links
+from playshelf.plans.warehouse.models import define_dashboard, read_sources
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -36,21 +37,25 @@ def hosted_report_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
     """Write the points of every chart of the hosted report as one small table."""
-    dashboard = define_models(read_sources(spark, data_dir))[DASHBOARD_MODEL]
+    sources = read_sources(spark, data_dir)
+    links = facet_links(sources["games"], sources["genres"], sources["platforms"])
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/serving/report_charts")
-    return table.replace(chart_points(dashboard, today))
+    return table.replace(chart_points(define_dashboard(sources), links, today))
 
 
-def chart_points(dashboard: DataFrame, today: date, bars: int = BARS_PER_CHART) -> DataFrame:
+def chart_points(
+    dashboard: DataFrame, links: DataFrame, today: date, bars: int = BARS_PER_CHART
+) -> DataFrame:
     """One row per point of a chart: chart, position, label, game_id and value.
 
     Rankings show the best-rated, most rated and most anticipated games and the leaders on each
-    score. Breakdowns count all games by release year, rating band, type and status, and have no
-    game_id. A game with several versions counts once.
+    score. Breakdowns count all games by release year, rating band, type and status, and through
+    `links` by genre and platform; they have no game_id. A game with several versions counts once.
     """
     shown = dashboard.select("id", *_VERSION_ORDER, *_SCORES)
     games = materialize(latest_per_key(shown, ["id"], _VERSION_ORDER), "report-games")
-    return _rankings(games, today, bars).unionByName(_breakdowns(games), allowMissingColumns=True)
+    breakdowns = _breakdowns(games, links)
+    return _rankings(games, today, bars).unionByName(breakdowns, allowMissingColumns=True)
 
 
 def _rankings(games: DataFrame, today: date, bars: int) -> DataFrame:
@@ -65,18 +70,21 @@ def _rankings(games: DataFrame, today: date, bars: int) -> DataFrame:
     return top.selectExpr("chart", "position", "name AS label", "id AS game_id", "value")
 
 
-def _breakdowns(games: DataFrame) -> DataFrame:
+def _breakdowns(games: DataFrame, links: DataFrame) -> DataFrame:
     labels = {
         "games_by_release_year": F.lpad(F.year("first_release_date").cast("string"), 4, "0"),
         "games_by_rating_band": rating_band().cast("string"),
         "games_by_type": F.col("game_type_name"),
         "games_by_status": F.col("game_status_name"),
     }
-    axis = Window.partitionBy("chart").orderBy(F.asc_nulls_last("label"))
+    # Two genres or platforms with one name remain two bars.
+    by_facet = links.selectExpr("'games_by_' || facet AS chart", "facet_name AS label", "facet_id")
+    axis = Window.partitionBy("chart").orderBy(F.asc_nulls_last("label"), "facet_id")
     return (
         games.withColumns(labels)
         .unpivot([], list(labels), "chart", "label")
-        .groupBy("chart", "label")
+        .unionByName(by_facet, allowMissingColumns=True)
+        .groupBy("chart", "label", "facet_id")
         .agg(F.count("*").cast("double").alias("value"))
-        .withColumn("position", F.row_number().over(axis))
+        .select("chart", F.row_number().over(axis).alias("position"), "label", "value")
     )

@@ -1,4 +1,4 @@
-"""The app's two views, popular games and upcoming releases: searched, filtered, sorted and paged."""
+"""The app's views of popular games and upcoming releases: searched, filtered, sorted and paged."""
 
 from collections.abc import Sequence
 from datetime import date

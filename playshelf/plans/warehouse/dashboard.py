@@ -39,10 +39,8 @@ def game_details(games: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def assemble_dashboard(
-    sources: Mapping[str, DataFrame], site_scores: DataFrame, store_scores: DataFrame
-) -> DataFrame:
-    """Join the source tables and the two popularity models into the dashboard.
+def assemble_dashboard(sources: Mapping[str, DataFrame], *scores: DataFrame) -> DataFrame:
+    """Join the source tables, and tables that together hold the ten scores, into the dashboard.
 
     Copies are folded before any join, and every other side has one row per game. Labels are made
     distinct too, so the joins cannot bring equal rows back.
@@ -52,12 +50,12 @@ def assemble_dashboard(
     statuses = sources["game_statuses"].selectExpr(
         "id AS game_status_id", "status AS game_status_name"
     )
+    names = name_lists(games, sources["genres"], sources["platforms"])
+    dashboard = game_details(games).join(names, "id", "left")
+    for per_game in scores:
+        dashboard = dashboard.join(per_game.withColumnRenamed("game_id", "id"), "id", "left")
     return (
-        game_details(games)
-        .join(name_lists(games, sources["genres"], sources["platforms"]), "id", "left")
-        .join(site_scores.withColumnRenamed("game_id", "id"), "id", "left")
-        .join(store_scores.withColumnRenamed("game_id", "id"), "id", "left")
-        .join(types.distinct(), "game_type_id", "left")
+        dashboard.join(types.distinct(), "game_type_id", "left")
         .join(statuses.distinct(), "game_status_id", "left")
         .select(*DASHBOARD_COLUMNS)
     )

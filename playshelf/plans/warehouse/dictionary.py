@@ -6,16 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.plans.warehouse.models import (
-    DASHBOARD_MODEL,
-    MODELS,
-    build_models,
-    define_models,
-    read_sources,
-)
-from playshelf.plans.warehouse.source_tables import source_table
+from playshelf.plans.warehouse.models import MODELS, build_models, define_dashboard, read_sources
 from playshelf.schemas import RESOURCES
 from playshelf.sources.catalog import register_tables
+from playshelf.sources.inputs import source_table
 from playshelf.sources.scratch import output_folder
 
 # The dashboard's columns as the documentation handed to report authors spells them, typo included.
@@ -58,7 +52,7 @@ def documented_columns_audit(
     spark: SparkSession, data_dir: str, documented: Sequence[str] = DOCUMENTED_COLUMNS
 ) -> DataFrame:
     """Compare the dashboard's documented columns with the built ones, and show how full each is."""
-    return audit_columns(define_models(read_sources(spark, data_dir))[DASHBOARD_MODEL], documented)
+    return audit_columns(define_dashboard(read_sources(spark, data_dir)), documented)
 
 
 def audit_columns(rows: DataFrame, documented: Sequence[str]) -> DataFrame:
@@ -71,7 +65,7 @@ def audit_columns(rows: DataFrame, documented: Sequence[str]) -> DataFrame:
 def warehouse_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "playshelf"
 ) -> DataFrame:
-    """Build the models, make them queryable by name, and list their columns as the catalog has them.
+    """Build the models, make them queryable by name, and list the catalog's columns.
 
     Returns a row per model and column with its type, description, filled rows and null rows.
     """

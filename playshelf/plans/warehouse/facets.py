@@ -1,15 +1,16 @@
 """A game's genres and platforms, as lists of names and as a link table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
+from playshelf.operators.lookups import translate_array
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_tables
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
-FACETS = ("genre", "platform")
+SEPARATOR = ", "
 
 
 def game_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,24 +21,27 @@ def game_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_lists(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per id, the sorted names for the array elements of all its rows, and how many they are.
 
-    Repeats stay: a game that was landed twice lists each name twice. Copies travel as a count, and
-    arrays are unpacked only after the last shuffle, so a group holds no more than its own result.
+    Repeats stay: a game that was landed twice lists each name twice. Copies are counted before the
+    shuffle and stay a count until the text is written, so a heap of them costs no more than one.
     """
-    landings = games.groupBy("id", "genres", "platforms").agg(F.count("*").alias("copies"))
-    mentions = (
-        _one_row_per_facet(landings.repartition("id"), "copies")
-        .withColumn("facet_id", F.explode_outer(id_array(F.col("ids"))))
-        .join(_facet_names(genres, platforms), ["facet", "facet_id"], "left")
-    )
-    repeated = F.array_repeat("facet_name", F.col("copies").cast("int"))
+    landings = games.groupBy("id", "genres", "platforms").count().repartition("id")
     columns = []
-    for facet in FACETS:
-        named = (F.col("facet") == facet) & F.col("facet_name").isNotNull()
-        names = F.sort_array(F.flatten(F.collect_list(F.when(named, repeated))))
-        count = F.sum(F.when(named, F.col("copies")).otherwise(0))
-        columns.append(F.when(count > 0, F.concat_ws(", ", names)).alias(f"{facet}_names"))
-        columns.append(count.alias(f"{facet}_count"))
-    return mentions.groupBy("id").agg(*columns)
+    for facet, lookup in (("genre", genres), ("platform", platforms)):
+        names = f"{facet}s"
+        parsed = landings.withColumn(names, id_array(F.col(names)))
+        landings = translate_array(parsed, names, lookup.select("id", "name"))
+        runs = F.transform(names, lambda name: F.struct(name.alias("name"), "count"))
+        listed = F.transform(F.sort_array(F.flatten(F.collect_list(runs))), _spell_out)
+        total = F.sum(F.size(names) * F.col("count"))
+        columns.append(F.when(total > 0, F.array_join(listed, SEPARATOR)).alias(f"{facet}_names"))
+        columns.append(total.alias(f"{facet}_count"))
+    return landings.groupBy("id").agg(*columns)
+
+
+def _spell_out(run: Column) -> Column:
+    """A name as often as its count says."""
+    again = F.concat(F.lit(SEPARATOR), run["name"])
+    return F.concat(run["name"], F.repeat(again, (run["count"] - 1).cast("int")))
 
 
 def game_facet_links(
@@ -51,24 +55,16 @@ def game_facet_links(
 
 def facet_links(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
     """One row per current game, facet and listed id, with the id's first position in its array."""
+    columns = ["id AS facet_id", "name AS facet_name"]
+    names = genres.selectExpr("'genre' AS facet", *columns).union(
+        platforms.selectExpr("'platform' AS facet", *columns)
+    )
     return (
-        _one_row_per_facet(current_games(games, "genres", "platforms"))
+        current_games(games, "genres", "platforms")
+        .selectExpr("id", "stack(2, 'genre', genres, 'platform', platforms) AS (facet, ids)")
         .select("id", "facet", F.posexplode(id_array(F.col("ids"))).alias("index", "facet_id"))
         .groupBy("id", "facet", "facet_id")
         .agg((F.min("index") + 1).alias("position"))
-        .join(_facet_names(genres, platforms), ["facet", "facet_id"])
+        .join(names, ["facet", "facet_id"])
         .selectExpr("id AS game_id", "facet", "facet_id", "position", "facet_name")
     )
-
-
-def _one_row_per_facet(games: DataFrame, *kept: str) -> DataFrame:
-    """Two rows per game, so that one pass serves both facets."""
-    both = "stack(2, 'genre', genres, 'platform', platforms) AS (facet, ids)"
-    return games.selectExpr("id", *kept, both)
-
-
-def _facet_names(genres: DataFrame, platforms: DataFrame) -> DataFrame:
-    columns = ["id AS facet_id", "name AS facet_name"]
-    return genres.selectExpr("'genre' AS facet", *columns).union(
-        platforms.selectExpr("'platform' AS facet", *columns)
-    )

@@ -88,7 +88,7 @@ def store_popularity_model(
 
 def games_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the dashboard: game details, labels, genre and platform names, and ten scores."""
-    dashboard = define_models(read_sources(spark, data_dir))[DASHBOARD_MODEL]
+    dashboard = define_dashboard(read_sources(spark, data_dir))
     return DASHBOARD_MODEL.replace(dashboard, output_folder(spark, output_dir))
 
 
@@ -103,11 +103,18 @@ def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: prepare(name, read_table(spark, data_dir, name)) for name in MODEL_SOURCES}
 
 
+def define_dashboard(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The dashboard straight from the source tables, with all ten scores from one pass."""
+    return assemble_dashboard(sources, source_scores(sources["popularity_primitives"], SITE, STORE))
+
+
 def define_models(sources: Mapping[str, DataFrame]) -> dict[Model, DataFrame]:
     """The rows of the models, without writing them."""
-    site = source_scores(sources["popularity_primitives"], SITE)
-    store = source_scores(sources["popularity_primitives"], STORE)
-    return dict(zip(MODELS, [site, store, assemble_dashboard(sources, site, store)]))
+    return {
+        SITE_MODEL: source_scores(sources["popularity_primitives"], SITE),
+        STORE_MODEL: source_scores(sources["popularity_primitives"], STORE),
+        DASHBOARD_MODEL: define_dashboard(sources),
+    }
 
 
 def build_models(sources: Mapping[str, DataFrame], root: str) -> dict[Model, DataFrame]:

@@ -4,14 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.plans.landing.land import land_pages, landing_table
+from playshelf.plans.landing.land import is_landed, land_pages
 from playshelf.plans.landing.records import landed_schema
 from playshelf.plans.warehouse.checks import write_check_results
 from playshelf.plans.warehouse.dictionary import register_warehouse
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL, build_models
 from playshelf.plans.warehouse.source_tables import replace_sources
 from playshelf.schemas import RESOURCES
-from playshelf.sources.inputs import read_table
+from playshelf.sources.inputs import landing_table, read_table
 from playshelf.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -22,13 +22,19 @@ def nightly_run(
 ) -> DataFrame:
     """Land the pages, replace the source tables, build and check the models; return the dashboard.
 
-    A stage that breaks raises, and the later ones don't run. Every write replaces what it wrote
-    before, so the cure is to run again. Failed checks are reported and withhold no rows. With a
-    `database`, the tables can afterwards be queried by name.
+    A stage that breaks raises, and the later ones don't run. The cure is to run again: a finished
+    landing is skipped, and every other write replaces what it wrote before. Failed checks are
+    reported and withhold no rows. With a `database`, the tables can afterwards be queried by name.
     """
     root = output_folder(spark, output_dir)
-    land_pages(read_table(spark, data_dir, "api_pages"), root)
-    models = build_models(_load_sources(spark, data_dir, root), root)
+    pages = read_table(spark, data_dir, "api_pages")
+    if not is_landed(pages, root):
+        log.info("landing the pages in %s", root)
+        land_pages(pages, root)
+    log.info("replacing the source tables")
+    sources = _load_sources(spark, data_dir, root)
+    log.info("building and checking the models")
+    models = build_models(sources, root)
     for check in write_check_results(models, root).where("NOT passed").collect():
         log.warning(
             "%(model)s.%(column_name)s: %(failures)d failures of %(check_name)s", check.asDict()

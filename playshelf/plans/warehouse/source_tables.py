@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import run_together
 from playshelf.functions.json_text import cover_struct
 from playshelf.plans.landing.inventory import newest_objects
-from playshelf.schemas import RESOURCES
+from playshelf.schemas import HISTORIES, RESOURCES
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.files import list_objects
-from playshelf.sources.inputs import read_all_columns, read_table
+from playshelf.sources.inputs import read_all_columns, read_table, source_table
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-# Where the earlier loads of a resource are kept, if they are.
-_HISTORY = {"games": "games_history", "popularity_primitives": "popularity_history"}
-
 
 def source_games_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -43,8 +40,8 @@ def source_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     def read_load(name: str, load_id: str | None) -> DataFrame:
         rows = read_all_columns(spark, data_dir, name)
-        if name in _HISTORY:
-            earlier = read_all_columns(spark, data_dir, _HISTORY[name])
+        if name in HISTORIES:
+            earlier = read_all_columns(spark, data_dir, HISTORIES[name])
             rows = rows.unionByName(earlier, allowMissingColumns=True)
         return rows.where(F.col("load_id") == load_id)
 
@@ -111,10 +108,6 @@ def prepare(name: str, landed: DataFrame) -> DataFrame:
     return landed.withColumn("cover", cover_struct(F.col("cover"))) if name == "games" else landed
 
 
-def source_table(spark: SparkSession, root: str, name: str) -> StoredTable:
-    return StoredTable(spark, f"{root}/source/{name}")
-
-
 def _with_counts(statuses: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
     ids = [rows.select(F.lit(name).alias("table_name"), "id") for name, rows in written.items()]
     none = constant_rows(statuses.sparkSession, [], table_name="string", id="bigint")

@@ -66,6 +66,9 @@ RESOURCES = {
     "platforms": NAMED_LOOKUP,
 }
 
+# The tables that hold the earlier loads of a resource.
+HISTORIES = {"games": "games_history", "popularity_primitives": "popularity_history"}
+
 # All that is known about the records of a resource that is not listed above.
 UNKNOWN_RESOURCE = _columns(id=BIGINT, load_id=STRING)
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. They also run in any other session."""
 
 from collections.abc import Mapping
 
@@ -6,21 +6,42 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints unless a side has a fixed bound: adaptive execution measures each side,
-    # broadcasts it if it is small, and otherwise splits the partitions of hot keys.
+    # Adaptive execution measures each side of a join. It broadcasts or hashes a side only if that
+    # is small enough, and otherwise splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # JSON allows an object to repeat a member.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The nightly run alone generates several times the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# One machine holds small tables: split them finely enough to use its cores, in small memory pages.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName("playshelf").config(map={**SETTINGS, **(settings or {})})
+    chosen = SETTINGS | (LOCAL_SETTINGS if is_local(master) else {}) | dict(settings or {})
+    builder = SparkSession.builder.appName("playshelf").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(master: str | None) -> bool:
+    """Whether all tasks run inside this one process."""
+    return (master or "").partition("[")[0] == "local"

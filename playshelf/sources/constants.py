@@ -1,15 +1,20 @@
-"""Small fixed lists, such as table names or metric pairs, as DataFrames."""
+"""Small fixed values, such as table names or metric pairs, as part of a plan."""
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value as a column. It travels as one JSON text, which Spark parses when planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
     """Rows with the given columns and types. Unlike createDataFrame, it needs no Python worker."""
-    text = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    named = [dict(zip(types, row, strict=True)) for row in rows]
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
-    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(constant(named, f"array<struct<{fields}>>")))

@@ -13,11 +13,12 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     place = F.split(F.substring_index("path", "/", -3), "/")
     load_id, resource, file_name = place[0], place[1], place[2]
+    offset = F.regexp_extract(file_name, r"\A([0-9]+)\.json\z", 1)
     pages = _files(spark, folder).select(
         F.xxhash64(place).alias("page_id"),
         F.xxhash64(load_id, resource).alias("crawl_id"),
         resource.alias("resource"),
-        F.regexp_extract(file_name, r"\A([0-9]+)\.json\z", 1).try_cast("bigint").alias("page_offset"),
+        offset.try_cast("bigint").alias("page_offset"),
         F.col("modificationTime").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("content").cast("string").alias("body"),

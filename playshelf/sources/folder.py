@@ -1,6 +1,8 @@
 """A folder on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +11,7 @@ class Folder:
     """Lists a folder and reads or writes small text files in it, through Hadoop's file API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,6 +19,9 @@ class Folder:
         """The path with its scheme, as Spark reports the files below it."""
         return self._files.makeQualified(self._path).toString()
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
@@ -42,3 +46,13 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new folder with a random name inside this one, and remove it after the block."""
+        child = self._path_class(self._path, f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)

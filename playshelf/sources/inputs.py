@@ -1,16 +1,28 @@
-"""The input tables: one Parquet file or folder `<table>.parquet` each, in a data folder."""
+"""The input tables of a data folder.
+
+A table is the Parquet file or folder `<table>.parquet`. The output folder of the nightly run is a
+data folder too: there a resource's table is its newest landed load, and its history all earlier
+ones.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.schemas import TABLES
+from playshelf.schemas import HISTORIES, TABLES
+from playshelf.sources.folder import Folder
+from playshelf.sources.partitioned import BY_LOAD, PartitionedTable
+from playshelf.sources.stored import StoredTable
 
 # A large backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 1024**3
 
+_RESOURCE_OF = {history: resource for resource, history in HISTORIES.items()}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(*_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -20,17 +32,54 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with every column that any of its files has, declared or not."""
-    return spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet")
+    paths = _paths(spark, data_dir, name)
+    reader = spark.read.option("mergeSchema", True) if paths else spark.read.schema(TABLES[name])
+    return reader.parquet(*paths)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of its files, with its declared schema."""
+    """Read a table as a stream of its files. A stream of landed loads includes the newest."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    if name in _RESOURCE_OF and not Folder(spark, data_dir).has(f"{name}.parquet"):
+        landed = landing_table(spark, data_dir, _RESOURCE_OF[name])
+        if landed.partitions():
+            return reader.parquet(f"{landed.path}/{BY_LOAD.label}=*")
+    (path,) = _paths(spark, data_dir, name)
+    folder, _, entry = path.rpartition("/")
     # A file stream accepts a single file only through a pattern; the braces make the name one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{entry}}}")
+
+
+def landing_table(spark: SparkSession, root: str, resource: str) -> PartitionedTable:
+    """The landed records of a resource, with one folder per load."""
+    return PartitionedTable(spark, f"{root}/landing/{folder_name(resource)}", BY_LOAD)
+
+
+def source_table(spark: SparkSession, root: str, resource: str) -> StoredTable:
+    """The warehouse's copy of a resource, from which the models are built."""
+    return StoredTable(spark, f"{root}/source/{resource}")
+
+
+def folder_name(resource: str) -> str:
+    """A resource name comes from the data, so only a plain one is used as a folder name."""
+    is_plain = re.fullmatch("[a-z][a-z0-9_]*", resource)
+    return resource if is_plain else f"x-{resource.encode().hex()}"
+
+
+def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    if Folder(spark, data_dir).has(f"{name}.parquet"):
+        return [f"{data_dir}/{name}.parquet"]
+    loads = landing_table(spark, data_dir, _RESOURCE_OF.get(name, name)).folders()
+    if loads:
+        return loads[:-1] if name in _RESOURCE_OF else loads[-1:]
+    # A lookup that never brought a record still has the source table that it started with.
+    kept = source_table(spark, data_dir, name).folders()
+    if not kept:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    return kept

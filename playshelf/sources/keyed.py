@@ -3,8 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from playshelf.operators.lookups import id_list
 from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import materialize
 from playshelf.sources.stored import StoredTable
@@ -33,7 +33,7 @@ class KeyedTable:
         )
         block = ", ".join([*keys[:-1], f"{keys[-1]} div {NEIGHBOURS_PER_BLOCK}"])
         self._bucket = f"pmod(xxhash64({block}), {self._buckets})"
-        self.table = StoredTable(spark, path, Partitioning("bucket", self._bucket))
+        self.table = StoredTable(spark, path, Partitioning("bucket", self._bucket, gather=True))
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -54,8 +54,9 @@ class KeyedTable:
         """Give each key of `changed` the rows that it has in `rows`; with none it is deleted."""
         buckets = self._buckets_of(changed)
         if buckets:
-            untouched = self.table.read(buckets).join(changed, self.keys, "left_anti")
-            arriving = rows.join(changed, self.keys, "left_semi")
+            keys = id_list(changed, *self.keys)
+            untouched = self.table.read(buckets).join(keys, self.keys, "left_anti")
+            arriving = rows.join(keys, self.keys, "left_semi")
             self._rewrite(buckets, untouched.unionByName(arriving, allowMissingColumns=True))
 
     def merge(
@@ -78,7 +79,5 @@ class KeyedTable:
     def _rewrite(
         self, buckets: list[int], rows: DataFrame, properties: Mapping | None = None
     ) -> None:
-        # Rebalancing gives each bucket few files, and still splits a large one over many tasks.
-        clustered = rows.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")
         properties = {**(properties or {}), "buckets": self._buckets}
-        self.table.replace_partitions(clustered.drop("bucket"), buckets, properties)
+        self.table.replace_partitions(rows, buckets, properties)

@@ -15,16 +15,19 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Partitioning(NamedTuple):
-    """Folders named `<label>=<value>`, where the value is a column or a SQL expression.
+    """Folders named `<label>=<value>`. The label is in the folder names only, not in the files.
 
-    The label must not be a column name. The files thus keep every column, and no reader mistakes
-    a load id in a folder name for a number.
+    `value` is a column or SQL expression; without one, the rows bring a column named `label`.
+    With `gather`, a folder's rows are brought together first so that it gets few files, and a
+    large folder is still split over many tasks. That costs a shuffle.
     """
 
     label: str
-    value: Column | str
+    value: Column | str | None = None
+    gather: bool = False
 
 
+# The files keep load_id, because a reader would take the one in a folder's name for a number.
 BY_LOAD = Partitioning("load", "load_id")
 
 
@@ -47,16 +50,20 @@ class PartitionedTable:
         """The partition values that hold rows, as sorted text."""
         return sorted(self.folder_names())
 
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The paths of all or some partitions that hold rows, in the order of their values."""
+        names = self.folder_names()
+        wanted = names.keys() if partitions is None else names.keys() & set(partitions)
+        return [f"{self.path}/{names[value]}" for value in sorted(wanted)]
+
     def read(
         self, partitions: Iterable[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """All rows or those of some partitions; by default with every column that any file has."""
-        names = self.folder_names()
-        wanted = names if partitions is None else [value for value in partitions if value in names]
         reader = self.spark.read.option("mergeSchema", True)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*[f"{self.path}/{names[value]}" for value in wanted])
+        return reader.parquet(*self.folders(partitions))
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that does not exist yet."""
@@ -68,8 +75,9 @@ class PartitionedTable:
         writer.mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        label, value = self._partitioning
-        if label in rows.columns:
-            raise ValueError(f"the folder label {label!r} is also a column of {self.path}")
-        column = F.expr(value) if isinstance(value, str) else value
-        return rows.withColumn(label, column.cast("string")).write.partitionBy(label)
+        label, value, gather = self._partitioning
+        if value is not None:
+            if label in rows.columns:
+                raise ValueError(f"the folder label {label!r} is also a column of {self.path}")
+            rows = rows.withColumn(label, F.expr(value) if isinstance(value, str) else value)
+        return (rows.hint("rebalance", label) if gather else rows).write.partitionBy(label)

@@ -3,37 +3,17 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf.session import is_local
+from playshelf.sources.folder import Folder
 from playshelf.sources.partitioned import PartitionedTable, Partitioning
 
-
-def scratch_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a local session may do without naming one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_root()
-
-
-@functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="playshelf-")
-
-
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    application = spark.sparkContext.applicationId
-    return f"{scratch_root(spark)}/playshelf-{application}/{label}-{uuid.uuid4().hex}"
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job keeps its tables: the folder that the caller chose, else a fresh one."""
-    return output_dir.rstrip("/") if output_dir else fresh_folder(spark, "output")
+_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -44,7 +24,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     split the hot keys of its other side.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, label)
+    path = _scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -55,6 +35,51 @@ def materialize_parts(rows: DataFrame, label: str, part: str) -> dict[str, DataF
     Only parts with rows are returned, so a loop needs no further job to see what is left.
     """
     spark = rows.sparkSession
-    table = PartitionedTable(spark, fresh_folder(spark, label), Partitioning("part", part))
+    table = PartitionedTable(spark, _scratch_path(spark, label), Partitioning("part", part))
     table.create(rows)
     return {value: table.read([value], rows.schema) for value in table.partitions()}
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that were written inside the block when it ends.
+
+    A job's result may read from scratch tables, so it has to be used inside the block.
+    """
+    with Folder(spark, _application_folder(spark)).temporary_child() as folder:
+        token = _open_scope.set(folder)
+        try:
+            yield
+        finally:
+            _open_scope.reset(token)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job keeps its tables: the folder that the caller chose, else a fresh shared one."""
+    if output_dir:
+        return output_dir.rstrip("/")
+    return f"{_application_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder. Only a local session may do without naming one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not is_local(context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="playshelf-")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/playshelf-{spark.sparkContext.applicationId}"
+
+
+def _scratch_path(spark: SparkSession, label: str) -> str:
+    return f"{_open_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"

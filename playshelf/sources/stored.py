@@ -81,11 +81,11 @@ class StoredTable:
         `check` sees the written rows before anyone else does; if it raises, the old table stays.
         """
         before = self._latest()
-        folders = self._write_folders(rows)
-        written = self._read_folders(rows.schema, folders)
+        schema, folders = self._stored_schema(rows), self._write_folders(rows)
+        written = self._read_folders(schema, folders)
         if check:
             check(written)
-        self._commit(before, rows.schema, folders, properties)
+        self._commit(before, schema, folders, properties)
         return written
 
     def replace_partitions(
@@ -93,7 +93,7 @@ class StoredTable:
     ) -> None:
         """Replace the partitions that `rows` fall into, and empty any other of `partitions`."""
         before = self._latest()
-        schema = _widened(before.schema, rows.schema)
+        schema = _widened(before.schema, self._stored_schema(rows))
         folders = self._write_folders(rows)
         replaced = _as_text(partitions) | set(folders.values())
         kept = {name: value for name, value in before.folders.items() if value not in replaced}
@@ -102,9 +102,13 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any. Columns match by name; new ones are null in old rows."""
         before = self._latest()
-        schema = _widened(before.schema, rows.schema)
+        schema = _widened(before.schema, self._stored_schema(rows))
         self._commit(before, schema, before.folders | self._write_folders(rows), None)
 
+    def _stored_schema(self, rows: DataFrame) -> StructType:
+        label = self._partitioning.label if self._partitioning else None
+        return StructType([column for column in rows.schema if column.name != label])
+
     def _read_folders(self, schema: StructType, names: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
-from playshelf.plans.landing.land import folder_name
+from playshelf.operators.lookups import id_list
 from playshelf.plans.landing.pages import OFFSET_KEY, describe_pages, set_aside
 from playshelf.plans.landing.records import typed_records
-from playshelf.sources.inputs import stream_table
+from playshelf.sources.inputs import folder_name, stream_table
 from playshelf.sources.keyed import KeyedTable
 from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import materialize, output_folder
@@ -25,7 +25,7 @@ def stream_page_landing(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Land pages as they arrive, keeping the first good reply per offset. Returns the kept pages."""
+    """Land pages as they arrive, and return the first good reply of each offset, which is kept."""
     lander = PageLander(spark, f"{output_folder(spark, output_dir)}/streams/page_landing")
     stream = stream_table(spark, data_dir, "api_pages", files_per_batch)
     return drain(stream, lander.root, lander.land, lander.kept.table).drop("batch_id")
@@ -66,7 +66,8 @@ class PageLander:
             if old_resource is not None:
                 rewrites.setdefault(old_resource, set()).add(old_batch)
 
-        winning = pages.join(winners, "page_id", "left_semi").withColumn("batch_id", stamp)
+        stamped = pages.withColumn("batch_id", stamp)
+        winning = stamped.join(id_list(winners, "page_id"), "page_id", "left_semi")
         displaced = winners.where("old IS NOT NULL").select("old.page_id")
         writes = [partial(self._land_records, *r, winning, displaced) for r in rewrites.items()]
         unusable = set_aside(described).withColumn("batch_id", stamp)

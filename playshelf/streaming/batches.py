@@ -1,11 +1,14 @@
 """Running a stream batch by batch, and resuming it after a stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playshelf.functions.dates import day_number
 from playshelf.sources.partitioned import Partitioning
+from playshelf.sources.scratch import scratch_scope
 from playshelf.sources.stored import StoredTable
 
 ApplyBatch = Callable[[DataFrame, int], None]
@@ -18,11 +21,16 @@ def drain(stream: DataFrame, root: str, apply_batch: ApplyBatch, result: StoredT
 
     After a stop Spark delivers the unfinished batch again, so `apply_batch` must bear repeating.
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{root}/checkpoint").start().awaitTermination()
     if not result.exists():
         # A stream without files delivers no batch. An empty one creates the tables.
-        apply_batch(stream.sparkSession.read.schema(stream.schema).parquet(), -1)
+        apply_and_tidy(stream.sparkSession.read.schema(stream.schema).parquet(), -1)
     return result.read()
 
 
@@ -41,9 +49,15 @@ def was_applied(table: StoredTable, batch_id: int) -> bool:
 
 def daily_table(spark: SparkSession, path: str, day_column: str = "score_date") -> StoredTable:
     """A table with one folder per day."""
-    return StoredTable(spark, path, Partitioning("day", day_column))
+    return StoredTable(spark, path, Partitioning("day", day_column, gather=True))
 
 
 def days_of(rows: DataFrame) -> list[date]:
     """The different score dates among `rows`."""
     return [day for (day,) in rows.select("score_date").distinct().collect()]
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of `days`."""
+    # A Python date reaches the JVM through a calendar that fails for early years; numbers don't.
+    return F.unix_date(column).isin([day_number(day) for day in days])

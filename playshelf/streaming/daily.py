@@ -16,7 +16,7 @@ from playshelf.plans.scores import SERIES, daily_scores, dated_readings
 from playshelf.sources.inputs import read_tables, stream_table
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
-from playshelf.streaming.batches import daily_table, days_of, drain
+from playshelf.streaming.batches import daily_table, days_of, drain, on_days
 
 WINDOW_DAYS = 3
 
@@ -70,7 +70,7 @@ def stream_genre_popularity(
         days = _remember_readings(seen, batch.where(VISITS.condition))
         starts = _shifted(days, range(1 - WINDOW_DAYS, 1))
         covered = seen.read(_shifted(starts, range(WINDOW_DAYS)))
-        touched = genre_windows(covered, game_genres).where(F.col("window_start").isin(starts))
+        touched = genre_windows(covered, game_genres).where(on_days("window_start", starts))
         windows.replace_partitions(touched, starts)
 
     stream = stream_table(spark, data_dir, "popularity_history", files_per_batch)
@@ -107,7 +107,7 @@ def stream_score_spikes(
     def update(batch: DataFrame, _batch_id: int) -> None:
         days = _shifted(_raise_scores(scores, batch), (0, 1))
         spikes = find_spikes(scores.read(_shifted(days, (-1, 0))))
-        alerts.replace_partitions(spikes.where(F.col("score_date").isin(days)), days)
+        alerts.replace_partitions(spikes.where(on_days("score_date", days)), days)
 
     stream = stream_table(spark, data_dir, "popularity_history", files_per_batch)
     return drain(stream, root, update, alerts)
