@@ -47,8 +47,13 @@ def was_applied(table: StoredTable, batch_id: int) -> bool:
     return last == batch_id
 
 
-def daily_table(spark: SparkSession, path: str, day_column: str = "score_date") -> StoredTable:
-    """A table with one folder per day."""
+def daily_state(spark: SparkSession, path: str) -> StoredTable:
+    """A large table with one folder per score date, which is written without a further shuffle."""
+    return StoredTable(spark, path, Partitioning("day", "score_date"))
+
+
+def daily_result(spark: SparkSession, path: str, day_column: str = "score_date") -> StoredTable:
+    """A table with one folder of few files per day."""
     return StoredTable(spark, path, Partitioning("day", day_column, gather=True))
 
 

@@ -16,7 +16,7 @@ from playshelf.plans.scores import SERIES, daily_scores, dated_readings
 from playshelf.sources.inputs import read_tables, stream_table
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
-from playshelf.streaming.batches import daily_table, days_of, drain, on_days
+from playshelf.streaming.batches import daily_result, daily_state, days_of, drain, on_days
 
 WINDOW_DAYS = 3
 
@@ -32,7 +32,7 @@ def stream_popularity_daily(
 ) -> DataFrame:
     """Keep daily totals per metric, counting each reading once however often it is delivered."""
     root = f"{output_folder(spark, output_dir)}/streams/popularity_daily"
-    seen, totals = daily_table(spark, f"{root}/readings"), daily_table(spark, f"{root}/totals")
+    seen, totals = daily_state(spark, f"{root}/readings"), daily_result(spark, f"{root}/totals")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         days = _remember_readings(seen, batch)
@@ -60,8 +60,8 @@ def stream_genre_popularity(
 ) -> DataFrame:
     """Follow site visits per genre in windows of three days that start every midnight."""
     root = f"{output_folder(spark, output_dir)}/streams/genre_popularity"
-    seen = daily_table(spark, f"{root}/readings")
-    windows = daily_table(spark, f"{root}/windows", "window_start")
+    seen = daily_state(spark, f"{root}/readings")
+    windows = daily_result(spark, f"{root}/windows", "window_start")
     games, genres = read_tables(spark, data_dir, "games", "genres")
     memberships = explode_known(current_games(games, "genres"), "genres", genres, "genre_id")
     game_genres = materialize(memberships.withColumnRenamed("id", "game_id"), "game-genres")
@@ -102,7 +102,7 @@ def stream_score_spikes(
 ) -> DataFrame:
     """Keep alerts for daily scores that jump, and withdraw those that a late reading undoes."""
     root = f"{output_folder(spark, output_dir)}/streams/score_spikes"
-    scores, alerts = daily_table(spark, f"{root}/scores"), daily_table(spark, f"{root}/alerts")
+    scores, alerts = daily_state(spark, f"{root}/scores"), daily_result(spark, f"{root}/alerts")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         days = _shifted(_raise_scores(scores, batch), (0, 1))

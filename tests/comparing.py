@@ -40,6 +40,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """All or some columns as sorted tuples, nulls first."""
+    chosen = result.select(*columns) if columns else result
+    rows = map(tuple, chosen.collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_timestamp(data_type):
