@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.split_windows import Over, SplitWindow, find_hot_keys
-from playshelf.sources.scratch import materialize, materialize_parts
+from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.split_windows import Over, SplitWindow
+from playshelf.sources.scratch import Parts, materialize
 
 # Three jumps between writes take a walk four times as far.
 _JUMPS_PER_PASS = 3
@@ -47,14 +48,10 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "depth + coalesce(more, 0) AS depth",
                 "coalesce(next_ended, true) AS ended",
             )
-        parts = materialize_parts(walks, "walks", "if(ended, 'ended', 'open')")
-        if "ended" in parts:
-            finished = finished.union(parts["ended"])
-        if "open" not in parts:
-            return finished.drop("ended")
-        walks = parts["open"]
+        parts = Parts(walks, "walks", "if(ended, 'ended', 'open')")
+        finished, walks = finished.union(parts.read("ended")), parts.read("open")
         # Depths have no gaps: once a pass ends no walk, only endless ones are left.
-        if "ended" not in parts:
+        if not (parts.has("open") and parts.has("ended")):
             return finished.drop("ended").union(walks.selectExpr("id", "NULL", "NULL"))
 
 
@@ -67,19 +64,25 @@ def descendant_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """
     sums = ["members", *amounts]
     nodes = materialize(nodes.selectExpr("id", "parent", "1L AS members", *amounts), "nodes")
-    # `lowest` is the smallest id among the next `stride` nodes of the walk; it names a loop.
+    # `jump` is the node `stride` links up. `lowest` is the smallest id on the way; it names a loop.
     state = nodes.selectExpr(
-        "*", "parent AS jump", "0L AS levels", "id AS lowest", "0L AS to_lowest", "true AS reached"
+        "*",
+        "1L AS stride",
+        "parent AS jump",
+        "0L AS levels",
+        "id AS lowest",
+        "0L AS to_lowest",
+        "true AS reached",
     )
-    finished, stride, parts = [state.limit(0)], 1, {"changing": state}
-    while "changing" in parts:
-        state = reduce(DataFrame.union, parts.values())
-        parts = materialize_parts(_double_reach(state, sums, stride), "subtrees", _PROGRESS)
-        if "finished" in parts:
-            finished.append(parts.pop("finished"))
-        stride *= 2
-    if "steady" in parts:
-        on_loops, off_loops = parts["steady"].where("reached"), parts["steady"].where("NOT reached")
+    finished = []
+    while True:
+        parts = Parts(_double_reach(state, sums), "subtrees", _PROGRESS)
+        finished.append(parts.read("finished"))
+        state = parts.read("changing", "steady")
+        if not parts.has("changing"):
+            break
+    if parts.has("steady"):
+        on_loops, off_loops = state.where("reached"), state.where("NOT reached")
         finished += [off_loops, _loop_totals(nodes, on_loops, off_loops, sums)]
 
     totals = reduce(DataFrame.union, [rows.select("id", "levels", *sums) for rows in finished])
@@ -91,7 +94,7 @@ def descendant_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     )
 
 
-def _double_reach(state: DataFrame, sums: Sequence[str], stride: int) -> DataFrame:
+def _double_reach(state: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Extend totals over descendants less than `stride` links away to twice that distance."""
     from_below = (
         state.where("jump IS NOT NULL")
@@ -108,10 +111,11 @@ def _double_reach(state: DataFrame, sums: Sequence[str], stride: int) -> DataFra
             "id",
             "parent",
             *[f"{name} + coalesce(far_{name}, 0) AS {name}" for name in sums],
+            "2 * stride AS stride",
             "next_jump AS jump",
-            f"coalesce(far_levels + {stride}, levels) AS levels",
+            "coalesce(far_levels + stride, levels) AS levels",
             "least(lowest, next_lowest) AS lowest",
-            f"if(next_lowest < lowest, next_to_lowest + {stride}, to_lowest) AS to_lowest",
+            "if(next_lowest < lowest, next_to_lowest + stride, to_lowest) AS to_lowest",
             "next_lowest < lowest AS lowest_moved",
             "reached AS was_reached",
             "far_levels IS NOT NULL AS reached",

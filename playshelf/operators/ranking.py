@@ -63,7 +63,10 @@ def with_running_totals(
         carried = F.coalesce(f"_earlier_{name}", F.lit(0))
         totals.append((carried + F.sum(name).over(up_to_here)).alias(f"{name}_so_far"))
         totals.append(F.coalesce(f"_total_{name}", F.sum(name).over(here)).alias(f"{name}_in_all"))
-    joined = sliced.select("*", piece).join(F.broadcast(carries), "_piece", "left")
+    # Each slice was written as a file and gets a task; hashing would give some tasks several.
+    tasks = max(len(sliced.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    regrouped = sliced.repartitionById(tasks, "_slice")
+    joined = regrouped.select("*", piece).join(F.broadcast(carries), "_piece", "left")
     return joined.select(*rows.columns, *totals)
 
 

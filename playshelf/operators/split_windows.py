@@ -11,11 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A key with fewer rows is never worth splitting.
-MIN_HOT_ROWS = 100_000
-
-# The most counters that Spark allows a frequent-items sketch.
-_MAX_COUNTERS = 1_000_000
+from playshelf.operators.hot_keys import is_hot
 
 # Per aggregate: how to reduce rows, and how to combine two partial results that may be null.
 _FUNCTIONS = {
@@ -33,18 +29,6 @@ class Over(NamedTuple):
     value: Column | str
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The values of `key` that would fill half an average shuffle partition on their own.
-
-    One scan of that column feeds a fixed-size sketch. Its error affects balance, never results.
-    """
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sketch = f"approx_top_k({key}, {most}, {min(20 * most, _MAX_COUNTERS)})"
-    total, commonest = rows.selectExpr("count(*)", sketch).first()
-    limit = max(MIN_HOT_ROWS, total / most)
-    return [value for value, count in commonest if count > limit and value is not None]
-
-
 @dataclass(frozen=True)
 class SplitWindow:
     """A window over the rows of each `key`, in which `hot_keys` are cut up by `piece`.
@@ -63,8 +47,8 @@ class SplitWindow:
         if not self.hot_keys:
             return rows.withColumns(self._within([self.key], aggregates))
 
-        is_hot = F.col(self.key).isin(*self.hot_keys)
-        cut = rows.withColumn("_piece", F.when(is_hot, F.expr(self.piece)).otherwise(0))
+        hot = is_hot(self.key, self.hot_keys)
+        cut = rows.withColumn("_piece", F.when(hot, F.expr(self.piece)).otherwise(0))
         piece_key = [self.key, "_piece"]
         within_piece = self._within(piece_key, aggregates)
         per_piece, across_pieces, combined = [], [], []
@@ -75,7 +59,7 @@ class SplitWindow:
             across_pieces.append(reduce(name).over(other_pieces).alias(name))
             merge = F.coalesce if frame == "all" else combine
             combined.append(merge(F.col(name), within_piece[name]).alias(name))
-        summaries = cut.where(is_hot).groupBy(*piece_key).agg(*per_piece)
+        summaries = cut.where(hot).groupBy(*piece_key).agg(*per_piece)
         carried = cut.join(summaries.select(*piece_key, *across_pieces), piece_key, "left")
         return carried.select(*rows.columns, *combined)
 

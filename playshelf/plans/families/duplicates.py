@@ -7,7 +7,8 @@ from playshelf.functions.dates import utc_date
 from playshelf.functions.json_text import cover_struct
 from playshelf.functions.text import normalized_title
 from playshelf.operators.components import smallest_connected
-from playshelf.operators.split_windows import Over, SplitWindow, find_hot_keys
+from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.split_windows import Over, SplitWindow
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize

@@ -1,14 +1,15 @@
 """A game through time: its validity periods, its release date's moves, its state at a reading.
 
-The timeline of a very busy game is split by day. Versions and readings are first reduced to one
-per second, so a day has a bounded number of them.
+The timeline of a very busy game is split by the hour. Versions and readings are first reduced to
+one per second, so an hour has a bounded number of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.functions.dates import SECONDS_PER_DAY, utc_date
-from playshelf.operators.split_windows import Over, SplitWindow, as_of_join, find_hot_keys
+from playshelf.functions.dates import utc_date
+from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.split_windows import Over, SplitWindow, as_of_join
 from playshelf.plans.games import game_versions, status_id
 from playshelf.plans.scores import SERIES, dated_readings
 from playshelf.sources.inputs import read_table, read_tables
@@ -17,6 +18,8 @@ from playshelf.sources.stored import StoredTable
 
 _TRACKED = ("name", "first_release_date", "game_status_id")
 
+_SECONDS_PER_PIECE = 3_600
+
 
 def games_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -102,15 +105,15 @@ def attach_game_state(popularity: DataFrame, history: DataFrame) -> DataFrame:
         event_time="calculated_at",
         state_time="version_updated_at",
         hot_keys=find_hot_keys(popularity.select("game_id").union(history.select("id")), "game_id"),
-        span=SECONDS_PER_DAY,
+        span=_SECONDS_PER_PIECE,
     )
     days_to_release = F.datediff("release_day", utc_date("calculated_at"))
     return joined.withColumn("days_to_release", days_to_release).drop("release_day")
 
 
 def _timeline(history: DataFrame) -> SplitWindow:
-    day = f"updated_at div {SECONDS_PER_DAY}"
-    return SplitWindow("id", find_hot_keys(history, "id"), day, order=["updated_at"])
+    hour = f"updated_at div {_SECONDS_PER_PIECE}"
+    return SplitWindow("id", find_hot_keys(history, "id"), hour, order=["updated_at"])
 
 
 def _with_previous(versions: DataFrame, timeline: SplitWindow) -> DataFrame:

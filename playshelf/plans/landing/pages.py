@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import STRICT_OPTIONS, element_texts, is_object, parse_strictly
-from playshelf.operators.split_windows import Over, SplitWindow, find_hot_keys
+from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.split_windows import Over, SplitWindow
 from playshelf.sources.scratch import materialize
 
 RECORDS_PER_PAGE = 500

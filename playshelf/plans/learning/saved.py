@@ -1,5 +1,6 @@
 """Where a trained model is kept together with the report on it."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 class SavedModel:
     """A model's parameters and its report, which are published in one step and so always match."""
@@ -15,8 +18,11 @@ class SavedModel:
         self._table = StoredTable(spark, f"{root}/learned/{name}")
 
     def publish(self, parameters: Mapping, report: DataFrame) -> None:
-        """Replace the model. `parameters` must be plain JSON values."""
-        self._table.replace(report, {"parameters": parameters})
+        """Replace the model. `parameters` are plain JSON values, and `report` has a few rows."""
+        written = self._table.replace(report, {"parameters": parameters})
+        if log.isEnabledFor(logging.INFO):
+            for row in written.collect():
+                log.info("%s: %s", self._table.path, row.asDict())
 
     def parameters(self) -> dict:
         return self._table.properties()["parameters"]

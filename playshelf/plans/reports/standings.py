@@ -45,7 +45,7 @@ def relative_standing(popularity: DataFrame) -> DataFrame:
         "games_so_far - games + 1 AS score_rank",
         "(games_in_all - games_so_far + games) / games_in_all AS percentile",
         "score / scores_in_all AS share",
-        "scores_so_far / scores_in_all AS cumulative_share",
+        "least(scores_so_far / scores_in_all, 1) AS cumulative_share",
     )
 
 

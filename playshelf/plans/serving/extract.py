@@ -34,7 +34,7 @@ def served_games(spark: SparkSession, data_dir: str) -> DataFrame:
     if published.exists():
         return published.read().select(*SERVED_COLUMNS)
     games = prepare("games", read_table(spark, data_dir, "games"))
-    return game_details(games).select(*SERVED_COLUMNS)
+    return game_details(games).distinct().select(*SERVED_COLUMNS)
 
 
 def serving_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

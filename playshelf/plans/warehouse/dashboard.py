@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.dates import load_timestamp, utc_date
 from playshelf.functions.text import cover_url
+from playshelf.operators.hot_keys import count_copies, find_hot_keys
 from playshelf.plans.games import status_id
 from playshelf.plans.warehouse.descriptions import DASHBOARD_COLUMNS
 from playshelf.plans.warehouse.facets import name_lists
 
 
 def game_details(games: DataFrame) -> DataFrame:
-    """The dashboard's rows, with the columns that come from the source table of games alone.
+    """The dashboard's columns that come from the source table of games alone.
 
-    Equal rows fold into one, and differing versions of an id all stay. The rest of the dashboard
-    only adds columns to these rows.
+    The dashboard has one row for each different row of these; the rest only adds columns.
     """
     return games.select(
         "id",
@@ -36,22 +36,23 @@ def game_details(games: DataFrame) -> DataFrame:
         "total_rating_count",
         "aggregated_rating",
         "aggregated_rating_count",
-    ).distinct()
+    )
 
 
 def assemble_dashboard(sources: Mapping[str, DataFrame], *scores: DataFrame) -> DataFrame:
     """Join the source tables, and tables that together hold the ten scores, into the dashboard.
 
-    Copies are folded before any join, and every other side has one row per game. Labels are made
-    distinct too, so the joins cannot bring equal rows back.
+    Details, name lists and scores are each shuffled once, by game. Copies are folded before any
+    join, and labels are made distinct too, so the joins cannot bring equal rows back.
     """
     games = sources["games"]
     types = sources["game_types"].selectExpr("id AS game_type_id", "type AS game_type_name")
     statuses = sources["game_statuses"].selectExpr(
         "id AS game_status_id", "status AS game_status_name"
     )
-    names = name_lists(games, sources["genres"], sources["platforms"])
-    dashboard = game_details(games).join(names, "id", "left")
+    hot_ids = find_hot_keys(games, "id")
+    names = name_lists(games, sources["genres"], sources["platforms"], hot_ids)
+    dashboard = count_copies(game_details(games), "id", hot_ids).join(names, "id", "left")
     for per_game in scores:
         dashboard = dashboard.join(per_game.withColumnRenamed("game_id", "id"), "id", "left")
     return (

@@ -1,9 +1,12 @@
 """A game's genres and platforms, as lists of names and as a link table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
+from playshelf.operators.hot_keys import count_copies, find_hot_keys
 from playshelf.operators.lookups import translate_array
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_tables
@@ -15,33 +18,36 @@ SEPARATOR = ", "
 
 def game_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each game its genre and platform names as sorted lists."""
-    return name_lists(*read_tables(spark, data_dir, "games", "genres", "platforms"))
+    games, genres, platforms = read_tables(spark, data_dir, "games", "genres", "platforms")
+    return name_lists(games, genres, platforms, find_hot_keys(games, "id"))
 
 
-def name_lists(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
+def name_lists(
+    games: DataFrame, genres: DataFrame, platforms: DataFrame, hot_ids: Sequence[int]
+) -> DataFrame:
     """Per id, the sorted names for the array elements of all its rows, and how many they are.
 
-    Repeats stay: a game that was landed twice lists each name twice. Copies are counted before the
-    shuffle and stay a count until the text is written, so a heap of them costs no more than one.
+    Repeats stay: a game that was landed twice lists each name twice. Copies stay a count until the
+    text is written, so an id collects the names of each different array only once.
     """
-    landings = games.groupBy("id", "genres", "platforms").count().repartition("id")
+    landings = count_copies(games.select("id", "genres", "platforms"), "id", hot_ids)
     columns = []
     for facet, lookup in (("genre", genres), ("platform", platforms)):
         names = f"{facet}s"
         parsed = landings.withColumn(names, id_array(F.col(names)))
         landings = translate_array(parsed, names, lookup.select("id", "name"))
-        runs = F.transform(names, lambda name: F.struct(name.alias("name"), "count"))
+        runs = F.transform(names, lambda name: F.struct(name.alias("name"), "copies"))
         listed = F.transform(F.sort_array(F.flatten(F.collect_list(runs))), _spell_out)
-        total = F.sum(F.size(names) * F.col("count"))
+        total = F.sum(F.size(names) * F.col("copies"))
         columns.append(F.when(total > 0, F.array_join(listed, SEPARATOR)).alias(f"{facet}_names"))
         columns.append(total.alias(f"{facet}_count"))
     return landings.groupBy("id").agg(*columns)
 
 
 def _spell_out(run: Column) -> Column:
-    """A name as often as its count says."""
+    """A name once for each of its copies."""
     again = F.concat(F.lit(SEPARATOR), run["name"])
-    return F.concat(run["name"], F.repeat(again, (run["count"] - 1).cast("int")))
+    return F.concat(run["name"], F.repeat(again, (run["copies"] - 1).cast("int")))
 
 
 def game_facet_links(

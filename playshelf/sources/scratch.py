@@ -29,15 +29,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_parts(rows: DataFrame, label: str, part: str) -> dict[str, DataFrame]:
-    """Like `materialize`, split by the few values of the SQL expression `part`.
+class Parts:
+    """Like `materialize`, but split by the few values of the SQL expression `part`.
 
-    Only parts with rows are returned, so a loop needs no further job to see what is left.
+    A loop can thus see which kinds of rows are left without running a further job.
     """
-    spark = rows.sparkSession
-    table = PartitionedTable(spark, _scratch_path(spark, label), Partitioning("part", part))
-    table.create(rows)
-    return {value: table.read([value], rows.schema) for value in table.partitions()}
+
+    def __init__(self, rows: DataFrame, label: str, part: str):
+        path = _scratch_path(rows.sparkSession, label)
+        self._table = PartitionedTable(rows.sparkSession, path, Partitioning("part", part))
+        self._table.create(rows)
+        self._names = self._table.partitions()
+        self._schema = rows.schema
+
+    def has(self, name: str) -> bool:
+        return name in self._names
+
+    def read(self, *names: str) -> DataFrame:
+        """The rows of some parts. If there are none, Spark knows so when planning."""
+        rows = self._table.read(names, self._schema)
+        return rows if any(map(self.has, names)) else rows.limit(0)
 
 
 @contextmanager

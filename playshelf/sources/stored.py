@@ -31,6 +31,10 @@ class _Commit:
     folders: dict[str, str] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
+    def folders_of(self, partitions: Iterable | None) -> list[str]:
+        wanted = set(self.folders.values()) if partitions is None else _as_text(partitions)
+        return [name for name, value in self.folders.items() if value in wanted]
+
 
 class StoredTable:
     """A table at `path`. A write can record `properties`, which appear together with its rows."""
@@ -51,9 +55,9 @@ class StoredTable:
         """The partition values that hold rows, as sorted text. Null is the empty text."""
         return sorted(set(self._latest().folders.values()))
 
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that hold the current rows."""
-        return [f"{self.path}/{name}" for name in self._latest().folders]
+    def folders(self, partitions: Iterable | None = None) -> list[str]:
+        """The plain Parquet folders that hold the current rows, or those of some partitions."""
+        return [f"{self.path}/{name}" for name in self._latest().folders_of(partitions)]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which hold no current rows."""
@@ -66,9 +70,7 @@ class StoredTable:
         commit = self._latest()
         if not commit.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        wanted = set(commit.folders.values()) if partitions is None else _as_text(partitions)
-        names = [name for name, value in commit.folders.items() if value in wanted]
-        return self._read_folders(commit.schema, names)
+        return self._read_folders(commit.schema, commit.folders_of(partitions))
 
     def replace(
         self,
@@ -123,10 +125,16 @@ class StoredTable:
         return {f"{write}/{name}": value for value, name in target.folder_names().items()}
 
     def _latest(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
+        # Commits are numbered without gaps, so a stream's many commits need not be listed.
+        number, step = 0, 1
+        while step:
+            if self._commits.has(_commit_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if not number:
             return _Commit()
-        content = json.loads(self._commits.read_text(names[-1]))
+        content = json.loads(self._commits.read_text(_commit_name(number)))
         return _Commit(**content | {"schema": StructType.fromJson(content["schema"])})
 
     def _commit(
@@ -139,7 +147,11 @@ class StoredTable:
             "folders": folders,
             "properties": {**before.properties, **(properties or {})},
         }
-        self._commits.create_text(f"{number:010d}.json", json.dumps(content))
+        self._commits.create_text(_commit_name(number), json.dumps(content))
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _as_text(partitions: Iterable) -> set[str]:

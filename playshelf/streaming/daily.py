@@ -23,6 +23,9 @@ WINDOW_DAYS = 3
 # A day's score must be at least this many times that of the day before to raise an alert.
 SPIKE_FACTOR = 4
 
+# After this many batches, a day's stored readings are rewritten into larger files.
+MAX_APPENDS_PER_DAY = 32
+
 
 def stream_popularity_daily(
     spark: SparkSession,
@@ -131,6 +134,9 @@ def _remember_readings(seen: StoredTable, batch: DataFrame) -> list[date]:
     arrived = materialize(arrived, "readings")
     days = days_of(arrived)
     seen.append(arrived.join(seen.read(days), reading, "left_anti"))
+    crowded = [day for day in days if len(seen.folders([day])) > MAX_APPENDS_PER_DAY]
+    if crowded:
+        seen.replace_partitions(seen.read(crowded))
     return days
 
 

@@ -6,7 +6,7 @@ Every size bound is set to nothing, so that keys count as hot and no lookup coun
 import pytest
 
 from playshelf.jobs import JOBS
-from playshelf.operators import hierarchy, lookups, split_windows
+from playshelf.operators import hierarchy, hot_keys, lookups
 from playshelf.plans.serving import paging
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
@@ -43,7 +43,7 @@ def outcomes(request, spark, tmp_path_factory):
         assert_matches_sql(JOBS[name](session, catalogue), name, catalogue)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(split_windows, "MIN_HOT_ROWS", 0)
+        patch.setattr(hot_keys, "MIN_HOT_ROWS", 0)
         patch.setattr(lookups, "MAX_INLINED_ROWS", 0)
         patch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
         patch.setattr(paging, "DEEPEST_TOP_K", 0)

@@ -45,7 +45,7 @@ def test_the_dashboard_shuffles_games_by_id_only_and_never_reads_summaries(plans
     plan = plans("games_dashboard")
     by_game = [keys for keys in shuffles(plan) if re.search(r"\b(game_)?id#", keys)]
     of_labels = [keys for keys in shuffles(plan) if re.search("game_(type|status)_name#", keys)]
-    assert (len(by_game), len(of_labels), len(shuffles(plan))) == (5, 2, 7)
+    assert (len(by_game), len(of_labels), len(shuffles(plan))) == (3, 2, 5)
     assert not re.search("summary|Cartesian|NestedLoop|Python", plan)
 
 
@@ -80,4 +80,6 @@ def test_readings_are_compacted_without_sorting(plans):
 
 
 def test_ranking_all_games_needs_no_single_task(plans):
-    assert "SinglePartition" not in plans("store_relative_popularity")
+    plan = plans("store_relative_popularity")
+    assert "SinglePartition" not in plan
+    assert sum("shufflepartitionidpassthrough" in keys for keys in shuffles(plan)) == 1

@@ -27,6 +27,13 @@ def test_a_table_can_be_replaced_from_itself_with_a_new_column(spark, output_dir
     assert rows_of(before) == [(0,), (1,)]
 
 
+def test_the_newest_of_many_writes_is_found(spark, output_dir):
+    table = StoredTable(spark, output_dir)
+    for number in range(12):
+        table.replace(spark.range(1, numPartitions=1), {"number": number})
+        assert table.properties() == {"number": number}
+
+
 def test_a_failed_or_stopped_write_keeps_the_old_table(spark, output_dir):
     table = StoredTable(spark, output_dir)
     table.replace(spark.range(1), {"note": "old"})

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playshelf.sources.stored import StoredTable
+from playshelf.streaming import daily
 from playshelf.streaming.arrivals import PageLander, stream_page_landing
 from playshelf.streaming.batches import batch_stamp, was_applied
 from playshelf.streaming.bursts import stream_landing_bursts
@@ -110,6 +111,15 @@ def test_a_late_reading_withdraws_an_alert_and_leaves_other_days_alone(spark, da
     assert set(second.inputFiles()) < set(first.inputFiles())
 
 
+def test_many_small_batches_do_not_pile_up_folders(spark, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(daily, "MAX_APPENDS_PER_DAY", 2)
+    for value in (1.0, 2.0, 4.0):
+        add_file(data_dir, "popularity_history", [reading(1, 1.0), reading(1, value)])
+    totals = stream_popularity_daily(spark, data_dir, output_dir, files_per_batch=1)
+    assert rows_of(totals, "readings", "games", "value_sum") == [(3, 1, 7.0)]
+    assert len(StoredTable(spark, f"{output_dir}/streams/popularity_daily/readings").folders()) == 1
+
+
 def test_a_late_file_unites_two_bursts(spark, data_dir, output_dir):
     def arrive(*minutes):
         add_file(data_dir, "landed_files", [listed(f"landing/games/{m}", m) for m in minutes])

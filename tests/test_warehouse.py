@@ -68,7 +68,7 @@ def test_a_heap_of_copies_lists_every_name(spark):
     games = spark.range(500_000).selectExpr("1L AS id", "'[1]' AS genres", "'[]' AS platforms")
     lookup = table(spark, "genres", labels({1: "A"}))
     expected = (1, ", ".join("A" * 500_000), 500_000, None, 0)
-    assert rows_of(name_lists(games, lookup, lookup)) == [expected]
+    assert rows_of(name_lists(games, lookup, lookup, hot_ids=[1])) == [expected]
 
 
 def test_all_checks_run_and_are_written_although_some_fail(spark, catalogue, output_dir):
