@@ -16,6 +16,9 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "parse_error",
 }
 
+# The type that holds any JSON object, with the kind of each of its members.
+ANY_OBJECT = "map<string, variant>"
+
 # Nearly all landed values have one of these plain forms, which need no JSON parser.
 _ID = r"(?:0|[1-9][0-9]{0,17})"
 _UNESCAPED = r'"[^"\\\x00-\x1f]*+"'
@@ -45,11 +48,7 @@ def element_texts(text: Column) -> Column:
     # Spark takes the quotes off an element that is a string. Where that could make one look like
     # an object, a second parse finds the strings and puts their quotes back.
     texts = parse_strictly(text, "array<string>")
-    requoted = F.zip_with(
-        texts,
-        parse_strictly(text, "array<variant>"),
-        lambda bare, value: F.when(_is_string(value), F.to_json(value)).otherwise(bare),
-    )
+    requoted = F.zip_with(texts, parse_strictly(text, "array<variant>"), requote)
     return F.coalesce(F.when(text.contains('"{') | text.contains('"\\u007'), requoted), texts)
 
 
@@ -58,6 +57,14 @@ def is_object(element_text: Column) -> Column:
     return element_text.startswith("{")
 
 
+def each_object(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """Apply `parse` to the text of each object of a JSON array; other elements become null.
+
+    This is the slow way for arrays that one typed parse cannot read.
+    """
+    return F.transform(element_texts(text), lambda item: F.when(is_object(item), parse(item)))
+
+
 def as_integer(value: Column) -> Column:
     """A variant as bigint, if it was written without fraction or exponent and fits."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
@@ -65,7 +72,16 @@ def as_integer(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """A variant as unescaped text, if it is a JSON string."""
-    return F.when(_is_string(value), value.cast("string"))
+    # Of the JSON kinds only a string casts to binary, which is cheaper than asking for its type.
+    return value.try_cast("binary").cast("string")
+
+
+def requote(bare_text: Column, value: Column) -> Column:
+    """The JSON text of a value that Spark has read both as a string and as a variant.
+
+    The first is JSON text already, except that a JSON string has lost its quotes.
+    """
+    return F.when(as_string(value).isNotNull(), F.to_json(value)).otherwise(bare_text)
 
 
 def json_kind(variant_schema: Column) -> Column:
@@ -117,9 +133,5 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
 def _nth_quoted(text: Column, number: int) -> Column:
     return F.substring_index(F.substring_index(text, '"', 2 * number), '"', -1)

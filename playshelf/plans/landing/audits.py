@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.json_text import element_texts, is_object, json_kind, parse_strictly
+from playshelf.functions.json_text import ANY_OBJECT, each_object, json_kind, parse_strictly
 from playshelf.plans.landing.pages import RECORDS_PER_PAGE, first_replies, page_sizes, was_answered
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
 
-_OBJECT = "map<string, variant>"
-
 
 def page_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each resource's fields and their kinds, to reveal new fields and type conflicts."""
@@ -40,10 +38,8 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
 def _members(pages: DataFrame) -> DataFrame:
     """One row per member of each object. An object without members has one with a null field."""
     body = F.col("body")
-    at_once = parse_strictly(body, f"array<{_OBJECT}>")
-    one_by_one = F.transform(
-        element_texts(body), lambda text: F.when(is_object(text), F.from_json(text, _OBJECT))
-    )
+    at_once = parse_strictly(body, f"array<{ANY_OBJECT}>")
+    one_by_one = each_object(body, lambda text: F.from_json(text, ANY_OBJECT))
     return (
         pages.where(was_answered())
         .select("resource", F.explode(F.coalesce(at_once, one_by_one)).alias("object"))

@@ -8,7 +8,13 @@ this is decided on narrow rows, so that bodies need not be shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.json_text import STRICT_OPTIONS, element_texts, is_object, parse_strictly
+from playshelf.functions.json_text import (
+    STRICT_OPTIONS,
+    each_object,
+    element_texts,
+    is_object,
+    parse_strictly,
+)
 from playshelf.operators.hot_keys import find_hot_keys
 from playshelf.operators.split_windows import Over, SplitWindow
 from playshelf.sources.scratch import materialize
@@ -101,10 +107,7 @@ def _element_ids() -> Column:
     # One parse reads a page of objects whose ids are integers or absent; others take two.
     body = F.col("body")
     at_once = parse_strictly(body, "array<struct<id: bigint>>")["id"]
-    one_by_one = F.transform(
-        element_texts(body),
-        lambda text: F.when(is_object(text), F.from_json(text, "id bigint", STRICT_OPTIONS)["id"]),
-    )
+    one_by_one = each_object(body, lambda text: F.from_json(text, "id bigint", STRICT_OPTIONS).id)
     return F.when(was_answered(), F.coalesce(at_once, one_by_one))
 
 

@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField, StructType
 
-from playshelf.functions.json_text import STRICT_OPTIONS, as_string, element_texts, is_object
+from playshelf.functions.json_text import (
+    ANY_OBJECT,
+    STRICT_OPTIONS,
+    as_string,
+    each_object,
+    parse_strictly,
+    requote,
+)
 from playshelf.plans.landing.pages import was_answered
 from playshelf.schemas import JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
 
 EXTRA_FIELDS = "extra_fields"
 
-_RECORD = "_record"
-
 
 def landed_schema(resource: str) -> StructType:
     """The columns of `typed_records`."""
@@ -30,20 +35,32 @@ def typed_records(pages: DataFrame, resource: str, *page_columns: str) -> DataFr
     fields = [f for f in RESOURCES.get(resource, UNKNOWN_RESOURCE) if f.name != "load_id"]
     names = [field.name for field in fields]
     carried = ["load_id", *page_columns]
-    parsed = F.from_json(_RECORD, ", ".join(map(_parsed_as, fields)), STRICT_OPTIONS)
     return (
         pages.where((F.col("resource") == resource) & was_answered())
-        .select(*carried, F.explode(element_texts(F.col("body"))).alias(_RECORD))
-        .where(is_object(F.col(_RECORD)))
-        # Unpacked by a generator, the record is parsed once; a projection would repeat the parse
-        # in the filter on id.
-        .select(*carried, _RECORD, F.inline(F.array(parsed)))
-        .where("id IS NOT NULL")
-        .select(*carried, _RECORD, *map(_landed_value, fields))
+        .select(*carried, F.inline_outer(_parse_objects(F.col("body"), fields)))
+        .where("typed.id IS NOT NULL")
+        .select(*carried, "members", *map(_landed_value, fields))
         .select(*names, *carried, _left_over(names).alias(EXTRA_FIELDS))
     )
 
 
+def _parse_objects(body: Column, fields: Sequence[StructField]) -> Column:
+    """Each object of a valid array twice: `typed` by the declared fields, and as all `members`."""
+    typed = f"struct<{', '.join(map(_parsed_as, fields))}>"
+    at_once = F.arrays_zip(
+        F.from_json(body, f"array<{typed}>", STRICT_OPTIONS).alias("typed"),
+        parse_strictly(body, f"array<{ANY_OBJECT}>").alias("members"),
+    )
+    one_by_one = each_object(
+        body,
+        lambda text: F.struct(
+            F.from_json(text, typed, STRICT_OPTIONS).alias("typed"),
+            F.from_json(text, ANY_OBJECT).alias("members"),
+        ),
+    )
+    return F.coalesce(at_once, one_by_one)
+
+
 def _is_text(field: StructField) -> bool:
     return field.dataType == STRING and field.name not in JSON_COLUMNS
 
@@ -53,23 +70,19 @@ def _parsed_as(field: StructField) -> str:
     return f"{field.name} {'variant' if _is_text(field) else field.dataType.simpleString()}"
 
 
-def _landed_value(field: StructField) -> Column | str:
-    name = field.name
+def _landed_value(field: StructField) -> Column:
+    value = F.col(f"typed.{field.name}")
     if _is_text(field):
-        return as_string(F.col(name)).alias(name)
-    if name in JSON_COLUMNS:
-        # The parsed value is JSON text already, except that a string has lost its quotes.
-        quoted = F.to_json(F.from_json(_RECORD, f"{name} variant", STRICT_OPTIONS)[name])
-        was_string = F.col(_RECORD).contains(f'"{name}":"') & quoted.startswith('"')
-        return F.when(was_string, quoted).otherwise(F.col(name)).alias(name)
-    return name
+        value = as_string(value)
+    elif field.name in JSON_COLUMNS:
+        value = requote(value, F.col("members")[field.name])
+    return value.alias(field.name)
 
 
 def _left_over(names: Sequence[str]) -> Column:
     """The record's members that fill none of the columns `names`; null if there are none."""
     filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
     fills_column = " ".join(f"WHEN '{name}' THEN {name} IS NOT NULL" for name in names)
-    members = f"from_json({_RECORD}, 'map<string, variant>')"
-    others = f"map_filter({members}, (key, member) -> NOT CASE key {fills_column} ELSE false END)"
+    others = f"map_filter(members, (key, member) -> NOT CASE key {fills_column} ELSE false END)"
     as_text = F.expr(f"transform_values({others}, (key, member) -> to_json(member))")
-    return F.when(F.size(F.json_object_keys(_RECORD)) > filled, as_text)
+    return F.when(F.size("members") > filled, as_text)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,8 @@ def fit_linear(
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(
         examples.selectExpr(f"{label} AS label", *columns)
     )
-    model = LinearRegression(solver="normal", regParam=ridge).fit(vectors)
+    # One pass; LinearRegression finds the same weights but reads all examples again for a summary.
+    model = GeneralizedLinearRegression(family="gaussian", regParam=ridge).fit(vectors)
     return {INTERCEPT: model.intercept, **dict(zip(features, map(float, model.coefficients)))}
 
 

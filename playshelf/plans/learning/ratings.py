@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
@@ -17,7 +17,7 @@ from playshelf.sources.scratch import materialize, output_folder
 # Every fifth game is held out to measure the error.
 TEST_EVERY = 5
 
-# Genre ids are folded into this many indicators, so that the model's size is fixed.
+# Genre ids are folded into this many bits of a mask, so that the model's size is fixed.
 _GENRE_SLOTS = 40
 
 _METRICS = (VISITS, PLAYED, POSITIVE_REVIEWS, NEGATIVE_REVIEWS)
@@ -40,7 +40,7 @@ _FEATURES = {
     **_MEASURES,
     **{f"no_{name}": f"({measure}) IS NULL" for name, measure in _MEASURES.items()},
     "is_add_on": "parent_game IS NOT NULL",
-    **{f"genre_{slot}": f"array_contains(genre_slots, {slot})" for slot in range(_GENRE_SLOTS)},
+    **{f"genre_{slot}": f"sign(genre_mask & {1 << slot}L)" for slot in range(_GENRE_SLOTS)},
 }
 
 
@@ -72,13 +72,13 @@ def rating_inputs(games: DataFrame, popularity: DataFrame) -> DataFrame:
         .when(F.col("id") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    slots = F.transform(id_array(F.col("genres")), lambda genre: F.pmod(genre, _GENRE_SLOTS))
+    genre_mask = F.aggregate(id_array(F.col("genres")), F.lit(0).cast("bigint"), _with_genre_bit)
     return with_scores(current, popularity, _METRICS).select(
         F.col("id").alias("game_id"),
         split.alias("split"),
         valid_rating().alias("actual_rating"),
         valid_rating("aggregated_rating").alias("critic_rating"),
-        slots.alias("genre_slots"),
+        genre_mask.alias("genre_mask"),
         *_COPIED,
         *[metric.column for metric in _METRICS],
     )
@@ -88,3 +88,8 @@ def predict_ratings(inputs: DataFrame, weights: Mapping[str, float]) -> DataFram
     """Apply fitted or saved weights to the result of `rating_inputs`."""
     predicted = clamp(predict_linear(weights, _FEATURES), LOWEST_RATING, HIGHEST_RATING)
     return inputs.select("game_id", "split", "actual_rating", predicted.alias("predicted_rating"))
+
+
+def _with_genre_bit(mask: Column, genre: Column) -> Column:
+    bit = F.pow(F.lit(2), F.pmod(genre, _GENRE_SLOTS)).cast("bigint")
+    return F.coalesce(mask.bitwiseOR(bit), mask)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
@@ -50,25 +50,19 @@ def find_dangling(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _uses(rows: DataFrame, table: str) -> DataFrame:
     """One row per id that a record of `table` holds: id, link (its index in LINKS), target_id."""
-    links = [
-        F.struct(F.lit(link).alias("link"), _held_ids(column).alias("ids"))
-        for link, (holder, column, _) in enumerate(LINKS)
-        if holder == table
-    ]
-    return (
-        rows.select("id", F.inline(F.array(*links)))
-        .select("id", "link", F.explode("ids").alias("target_id"))
-        .where("target_id IS NOT NULL")
-    )
+    links = {column: link for link, (holder, column, _) in enumerate(LINKS) if holder == table}
+    single, parts = [], []
+    for column, link in links.items():
+        if column in JSON_COLUMNS:
+            parts.append(rows.select("id", F.lit(link), F.explode(id_array(F.col(column)))))
+        else:
+            single += [F.lit(link), status_id() if column == "game_status" else F.col(column)]
+    parts.append(rows.select("id", F.stack(F.lit(len(single) // 2), *single)))
+    uses = reduce(DataFrame.union, parts).toDF("id", "link", "target_id")
+    return uses.where("target_id IS NOT NULL")
 
 
 def _ids(rows: DataFrame, table: str) -> DataFrame:
     """The ids of `table`, once for each link that points to it."""
     links = [link for link, (_, _, target) in enumerate(LINKS) if target == table]
     return rows.select(F.explode(F.lit(links)).alias("link"), F.col("id").alias("target_id"))
-
-
-def _held_ids(column: str) -> Column:
-    if column in JSON_COLUMNS:
-        return id_array(F.col(column))
-    return F.array(status_id() if column == "game_status" else column)

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from playshelf.metrics import ALL_METRICS
 from playshelf.operators.ranking import top_per_group, with_rank
 from playshelf.plans.games import newest_load, numbered_loads
-from playshelf.plans.scores import SERIES, daily_scores, score_rows
+from playshelf.plans.scores import SERIES, daily_scores, metric_records, score_rows
 from playshelf.sources.inputs import read_table, read_tables
 from playshelf.sources.scratch import materialize
 
+_CHART = ["load_id", "popularity_type"]
+
+_BUCKETS_PER_PLACE = 2
+
 
 def popularity_movers(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Find the games that climbed or fell the most places on each metric since the last load."""
@@ -72,9 +76,8 @@ def chart_streaks(spark: SparkSession, data_dir: str, chart_size: int = 100) ->
 
 def find_streaks(history: DataFrame, chart_size: int) -> DataFrame:
     """One row per unbroken run of consecutive loads with a game among a metric's top games."""
-    scores = score_rows(history, ALL_METRICS, "load_id")
-    order = [F.desc("score"), "game_id"]
-    charts = top_per_group(scores, ["load_id", "popularity_type"], order, chart_size)
+    scores = score_rows(_contenders(history, chart_size), ALL_METRICS, "load_id")
+    charts = top_per_group(scores, _CHART, [F.desc("score"), "game_id"], chart_size)
     # Both windows hold one row per load at most.
     is_last = F.lead("load_id").over(Window.orderBy("load_id")).isNull()
     entries = Window.partitionBy("popularity_type", "game_id").orderBy("load_number")
@@ -91,3 +94,18 @@ def find_streaks(history: DataFrame, chart_size: int) -> DataFrame:
         )
         .drop("loads_missed")
     )
+
+
+def _contenders(history: DataFrame, chart_size: int) -> DataFrame:
+    """The records that are high enough for a chart, found without shuffling the history.
+
+    Games are hashed into a fixed number of buckets. If `chart_size` buckets reach some value, so do
+    that many different games, and no lower record can put a game on the chart.
+    """
+    records = metric_records(history, ALL_METRICS)
+    bucket = F.pmod(F.hash("game_id"), _BUCKETS_PER_PLACE * chart_size)
+    peaks = records.groupBy(*_CHART, bucket).agg(F.max("value").alias("peak"))
+    ranked = top_per_group(peaks, _CHART, [F.desc("peak")], chart_size)
+    bars = ranked.where(F.col("position") == chart_size).selectExpr(*_CHART, "peak AS bar")
+    with_bar = records.join(materialize(bars, "chart-bars"), _CHART, "left")
+    return with_bar.where("bar IS NULL OR value >= bar")

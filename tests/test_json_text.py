@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import cover_struct, element_texts, id_array
-from tests.building import frame
+from playshelf.plans.landing.records import typed_records
+from tests.building import frame, page, table
 from tests.odd_catalogue import COVERS, ID_ARRAYS
 
 HAND_WRITTEN = [
@@ -16,18 +17,28 @@ HAND_WRITTEN = [
     *('{"id":99999999999999999999,"image_id":"a","url":"b"}', '{"image_id":12,"url":[]}'),
     '[{"id":1,"name":"a \\" b","cover":{"id":2}},null,{"id":3,"genres":[1,2]}]',
 ]
+BODIES = [
+    '[{"id":1,"name":"","hypes":[1,{"id":7}],"rating":1e1,"genres":"[1]"},{"id":2,"genres":[1.0]}]',
+    '[{"hypes":"3","id":3,"name":true,"rating":"1"},5,{"name":{"id":9},"id":4,"genres":{}}]',
+    '[{"id":5,"hypes":99999999999999999999,"rating":70},{"id":6,"name":12,"rating":""}]',
+]
 
 
-@pytest.fixture(scope="module")
-def evaluate(spark):
-    """Pairs of a text's value in Python and a function's result, over many damaged texts."""
+def damaged(originals: list[str]) -> set[str | None]:
+    """The texts themselves, and many copies with one piece cut out, put in or replaced."""
     random = Random(3)
-    originals = [text for text in COVERS + ID_ARRAYS + HAND_WRITTEN if text]
     texts = {None, "", *originals}
     for text in random.choices(originals, k=3000):
         at = random.randrange(len(text) + 1)
         inserted = random.choice(["", *'[]{},:" 01-.'])
         texts.add(text[:at] + inserted + text[at + random.choice([0, 1, 2, 99]) :])
+    return texts
+
+
+@pytest.fixture(scope="module")
+def evaluate(spark):
+    """For many damaged texts: the text, its value in Python, and a function's result."""
+    texts = damaged([text for text in COVERS + ID_ARRAYS + HAND_WRITTEN if text])
     rows = frame(spark, [(text,) for text in texts], "text string")
 
     def pairs(function):
@@ -48,6 +59,10 @@ def integer(value):
     return value if type(value) is int and -(2**63) <= value < 2**63 else None
 
 
+def number(value):
+    return float(value) if type(value) in (int, float) else None
+
+
 def string(value):
     return value if isinstance(value, str) else None
 
@@ -73,3 +88,24 @@ def test_exactly_the_objects_among_the_elements_start_with_a_brace(evaluate):
             assert found == [e if isinstance(e, dict) else None for e in value], text
         else:
             assert elements is None, text
+
+
+def test_a_page_yields_the_well_typed_fields_of_its_objects_with_an_id(spark):
+    bodies = dict(enumerate(damaged(BODIES + HAND_WRITTEN)))
+    pages = table(spark, "api_pages", [page(id, 0, body) for id, body in bodies.items()])
+    found = {id: [] for id in bodies}
+    for row in typed_records(pages, "games", "page_id").collect():
+        found[row.page_id].append((row.id, row.name, row.hypes, row.rating, parsed(row.genres)))
+    for id, body in bodies.items():
+        elements = parsed(body) if isinstance(parsed(body), list) else []
+        records = [e for e in elements if isinstance(e, dict) and integer(e.get("id")) is not None]
+        kinds = {"id": integer, "name": string, "hypes": integer, "rating": number}
+        expected = [(*[kinds[f](r.get(f)) for f in kinds], r.get("genres")) for r in records]
+        assert repr(found[id]) == repr(expected), body
+
+
+def test_a_repeated_member_costs_no_record_in_any_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    pages = table(session, "api_pages", [page(1, 0, '[{"id":1,"cover":{"a":1,"a":2}},{"id":2}]')])
+    assert [row.id for row in typed_records(pages, "games").collect()] == [1, 2]
