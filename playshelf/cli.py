@@ -20,6 +20,8 @@ FAILED_ROWS = {
     "source_load": "status = 'failed'",
     "source_load_from_store": "status = 'failed'",
     "model_checks": "NOT passed",
+    "incoming_load_check": "shrunk",
+    "source_freshness": "state != 'fresh'",
 }
 
 

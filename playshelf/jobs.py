@@ -21,6 +21,7 @@ from playshelf.plans.landing.land import (
     land_page_files,
     land_popularity,
 )
+from playshelf.plans.landing.previews import incoming_load_check, page_schema_drift
 from playshelf.plans.learning.forecast import popularity_forecast
 from playshelf.plans.learning.genres import genre_suggestion
 from playshelf.plans.learning.missing_scores import missing_score_estimates
@@ -28,6 +29,7 @@ from playshelf.plans.learning.ratings import rating_prediction
 from playshelf.plans.learning.segments import popularity_segments
 from playshelf.plans.quality.coverage import popularity_coverage
 from playshelf.plans.quality.dangling import broken_references_report
+from playshelf.plans.quality.freshness import source_freshness
 from playshelf.plans.quality.repeats import repeated_game_ids
 from playshelf.plans.quality.validation import games_validation
 from playshelf.plans.reports.genres import genre_platform_matrix, genre_summary, top_rated_per_genre
@@ -98,6 +100,8 @@ JOBS = {
         landing_load_inventory,
         page_field_inventory,
         page_sequence_audit,
+        page_schema_drift,
+        incoming_load_check,
         # Warehouse
         nightly_run,
         source_load,
@@ -141,6 +145,7 @@ JOBS = {
         repeated_game_ids,
         broken_references_report,
         popularity_coverage,
+        source_freshness,
         # Reports
         genre_summary,
         top_rated_per_genre,

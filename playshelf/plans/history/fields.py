@@ -44,6 +44,7 @@ def add_load(load: DataFrame, path: str) -> None:
 def profile_columns(loads: DataFrame, original: Collection[str]) -> DataFrame:
     """Per load and column: rows, filled rows, exact distinct values, and whether it was added."""
     names = [name for name in loads.columns if name != "load_id"]
+    # The window holds one row per load.
     counts = materialize(
         loads.groupBy("load_id")
         .agg(F.count("*").alias("row_count"), F.array(*map(F.count, names)).alias("filled"))

@@ -1,8 +1,5 @@
 """Compare whole loads: their games and their volume."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,21 +42,22 @@ def diff_games(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def load_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each load with the one before, to catch a load that was cut short."""
-    names = ("games_history", "popularity_history")
-    return monitor_volume({name: read_table(spark, data_dir, name) for name in names})
+    games, popularity = (
+        read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), "load_id", "id")
+        for name in ("games_history", "popularity_history")
+    )
+    return monitor_volume(games.union(popularity))
 
 
-def monitor_volume(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and load: its rows and ids, the ids gained and lost, and whether it shrank.
+def monitor_volume(records: DataFrame) -> DataFrame:
+    """Per table_name and load_id: its rows and ids, the ids gained and lost, and whether it shrank.
 
-    Neighbouring ids are packed into bitmaps before the shuffle, which also folds copies. Both
-    windows therefore hold one row per load at most.
+    Blocks of 64 neighbouring ids are packed into the bits of a bigint before the shuffle, which
+    also folds copies. Both windows therefore hold one row per load at most.
     """
-    labelled = [t.select(F.lit(n).alias("table_name"), "load_id", "id") for n, t in tables.items()]
     sightings = Window.partitionBy("table_name", "block").orderBy("load_id")
     blocks = (
-        reduce(DataFrame.union, labelled)
-        .groupBy("table_name", "load_id", F.expr("shiftright(id, 6) AS block"))
+        records.groupBy("table_name", "load_id", F.expr("shiftright(id, 6) AS block"))
         .agg(F.expr("count(*) AS row_count"), F.expr("bit_or(shiftleft(1L, int(id & 63))) AS ids"))
         .withColumn("last_seen", F.lag("load_id").over(sightings))
         .withColumn("ids_last_seen", F.lag("ids").over(sightings))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
 from playshelf.operators.lookups import id_list
-from playshelf.plans.landing.pages import describe_pages, page_sizes, passed_over, set_aside
+from playshelf.plans.landing.pages import counted_pages, describe_pages, passed_over, set_aside
 from playshelf.plans.landing.records import EXTRA_FIELDS, landed_schema, typed_records
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.files import read_page_files
@@ -44,8 +44,7 @@ def land_popularity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def land_resource(pages: DataFrame, resource: str, root: str) -> DataFrame:
     """Land one resource, and return its landing table. A load landed before is replaced."""
-    skipped = passed_over(page_sizes(_deciding_pages(pages, resource)))
-    counted = pages.join(id_list(skipped, "page_id"), "page_id", "left_anti")
+    counted = counted_pages(_deciding_pages(pages, resource))
     table = landing_table(pages.sparkSession, root, resource)
     table.replace_partitions(typed_records(counted, resource))
     return table.read(schema=landed_schema(resource))
@@ -106,6 +105,7 @@ def _deciding_pages(pages: DataFrame, resource: str) -> DataFrame:
 
 
 def _loads_by_resource(pages: DataFrame) -> dict[str, list[str]]:
+    """The landing folders to write: a few resources, with one load for each night at hand."""
     loads = defaultdict(list)
     for resource, load_id in pages.select(*_LOAD_KEY).distinct().collect():
         loads[resource].append(load_id)

@@ -16,6 +16,7 @@ from playshelf.functions.json_text import (
     parse_strictly,
 )
 from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.lookups import id_list
 from playshelf.operators.split_windows import Over, SplitWindow
 from playshelf.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def was_answered() -> Column:
 
 def page_sizes(pages: DataFrame) -> DataFrame:
     """Per reply, where it belongs and its `element_count`, which is null unless it is good."""
-    element_count = F.array_size(_element_ids()).alias("element_count")
+    element_count = F.array_size(element_ids()).alias("element_count")
     return materialize(pages.select("page_id", *OFFSET_KEY, element_count), "page-sizes")
 
 
@@ -47,7 +48,7 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     """
     is_bad = F.col("ids").isNull()
     rejected = F.array_compact(F.transform(element_texts(F.col("body")), _rejection))
-    described = pages.withColumn("ids", _element_ids()).select(
+    described = pages.withColumn("ids", element_ids()).select(
         "page_id",
         *OFFSET_KEY,
         "resource",
@@ -92,6 +93,12 @@ def passed_over(sizes: DataFrame) -> DataFrame:
     return materialize(reasons.where("passed_over_for IS NOT NULL"), "passed-over")
 
 
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """`pages` without those that are passed over. Bad replies stay, but yield no records."""
+    skipped = passed_over(page_sizes(pages))
+    return pages.join(id_list(skipped, "page_id"), "page_id", "left_anti")
+
+
 def set_aside(described: DataFrame) -> DataFrame:
     """Replies with a fault, and the rejected elements of the others, with reason and content.
 
@@ -102,7 +109,7 @@ def set_aside(described: DataFrame) -> DataFrame:
     return described.selectExpr("resource", "load_id", "page_id", *OFFSET_KEY, unusable)
 
 
-def _element_ids() -> Column:
+def element_ids() -> Column:
     """Per element of a good reply its integer id, or null if it is no record."""
     # One parse reads a page of objects whose ids are integers or absent; others take two.
     body = F.col("body")

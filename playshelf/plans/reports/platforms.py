@@ -86,7 +86,10 @@ def frequent_bundles(games: DataFrame, platforms: DataFrame, one_in: int) -> Dat
 def _extend(
     candidates: DataFrame, frequent: DataFrame, prefix: list[str], last: str, added: str
 ) -> DataFrame:
-    """Extend each frequent set in a basket by the last member of a later one with its prefix."""
+    """Extend each frequent set in a basket by the last member of a later one with its prefix.
+
+    The window, and so a list of options, holds each listed platform once at most.
+    """
     later = Window.partitionBy(*prefix).orderBy(last).rowsBetween(1, Window.unboundedFollowing)
     options = frequent.select(*prefix, last, F.collect_list(last).over(later).alias("options"))
     return (

@@ -18,8 +18,9 @@ def page_of(rows: DataFrame, order: Order, page: int) -> DataFrame:
         raise ValueError("pages count from 1")
     skipped, last = (page - 1) * CARDS_PER_PAGE, page * CARDS_PER_PAGE
     if last <= DEEPEST_TOP_K:
-        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         cards = rows.orderBy(*order).offset(skipped).limit(CARDS_PER_PAGE)
+        # The window holds the cards of this page only.
+        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         cards = cards.withColumn("position", place + skipped)
     else:
         cards = with_position(rows, order).where(F.col("position").between(skipped + 1, last))

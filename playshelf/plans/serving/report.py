@@ -10,7 +10,8 @@ from playshelf.operators.latest import latest_per_key
 from playshelf.operators.ranking import top_per_group
 from playshelf.plans.games import REPORT_DATE, rating_band, valid_rating
 from playshelf.plans.warehouse.facets import facet_links
-from playshelf.plans.warehouse.models import define_dashboard, read_sources
+from playshelf.plans.warehouse.models import DASHBOARD_MODEL, current_models
+from playshelf.sources.inputs import read_tables
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -37,10 +38,10 @@ def hosted_report_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
     """Write the points of every chart of the hosted report as one small table."""
-    sources = read_sources(spark, data_dir)
-    links = facet_links(sources["games"], sources["genres"], sources["platforms"])
+    dashboard = current_models(spark, data_dir)[DASHBOARD_MODEL]
+    links = facet_links(*read_tables(spark, data_dir, "games", "genres", "platforms"))
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/serving/report_charts")
-    return table.replace(chart_points(define_dashboard(sources), links, today))
+    return table.replace(chart_points(dashboard, links, today))
 
 
 def chart_points(

@@ -6,20 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.plans.warehouse.models import Model, define_models, read_sources
+from playshelf.plans.warehouse.models import Model, current_models
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
 
 def model_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the not-null and uniqueness checks of the three models, and write the results."""
-    models = define_models(read_sources(spark, data_dir))
+    models = current_models(spark, data_dir)
     return write_check_results(models, output_folder(spark, output_dir))
 
 
 def model_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the games behind every failed check, so that their entries can be put right."""
-    models = define_models(read_sources(spark, data_dir))
+    models = current_models(spark, data_dir)
     return reduce(DataFrame.union, [failing_games(model, rows) for model, rows in models.items()])
 
 

@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.plans.warehouse.models import MODELS, build_models, define_dashboard, read_sources
+from playshelf.plans.warehouse.models import (
+    DASHBOARD_MODEL,
+    MODELS,
+    build_models,
+    current_models,
+    read_sources,
+)
 from playshelf.schemas import RESOURCES
 from playshelf.sources.catalog import register_tables
 from playshelf.sources.inputs import source_table
@@ -52,7 +58,7 @@ def documented_columns_audit(
     spark: SparkSession, data_dir: str, documented: Sequence[str] = DOCUMENTED_COLUMNS
 ) -> DataFrame:
     """Compare the dashboard's documented columns with the built ones, and show how full each is."""
-    return audit_columns(define_dashboard(read_sources(spark, data_dir)), documented)
+    return audit_columns(current_models(spark, data_dir)[DASHBOARD_MODEL], documented)
 
 
 def audit_columns(rows: DataFrame, documented: Sequence[str]) -> DataFrame:

@@ -108,8 +108,12 @@ def define_dashboard(sources: Mapping[str, DataFrame]) -> DataFrame:
     return assemble_dashboard(sources, source_scores(sources["popularity_primitives"], SITE, STORE))
 
 
-def define_models(sources: Mapping[str, DataFrame]) -> dict[Model, DataFrame]:
-    """The rows of the models, without writing them."""
+def current_models(spark: SparkSession, data_dir: str) -> dict[Model, DataFrame]:
+    """The models as they are published in the folder; if they are not, as they would be built."""
+    tables = {model: model.table(spark, data_dir) for model in MODELS}
+    if all(table.exists() for table in tables.values()):
+        return {model: table.read() for model, table in tables.items()}
+    sources = read_sources(spark, data_dir)
     return {
         SITE_MODEL: source_scores(sources["popularity_primitives"], SITE),
         STORE_MODEL: source_scores(sources["popularity_primitives"], STORE),

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from playshelf.sources.folder import Folder
 from playshelf.sources.stored import StoredTable
 
 
@@ -14,9 +15,10 @@ def register_tables(
 
     Each name is a view, because replacing a view switches rows, columns and descriptions at once.
     """
+    location = Folder(spark, location).full_path()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(location)}")
     for name, table in tables.items():
-        (folder,) = table.folders()
+        (folder,) = [Folder(spark, path).full_path() for path in table.folders()]
         columns = ", ".join(
             _identifier(column.name) + _comment(column.metadata.get("comment"))
             for column in table.read().schema

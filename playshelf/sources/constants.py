@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -18,3 +19,8 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) -
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
     one_row = spark.range(1, numPartitions=1)
     return one_row.select(F.inline(constant(named, f"array<struct<{fields}>>")))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. Spark knows that it is empty, and drops joins and unions with it."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.schemas import HISTORIES, TABLES
 from playshelf.sources.folder import Folder
-from playshelf.sources.partitioned import BY_LOAD, PartitionedTable
+from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, read_folders
 from playshelf.sources.stored import StoredTable
 
-# A large backlog is worked off in batches of this size, so that a stop loses little work.
-BYTES_PER_BATCH = 256 * 1024**3
+# A backlog is worked off in batches, so that a stop loses little work. They grow with the cluster,
+# because every batch also pays for rewriting the part of a stored table that it touches.
+BATCH_BYTES_PER_CORE = 1024**3
 
 _RESOURCE_OF = {history: resource for resource, history in HISTORIES.items()}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(*_paths(spark, data_dir, name))
+    return read_folders(spark, _paths(spark, data_dir, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -33,8 +34,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with every column that any of its files has, declared or not."""
     paths = _paths(spark, data_dir, name)
-    reader = spark.read.option("mergeSchema", True) if paths else spark.read.schema(TABLES[name])
-    return reader.parquet(*paths)
+    return read_folders(spark, paths, None if paths else TABLES[name])
 
 
 def stream_table(
@@ -45,7 +45,8 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     if name in _RESOURCE_OF and not Folder(spark, data_dir).has(f"{name}.parquet"):
         landed = landing_table(spark, data_dir, _RESOURCE_OF[name])
         if landed.partitions():

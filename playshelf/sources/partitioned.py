@@ -1,6 +1,6 @@
 """Plain Parquet tables with one folder per partition, which any Parquet reader can open."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playshelf.sources.constants import no_rows
 from playshelf.sources.folder import Folder
 
 # Spark's folder name for rows whose partition value is null or empty.
@@ -31,6 +32,13 @@ class Partitioning(NamedTuple):
 BY_LOAD = Partitioning("load", "load_id")
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+    """Read Parquet folders as one table; without a schema, with every column that any file has."""
+    if schema is None:
+        return spark.read.option("mergeSchema", True).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 class PartitionedTable:
     """A table whose partitions can each be built again from the input, such as one load's rows."""
 
@@ -60,10 +68,7 @@ class PartitionedTable:
         self, partitions: Iterable[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """All rows or those of some partitions; by default with every column that any file has."""
-        reader = self.spark.read.option("mergeSchema", True)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*self.folders(partitions))
+        return read_folders(self.spark, self.folders(partitions), schema)
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that does not exist yet."""

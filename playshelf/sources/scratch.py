@@ -46,9 +46,7 @@ class Parts:
         return name in self._names
 
     def read(self, *names: str) -> DataFrame:
-        """The rows of some parts. If there are none, Spark knows so when planning."""
-        rows = self._table.read(names, self._schema)
-        return rows if any(map(self.has, names)) else rows.limit(0)
+        return self._table.read(names, self._schema)
 
 
 @contextmanager

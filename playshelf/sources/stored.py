@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playshelf.sources.folder import Folder
-from playshelf.sources.partitioned import PartitionedTable, Partitioning
+from playshelf.sources.partitioned import PartitionedTable, Partitioning, read_folders
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ class StoredTable:
         return StructType([column for column in rows.schema if column.name != label])
 
     def _read_folders(self, schema: StructType, names: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])
+        return read_folders(self.spark, [f"{self.path}/{name}" for name in names], schema)
 
     def _write_folders(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new place, and return its folders with their partition values."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import day_number
+from playshelf.sources.constants import no_rows
 from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import scratch_scope
 from playshelf.sources.stored import StoredTable
@@ -30,7 +31,7 @@ def drain(stream: DataFrame, root: str, apply_batch: ApplyBatch, result: StoredT
     writer.option("checkpointLocation", f"{root}/checkpoint").start().awaitTermination()
     if not result.exists():
         # A stream without files delivers no batch. An empty one creates the tables.
-        apply_and_tidy(stream.sparkSession.read.schema(stream.schema).parquet(), -1)
+        apply_and_tidy(no_rows(stream.sparkSession, stream.schema), -1)
     return result.read()
 
 

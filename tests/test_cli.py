@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,11 @@ def test_every_job_explains_itself(capsys):
         assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_that_keeps_tables_needs_a_place_for_them(capsys):
     with pytest.raises(SystemExit):
         main(["nightly_run", "data"])

@@ -135,8 +135,8 @@ def test_columns_are_profiled_over_hundreds_of_loads(spark):
 
 def test_an_id_that_skips_a_load_is_new_again(spark):
     loads = {"1": [1, 2, 3, 4, 1000], "2": [1, 2, 3, 4, 4], "3": [1, 2, 1000]}
-    rows = [(load, id) for load, ids in loads.items() for id in ids]
-    volume = monitor_volume({"games": frame(spark, rows, "load_id string, id bigint")})
+    rows = [("games", load, id) for load, ids in loads.items() for id in ids]
+    volume = monitor_volume(frame(spark, rows, "table_name string, load_id string, id bigint"))
     assert rows_of(volume.drop("table_name")) == [
         ("1", 5, 5, 5, 0, False),
         ("2", 5, 4, 0, 1, False),

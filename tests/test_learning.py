@@ -1,9 +1,13 @@
 """The learned models: held-out accuracy, reuse after saving, and no look at held-out answers."""
 
+from math import exp
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playshelf.metrics import ALL_METRICS, SITE_METRICS
 from playshelf.plans.learning.forecast import forecast_scores, popularity_forecast, score_steps
 from playshelf.plans.learning.genres import GenreModel, described_games, genre_suggestion
 from playshelf.plans.learning.missing_scores import (
@@ -16,11 +20,32 @@ from playshelf.plans.learning.saved import SavedModel
 from playshelf.plans.learning.segments import AXES, popularity_segments
 from playshelf.sources.inputs import read_table, read_tables
 from tests.building import game, labels, reading, write_tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_catalogue import odd_tables
 from tests.running import side_by_side
 
 
+def planted_tables() -> dict[str, list[dict]]:
+    """The odd catalogue, and many made-up games whose columns follow simple rules with noise."""
+    random, tables = Random(9), odd_tables(seed=9)
+    words = {1: ["tiles", "riddle"], 2: ["sword", "loot"], 4: ["Ähre", "урожай"]}
+    for id in range(1000, 6500):
+        quality, level, genre = random.uniform(30, 90), random.gauss(-9, 2), random.choice([*words])
+        columns = {
+            "rating": quality + random.gauss(0, 2),
+            "aggregated_rating": random.choice([quality, quality, None]),
+            "genres": f"[{genre}]",
+            "summary": f"A game about {random.choice(words[genre])}.",
+        }
+        tables["games"].append(game(id, **columns))
+        for metric in ALL_METRICS[3:]:
+            tables["popularity_primitives"].append(reading(id, exp(random.gauss(level, 1)), metric))
+        for load_id in ("1.1", "2.1", "3.1", "4.1"):
+            value, metric = exp(random.gauss(level, 1)), SITE_METRICS[id % 4]
+            tables["popularity_history"].append(reading(id, value, metric, load_id=load_id))
+    return tables
+
+
 def root_mean_square(misses) -> float:
     return float(np.sqrt(np.mean(np.square(misses))))
 
@@ -33,6 +58,7 @@ def check_error(saved: SavedModel, misses, baseline_misses, at_most: float) -> N
 
 def check_ratings(spark, catalogue, root):
     result = rating_prediction(spark, catalogue, root)
+    assert_matches_sql(result.drop("predicted_rating"), "rating_splits", catalogue)
     games, saved = result.toPandas(), SavedModel(spark, root, "ratings")
     test = games.query("split == 'test'")
     mean = games.query("split == 'train'").actual_rating.mean()
@@ -44,6 +70,7 @@ def check_ratings(spark, catalogue, root):
 
 def check_forecast(spark, catalogue, root):
     result = popularity_forecast(spark, catalogue, root)
+    assert_matches_sql(result.drop("predicted_score"), "last_and_actual_scores", catalogue)
     series, saved = result.toPandas(), SavedModel(spark, root, "forecast")
     assert (series.predicted_score > 0).all()
     logs = np.log(series.dropna().filter(like="_score"))
@@ -56,6 +83,7 @@ def check_forecast(spark, catalogue, root):
 
 def check_missing_scores(spark, catalogue, root):
     result = missing_score_estimates(spark, catalogue, root)
+    assert_matches_sql(result.drop("estimated_score"), "score_splits", catalogue)
     cells, saved = result.toPandas(), SavedModel(spark, root, "missing_scores")
     assert (cells.estimated_score > 0).all() and (cells.game_id.value_counts() == 10).all()
     cells["actual"] = np.log(cells.actual_score)
@@ -70,6 +98,7 @@ def check_missing_scores(spark, catalogue, root):
 
 def check_genres(spark, catalogue, root):
     result = genre_suggestion(spark, catalogue, root)
+    assert_matches_sql(result.drop("suggested_genre_id"), "genre_splits", catalogue)
     described = described_games(*read_tables(spark, catalogue, "games", "genres"))
     games = result.join(described.select("game_id", "genres"), "game_id").toPandas()
     train, test = games.query("split == 'train'"), games.query("split == 'test'")
@@ -84,7 +113,9 @@ def check_genres(spark, catalogue, root):
 
 
 def check_segments(spark, catalogue, root):
-    games = popularity_segments(spark, catalogue, root).toPandas()
+    result = popularity_segments(spark, catalogue, root)
+    assert_matches_sql(result.drop("segment"), "audience_points", catalogue)
+    games = result.toPandas()
     points, saved = games[list(AXES)], SavedModel(spark, root, "segments")
     within = np.square(points - points.groupby(games.segment).transform("mean")).values.sum()
     assert within <= 0.35 * np.square(points - points.mean()).values.sum()
@@ -95,16 +126,25 @@ def check_segments(spark, catalogue, root):
 
 
 @pytest.fixture(scope="module")
-def on_the_sample(request, spark, sample_tables, tmp_path_factory):
-    catalogue, root = str(sample_tables / "sf0.1"), str(tmp_path_factory.mktemp("learned"))
-    yield from side_by_side(request, lambda check: check(spark, catalogue, root))
+def outcomes(request, spark, sample_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("learned")
+    catalogues = {
+        "sample": str(sample_tables / "sf0.1"),
+        "planted": write_tables(folder / "data", **planted_tables()),
+    }
+
+    def run(check, catalogue):
+        check(spark, catalogues[catalogue], str(folder / catalogue))
+
+    yield from side_by_side(request, run)
 
 
+@pytest.mark.parametrize("catalogue", ["sample", "planted"])
 @pytest.mark.parametrize(
     "check", [check_ratings, check_forecast, check_missing_scores, check_genres, check_segments]
 )
-def test_a_model_beats_its_baseline_and_can_be_used_after_saving(on_the_sample, check):
-    on_the_sample(check=check)
+def test_a_model_beats_its_baseline_and_can_be_used_after_saving(outcomes, check, catalogue):
+    outcomes(check=check, catalogue=catalogue)
 
 
 def other_ratings(row: dict) -> dict:

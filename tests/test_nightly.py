@@ -1,11 +1,14 @@
 """Two nights in a row, the second with a stop, and the jobs that read what they leave."""
 
+from datetime import date
+
 import pytest
 
 from playshelf.plans.history.loads import games_load_diff
+from playshelf.plans.quality.freshness import source_freshness
 from playshelf.plans.reports.releases import type_status_rollup
 from playshelf.plans.serving.extract import headline_stats
-from playshelf.plans.warehouse.checks import check_results_table
+from playshelf.plans.warehouse.checks import check_results_table, model_check_failures
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL
 from playshelf.plans.warehouse.nightly import nightly_run
 from playshelf.schemas import RESOURCES
@@ -20,8 +23,8 @@ FIRST_NIGHT = [
     page(2, 0, [{"id": 5, "name": "Racing"}], load_id="100.1", crawl_id=2, resource="genres"),
 ]
 SECOND_NIGHT = [
-    page(1, 0, [{"id": 2, "name": "Two", "updated_at": 2, "genres": [5]}], load_id="200.1"),
-    page(2, 0, [], load_id="200.1", crawl_id=2, resource="genres"),
+    page(1, 0, [{"id": 2, "name": "Two", "updated_at": 2, "genres": [5]}], load_id="86599.1"),
+    page(2, 0, [], load_id="86599.1", crawl_id=2, resource="genres"),
 ]
 GIVEN = {"games": [game(9)], "game_statuses": labels({0: "Released"}, "status")}
 
@@ -48,7 +51,7 @@ def warehouse(spark, tmp_path_factory):
 
 def test_each_load_is_landed_once(spark, warehouse):
     landed = landing_table(spark, warehouse, "games").read()
-    assert rows_of(landed, "id", "load_id") == [(1, "100.1"), (2, "200.1")]
+    assert rows_of(landed, "id", "load_id") == [(1, "100.1"), (2, "86599.1")]
 
 
 def test_a_resource_without_records_keeps_what_it_had(spark, warehouse):
@@ -64,10 +67,21 @@ def test_sources_and_check_results_are_published(spark, warehouse):
 
 def test_views_are_served_from_the_published_dashboard(spark, warehouse):
     stats = headline_stats(spark, warehouse)
-    assert rows_of(stats) == [("1970-01-01 00:03 UTC", 1, 0)]
+    assert rows_of(stats) == [("1970-01-02 00:03 UTC", 1, 0)]
     assert all("models/games_dashboard" in name for name in stats.inputFiles())
 
 
+def test_checks_look_at_the_published_models(spark, warehouse):
+    failures = model_check_failures(spark, warehouse)
+    assert failures.isEmpty() and all("/models/" in name for name in failures.inputFiles())
+
+
+def test_a_resource_that_stopped_arriving_is_stale(spark, warehouse):
+    freshness = source_freshness(spark, warehouse, today=date(1970, 1, 2), max_age_days=0)
+    states = dict(rows_of(freshness, "table_name", "state"))
+    assert (states["games"], states["genres"], states["platforms"]) == ("fresh", "stale", "unknown")
+
+
 def test_reports_and_streams_read_the_landed_loads(spark, warehouse):
     changes = games_load_diff(spark, warehouse)
     assert rows_of(changes, "id", "change") == [(1, "removed"), (2, "added")]

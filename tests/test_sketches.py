@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from playshelf.plain_sql import statement
 from playshelf.plans.sketches.estimates import (
     approx_heavy_games,
     approx_score_quantiles,
@@ -13,9 +14,6 @@ from tests.building import reading, write_tables
 from tests.comparing import rows_of, run_sql
 from tests.odd_catalogue import odd_tables
 
-RECORDS = """(SELECT *, external_popularity_source AS source FROM popularity_history
-              WHERE game_id IS NOT NULL AND source IS NOT NULL)"""
-
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def catalogue(request, sample_tables, tmp_path_factory):
@@ -24,22 +22,15 @@ def catalogue(request, sample_tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=5))
 
 
-def exact(catalogue: str, sql: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(catalogue, sql).to_pylist()]
+def exact(catalogue: str, name: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(catalogue, statement(name)).to_pylist()]
 
 
 def test_different_games_are_estimated_within_five_percent(spark, catalogue):
-    loads = exact(
-        catalogue,
-        f"""SELECT source, load_id, count(*), list(DISTINCT game_id) FROM {RECORDS}
-            WHERE value IS NOT NULL GROUP BY ALL ORDER BY 1, 2""",
-    )
-    to_date = {}
     estimates = rows_of(approx_scored_games(spark, catalogue))
-    for estimate, (source, load_id, row_count, games) in zip(estimates, loads, strict=True):
-        to_date.setdefault(source, set()).update(games)
-        assert estimate[:3] == (source, load_id, row_count)
-        assert estimate[3:] == pytest.approx((len(games), len(to_date[source])), rel=0.05, abs=2)
+    for estimate, truth in zip(estimates, exact(catalogue, "exact_scored_games"), strict=True):
+        assert estimate[:3] == truth[:3]
+        assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
 def test_a_new_load_needs_only_the_sketches_of_the_earlier_ones(spark, tmp_path, output_dir):
@@ -51,13 +42,7 @@ def test_a_new_load_needs_only_the_sketches_of_the_earlier_ones(spark, tmp_path,
 
 
 def test_quantiles_are_scores_near_their_place(spark, catalogue):
-    groups = exact(
-        catalogue,
-        f"""SELECT load_id, source, popularity_type, list(score ORDER BY score)
-            FROM (SELECT load_id, source, popularity_type, game_id, max(value) AS score
-                  FROM {RECORDS} WHERE popularity_type IS NOT NULL GROUP BY ALL)
-            WHERE score IS NOT NULL GROUP BY ALL ORDER BY 1, 2, 3""",
-    )
+    groups = exact(catalogue, "sorted_scores")
     estimates = rows_of(approx_score_quantiles(spark, catalogue))
     for (*key, games, p50, p90, p99, top), (*group, scores) in zip(estimates, groups, strict=True):
         assert (key, games, top) == (group, len(scores), scores[-1])
@@ -69,12 +54,7 @@ def test_quantiles_are_scores_near_their_place(spark, catalogue):
 
 
 def test_every_flooding_game_is_found_and_no_quiet_one(spark, catalogue):
-    counts = exact(
-        catalogue,
-        f"""SELECT load_id, source, game_id, count(*),
-                   (sum(count(*)) OVER (PARTITION BY load_id, source))::BIGINT
-            FROM {RECORDS} GROUP BY load_id, source, game_id""",
-    )
+    counts = exact(catalogue, "rows_per_game")
     reported = {row[:3]: row[3:] for row in rows_of(approx_heavy_games(spark, catalogue))}
     assert reported and reported.keys() <= {row[:3] for row in counts}
     for *key, rows, total in counts:
