@@ -131,9 +131,10 @@ def _loop_totals(
     hanging = off_loops.selectExpr("parent AS id", "levels + 1 AS levels", *sums)
     trees = materialize(
         own.union(hanging)
+        .groupBy("id")
+        .agg(F.max("levels").alias("levels"), *[F.sum(name).alias(name) for name in sums])
         .join(on_loops.select("id", "lowest", "to_lowest"), "id")
-        .groupBy("id", "lowest", "to_lowest")
-        .agg(F.expr("max(levels) + to_lowest AS farthest"), *[F.sum(s).alias(s) for s in sums]),
+        .withColumn("farthest", F.expr("levels + to_lowest")),
         "loops",
     )
     # `farthest` is measured to the loop's lowest node. A tree nearer to that node than this one

@@ -4,19 +4,35 @@ The size of that side is checked first. Within the bound no row of the large sid
 the result is the same, from a shuffled join in which Spark can split hot keys.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.sources.constants import constant
+from playshelf.sources.folder import Folder
 from playshelf.sources.scratch import materialize
 
 # A lookup with up to this many rows becomes a constant of the plan.
 MAX_INLINED_ROWS = 1_000
 
+# Unpacked, Parquet files of this size with one row per key are still small.
+MAX_BROADCAST_BYTES = 4 * 1024**2
+
 # This many bigints make a hash table of a few hundred megabytes.
 MAX_BROADCAST_IDS = 10_000_000
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcasting if the files that they are selected from are small."""
+    total = 0
+    for file in rows.inputFiles():
+        total += Folder(rows.sparkSession, unquote(file)).size()
+        if total > MAX_BROADCAST_BYTES:
+            return rows
+    return F.broadcast(rows) if total else rows
+
+
 def id_list(rows: DataFrame, *columns: str) -> DataFrame:
     """Integer `columns` of a written table for a semi or anti join, broadcast if they are few.
 

@@ -8,6 +8,7 @@ from playshelf.functions.json_text import cover_struct
 from playshelf.functions.text import normalized_title
 from playshelf.operators.components import smallest_connected
 from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.lookups import broadcast_if_small
 from playshelf.operators.split_windows import Over, SplitWindow
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_table
@@ -38,7 +39,7 @@ def group_duplicates(games: DataFrame) -> DataFrame:
     same_mark = F.expr("mark = shared_mark AND release_day <=> shared_day")
     # A game has two marks at most. If their hubs differ, it is a bridge between them.
     members = materialize(
-        marks.join(shared, same_mark)
+        marks.join(broadcast_if_small(shared), same_mark)
         .groupBy(F.col("id").alias("game_id"))
         .agg(F.min("hub").alias("hub"), F.max("hub").alias("other_hub")),
         "members",

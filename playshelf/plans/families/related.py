@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.operators.lookups import broadcast_if_small
 from playshelf.operators.ranking import top_per_group
 from playshelf.plans.games import current_games, explode_known, with_known_ids
 from playshelf.sources.inputs import read_tables
@@ -31,7 +32,7 @@ def find_related(
     offered = shelved.selectExpr(*shelf, "id AS related_id", "rating_count AS related_rating_count")
     leaders = materialize(top_per_group(offered, shelf, order, count + 1), "shelf-leaders")
     candidates = (
-        shelved.join(leaders, shelf)
+        shelved.join(broadcast_if_small(leaders), shelf)
         .where("id != related_id")
         .groupBy(F.col("id").alias("game_id"), "related_id", "related_rating_count")
         .agg(F.expr("int(count(*)) AS shared_platforms"))

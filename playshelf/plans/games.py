@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playshelf.functions.dates import SECONDS_PER_DAY, day_number
 from playshelf.functions.json_text import id_array
 from playshelf.operators.latest import latest_per_key
-from playshelf.operators.lookups import translate_array
+from playshelf.operators.lookups import broadcast_if_small, translate_array
 
 # "Today" for callers that name no date. It is fixed so that a rerun gives the same rows.
 REPORT_DATE = date(2025, 4, 14)
@@ -45,7 +45,7 @@ def numbered_loads(history: DataFrame) -> DataFrame:
 def explode_known(games: DataFrame, column: str, lookup: DataFrame, name: str) -> DataFrame:
     """One row per game and distinct id in a JSON array `column` that `lookup` lists, as `name`."""
     ids = F.explode_outer(F.array_distinct(id_array(F.col(column))))
-    listed = lookup.select(F.col("id").alias(name))
+    listed = broadcast_if_small(lookup.select(F.col("id").alias(name)))
     return games.withColumn(name, ids).drop(column).join(listed, name, "left_semi")
 
 

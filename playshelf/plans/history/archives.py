@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_date
 from playshelf.metrics import SITE, STORE
+from playshelf.operators.lookups import broadcast_if_small
 from playshelf.plans.games import numbered_loads
 from playshelf.plans.warehouse.popularity import source_scores
 from playshelf.sources.inputs import read_table
@@ -74,7 +75,7 @@ def popularity_history_compaction(
 def compact_readings(history: DataFrame) -> DataFrame:
     """Each distinct reading with its day, its first and last load, and its number of copies."""
     # The least and greatest of a text would make Spark sort all readings twice; numbers are hashed.
-    loads = materialize(numbered_loads(history), "loads")
+    loads = broadcast_if_small(materialize(numbered_loads(history), "loads"))
     return (
         history.join(loads, "load_id")
         .groupBy(*_READING)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playshelf.operators.lookups import broadcast_if_small
 from playshelf.sources.inputs import read_all_columns
 from playshelf.sources.partitioned import PartitionedTable, Partitioning
 from playshelf.sources.scratch import materialize, output_folder
@@ -51,7 +52,7 @@ def profile_columns(loads: DataFrame, original: Collection[str]) -> DataFrame:
         .withColumn("_load", F.row_number().over(Window.orderBy("load_id"))),
         "load-counts",
     )
-    numbered = loads.join(counts.select("load_id", "_load"), "load_id")
+    numbered = loads.join(broadcast_if_small(counts.select("load_id", "_load")), "load_id")
     by_type = defaultdict(list)
     for name in names:
         by_type[loads.schema[name].dataType].append(name)

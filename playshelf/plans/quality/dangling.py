@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
+from playshelf.operators.lookups import broadcast_if_small
 from playshelf.plans.games import status_id
 from playshelf.schemas import JSON_COLUMNS, RESOURCES
 from playshelf.sources.inputs import read_table
@@ -42,7 +43,7 @@ def find_dangling(tables: Mapping[str, DataFrame]) -> DataFrame:
     missing = uses.select(*key).distinct().join(present.distinct(), key, "left_anti")
     names = F.lit([f"{table}.{column}" for table, column, _ in LINKS])
     return (
-        uses.join(materialize(missing, "missing-ids"), key, "left_semi")
+        uses.join(broadcast_if_small(materialize(missing, "missing-ids")), key, "left_semi")
         .groupBy(names[F.col("link")].alias("reference"), F.col("target_id").alias("missing_id"))
         .agg(F.count("*").alias("occurrences"), F.count_distinct("id").alias("records"))
     )

@@ -26,10 +26,12 @@ def find_repeats(games: DataFrame) -> DataFrame:
         for name in games.columns
         if name not in ("id", "updated_at")
     }
+    # Grouped by single columns, the rows would stay partitioned by id, and a hot id in one task.
     return (
         games.join(id_list(repeated, "id"), "id", "left_semi")
-        .groupBy(*games.columns)
+        .groupBy(F.struct(*games.columns).alias("version"))
         .count()
+        .select("version.*", "count")
         .groupBy("id")
         .agg(
             F.sum("count").alias("row_count"),

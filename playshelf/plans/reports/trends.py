@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.metrics import ALL_METRICS
+from playshelf.operators.lookups import broadcast_if_small
 from playshelf.operators.ranking import top_per_group, with_rank
 from playshelf.plans.games import newest_load, numbered_loads
 from playshelf.plans.scores import SERIES, daily_scores, metric_records, score_rows
@@ -107,5 +108,5 @@ def _contenders(history: DataFrame, chart_size: int) -> DataFrame:
     peaks = records.groupBy(*_CHART, bucket).agg(F.max("value").alias("peak"))
     ranked = top_per_group(peaks, _CHART, [F.desc("peak")], chart_size)
     bars = ranked.where(F.col("position") == chart_size).selectExpr(*_CHART, "peak AS bar")
-    with_bar = records.join(materialize(bars, "chart-bars"), _CHART, "left")
+    with_bar = records.join(broadcast_if_small(materialize(bars, "chart-bars")), _CHART, "left")
     return with_bar.where("bar IS NULL OR value >= bar")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playshelf.functions.dates import load_timestamp, utc_date
 from playshelf.functions.text import cover_url
 from playshelf.operators.hot_keys import count_copies, find_hot_keys
+from playshelf.operators.lookups import broadcast_if_small
 from playshelf.plans.games import status_id
 from playshelf.plans.warehouse.descriptions import DASHBOARD_COLUMNS
 from playshelf.plans.warehouse.facets import name_lists
@@ -56,7 +57,7 @@ def assemble_dashboard(sources: Mapping[str, DataFrame], *scores: DataFrame) ->
     for per_game in scores:
         dashboard = dashboard.join(per_game.withColumnRenamed("game_id", "id"), "id", "left")
     return (
-        dashboard.join(types.distinct(), "game_type_id", "left")
-        .join(statuses.distinct(), "game_status_id", "left")
+        dashboard.join(broadcast_if_small(types.distinct()), "game_type_id", "left")
+        .join(broadcast_if_small(statuses.distinct()), "game_status_id", "left")
         .select(*DASHBOARD_COLUMNS)
     )

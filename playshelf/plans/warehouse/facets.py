@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
 from playshelf.operators.hot_keys import count_copies, find_hot_keys
-from playshelf.operators.lookups import translate_array
+from playshelf.operators.lookups import broadcast_if_small, translate_array
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_tables
 from playshelf.sources.scratch import output_folder
@@ -71,6 +71,6 @@ def facet_links(games: DataFrame, genres: DataFrame, platforms: DataFrame) -> Da
         .select("id", "facet", F.posexplode(id_array(F.col("ids"))).alias("index", "facet_id"))
         .groupBy("id", "facet", "facet_id")
         .agg((F.min("index") + 1).alias("position"))
-        .join(names, ["facet", "facet_id"])
+        .join(broadcast_if_small(names), ["facet", "facet_id"])
         .selectExpr("id AS game_id", "facet", "facet_id", "position", "facet_name")
     )

@@ -19,6 +19,10 @@ class Folder:
         """The path with its scheme, as Spark reports the files below it."""
         return self._files.makeQualified(self._path).toString()
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
 

@@ -27,6 +27,8 @@ JOBS_WITH_A_SIZE_CHECK = [
     "genre_platform_matrix",
     "platform_bundles",
     "related_games",
+    "broken_references_report",
+    "popularity_history_compaction",
     "popular_games_view",
     "store_relative_popularity",
 ]
@@ -46,6 +48,7 @@ def outcomes(request, spark, tmp_path_factory):
         patch.setattr(hot_keys, "MIN_HOT_ROWS", 0)
         patch.setattr(lookups, "MAX_INLINED_ROWS", 0)
         patch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
+        patch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(paging, "DEEPEST_TOP_K", 0)
         patch.setattr(hierarchy, "_LOOP_STRETCH", 1)
         yield from side_by_side(request, check)
