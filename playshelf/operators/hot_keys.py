@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 # A key with fewer rows is never worth special care.
 MIN_HOT_ROWS = 50_000
 
-# The most counters that Spark allows a frequent-items sketch.
-_MAX_COUNTERS = 1_000_000
+# How often a key with that many rows is expected in the sample that finds it.
+_SIGHTINGS = 50
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The values of `key` that would fill half an average shuffle partition on their own.
 
-    One scan of that column feeds a fixed-size sketch. Its error affects balance, never results.
+    They are estimated from a thin sample of that column. An error affects balance, never results.
     """
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sketch = f"approx_top_k({key}, {most}, {min(20 * most, _MAX_COUNTERS)})"
-    total, commonest = rows.selectExpr("count(*)", sketch).first()
-    limit = max(MIN_HOT_ROWS, total / most)
-    return [value for value, count in commonest if count > limit and value is not None]
+    rate = _SIGHTINGS / max(MIN_HOT_ROWS, _SIGHTINGS)
+    counts = rows.select(key).sample(rate, seed=0).rollup(key).count()
+    # The first row is the rollup's grand total.
+    top = counts.where(F.col("count") > MIN_HOT_ROWS * rate).orderBy(F.desc("count")).take(most + 1)
+    return [value for value, count in top if value is not None and count * most > top[0]["count"]]
 
 
 def is_hot(key: str, hot_keys: Sequence[int]) -> Column:

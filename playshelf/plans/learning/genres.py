@@ -20,8 +20,10 @@ from playshelf.sources.scratch import materialize, output_folder
 # Every fifth game is held out to measure the hit rate.
 TEST_EVERY = 5
 
-# Rarer words are mostly invented names, which only add noise.
+# Rarer words are mostly invented names, which only add noise. The share keeps the number of words
+# that qualify from growing with the catalogue.
 MIN_GAMES_PER_WORD = 5
+MIN_SHARE_PER_WORD = 1e-5
 
 # The model has one weight per genre for each of the commonest words, and so a fixed size.
 MAX_WORDS = 2**18
@@ -98,6 +100,7 @@ def learn_genres(train: DataFrame) -> GenreModel:
     genres = sorted(sizes, key=lambda genre: (-sizes[genre], genre))
     # Among very few games every word is rare, and all must be used.
     min_games = min(MIN_GAMES_PER_WORD, 1 + sizes[genres[0]] // 20)
+    min_games = max(min_games, sum(sizes.values()) * MIN_SHARE_PER_WORD)
     worded = _with_words(train)
     vectorizer = CountVectorizer(
         inputCol="words", outputCol="features", minDF=min_games, vocabSize=MAX_WORDS

@@ -9,7 +9,7 @@ CARDS_PER_PAGE = 20
 CARDS_PER_ROW = 4
 
 # Up to this position a page is a top-k search; deeper ones would burden its one merging task.
-DEEPEST_TOP_K = 10_000
+DEEPEST_TOP_K = 1_000
 
 
 def page_of(rows: DataFrame, order: Order, page: int) -> DataFrame:
