@@ -43,17 +43,15 @@ def backfill_scores(
     rebuild: Collection[str] = (),
     loads_per_step: int = LOADS_PER_STEP,
 ) -> DataFrame:
-    """Write the folders of the unfinished loads, oldest first, and return the whole table.
-
-    A load's folder appears only when it is complete, so the folders are the record of progress.
-    """
+    """Write the folders of the unfinished loads, oldest first, and return the whole table."""
     scores = source_scores(history, STORE, SITE, per=("load_id",))
-    finished = set(table.partitions()) - set(rebuild)
+    finished = set(table.finished()) - set(rebuild)
     loads = {load for (load,) in history.select("load_id").distinct().collect()}
     pending = sorted(loads - finished)
     for start in range(0, len(pending), loads_per_step):
         step = pending[start : start + loads_per_step]
         table.replace_partitions(scores.where(F.col("load_id").isin(step)))
+        table.mark_finished(step)
     return table.read(schema=scores.schema)
 
 

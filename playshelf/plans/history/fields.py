@@ -25,8 +25,9 @@ def games_field_addition(
     path = f"{output_folder(spark, output_dir)}/history/game_loads"
     earlier = read_all_columns(spark, data_dir, "games_history")
     table = _deliveries(spark, path, _EARLIER_LOADS)
-    if _EARLIER_LOADS not in table.partitions():
+    if _EARLIER_LOADS not in table.finished():
         table.replace_partitions(earlier)
+        table.mark_finished([_EARLIER_LOADS])
     load = read_all_columns(spark, data_dir, "games")
     add_load(load, path)
     stored = table.read() if table.partitions() else earlier

@@ -31,8 +31,9 @@ def approx_scored_games(
     path = f"{output_folder(spark, output_dir)}/sketches/scored_games"
     table = PartitionedTable(spark, path, BY_LOAD)
     history = read_table(spark, data_dir, "popularity_history")
-    sketches = sketch_games(history.where(~F.col("load_id").isin(table.partitions())))
+    sketches = sketch_games(history.where(~F.col("load_id").isin(table.finished())))
     table.replace_partitions(sketches)
+    table.mark_finished()
     return estimate_games(table.read(schema=sketches.schema))
 
 

@@ -41,7 +41,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path_class(self._path, f"draft-{uuid.uuid4().hex}")
+        draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
         target = self._path_class(self._path, name)
         stream = self._files.create(draft, False)
         try:

@@ -14,6 +14,8 @@ from playshelf.sources.folder import Folder
 # Spark's folder name for rows whose partition value is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_FINISHED = "_SUCCESS"
+
 
 class Partitioning(NamedTuple):
     """Folders named `<label>=<value>`. The label is in the folder names only, not in the files.
@@ -79,6 +81,19 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def mark_finished(self, partitions: Iterable[str] | None = None) -> None:
+        """Record that all or some partitions are whole. Replacing one removes its mark."""
+        for path in self.folders(partitions):
+            folder = Folder(self.spark, path)
+            if not folder.has(_FINISHED):
+                folder.create_text(_FINISHED, "")
+
+    def finished(self) -> list[str]:
+        """The marked partitions. On an object store, a stop can leave any other half filled."""
+        table = Folder(self.spark, self.path)
+        names = self.folder_names()
+        return [value for value in sorted(names) if table.has(f"{names[value]}/{_FINISHED}")]
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         label, value, gather = self._partitioning
         if value is not None:

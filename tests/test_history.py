@@ -88,9 +88,10 @@ def test_a_backfill_resumes_and_rebuilds_single_loads(spark, output_dir):
         return [score for _, score in rows_of(result, "load_id", "site_visits_score")]
 
     by_load = PartitionedTable(spark, output_dir, BY_LOAD)
+    backfill_scores(by_load, history(1.0).where("load_id = '1.1'"))
     with pytest.raises(Stopped), stopping_after_write(output_dir):
-        backfill_scores(by_load, history(1.0), loads_per_step=1)
-    assert by_load.partitions() == ["1.1"]
+        backfill_scores(by_load, history(9.0), loads_per_step=1)
+    assert (by_load.partitions(), by_load.finished()) == (["1.1", "2.1"], ["1.1"])
     assert scores(backfill_scores(by_load, history(2.0))) == [1.0, 2.0, 2.0]
     assert scores(backfill_scores(by_load, history(3.0), rebuild=["2.1"])) == [1.0, 3.0, 2.0]
 

@@ -69,8 +69,10 @@ def test_load_ids_survive_as_folder_names(spark, output_dir):
     loads = sorted(["1.5", "1.50", "", "a/b=c %20*", "../up", "{x,y}"])
     table = PartitionedTable(spark, output_dir, BY_LOAD)
     table.replace_partitions(frame(spark, [(load, 0) for load in loads], "load_id string, n int"))
+    table.mark_finished()
     table.replace_partitions(frame(spark, [("1.5", 1)], "load_id string, n int"))
     assert table.partitions() == loads
+    assert table.finished() == [load for load in loads if load != "1.5"]
     assert rows_of(table.read()) == [(load, int(load == "1.5")) for load in loads]
 
 
