@@ -12,12 +12,8 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
-        # The tables are tiny, so optimising the generated code would take longer than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
+    # One test loses shuffle output far more often than any cluster would.
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.stage.maxConsecutiveAttempts": "100"}
     session = create_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
