@@ -80,6 +80,7 @@ from playshelf.plans.warehouse.source_tables import (
     source_load,
     source_load_from_store,
 )
+from playshelf.plans.warehouse.upkeep import stored_rows, unused_folders
 from playshelf.streaming.arrivals import stream_page_landing
 from playshelf.streaming.bursts import stream_landing_bursts
 from playshelf.streaming.current import stream_games_current, stream_popularity_peaks
@@ -89,14 +90,14 @@ from playshelf.streaming.daily import (
     stream_score_spikes,
 )
 
-JOBS = {
+# Jobs that read the tables of a data folder.
+TABLE_JOBS = {
     job.__name__: job
     for job in (
         # Landing
         land_api_pages,
         land_games,
         land_popularity,
-        land_page_files,
         landing_load_inventory,
         page_field_inventory,
         page_sequence_audit,
@@ -105,7 +106,6 @@ JOBS = {
         # Warehouse
         nightly_run,
         source_load,
-        source_load_from_store,
         source_games_load,
         site_popularity_model,
         store_popularity_model,
@@ -188,3 +188,11 @@ JOBS = {
         stream_score_spikes,
     )
 }
+
+# Jobs that read another kind of folder.
+FOLDER_JOBS = {
+    job.__name__: job
+    for job in (land_page_files, source_load_from_store, stored_rows, unused_folders)
+}
+
+JOBS = TABLE_JOBS | FOLDER_JOBS

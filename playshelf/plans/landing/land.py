@@ -3,7 +3,7 @@
 from collections import defaultdict
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
@@ -44,7 +44,7 @@ def land_popularity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def land_resource(pages: DataFrame, resource: str, root: str) -> DataFrame:
     """Land one resource, and return its landing table. A load landed before is replaced."""
-    counted = counted_pages(_deciding_pages(pages, resource))
+    counted = counted_pages(_whole_crawls(pages, F.col("resource") == resource))
     table = landing_table(pages.sparkSession, root, resource)
     table.replace_partitions(typed_records(counted, resource))
     return table.read(schema=landed_schema(resource))
@@ -82,13 +82,17 @@ def land_pages(pages: DataFrame, root: str) -> DataFrame:
     return log.read(arrivals, summary.schema)
 
 
-def is_landed(pages: DataFrame, root: str) -> bool:
-    """Whether the load summary, which a landing writes last, accounts for every one of `pages`."""
+def land_new_loads(pages: DataFrame, root: str) -> None:
+    """Land the loads for which the summary, written last, does not account for every reply yet."""
     log = landing_log(pages.sparkSession, root, "load_summary")
-    if not log.partitions():
-        return False
-    arrived = pages.groupBy(*_LOAD_KEY).agg(F.count("*").alias("replies"))
-    return arrived.join(log.read(), arrived.columns, "left_anti").isEmpty()
+    if log.partitions():
+        arrived = pages.groupBy(*_LOAD_KEY).agg(F.count("*").alias("replies"))
+        unaccounted = arrived.join(log.read(), arrived.columns, "left_anti")
+        loads = {row.load_id for row in unaccounted.collect()}
+        if not loads:
+            return
+        pages = _whole_crawls(pages, F.col("load_id").isin(loads))
+    land_pages(pages, root)
 
 
 def landing_log(spark: SparkSession, root: str, name: str) -> PartitionedTable:
@@ -97,11 +101,11 @@ def landing_log(spark: SparkSession, root: str, name: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/reports/{name}", by_arrival)
 
 
-def _deciding_pages(pages: DataFrame, resource: str) -> DataFrame:
-    """The pages on which it depends which of a resource count: its own, unless a crawl is mixed."""
-    own = F.col("resource") == resource
-    crawls = pages.groupBy("crawl_id").agg((F.bool_or(own) != F.bool_and(own)).alias("mixed"))
-    return pages.where(own) if crawls.where("mixed").isEmpty() else pages
+def _whole_crawls(pages: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted pages, or all if a crawl has others too: those also decide which pages count."""
+    mixed = (F.bool_or(wanted) != F.bool_and(wanted)).alias("mixed")
+    is_separate = pages.groupBy("crawl_id").agg(mixed).where("mixed").isEmpty()
+    return pages.where(wanted) if is_separate else pages
 
 
 def _loads_by_resource(pages: DataFrame) -> dict[str, list[str]]:

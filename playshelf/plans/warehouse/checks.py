@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.plans.warehouse.models import Model, current_models
@@ -38,16 +39,13 @@ def check_model(model: Model, rows: DataFrame) -> DataFrame:
 
     For 'not_null' the failures are rows; for 'unique' they are the non-null values that repeat.
     """
-    results = []
-    for column, check, failing_rows in _checks(model):
-        failures = f"least({failing_rows}, 1)" if check == "unique" else failing_rows
-        results.append(
-            f"struct('{column}' AS column_name, '{check}' AS check_name, "
-            f"coalesce(sum({failures}), 0) AS failures)"
-        )
+    results = [
+        check.labelled(F.coalesce(F.sum(check.failures), F.lit(0)).alias("failures"))
+        for check in _checks(model)
+    ]
     return (
         _tally(model, rows)
-        .selectExpr(f"array({', '.join(results)}) AS results")
+        .agg(F.array(*results).alias("results"))
         .select(F.lit(model.name).alias("model"), F.inline("results"))
         .withColumn("passed", F.col("failures") == 0)
     )
@@ -55,27 +53,35 @@ def check_model(model: Model, rows: DataFrame) -> DataFrame:
 
 def failing_games(model: Model, rows: DataFrame) -> DataFrame:
     """One row per check and game that fails it, with the number of model rows involved."""
-    outcomes = [f"'{column}', '{check}', {failing}" for column, check, failing in _checks(model)]
-    return (
-        _tally(model, rows)
-        .selectExpr(
-            f"'{model.name}' AS model",
-            f"{model.key} AS game_id",
-            f"stack({len(outcomes)}, {', '.join(outcomes)}) "
-            "AS (column_name, check_name, failing_rows)",
+    outcomes = [check.labelled(check.rows.alias("failing_rows")) for check in _checks(model)]
+    game = [F.lit(model.name).alias("model"), F.col(model.key).alias("game_id")]
+    return _tally(model, rows).select(*game, F.inline(F.array(*outcomes))).where("failing_rows > 0")
+
+
+class _Check(NamedTuple):
+    """A check, with the rows that fail it and the failures they count as, per row of `_tally`."""
+
+    column: str
+    name: str
+    rows: Column
+    failures: Column
+
+    def labelled(self, value: Column) -> Column:
+        return F.struct(
+            F.lit(self.column).alias("column_name"), F.lit(self.name).alias("check_name"), value
         )
-        .where("failing_rows > 0")
-    )
+
+
+def _checks(model: Model) -> list[_Check]:
+    nulls = {name: F.col(f"null_{name}") for name in model.filled_columns}
+    repeats = (F.col(model.key).isNotNull() & (F.col("copies") > 1)).cast("int")
+    return [
+        *[_Check(name, "not_null", count, count) for name, count in nulls.items()],
+        _Check(model.key, "unique", repeats * F.col("copies"), repeats),
+    ]
 
 
 def _tally(model: Model, rows: DataFrame) -> DataFrame:
     """Per key, its rows and its nulls in each column that must be filled."""
     nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in model.filled_columns]
     return rows.groupBy(model.key).agg(F.count("*").alias("copies"), *nulls)
-
-
-def _checks(model: Model) -> list[tuple[str, str, str]]:
-    """Each check's column and name, and SQL for the rows that fail it in a row of `_tally`."""
-    not_null = [(name, "not_null", f"null_{name}") for name in model.filled_columns]
-    repeated = f"if({model.key} IS NOT NULL AND copies > 1, copies, 0)"
-    return [*not_null, (model.key, "unique", repeated)]

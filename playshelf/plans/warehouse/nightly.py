@@ -4,13 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.plans.landing.land import is_landed, land_pages
+from playshelf.plans.landing.land import land_new_loads
 from playshelf.plans.landing.records import landed_schema
 from playshelf.plans.warehouse.checks import write_check_results
 from playshelf.plans.warehouse.dictionary import register_warehouse
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL, build_models
 from playshelf.plans.warehouse.source_tables import replace_sources
 from playshelf.schemas import RESOURCES
+from playshelf.sources.folder import Folder
 from playshelf.sources.inputs import landing_table, read_table
 from playshelf.sources.scratch import output_folder
 
@@ -27,10 +28,8 @@ def nightly_run(
     reported and withhold no rows. With a `database`, the tables can afterwards be queried by name.
     """
     root = output_folder(spark, output_dir)
-    pages = read_table(spark, data_dir, "api_pages")
-    if not is_landed(pages, root):
-        log.info("landing the pages in %s", root)
-        land_pages(pages, root)
+    log.info("landing new loads in %s", root)
+    land_new_loads(read_table(spark, data_dir, "api_pages"), root)
     log.info("replacing the source tables")
     sources = _load_sources(spark, data_dir, root)
     log.info("building and checking the models")
@@ -45,12 +44,15 @@ def nightly_run(
 
 
 def _load_sources(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
+    """A resource that never brought a record takes the given table, or else keeps its old one."""
+
     def newest_records(resource: str) -> DataFrame:
         landed = landing_table(spark, root, resource)
         loads = landed.partitions()
-        if not loads:
-            return read_table(spark, data_dir, resource)
-        return landed.read([max(loads)], landed_schema(resource))
+        if loads:
+            return landed.read([max(loads)], landed_schema(resource))
+        is_given = Folder(spark, data_dir).has(f"{resource}.parquet")
+        return read_table(spark, data_dir if is_given else root, resource)
 
     sources, errors = replace_sources(spark, root, list(RESOURCES), newest_records)
     if errors:

@@ -47,6 +47,15 @@ def test_a_result_is_shown_and_saved(spark, catalogue, output_dir, capsys):
     assert rows_of(spark.read.parquet(output_dir)) == [("E 2", 2, "Game 2")]
 
 
+def test_a_stored_table_and_its_replaced_versions_can_be_looked_at(spark, catalogue, output_dir):
+    for _ in range(2):
+        main(["serving_extract", catalogue, "--output-dir", output_dir, "--show", "0"])
+    extract = f"{output_dir}/serving/extract"
+    assert rows_of(JOBS["stored_rows"](spark, extract), "id") == [(1,), (2,), (3,)]
+    ((folder, size),) = rows_of(JOBS["unused_folders"](spark, extract))
+    assert Path(folder).parent == Path(extract) and size > 0
+
+
 def test_the_exit_status_tells_a_scheduler_about_failures(catalogue, output_dir):
     assert main(["model_checks", catalogue, "--output-dir", output_dir]) == 1
     assert main(["headline_stats", catalogue, "--fail-if", "games_count < 3"]) == 0

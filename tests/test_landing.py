@@ -4,7 +4,13 @@ import json
 from pathlib import Path
 
 from playshelf.plans.landing.audits import audit_crawls, inventory_fields
-from playshelf.plans.landing.land import land_page_files, land_pages, land_resource, landing_log
+from playshelf.plans.landing.land import (
+    land_new_loads,
+    land_page_files,
+    land_pages,
+    land_resource,
+    landing_log,
+)
 from playshelf.sources.inputs import landing_table
 from tests.building import LOAD, page, table
 from tests.comparing import rows_of
@@ -50,6 +56,18 @@ def test_landing_a_load_again_keeps_its_rows_and_those_of_other_loads(spark, out
     assert rows_of(summaries, "load_id", "records") == [("1.1", 1), ("1.10", 1)]
 
 
+def test_a_growing_table_of_pages_lands_only_its_new_loads(spark, output_dir):
+    def files():
+        return set(Path(output_dir).glob("landing/games/*/*.parquet"))
+
+    pages = [page(n, 0, [{"id": n}], crawl_id=n, load_id=f"{n}.1") for n in (1, 2)]
+    land_new_loads(table(spark, "api_pages", pages[:1]), output_dir)
+    first = files()
+    land_new_loads(table(spark, "api_pages", pages), output_dir)
+    assert first < files()
+    assert rows_of(landing_table(spark, output_dir, "games").read(), "id") == [(1,), (2,)]
+
+
 def test_new_and_wrongly_typed_fields_are_kept_as_json_text(spark, output_dir):
     fitting = {"id": 1, "summary": 'a "b"\né', "rating": 70, "cover": {"id": 2}, "genres": "none"}
     others = {"name": 12, "hypes": "many", "age": {"min": [12]}, "load_id": "forged"}

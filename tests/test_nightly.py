@@ -14,7 +14,7 @@ from playshelf.plans.warehouse.nightly import nightly_run
 from playshelf.schemas import RESOURCES
 from playshelf.sources.inputs import landing_table
 from playshelf.streaming.current import stream_games_current
-from tests.building import game, labels, page, write_tables
+from tests.building import add_file, game, labels, page, write_tables
 from tests.comparing import rows_of
 from tests.running import Stopped, stopping_after_write
 
@@ -36,7 +36,8 @@ def warehouse(spark, tmp_path_factory):
     root = str(folder / "warehouse")
     nightly_run(spark, write_tables(folder / "first", api_pages=FIRST_NIGHT, **GIVEN), root)
 
-    second = write_tables(folder / "second", api_pages=SECOND_NIGHT, **GIVEN)
+    second = str(folder / "second")
+    add_file(second, "api_pages", SECOND_NIGHT)
     with pytest.raises(Stopped), stopping_after_write("landing/games"):
         nightly_run(spark, second, root)
     with pytest.raises(ExceptionGroup, match="games"), stopping_after_write("source/games"):
