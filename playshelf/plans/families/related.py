@@ -31,9 +31,11 @@ def find_related(
     order = [F.desc("related_rating_count"), "related_id"]
     offered = shelved.selectExpr(*shelf, "id AS related_id", "rating_count AS related_rating_count")
     leaders = materialize(top_per_group(offered, shelf, order, count + 1), "shelf-leaders")
+    # A game has few candidates, so one shuffle by game serves both the count and the ranking.
     candidates = (
         shelved.join(broadcast_if_small(leaders), shelf)
         .where("id != related_id")
+        .repartition("id")
         .groupBy(F.col("id").alias("game_id"), "related_id", "related_rating_count")
         .agg(F.expr("int(count(*)) AS shared_platforms"))
     )

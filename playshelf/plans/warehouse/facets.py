@@ -31,17 +31,31 @@ def name_lists(
     text is written, so an id collects the names of each different array only once.
     """
     landings = count_copies(games.select("id", "genres", "platforms"), "id", hot_ids)
-    columns = []
-    for facet, lookup in (("genre", genres), ("platform", platforms)):
-        names = f"{facet}s"
-        parsed = landings.withColumn(names, id_array(F.col(names)))
-        landings = translate_array(parsed, names, lookup.select("id", "name"))
-        runs = F.transform(names, lambda name: F.struct(name.alias("name"), "copies"))
-        listed = F.transform(F.sort_array(F.flatten(F.collect_list(runs))), _spell_out)
-        total = F.sum(F.size(names) * F.col("copies"))
-        columns.append(F.when(total > 0, F.array_join(listed, SEPARATOR)).alias(f"{facet}_names"))
-        columns.append(total.alias(f"{facet}_count"))
-    return landings.groupBy("id").agg(*columns)
+    for column, lookup in (("genres", genres), ("platforms", platforms)):
+        parsed = landings.withColumn(column, id_array(F.col(column)))
+        landings = translate_array(parsed, column, lookup.select("id", "name"))
+    gathered = landings.groupBy("id").agg(
+        F.expr("collect_list(struct(genres, platforms, copies)) AS landings"),
+        F.expr("sum(copies) AS copies"),
+        F.expr("sum(size(genres) * copies) AS genre_count"),
+        F.expr("sum(size(platforms) * copies) AS platform_count"),
+    )
+    return gathered.select(
+        "id", _joined_names("genre"), "genre_count", _joined_names("platform"), "platform_count"
+    )
+
+
+def _joined_names(facet: str) -> Column:
+    """The names of all `landings` of a game as one sorted text. Most games have just one."""
+
+    def runs(landing: Column) -> Column:
+        copies = landing["copies"].alias("copies")
+        return F.transform(landing[f"{facet}s"], lambda name: F.struct(name.alias("name"), copies))
+
+    merged = F.transform(F.sort_array(F.flatten(F.transform("landings", runs))), _spell_out)
+    names = F.when(F.col("copies") == 1, F.col("landings")[0][f"{facet}s"]).otherwise(merged)
+    text = F.when(F.col(f"{facet}_count") > 0, F.array_join(names, SEPARATOR))
+    return text.alias(f"{facet}_names")
 
 
 def _spell_out(run: Column) -> Column:
