@@ -33,13 +33,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if total else rows
 
 
-def id_list(rows: DataFrame, *columns: str) -> DataFrame:
-    """Integer `columns` of a written table for a semi or anti join, broadcast if they are few.
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a written table for broadcasting in a semi or anti join on an id, if it has few rows.
 
-    Spark's own limit is far lower, and would shuffle a huge table for a million ids.
+    Only the ids travel. Spark's own limit would shuffle a huge table for a million of them.
     """
-    ids = rows.select(*columns)
-    return F.broadcast(ids) if ids.count() * len(columns) <= MAX_BROADCAST_IDS else ids
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
 def translate_array(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:

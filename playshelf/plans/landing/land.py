@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
-from playshelf.operators.lookups import id_list
+from playshelf.operators.lookups import broadcast_if_few
 from playshelf.plans.landing.pages import counted_pages, describe_pages, passed_over, set_aside
 from playshelf.plans.landing.records import EXTRA_FIELDS, landed_schema, typed_records
 from playshelf.sources.constants import constant_rows
@@ -60,12 +60,13 @@ def land_pages(pages: DataFrame, root: str) -> DataFrame:
     skipped, loads = run_together(
         spark, [partial(passed_over, described), partial(_loads_by_resource, described)]
     )
-    counted = pages.join(id_list(skipped, "page_id"), "page_id", "left_anti")
-    judged = described.join(skipped, "page_id", "left").withColumn(
+    left_out = broadcast_if_few(skipped)
+    judged = described.join(skipped.drop("resource"), "page_id", "left").withColumn(
         "fault", F.coalesce("fault", "passed_over_for")
     )
 
     def land(resource: str) -> DataFrame:
+        counted = pages.join(left_out.where(F.col("resource") == resource), "page_id", "left_anti")
         table = landing_table(spark, root, resource)
         table.replace_partitions(typed_records(counted, resource))
         landed = table.read(loads[resource], landed_schema(resource))

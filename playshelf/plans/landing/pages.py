@@ -16,7 +16,7 @@ from playshelf.functions.json_text import (
     parse_strictly,
 )
 from playshelf.operators.hot_keys import find_hot_keys
-from playshelf.operators.lookups import id_list
+from playshelf.operators.lookups import broadcast_if_few
 from playshelf.operators.split_windows import Over, SplitWindow
 from playshelf.sources.scratch import materialize
 
@@ -37,7 +37,8 @@ def was_answered() -> Column:
 def page_sizes(pages: DataFrame) -> DataFrame:
     """Per reply, where it belongs and its `element_count`, which is null unless it is good."""
     element_count = F.array_size(element_ids()).alias("element_count")
-    return materialize(pages.select("page_id", *OFFSET_KEY, element_count), "page-sizes")
+    sizes = pages.select("page_id", *OFFSET_KEY, "resource", element_count)
+    return materialize(sizes, "page-sizes")
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
@@ -82,21 +83,21 @@ def first_replies(sizes: DataFrame, *further: Column) -> DataFrame:
 
 
 def passed_over(sizes: DataFrame) -> DataFrame:
-    """The good replies that don't count: page_id, `passed_over_for`. They are usually few."""
+    """The good replies that don't count, usually few: page_id, resource and `passed_over_for`."""
     firsts = first_replies(sizes).selectExpr(
         "page_id", "coalesce(page_offset > end_offset, false) AS after_end"
     )
     reason = """CASE WHEN after_end IS NULL THEN 'repeated_offset'
                      WHEN after_end THEN 'after_empty_page' END AS passed_over_for"""
     good = sizes.where("element_count IS NOT NULL")
-    reasons = good.join(firsts, "page_id", "left").selectExpr("page_id", reason)
+    reasons = good.join(firsts, "page_id", "left").selectExpr("page_id", "resource", reason)
     return materialize(reasons.where("passed_over_for IS NOT NULL"), "passed-over")
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
     """`pages` without those that are passed over. Bad replies stay, but yield no records."""
     skipped = passed_over(page_sizes(pages))
-    return pages.join(id_list(skipped, "page_id"), "page_id", "left_anti")
+    return pages.join(broadcast_if_few(skipped), "page_id", "left_anti")
 
 
 def set_aside(described: DataFrame) -> DataFrame:

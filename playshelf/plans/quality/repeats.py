@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.text import names_where
-from playshelf.operators.lookups import id_list
+from playshelf.operators.lookups import broadcast_if_few
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def find_repeats(games: DataFrame) -> DataFrame:
     }
     # Grouped by single columns, the rows would stay partitioned by id, and a hot id in one task.
     return (
-        games.join(id_list(repeated, "id"), "id", "left_semi")
+        games.join(broadcast_if_few(repeated), "id", "left_semi")
         .groupBy(F.struct(*games.columns).alias("version"))
         .count()
         .select("version.*", "count")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.operators.lookups import id_list
+from playshelf.operators.lookups import broadcast_if_few
 from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import materialize
 from playshelf.sources.stored import StoredTable
@@ -54,7 +54,7 @@ class KeyedTable:
         """Give each key of `changed` the rows that it has in `rows`; with none it is deleted."""
         buckets = self._buckets_of(changed)
         if buckets:
-            keys = id_list(changed, *self.keys)
+            keys = broadcast_if_few(changed.select(*self.keys))
             untouched = self.table.read(buckets).join(keys, self.keys, "left_anti")
             arriving = rows.join(keys, self.keys, "left_semi")
             self._rewrite(buckets, untouched.unionByName(arriving, allowMissingColumns=True))

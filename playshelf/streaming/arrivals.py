@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
-from playshelf.operators.lookups import id_list
+from playshelf.operators.lookups import broadcast_if_few
 from playshelf.plans.landing.pages import OFFSET_KEY, describe_pages, set_aside
 from playshelf.plans.landing.records import typed_records
 from playshelf.sources.inputs import folder_name, stream_table
@@ -53,33 +53,32 @@ class PageLander:
             return
         stamp = F.lit(batch_id).cast("bigint")
         described = describe_pages(pages).withColumn("batch_id", stamp)
+        winners = materialize(self._winners(described), "winners")
+        stamped, chosen = pages.withColumn("batch_id", stamp), broadcast_if_few(winners)
+        writes = [
+            partial(self._land_records, stamped, chosen, *rewrite)
+            for rewrite in _batches_to_rewrite(winners).items()
+        ]
+        unusable = set_aside(described).withColumn("batch_id", stamp)
+        run_together(self.spark, [*writes, partial(self.set_aside.replace_partitions, unusable)])
+        self.kept.merge(winners.drop("old"), _first_per_offset, batch_stamp(batch_id))
+
+    def _winners(self, described: DataFrame) -> DataFrame:
+        """The replies now first at their offset, with any `old` one that they displace."""
         arrived = _first_per_offset(described.where("element_count IS NOT NULL"))
         stored = self.kept.read_near(described) if self.kept.exists() else arrived.limit(0)
         holders = stored.select(*OFFSET_KEY, F.struct(*_KEPT).alias("old"))
         contests = arrived.join(holders, OFFSET_KEY, "left")
-        winners = materialize(contests.where("old IS NULL OR page_id < old.page_id"), "winners")
-
-        rewrites: dict[str, set[int]] = {}
-        affected = winners.select("resource", "old.resource", "old.batch_id").distinct().collect()
-        for resource, old_resource, old_batch in affected:
-            rewrites.setdefault(resource, set())
-            if old_resource is not None:
-                rewrites.setdefault(old_resource, set()).add(old_batch)
-
-        stamped = pages.withColumn("batch_id", stamp)
-        winning = stamped.join(id_list(winners, "page_id"), "page_id", "left_semi")
-        displaced = winners.where("old IS NOT NULL").select("old.page_id")
-        writes = [partial(self._land_records, *r, winning, displaced) for r in rewrites.items()]
-        unusable = set_aside(described).withColumn("batch_id", stamp)
-        run_together(self.spark, [*writes, partial(self.set_aside.replace_partitions, unusable)])
-        self.kept.merge(winners.drop("old"), _first_per_offset, batch_stamp(batch_id))
+        return contests.where("old IS NULL OR page_id < old.page_id")
 
     def _land_records(
-        self, resource: str, old_batches: set[int], winning: DataFrame, displaced: DataFrame
+        self, pages: DataFrame, winners: DataFrame, resource: str, old_batches: set[int]
     ) -> None:
         table = self.records(resource)
+        winning = pages.join(winners.where(F.col("resource") == resource), "page_id", "left_semi")
         records = typed_records(winning, resource, "page_id", "batch_id")
         if old_batches:
+            displaced = winners.where(F.col("old.resource") == resource).select("old.page_id")
             staying = table.read(old_batches).join(displaced, "page_id", "left_anti")
             records = records.unionByName(staying)
         table.replace_partitions(records, old_batches)
@@ -88,6 +87,17 @@ class PageLander:
         return StoredTable(self.spark, f"{self.root}/{name}", Partitioning("batch", "batch_id"))
 
 
+def _batches_to_rewrite(winners: DataFrame) -> dict[str, set[int]]:
+    """Each resource whose records change, with the earlier batches that lose some of them."""
+    rewrites = {}
+    affected = winners.select("resource", "old.resource", "old.batch_id").distinct()
+    for resource, old_resource, old_batch in affected.collect():
+        rewrites.setdefault(resource, set())
+        if old_resource is not None:
+            rewrites.setdefault(old_resource, set()).add(old_batch)
+    return rewrites
+
+
 def _first_per_offset(pages: DataFrame) -> DataFrame:
     first = F.min_by(F.struct(*_KEPT), "page_id").alias("first")
     return pages.groupBy(*OFFSET_KEY).agg(first).select(*OFFSET_KEY, "first.*")

@@ -14,8 +14,8 @@ def plans(spark, sample_tables, monkeypatch, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     session.conf.set("spark.sql.debug.maxToStringFields", 1_000)
-    # Only the lookups are smaller than this, as they would be in a large catalogue.
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    # The sample is small, but only the library's own size checks may lead to a broadcast.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     write = DataFrameWriter.parquet
 
     def explain_and_write(writer, path):
@@ -71,6 +71,13 @@ def test_landing_does_not_shuffle_the_bodies(plans):
     assert all("EqualTo(resource,games)" in plan and not shuffles(plan) for plan in with_bodies)
 
 
+@pytest.mark.parametrize("name", ["land_api_pages", "stream_page_landing"])
+def test_the_pages_of_each_resource_are_picked_without_a_shuffle(plans, name):
+    text = plans(name)
+    writes = [plan for plan in text.split("== Physical") if "EqualTo(resource,games)" in plan]
+    assert writes and all("BroadcastHashJoin" in plan and not shuffles(plan) for plan in writes)
+
+
 def test_an_upsert_shuffles_each_input_once(plans):
     assert len(shuffles(plans("games_upsert"))) == 3
 
