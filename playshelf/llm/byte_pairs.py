@@ -7,29 +7,26 @@ pairs in a hash table. Rows with nothing left to merge leave the matrix.
 
 import base64
 import heapq
-import itertools
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.llm.ragged import Ragged, offsets_of, ranges
+from playshelf.llm.pieces import SPLIT_PATTERN, split
+from playshelf.llm.ragged import Ragged, ranges
 from playshelf.llm.tasks import annotate, valid_text
 from playshelf.sources.folder import Folder
 
-# The pattern that cuts a text into pieces for the public 50k rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A row takes one round per merge, so a piece beyond the last width is merged through a heap.
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256)
 
 # A vocabulary is sent to every executor. Public rank files take a few megabytes.
 MAX_RANK_FILE_BYTES = 64 * 1024**2
 
-SLICE_BYTES = 1024**2
+# Equal pieces of a slice are merged once, so a larger slice saves work.
+SLICE_BYTES = 2 * 1024**2
 
 _NONE = np.iinfo(np.int32).max
 
@@ -75,7 +72,7 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
@@ -89,11 +86,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; none for a null."""
-        matches = [self._pattern.findall(text or "") for text in texts.to_pylist()]
-        pieces = pa.array(list(itertools.chain.from_iterable(matches)), pa.large_string())
-        pieces = pieces.cast(pa.large_binary()).dictionary_encode()
+        pieces, before = split(texts, self._pattern)
+        pieces = pieces.dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices.to_numpy())
-        return Ragged(ids.values, ids.offsets[offsets_of([len(found) for found in matches])])
+        return Ragged(ids.values, ids.offsets[before])
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes of each row of ids."""

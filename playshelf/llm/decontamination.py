@@ -22,6 +22,9 @@ from playshelf.sources.scratch import materialize
 # The index of this many passage characters takes about 45 MB on each executor core.
 BLOCK_CHARS = 2 * 1024**2
 
+# The bands of a slice are aligned together, which takes as long for few as for dozens.
+SLICE_BYTES = 2 * 1024**2
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -119,7 +122,7 @@ def _search_block(texts: DataFrame, passages: DataFrame, error_rate: float) -> D
 
     def occurrences(batches: Iterator[pa.RecordBatch]):
         names, index = shared.value
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
             rows, found, *places = index.search(part["text"].fill_null("").to_pylist()).T
             yield part["doc_id"].take(rows), part["variant"].take(rows), names.take(found), *places
 

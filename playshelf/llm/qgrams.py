@@ -7,6 +7,8 @@ aligned. The filter loses no occurrence (Jokinen and Ukkonen 1991; Rasmussen, St
 """
 
 import functools
+import itertools
+import re
 import sys
 from collections.abc import Iterator
 
@@ -15,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from playshelf.llm.ragged import byte_grams, offsets_of, ranges
+from playshelf.llm.words import all_characters, code_points
 
 # A stretch of text with more characters or hits than these is searched in overlapping halves.
-MAX_STRETCH_CHARS = 1024**2
+MAX_STRETCH_CHARS = 256 * 1024
 MAX_STRETCH_HITS = 2 * 1024**2
 
 ALIGNMENTS_AT_ONCE = 4096
@@ -27,6 +30,7 @@ _WALL = sys.maxunicode + 1
 
 # A cell of the alignment holds edits * _EDIT + the diagonal on which its path began.
 _EDIT = 1 << 20
+_HOPELESS = 1 << 60
 
 
 class FoldedTexts:
@@ -38,20 +42,21 @@ class FoldedTexts:
     def __init__(self, texts: list[str], wall: int = 0):
         self._lengths = np.array([len(text) for text in texts], np.int64)
         self._starts = offsets_of(self._lengths + wall)[:-1]
-        codes = _folding().take(_code_points((" " * wall).join([*texts, ""])))
+        codes = _folding().take(code_points((" " * wall).join([*texts, ""])))
         codes[ranges(self._starts + self._lengths, np.full(len(texts), wall))] = _WALL
-        self._kept = codes != _SPACE
-        self._kept[1:] |= codes[:-1] != _SPACE
-        self.codes = codes[self._kept]
+        is_space = codes == _SPACE
+        self._dropped = np.flatnonzero(is_space[1:] & is_space[:-1]) + 1
+        self.codes = np.delete(codes, self._dropped) if len(self._dropped) else codes
 
     def locate(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """Turn ranges of `codes` into a text and a range of its original characters."""
-        origins = np.flatnonzero(self._kept)
-        inside = np.flatnonzero(self.codes != _WALL)
-        starts = origins[inside[np.searchsorted(inside, starts)]]
-        ends = origins[inside[np.searchsorted(inside, ends) - 1]] + 1
-        texts = np.searchsorted(self._starts, starts, side="right") - 1
-        return texts, starts - self._starts[texts], ends - self._starts[texts]
+        gaps = self._dropped - np.arange(len(self._dropped))
+        places = np.stack([starts, (starts + ends - 1) // 2, ends - 1])
+        first, middle, last = places + np.searchsorted(gaps, places, side="right")
+        # An alignment may spend edits on a wall at either end, but not on its middle.
+        texts = np.searchsorted(self._starts, middle, side="right") - 1
+        edges = (np.stack([first, last + 1]) - self._starts[texts]).clip(0, self._lengths[texts])
+        return texts, *edges
 
 
 class PassageIndex:
@@ -67,7 +72,7 @@ class PassageIndex:
         # A band is two neighbouring lanes, each of more diagonals than there can be edits.
         self._lane_bits = self._most_edits.bit_length()
 
-        self._codes = _code_points("".join(passages))
+        self._codes = code_points("".join(passages))
         self._starts = offsets_of(self._lengths)[:-1]
         grams = self._lengths - self._q + 1
         self._slot_bits = min(22, int(16 * grams.sum()).bit_length())
@@ -83,10 +88,9 @@ class PassageIndex:
         """Rows of text, passage, start, end and edits: the best occurrence in each band."""
         folded = FoldedTexts(texts, wall=self._most_edits + 1)
         found = [np.empty((4, 0), np.int64)]
-        for passages, diagonals in self._bands(folded.codes, 0, len(folded.codes)):
-            for at in range(0, len(passages), ALIGNMENTS_AT_ONCE):
-                part = slice(at, at + ALIGNMENTS_AT_ONCE)
-                found.append(self._align(folded.codes, passages[part], diagonals[part]))
+        bands = self._bands(folded.codes, 0, len(folded.codes))
+        while some := list(itertools.islice(bands, ALIGNMENTS_AT_ONCE)):
+            found.append(self._align(folded.codes, *np.array(some).T))
         passages, starts, ends, edits = np.concatenate(found, axis=1)
         rows, starts, ends = folded.locate(starts, ends)
         return np.unique(np.column_stack([rows, passages, starts, ends, edits]), axis=0)
@@ -97,7 +101,7 @@ class PassageIndex:
         slots >>= np.uint64(64 - self._slot_bits)
         return slots.view(np.int64)
 
-    def _bands(self, codes: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def _bands(self, codes: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int]]:
         """The passage and lowest diagonal of each band with enough hits in `codes[start:end]`."""
         reach = self._longest + self._most_edits
         divisible = end - start > 4 * reach
@@ -109,7 +113,8 @@ class PassageIndex:
             counts = self._slot_starts.take(slots + 1) - firsts
             if not divisible or counts.sum() <= MAX_STRETCH_HITS:
                 passages, lanes = self._count(np.repeat(positions, counts), ranges(firsts, counts))
-                yield passages, (lanes << self._lane_bits) - self._longest + start
+                diagonals = (lanes << self._lane_bits) - self._longest + start
+                yield from zip(passages.tolist(), diagonals.tolist())
                 return
         middle = (start + end) // 2
         yield from self._bands(codes, start, middle + reach)
@@ -130,19 +135,29 @@ class PassageIndex:
         """Align whole passages inside their bands, widened by the budget, all bands at once."""
         lengths, lowest = self._lengths[passages], diagonals - self._most_edits
         band = np.arange((2 << self._lane_bits) + 2 * self._most_edits)
-        positions = lowest[:, None] + np.arange(self._longest + len(band))
+        places = np.arange(self._longest + len(band))
+        positions = lowest[:, None] + places
         text = np.where(positions < 0, _WALL, codes.take(positions, mode="clip"))
-        wanted = self._codes.take(self._starts[passages, None] + np.arange(self._longest), mode="clip")
-        cells = np.tile(band, (len(passages), 1))
-        last_cells = cells.copy()
+        wanted = self._codes.take(self._starts[passages, None] + places, mode="clip")
+        cells, skipping = np.tile(band, (len(passages), 1)), _EDIT * band
+        last_cells, last_places = np.full_like(cells, _HOPELESS), set((lengths - 1).tolist())
+        alive = np.arange(len(passages))
         for place in range(lengths.max()):
-            below = cells + _EDIT * (text[:, place : place + len(band)] != wanted[:, place, None])
+            differs = text[alive, place : place + len(band)] != wanted[alive, place, None]
+            below = cells + _EDIT * differs
             np.minimum(below[:, :-1], cells[:, 1:] + _EDIT, out=below[:, :-1])
-            cells = np.minimum.accumulate(below - _EDIT * band, axis=1) + _EDIT * band
-            np.copyto(last_cells, cells, where=lengths[:, None] == place + 1)
+            cells = np.minimum.accumulate(below - skipping, axis=1) + skipping
+            if place in last_places or place % 8 == 7:
+                ended = lengths[alive] == place + 1
+                last_cells[alive[ended]] = cells[ended]
+                hopeful = ~ended & (cells.min(axis=1) // _EDIT <= self._budgets[passages[alive]])
+                alive, cells = alive[hopeful], cells[hopeful]
+                if not len(alive):
+                    break
         edits, began = np.divmod(last_cells.min(axis=1), _EDIT)
         ends = lowest + lengths + last_cells.argmin(axis=1)
-        return np.stack([passages, lowest + began, ends, edits])[:, edits <= self._budgets[passages]]
+        found = np.stack([passages, lowest + began, ends, edits])
+        return found[:, edits <= self._budgets[passages]]
 
 
 def fold(text: str) -> str:
@@ -150,14 +165,7 @@ def fold(text: str) -> str:
     return FoldedTexts([text]).codes.tobytes().decode("utf-32-le").strip(" ")
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
 @functools.cache
 def _folding() -> np.ndarray:
     """Each code point's single lower-case form, or a space for white space."""
-    codes = np.arange(_WALL, dtype="<u4")
-    codes[0xD800:0xE000] = 0xFFFD
-    codes[[code for code in range(0x3001) if chr(code).isspace()]] = _SPACE
-    return _code_points(pc.utf8_lower(pa.scalar(codes.tobytes().decode("utf-32-le"))).as_py())
+    return code_points(re.sub(r"\s", " ", pc.utf8_lower(pa.scalar(all_characters())).as_py()))

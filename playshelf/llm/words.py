@@ -1,4 +1,6 @@
-"""The words of a batch of texts, found and hashed without a Python object per word."""
+"""The words and characters of texts, as arrays rather than a Python object each."""
+
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -34,3 +36,14 @@ class Words:
             later[left[: len(later)] <= step] = 0
             windows[: len(later)] += later
         return Ragged(mix(windows), offsets), left >= size
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def all_characters() -> str:
+    """Every code point in order, with U+FFFD for the surrogates."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    codes[0xD800:0xE000] = 0xFFFD
+    return codes.tobytes().decode("utf-32-le")
