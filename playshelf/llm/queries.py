@@ -13,15 +13,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.llm import byte_pairs
+from playshelf.llm import archives, byte_pairs
 from playshelf.llm.decontamination import flag_contamination
+from playshelf.llm.extraction import extract_main_text
 from playshelf.llm.language import identify_languages, train_languages
 from playshelf.llm.near_duplicates import Similarity, near_duplicate_groups
 from playshelf.llm.pseudonyms import pseudonymize
+from playshelf.llm.quality import judge_quality
+from playshelf.llm.sentence_spans import remove_repeated_spans
 from playshelf.llm.tasks import annotate, valid_text
+from playshelf.llm.urls import judge_urls
+from playshelf.sources.constants import constant_rows
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 # Spark hides the values of settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.playshelf.pseudonyms.secret"
 
@@ -51,6 +64,13 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's doc_id, the counts behind the base rules, base_failed, kept and distance."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's doc_id, text with pseudonyms, n_pseudonyms and their places."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -63,6 +83,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's page_id, url, main text and n_chars."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's doc_id, text without repeated passages, n_removed_chars and their places."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_spans(docs)
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's doc_id, n_shingles, component_id and kept, at a similarity of 0.85."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -94,6 +125,25 @@ def token_digests(
     return annotate(docs, digests, schema, text, slice_bytes=byte_pairs.SLICE_BYTES).drop("text")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's page_id, host, path, and the rule and verdict that `URL_RULES` give it."""
+    rules = constant_rows(spark, URL_RULES, host="string", path="string", verdict="string")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages and read them back.
+
+    Returns each record's page_id, payload_bytes, payload_digest, record_type and refers_to.
+    """
+    packages = archives.write_packages(read_corpus_table(spark, data_dir, "pages"), output_dir)
+    records = archives.read_records(archives.read_indexes(packages), with_payloads=False)
+    return archives.resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's doc_id, held_out, lang_pred, score, bits_per_byte and kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
