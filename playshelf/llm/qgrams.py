@@ -71,6 +71,7 @@ class PassageIndex:
         self._needed = self._lengths + 1 - (self._budgets + 1) * self._q
         # A band is two neighbouring lanes, each of more diagonals than there can be edits.
         self._lane_bits = self._most_edits.bit_length()
+        self._aligned_diagonals = (2 << self._lane_bits) + 2 * self._most_edits
 
         self._codes = code_points("".join(passages))
         self._starts = offsets_of(self._lengths)[:-1]
@@ -86,7 +87,8 @@ class PassageIndex:
 
     def search(self, texts: list[str]) -> np.ndarray:
         """Rows of text, passage, start, end and edits: the best occurrence in each band."""
-        folded = FoldedTexts(texts, wall=self._most_edits + 1)
+        # Walls this thick keep a band from holding occurrences in two texts.
+        folded = FoldedTexts(texts, wall=self._aligned_diagonals)
         found = [np.empty((4, 0), np.int64)]
         bands = self._bands(folded.codes, 0, len(folded.codes))
         while some := list(itertools.islice(bands, ALIGNMENTS_AT_ONCE)):
@@ -134,7 +136,7 @@ class PassageIndex:
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align whole passages inside their bands, widened by the budget, all bands at once."""
         lengths, lowest = self._lengths[passages], diagonals - self._most_edits
-        band = np.arange((2 << self._lane_bits) + 2 * self._most_edits)
+        band = np.arange(self._aligned_diagonals)
         places = np.arange(self._longest + len(band))
         positions = lowest[:, None] + places
         text = np.where(positions < 0, _WALL, codes.take(positions, mode="clip"))
