@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.llm import warc
-from playshelf.llm.joins import spread_join
 from playshelf.llm.tasks import map_rows, valid_text
 from playshelf.llm.zip_directory import STORED, ZipPackage, inflate
+from playshelf.operators.spread import spread_join
 from playshelf.sources.folder import Folder
 from playshelf.sources.scratch import materialize, output_folder
 

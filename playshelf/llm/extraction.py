@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from playshelf.llm import wrappers
 from playshelf.llm.articles import article_text
-from playshelf.llm.joins import spread_join
 from playshelf.llm.tasks import annotate, map_rows, valid_text
 from playshelf.llm.urls import url_host
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 PARTS_PER_HOST = 256

@@ -1,47 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Join findings back to their documents, also where ids repeat or are missing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.lookups import broadcast_if_small
-
-# A key with more rows than this is dealt out over several tasks.
-ROWS_PER_SALT = 1_000
-
-# Bounds the broadcast list of salted keys. Any further key holds under 1/10,000 of the rows.
-MAX_SALTED_KEYS = 10_000
-
-
-def spread_join(
-    rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` to a written table that has few rows per key and counts theirs in `n_rows`.
-
-    A small table is broadcast. Otherwise the rows of each frequent key are dealt out by their
-    `spread_by` columns, and the key's entries are repeated for each share.
-    """
-    small = broadcast_if_small(per_key)
-    if small is not per_key:
-        return rows.join(small, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.least(F.ceil(F.max("n_rows") / ROWS_PER_SALT), F.lit(4 * partitions))
-    frequent = F.broadcast(
-        per_key.where(F.col("n_rows") > ROWS_PER_SALT)
-        .groupBy(*keys)
-        .agg(F.max("n_rows").alias("_rows"), shares.alias("_salts"))
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .drop("_rows")
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(frequent, keys, "left").withColumn(
-        "_salts", F.pmod(F.xxhash64(*spread_by), salts)
-    )
-    repeated = per_key.join(frequent, keys, "left").withColumn(
-        "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.join(repeated, [*keys, "_salts"], how).drop("_salts")
-
 
 def variant(text: Column | str) -> Column:
     """Tells apart the texts of rows that share a doc_id or have none."""

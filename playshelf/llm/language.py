@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.llm.joins import spread_join
 from playshelf.llm.ragged import Ragged, byte_grams, factorize, ranges, row_sums
 from playshelf.llm.tasks import annotate, map_batches, slices, valid_text
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 UNDETERMINED = "und"

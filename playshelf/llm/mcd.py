@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.joins import spread_join
 from playshelf.llm.tasks import map_rows
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 # The ridge: no coordinate is taken to have a standard deviation under this many units.

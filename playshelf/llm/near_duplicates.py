@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.llm import minhash
-from playshelf.llm.joins import spread_join, variant
+from playshelf.llm.joins import variant
 from playshelf.llm.ragged import Ragged
 from playshelf.llm.tasks import annotate, valid_text
 from playshelf.operators.components import smallest_connected
 from playshelf.operators.lookups import broadcast_if_few, broadcast_if_small
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 # A block holds about this many documents, or fewer if they have more shingles than this in all.

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.joins import spread_join
 from playshelf.llm.mcd import LEAST_SPREAD, chi_square_quantile, fit_mcd, squared_distance
 from playshelf.llm.text_statistics import COUNTS, with_text_statistics
 from playshelf.operators.lookups import broadcast_if_few
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 # Each statistic, transformed to be roughly normal, and the least standard deviation that it is

@@ -35,10 +35,10 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     - n_repeat_words: words inside a window of three that occurs more than once.
     """
     schema = ", ".join(f"{name} long" for name in COUNTS)
-    return annotate(docs, _counts, schema, valid_text("text"))
+    return annotate(docs, count_texts, schema, valid_text("text"))
 
 
-def _counts(texts: pa.Array) -> list[np.ndarray]:
+def count_texts(texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts)
     data = words.texts.values
     lines = _line_hashes(words)
