@@ -8,6 +8,7 @@ Tasks reach packages through PyArrow's file systems: shared mounts, HDFS, S3 and
 import itertools
 import json
 import math
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -171,7 +172,7 @@ def _index_entries(package: ZipPackage) -> Iterator[tuple]:
     indexes = [
         member
         for name, member in package.members.items()
-        if name.startswith(warc.INDEX_FOLDER) and name.removesuffix(".gz").endswith((".cdx", ".cdxj"))
+        if re.fullmatch(rf"{warc.INDEX_FOLDER}.*\.cdxj?(\.gz)?", name)
     ]
     if not indexes:
         raise ValueError("it has no index")
@@ -185,7 +186,7 @@ def _index_entries(package: ZipPackage) -> Iterator[tuple]:
             archive = package.members[warc.ARCHIVE_FOLDER + about["filename"]]
             offset, length = int(about["offset"]), int(about["length"])
             if archive.method != STORED or not 0 <= offset <= archive.stored_bytes - length:
-                raise ValueError(f"{archive.name} does not store bytes {offset}+{length} as they are")
+                raise ValueError(f"{archive.name} is compressed or lacks bytes {offset}+{length}")
             if archive not in starts:
                 starts[archive] = package.data_offset(archive)
             yield *map(about.get, ("url", "mime", "digest")), starts[archive] + offset, length
@@ -200,7 +201,7 @@ def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
 
 
 def _fetch(file: pa.NativeFile, places: Iterable[tuple[int, int]]) -> Iterator[tuple[int, bytes]]:
-    """The bytes at each of the ascending (offset, length), with one request per run of neighbours."""
+    """The bytes at each ascending (offset, length), with one request per run of neighbours."""
     for _, stretch in itertools.groupby(places, lambda place: place[0] // STRETCH_BYTES):
         runs = []
         for offset, length in stretch:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.joins import same_document, variant
+from playshelf.llm.joins import identified_texts, same_document
 from playshelf.llm.qgrams import PassageIndex, fold
 from playshelf.llm.tasks import annotate, map_batches, slices, valid_text
 from playshelf.operators.lookups import broadcast_if_small
@@ -71,7 +71,7 @@ def find_quotations(
     ).select("item_id", F.explode("passages").alias("passage"))
     passages = materialize(passages.distinct(), "benchmark-passages")
     blocks = max(1, math.ceil(passages.count() * matching.passage_chars / BLOCK_CHARS))
-    texts = docs.select(F.col("doc_id").cast("long"), variant("text"), valid_text("text").alias("text"))
+    texts = identified_texts(docs)
     block_of = F.pmod(F.xxhash64("passage"), F.lit(blocks))
     found = [
         _search_block(texts, passages.where(block_of == block), matching.error_rate)
@@ -81,7 +81,7 @@ def find_quotations(
         reduce(DataFrame.union, found)
         .join(broadcast_if_small(passages), "passage")
         .groupBy("doc_id", "variant", "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "min(edits) AS edits"]))
     )
 
 
@@ -114,7 +114,7 @@ def drop_contaminated(
 def _search_block(texts: DataFrame, passages: DataFrame, error_rate: float) -> DataFrame:
     """Write the occurrences of one block's passages, and let go of its index."""
     spark = texts.sparkSession
-    schema = "doc_id long, variant int, passage string, start int, end int, edits int"
+    schema = "doc_id long, variant long, passage string, start int, end int, edits int"
     wanted = [row.passage for row in passages.select("passage").distinct().collect()]
     if not wanted:
         return spark.createDataFrame([], schema)
@@ -122,7 +122,7 @@ def _search_block(texts: DataFrame, passages: DataFrame, error_rate: float) -> D
 
     def occurrences(batches: Iterator[pa.RecordBatch]):
         names, index = shared.value
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
+        for part in (each[rows] for each in batches for rows in slices(each["text"], SLICE_BYTES)):
             rows, found, *places = index.search(part["text"].fill_null("").to_pylist()).T
             yield part["doc_id"].take(rows), part["variant"].take(rows), names.take(found), *places
 

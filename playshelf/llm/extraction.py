@@ -43,7 +43,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     partial = map_rows(rows.where("host != ''"), _fold_equal_shapes, _PARTIAL)
     for parts in (PARTS_PER_HOST, 1):
         ordered = (
-            partial.select("host", F.pmod("shape", F.lit(parts)).alias("part"), *partial.columns[1:])
+            partial.selectExpr("host", f"shape % {parts} AS part", "shape", "n_rows", "wrapper")
             .repartition("host", "part")
             .sortWithinPartitions("host", "part", "shape")
         )
@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and comments. Its blocks are trimmed, with single spaces, and joined by blank lines.
-    `host_wrappers`, from an earlier `infer_wrappers`, saves the first of two passes. Null html gives
+    `host_wrappers` from an earlier `infer_wrappers` saves the first of two passes. Null html gives
     an empty text. A page whose host is unknown or missing is read through its own wrapper. Repeated
     rows get equal results. Other columns are ignored.
     """

@@ -3,13 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.llm.tasks import valid_text
+
 
 def variant(text: Column | str) -> Column:
     """Tells apart the texts of rows that share a doc_id or have none."""
-    return F.hash(text).alias("variant")
+    return F.xxhash64(text).alias("variant")
+
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """What a task needs to report findings: doc_id, variant and text."""
+    text = valid_text("text").alias("text")
+    return docs.select(F.col("doc_id").cast("long"), variant("text"), text)
 
 
 def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     """The condition that joins documents to findings keyed by doc_id and `variant`."""
     same_id = docs["doc_id"].eqNullSafe(findings["doc_id"])
-    return same_id & (F.hash(docs["text"]) == findings["variant"])
+    return same_id & (variant(docs["text"]) == findings["variant"])

@@ -70,7 +70,8 @@ def fit_mcd(points: DataFrame, coordinates: list[str], support: float, min_rows:
             taken = ((support * counts.sum() - counts.cumsum()) / counts + 1).clip(0, 1)
             mean, covariance = _mean_and_covariance(taken @ moments, size)
             *estimate, log_det = _describe(mean, inflation * covariance)
-            yield scope, start, int(counts.sum()), previous - log_det < TOLERANCE, *estimate, log_det
+            has_settled = previous - log_det < TOLERANCE
+            yield scope, start, int(counts.sum()), has_settled, *estimate, log_det
 
     def reweight(groups: Iterator[tuple]):
         inflation = _consistency(REWEIGHTING_QUANTILE, size)

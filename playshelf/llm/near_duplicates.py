@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.llm import minhash
-from playshelf.llm.joins import variant
+from playshelf.llm.joins import same_document, variant
 from playshelf.llm.ragged import Ragged
 from playshelf.llm.tasks import annotate, valid_text
 from playshelf.operators.components import smallest_connected
@@ -64,124 +64,129 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     component_id is the smallest doc_id that links lead to, and that document is kept. A text with
     fewer words than a shingle has one shingle. A null or blank text has none and is linked with
-    nothing. Nor is a row without an id, which has no component and is kept. Repeated rows get equal
-    results. Different texts under one id are judged each by itself, but groups are named by ids,
-    so theirs may fall together. Other columns are ignored.
+    nothing. Only texts make links, never ids: rows that share an id, or have none, are told apart
+    by `variant`, which also breaks ties, and a null id ranks last. Repeated rows get equal results.
+    Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(_sketch(docs, similarity), "signatures")
-    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    copies = materialize(_shared_keys(sketches.where(linkable), _DIGEST), "equal-sets")
-    folded = spread_join(sketches, copies, _DIGEST, ["doc_id"], "left")
-    representatives = folded.where(linkable & (F.coalesce("leader", "doc_id") == F.col("doc_id")))
+    copies = materialize(_shared_keys(sketches.where("n_shingles > 0"), _DIGEST), "equal-sets")
+    folded = spread_join(sketches, copies, _DIGEST, ["node"], "left")
+    representatives = folded.where("n_shingles > 0 AND node = coalesce(leader, node)")
     cells = materialize(hamming_cells(representatives), "cells")
-    roots = _link(docs, cells, similarity)
+    candidates = materialize(_candidates(docs, sketches, cells, similarity), "candidate-sets")
+    roots = _link(cells, candidates, similarity)
 
     copies = copies.join(roots.toDF("leader", "root"), "leader", "left")
     copies = copies.select(*_DIGEST, "n_rows", F.coalesce("root", "leader").alias("copied"))
-    component = F.when(linkable, F.coalesce("copied", "root", "doc_id")).otherwise(F.col("doc_id"))
-    own = sketches.drop("signature").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    return spread_join(own, materialize(copies, "copy-groups"), _DIGEST, ["doc_id"], "left").select(
-        "doc_id",
-        "variant",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    own = sketches.drop("signature").join(roots.toDF("node", "root"), "node", "left")
+    grouped = spread_join(own, materialize(copies, "copy-groups"), _DIGEST, ["node"], "left")
+    return _name_groups(grouped.withColumn("group", F.coalesce("copied", "root", "node")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns; see `near_duplicate_groups`.
 
-    Of several rows with the kept id and the same text, one stays. Rows without an id all stay.
+    Of several rows with the same id and text, one stays.
     """
-    verdicts = (
-        near_duplicate_groups(docs, similarity)
-        .where("doc_id IS NOT NULL")
-        .groupBy("doc_id", "variant", "kept")
-        .count()
-        .where("NOT kept OR count > 1")
-    )
-    verdicts = materialize(verdicts, "surplus-documents")
-    surplus, repeated = broadcast_if_few(verdicts), broadcast_if_few(verdicts.where("kept"))
+    verdicts = near_duplicate_groups(docs, similarity).groupBy("doc_id", "variant", "kept").count()
+    verdicts = materialize(verdicts.where("NOT kept OR count > 1"), "surplus-documents")
 
     def among(some: DataFrame, how: str) -> DataFrame:
-        same = (docs["doc_id"] == some["doc_id"]) & (variant(docs["text"]) == some["variant"])
-        return docs.join(some, same, how)
+        some = broadcast_if_few(some)
+        return docs.join(some, same_document(docs, some), how)
 
+    single, repeated = among(verdicts, "anti"), verdicts.where("kept")
     if repeated.isEmpty():
-        return among(surplus, "anti")
-    return among(surplus, "anti").union(among(repeated, "semi").dropDuplicates(["doc_id", "text"]))
+        return single
+    return single.union(among(repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def hamming_cells(signed: DataFrame) -> DataFrame:
-    """Rows of leader and doc_id. Any two signatures with a nearly equal chunk share a leader.
+    """Rows of leader and node. Any two signatures with a nearly equal chunk share a leader.
 
     One half of such a chunk has no error at all. So the halves are matched first, and the places
     of the error in the other half are enumerated only for those that some other document has too.
     """
-    halves = signed.select("doc_id", "signature", F.posexplode("signature").alias("at", "half"))
+    halves = signed.select("node", "signature", F.posexplode("signature").alias("at", "half"))
     halves = halves.select(
-        "doc_id", F.xxhash64("at", "half").alias("key"), F.expr("signature[at ^ 1]").alias("other")
+        "node", F.xxhash64("at", "half").alias("key"), F.expr("signature[at ^ 1]").alias("other")
     )
     symbol = F.lit(2**minhash.SYMBOL_BITS - 1).cast("long")
     with_one_error = [
         F.xxhash64("key", F.lit(shift), F.col("other").bitwiseOR(F.shiftleft(symbol, shift)))
         for shift in range(0, 64, minhash.SYMBOL_BITS)
     ]
-    keys = _with_leaders(halves).select("doc_id", F.explode(F.array(*with_one_error)).alias("key"))
+    keys = _with_leaders(halves).select("node", F.explode(F.array(*with_one_error)).alias("key"))
     keys = materialize(keys, "chunk-keys")
-    return _with_leaders(keys).select("leader", "doc_id").distinct()
+    return _with_leaders(keys).select("leader", "node").distinct()
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's signature, and a number as `node`, which is fixed once the table is written."""
+
     def sketch(texts: pa.Array):
         sets = minhash.shingle_sets(texts, similarity.shingle_words)
         signatures = minhash.signatures(sets, similarity.chunks)
         return sets.lengths, *minhash.set_digests(sets), signatures.to_lists()
 
     schema = "n_shingles long, digest_high long, digest_low long, signature array<long>"
-    rows = docs.select("*", variant("text"))
-    return annotate(rows, sketch, schema, valid_text("text")).drop("text")
+    rows = annotate(docs.select("*", variant("text")), sketch, schema, valid_text("text"))
+    return rows.drop("text").withColumn("node", F.monotonically_increasing_id())
+
+
+def _name_groups(rows: DataFrame) -> DataFrame:
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "variant")
+    firsts = rows.groupBy("group").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
+    firsts = materialize(firsts.where("n_rows > 1"), "group-names")
+    first = F.coalesce("first", rank)
+    return spread_join(rows, firsts, ["group"], ["node"], "left").select(
+        "doc_id",
+        "variant",
+        "n_shingles",
+        first["doc_id"].alias("component_id"),
+        (first == rank).alias("kept"),
+    )
 
 
 def _shared_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that several documents hold, each with the smallest of them as its leader."""
-    holders = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    holders = F.min("node").alias("leader"), F.max("node").alias("last")
     counted = rows.groupBy(*keys).agg(*holders, F.count("*").alias("n_rows"))
     return counted.where("leader != last").drop("last")
 
 
 def _with_leaders(rows: DataFrame) -> DataFrame:
     shared = materialize(_shared_keys(rows, ["key"]), "shared-keys")
-    return spread_join(rows, shared, ["key"], ["doc_id"])
+    return spread_join(rows, shared, ["key"], ["node"])
 
 
-def _link(docs: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """The id and root of each representative that is linked with a smaller one."""
-    candidates = materialize(_candidates(docs, cells, similarity), "candidate-sets")
-    members = cells.join(candidates.groupBy("doc_id").agg(F.sum("load").alias("load")), "doc_id")
+def _link(cells: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The node and root of each representative that is linked with a smaller one."""
+    members = cells.join(candidates.select("node", "load"), "node")
     sizes = members.groupBy("leader").agg(F.count("*").alias("n_rows"), F.sum("load").alias("all"))
     crowded = materialize(sizes.where("all > 1"), "crowded-cells")
     block = _block_among(F.coalesce(F.ceil("all"), F.lit(1)))
-    blocks = spread_join(cells, crowded, ["leader"], ["doc_id"], "left").withColumns(
-        {"group": F.col("doc_id"), "block": block, "partner": block}
+    blocks = spread_join(cells, crowded, ["leader"], ["node"], "left").withColumns(
+        {"group": F.col("node"), "block": block, "partner": block}
     )
     roots = smallest_connected(_confirm(blocks, candidates, similarity))
     if crowded.isEmpty():
         return roots
-    members = spread_join(members, crowded, ["leader"], ["doc_id"]).select(*members.columns)
+    members = spread_join(members, crowded, ["leader"], ["node"]).select(*members.columns)
     members = materialize(members, "crowded-members")
     members = (
-        members.join(_not_too_original(members, candidates, similarity), "doc_id", "semi")
-        .join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        .select("leader", "doc_id", "load", F.coalesce("root", "doc_id").alias("group"))
+        members.join(_not_too_original(members, candidates, similarity), "node", "semi")
+        .join(roots.toDF("node", "root"), "node", "left")
+        .select("leader", "node", "load", F.coalesce("root", "node").alias("group"))
     )
     across = _confirm(_block_pairs(materialize(members, "open-members")), candidates, similarity)
     return smallest_connected(roots.union(across))
 
 
-def _candidates(docs: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(
+    docs: DataFrame, sketches: DataFrame, cells: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The full sets of the cells' members, and the share of a block that each takes as its load."""
 
     def describe(texts: pa.Array):
@@ -189,11 +194,14 @@ def _candidates(docs: DataFrame, cells: DataFrame, similarity: Similarity) -> Da
         shingles = Ragged(sets.values.view(np.int64), sets.offsets)
         return shingles.to_lists(), minhash.signatures(sets, similarity.chunks).to_lists()
 
-    ids = broadcast_if_few(materialize(cells.select("doc_id").distinct(), "candidates"))
-    texts = docs.join(ids, "doc_id", "semi").distinct()
+    members = sketches.select("node", "doc_id", "variant").join(cells, "node", "semi")
+    members = broadcast_if_small(materialize(members, "candidates"))
+    texts = docs.join(members, same_document(docs, members)).select("node", "text")
     schema = "shingles array<long>, signature array<long>"
-    load = F.greatest(F.size("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    return annotate(texts, describe, schema, valid_text("text")).drop("text").withColumn("load", load)
+    size = F.size("shingles")
+    load = F.greatest(size / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+    described = annotate(texts, describe, schema, valid_text("text")).drop("text")
+    return described.withColumns({"size": size, "load": load})
 
 
 def _not_too_original(
@@ -203,18 +211,18 @@ def _not_too_original(
 
     This empties the large cells of documents that share only a passage.
     """
-    shingles = candidates.join(broadcast_if_small(members), "doc_id", "semi").select(
-        "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    # Several texts under one id are let through together.
-    sizes = candidates.groupBy("doc_id").agg(
-        F.max(F.size("shingles")).cast("long").alias("size"), F.count("*").alias("texts")
+    crowd = candidates.join(broadcast_if_few(members), "node", "semi")
+    unique = (
+        crowd.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
     )
-    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    shared = F.col("size") - F.coalesce("count", F.lit(0))
     enough = shared >= F.floor(F.col("size") * similarity.threshold)
-    return sizes.join(own, "doc_id", "left").where(enough | (F.col("texts") > 1))
+    return crowd.select("node", "size").join(unique, "node", "left").where(enough)
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -235,7 +243,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     block = F.when(is_main, loose + _block_among(main)).otherwise(_block_among(loose))
     partners = F.when(is_main, loose).otherwise(loose + main)
     return (
-        spread_join(members, materialize(plans, "open-cells"), ["leader"], ["doc_id"])
+        spread_join(members, materialize(plans, "open-cells"), ["leader"], ["node"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
@@ -243,7 +251,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 def _block_among(blocks: Column) -> Column:
     """Each cell is cut in its own way, so that the blocks of one join up those of another."""
-    return F.pmod(F.xxhash64("leader", "doc_id"), blocks)
+    return F.pmod(F.xxhash64("leader", "node"), blocks)
 
 
 def _confirm(blocks: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -260,9 +268,9 @@ def _confirm(blocks: DataFrame, candidates: DataFrame, similarity: Similarity) -
         return pa.table({"id": groups, "root": merged}).filter(merged != groups)
 
     return (
-        blocks.select("leader", "doc_id", "group", "block", "partner")
+        blocks.select("leader", "node", "group", "block", "partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .join(candidates.drop("load"), "doc_id")
+        .join(candidates.drop("load"), "node")
         .groupBy("leader", "low", "high")
         .applyInArrow(spanning_forest, "id long, root long")
     )

@@ -186,7 +186,8 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
         texts = pc.replace_with_mask(texts, suspect, pa.array(new_texts, texts.type))
         return texts, [len(found) for found in spans], spans
 
-    schema = "text string, n_pseudonyms long, pseudonyms array<struct<kind:string,start:int,end:int>>"
+    places = "array<struct<kind: string, start: int, end: int>>"
+    schema = f"text string, n_pseudonyms long, pseudonyms {places}"
     return annotate(docs, rewrite, schema, valid_text("text"))
 
 

@@ -52,7 +52,7 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> byte_pairs.Tokenizer:
-    """The multilingual vocabulary in `folder`, by default the local one that TOKENIZER_DIR names."""
+    """The multilingual vocabulary in `folder`, by default in the local folder TOKENIZER_DIR."""
     if not folder and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
     folder = folder or f"file://{Path(os.environ['TOKENIZER_DIR']).absolute()}"
@@ -97,7 +97,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's doc_id, n_shingles, component_id and kept, at a similarity of 0.85."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicate_groups(docs, Similarity(threshold=0.85)).drop("variant")
+    groups = near_duplicate_groups(docs, Similarity(threshold=0.85))
+    return groups.drop("variant").withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def token_digests(

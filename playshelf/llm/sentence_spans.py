@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.llm.joins import same_document, variant
+from playshelf.llm.joins import identified_texts, same_document
 from playshelf.llm.ragged import Ragged, hash_rows, ranges
 from playshelf.llm.tasks import annotate, map_batches, slices, valid_text
 from playshelf.llm.words import Words
@@ -26,7 +26,7 @@ RUNS_AT_ONCE = 500_000
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 _RUN_COLUMNS = ["high", "low", "doc_id", "variant", "start", "end"]
-_RUNS = "high long, low long, doc_id long, variant int, start int, end int, repeat int"
+_RUNS = "high long, low long, doc_id long, variant long, start int, end int, repeat int"
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,7 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     they are, and a text may become empty. Other columns stay, unless they have the name of a new
     one.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), variant("text"), valid_text("text").alias("text"))
-    runs = map_batches(texts, lambda batches: _runs(batches, spans), _RUNS)
+    runs = map_batches(identified_texts(docs), lambda batches: _runs(batches, spans), _RUNS)
     # A run that its own task knows to be a repeat needs to meet no other, which spreads hot runs.
     meeting = Window.partitionBy("high", "low", "repeat").orderBy(
         F.asc_nulls_last("doc_id"), "variant", "start"
@@ -68,9 +67,10 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
         runs.withColumn("place", F.rank().over(meeting))
         .where("repeat > 0 OR place > 1")
         .groupBy("doc_id", "variant")
-        .agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("cuts"))
+        .agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end) AS cuts"))
     )
-    cuts = broadcast_if_small(materialize(annotate(cuts, _unite, "cuts array<int>", F.col("cuts")), "cuts"))
+    cuts = annotate(cuts, _unite, "cuts array<int>", F.col("cuts"))
+    cuts = broadcast_if_small(materialize(cuts, "cuts"))
     docs = docs.drop("removed")
     joined = docs.join(cuts, same_document(docs, cuts), "left")
     schema = "text string, n_removed_chars long, removed array<struct<start:int,end:int>>"
@@ -152,7 +152,8 @@ def _number_repeats(runs: pa.RecordBatch) -> list:
 
     ids = runs["doc_id"]
     is_first = changes(runs["high"], runs["low"])
-    is_distinct = is_first | changes(ids.is_null(), ids.fill_null(0), runs["variant"], runs["start"])
+    place = ids.is_null(), ids.fill_null(0), runs["variant"], runs["start"]
+    is_distinct = is_first | changes(*place)
     repeat = np.where(is_first, 0, np.arange(len(runs)))
     return [*runs.filter(is_distinct).columns, repeat[is_distinct]]
 

@@ -31,7 +31,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """Add the host, path, deciding rule and verdict of each `url` by `rules` (host, path, verdict).
 
     A rule fits its host and all subdomains if the URL's path starts with its own; a null or empty
-    path fits all. The longest rule wins, then that with the longer host. Of equal rules, block wins.
+    path fits all. The longest rule wins, then that with the longer host, then one that blocks.
     A rule without a host or verdict is ignored, and any other verdict is an error. Where no rule
     fits, as for a null URL or one without `://`, the rule is null and the verdict is `default`.
     Each row is judged alone. Other columns stay, unless they have the name of a new one.
@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "verdict",
     ).where("host != '' AND verdict IS NOT NULL")
     labels = F.size(F.split("host", "[.]"))
-    most_labels, unknown = rules.agg(F.max(labels), F.max(~F.col("verdict").isin(*VERDICTS))).first()
+    is_unknown = ~F.col("verdict").isin(*VERDICTS)
+    most_labels, unknown = rules.agg(F.max(labels), F.max(is_unknown)).first()
     if unknown or default not in VERDICTS:
         raise ValueError(f"a verdict must be one of {VERDICTS}")
 
@@ -60,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         listed -> transform(listed.lengths, n -> concat(listed.host, '#', left(path, n)))))"""
     longest = """array_max(transform(
         transform(rule, entry -> from_json(entry, 'host string, path string, verdict string')),
-        r -> struct(length(r.host || r.path), length(r.host), r.host || r.path AS text, r.verdict)))"""
+        r -> struct(length(r.host || r.path), length(r.host), r.host || r.path AS text, r.verdict)
+    ))"""
 
     url = valid_text("url")
     rows = pages.drop("host", "path", "rule", "verdict")

@@ -75,7 +75,8 @@ def make_entry(
     else:
         block += payload
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    known = {name: value for name, value in fields.items() if value is not None}
+    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in known.items())]
     record = "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
     mime = "warc/revisit" if original else "text/html"
     return Entry(target, mime, f"sha1:{digest}", zlib.compress(record, 1, GZIP))
@@ -131,4 +132,5 @@ def _sort_key(url: str) -> str:
 
 
 def _resource(path: str, sha256: str, size: int) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{sha256}", "bytes": size}
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "hash": f"sha256:{sha256}", "bytes": size}

@@ -55,7 +55,8 @@ class ZipPackage:
         start = self.data_offset(member)
         end = start + member.stored_bytes
         stored = (
-            self._file.read_at(min(READ_BYTES, end - at), at) for at in range(start, end, READ_BYTES)
+            self._file.read_at(min(READ_BYTES, end - offset), offset)
+            for offset in range(start, end, READ_BYTES)
         )
         crc = 0
         for chunk in inflate(stored, -zlib.MAX_WBITS) if member.method == DEFLATED else stored:
@@ -102,7 +103,8 @@ def _entries(directory: bytes, count: int) -> Iterator[Member]:
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
-        _, stored, offset = _widen([size, stored, offset], directory[extra_at : extra_at + lengths[1]])
+        extra = directory[extra_at : extra_at + lengths[1]]
+        _, stored, offset = _widen([size, stored, offset], extra)
         yield Member(name, method, crc, stored, offset)
         at = name_at + sum(lengths)
 
