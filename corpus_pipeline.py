@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 on five-word shingles, keep the smallest doc_id.
 
-    A repeated row stays once. Rows without words or without an id are linked with nothing.
+    A repeated row stays once. Rows without words are linked with nothing; a null id ranks last.
     """
     return drop_near_duplicates(docs)
 
