@@ -5,11 +5,12 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from playshelf.jobs import JOBS
+from playshelf.plans.games import TODAY_VARIABLE
 from playshelf.session import create_session
 from playshelf.sources.scratch import scratch_scope
 
@@ -76,8 +77,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.name == "output_dir":
         return {"required": True, "help": "the folder in which the job keeps its tables"}
     if parameter.name == "today":
-        today = datetime.now(UTC).date()
-        return {"type": date.fromisoformat, "default": today, "help": "default: the UTC date"}
+        return {"type": date.fromisoformat, "help": f"default: {TODAY_VARIABLE}, else the UTC date"}
     kind = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
     option = {"type": kind, "default": parameter.default, "help": "default: %(default)r"}
     if typing.get_origin(parameter.annotation) is Sequence:

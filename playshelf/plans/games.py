@@ -1,6 +1,7 @@
 """What the jobs mean by a game, by its genres and platforms, and by rated or upcoming."""
 
-from datetime import date
+import os
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from playshelf.functions.json_text import id_array
 from playshelf.operators.latest import latest_per_key
 from playshelf.operators.lookups import broadcast_if_small, translate_array
 
-# "Today" for callers that name no date. It is fixed so that a rerun gives the same rows.
-REPORT_DATE = date(2025, 4, 14)
+# Pins "today", as an ISO date, for every job of a process that works on an earlier day's data.
+TODAY_VARIABLE = "PLAYSHELF_TODAY"
 
 LOWEST_RATING, HIGHEST_RATING = 0, 100
 
@@ -19,6 +20,12 @@ LOWEST_RATING, HIGHEST_RATING = 0, 100
 RELEASED = 0
 
 
+def report_date(today: date | None = None) -> date:
+    """The date that the caller names, else the pinned one, else the present day in UTC."""
+    pinned = os.environ.get(TODAY_VARIABLE)
+    return today or (date.fromisoformat(pinned) if pinned else datetime.now(UTC).date())
+
+
 def current_games(games: DataFrame, *columns: str) -> DataFrame:
     """Each id once, with the given columns of its most recently updated version."""
     needed = dict.fromkeys(["id", "updated_at", *columns])

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import load_timestamp
-from playshelf.plans.games import REPORT_DATE
+from playshelf.plans.games import report_date
 from playshelf.schemas import RESOURCES
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.inputs import read_table
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, max_age_days: int = 1
+    spark: SparkSession, data_dir: str, today: date | None = None, max_age_days: int = 1
 ) -> DataFrame:
     """Tell when each of the eight tables was last loaded, and whether that is too long ago."""
     tables = {name: read_table(spark, data_dir, name) for name in RESOURCES}
-    return measure_freshness(tables, today, max_age_days)
+    return measure_freshness(tables, report_date(today), max_age_days)
 
 
 def measure_freshness(tables: Mapping[str, DataFrame], today: date, max_age_days: int) -> DataFrame:

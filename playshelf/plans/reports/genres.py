@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from playshelf.metrics import VISITS
 from playshelf.operators.ranking import median_and_sums, top_per_group
 from playshelf.plans.games import (
-    REPORT_DATE,
     current_games,
     explode_known,
     is_rated,
     is_upcoming,
+    report_date,
     valid_rating,
     with_known_ids,
 )
@@ -24,10 +24,10 @@ from playshelf.sources.inputs import read_tables
 PRIOR_VOTES = 10
 
 
-def genre_summary(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def genre_summary(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Summarise each genre's size, ratings, upcoming games and site visits."""
     tables = read_tables(spark, data_dir, "games", "genres", "popularity_primitives")
-    return summarize_genres(*tables, today)
+    return summarize_genres(*tables, report_date(today))
 
 
 def summarize_genres(

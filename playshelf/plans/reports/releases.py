@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from playshelf.functions.dates import utc_date
 from playshelf.metrics import WANT_TO_PLAY, WISHLISTS
 from playshelf.operators.ranking import with_position, with_rank
-from playshelf.plans.games import REPORT_DATE, current_games, explode_known, is_upcoming, status_id
+from playshelf.plans.games import current_games, explode_known, is_upcoming, report_date, status_id
 from playshelf.plans.scores import with_scores
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.inputs import read_tables
 from playshelf.sources.scratch import materialize
 
 
-def type_status_rollup(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def type_status_rollup(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Break the catalogue down by game type and release status, with subtotals."""
     tables = read_tables(spark, data_dir, "games", "game_types", "game_statuses")
-    return roll_up_types(*tables, today)
+    return roll_up_types(*tables, report_date(today))
 
 
 def roll_up_types(
@@ -55,9 +55,9 @@ def roll_up_types(
     )
 
 
-def release_calendar(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def release_calendar(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Build the calendar of coming releases per platform and month, with its most awaited game."""
-    return coming_months(*read_tables(spark, data_dir, "games", "platforms"), today)
+    return coming_months(*read_tables(spark, data_dir, "games", "platforms"), report_date(today))
 
 
 def coming_months(games: DataFrame, platforms: DataFrame, today: date) -> DataFrame:
@@ -83,10 +83,11 @@ def coming_months(games: DataFrame, platforms: DataFrame, today: date) -> DataFr
 
 
 def most_anticipated_games(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date | None = None
 ) -> DataFrame:
     """Rank all upcoming games by hypes, the want-to-play score and the wishlist score together."""
-    return rank_anticipation(*read_tables(spark, data_dir, "games", "popularity_primitives"), today)
+    tables = read_tables(spark, data_dir, "games", "popularity_primitives")
+    return rank_anticipation(*tables, report_date(today))
 
 
 def rank_anticipation(games: DataFrame, popularity: DataFrame, today: date) -> DataFrame:

@@ -11,6 +11,7 @@ from playshelf.plans.games import current_games
 from playshelf.plans.scores import metric_records, pivot_scores, score_rows
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.inputs import read_table, read_tables
+from playshelf.sources.scratch import materialize
 
 
 def store_leaderboards(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
@@ -33,7 +34,7 @@ def store_relative_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_standing(popularity: DataFrame) -> DataFrame:
     """One row per store metric and game with a positive score. Equal scores stand equal."""
-    scores = score_rows(popularity.where("value > 0"), STORE_METRICS)
+    scores = materialize(score_rows(popularity.where("value > 0"), STORE_METRICS), "scores")
     ties = scores.groupBy("popularity_type", "score").agg(
         F.count("*").alias("games"), F.sum("score").alias("scores")
     )

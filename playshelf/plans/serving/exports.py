@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.text import release_text
 from playshelf.operators.ranking import with_position
-from playshelf.plans.games import REPORT_DATE
-from playshelf.plans.serving.extract import served_games
-from playshelf.plans.serving.paging import sort_key, with_grid
+from playshelf.plans.games import report_date
+from playshelf.plans.serving.extract import dashboard_version, served_games
+from playshelf.plans.serving.paging import CARD_FACE, pages_table, sort_key, with_grid
 from playshelf.plans.serving.views import (
     POPULAR_SORTS,
     UPCOMING_SORTS,
     popular_games,
     upcoming_games,
 )
-from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -28,19 +27,22 @@ def popular_pages_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write all pages of the popular view, with one folder for each of its four orderings."""
+    origin = dashboard_version(spark, data_dir)
     pages = lay_out_pages(popular_games(served_games(spark, data_dir)), POPULAR_SORTS)
     table = pages_table(spark, output_folder(spark, output_dir), "popular")
-    return _publish(table, pages.select(*_PLACE, "rating", "rating_count"))
+    return _publish(table, pages, origin, "rating", "rating_count")
 
 
 def upcoming_pages_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Write all pages of the upcoming view, with one folder for each of its four orderings."""
+    today = report_date(today)
+    origin = dashboard_version(spark, data_dir) | {"today": today.isoformat()}
     pages = lay_out_pages(upcoming_games(served_games(spark, data_dir), today), UPCOMING_SORTS)
     shown = release_text(F.col("first_release_date")).alias("release_text")
     table = pages_table(spark, output_folder(spark, output_dir), "upcoming")
-    return _publish(table, pages.select(*_PLACE, "first_release_date", shown, "hypes"))
+    return _publish(table, pages, origin, "first_release_date", shown, "hypes")
 
 
 def lay_out_pages(games: DataFrame, sorts: Sequence[str]) -> DataFrame:
@@ -57,23 +59,16 @@ def lay_out_pages(games: DataFrame, sorts: Sequence[str]) -> DataFrame:
         sort_key(F.when(F.col("ordering") == number, F.col(column)), direction)
         for number, (column, direction) in enumerate(orderings)
     ]
-    copies = games.selectExpr(f"inline(array({listed}))", "id", *sorts)
-    end_to_end = with_position(copies, ["ordering", *keys, "id", *sorts])
+    copies = games.selectExpr(f"inline(array({listed}))", "id", *sorts, *CARD_FACE)
+    end_to_end = with_position(copies, ["ordering", *keys, "id", *sorts, *CARD_FACE])
     length = end_to_end.selectExpr(f"count(*) div {len(orderings)}").scalar()
     placed = end_to_end.withColumn("position", F.col("position") - F.col("ordering") * length)
     return with_grid(placed.drop("ordering"))
 
 
-def pages_table(spark: SparkSession, root: str, view: str) -> StoredTable:
-    """The exported pages of a view. Its partitions are named like 'rating_desc'."""
-    return StoredTable(spark, f"{root}/serving/{view}_pages", Partitioning("ordering"))
-
-
-def exported_page(pages: StoredTable, sort_by: str, direction: str, page: int) -> DataFrame:
-    """One page from a `pages_table`. Its files are sorted, so Parquet skips nearly all of them."""
-    return pages.read([f"{sort_by}_{direction}"]).where(F.col("page") == page)
-
-
-def _publish(table: StoredTable, pages: DataFrame) -> DataFrame:
-    labelled = pages.withColumn("ordering", F.concat_ws("_", "sort_by", "direction"))
-    return table.replace(labelled.sortWithinPartitions("ordering", "position"))
+def _publish(table: StoredTable, pages: DataFrame, origin: dict, *shown: Column | str) -> DataFrame:
+    """Store whole cards, from which the views can serve, and return their places and figures."""
+    ordering = F.concat_ws("_", "sort_by", "direction").alias("ordering")
+    cards = pages.select(*_PLACE, *shown, *CARD_FACE, ordering)
+    stored = table.replace(cards.sortWithinPartitions("ordering", "position"), origin)
+    return stored.drop(*CARD_FACE)

@@ -7,6 +7,7 @@ from playshelf.functions.text import update_text
 from playshelf.plans.warehouse.dashboard import game_details
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL
 from playshelf.plans.warehouse.source_tables import prepare
+from playshelf.sources.folder import Folder
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import output_folder
 from playshelf.sources.stored import StoredTable
@@ -27,9 +28,12 @@ SERVED_COLUMNS = (
 def served_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served columns of every dashboard row.
 
-    They are read from the dashboard if the folder has a published one. Otherwise they are worked
-    out from the games, since none of them needs the dashboard's joins.
+    They are read from the folder's extract if that is up to date, or else from its dashboard.
+    Without either they are worked out from the games, since none needs the dashboard's joins.
     """
+    extract = _extract_table(spark, data_dir)
+    if is_up_to_date(extract, data_dir):
+        return extract.read()
     published = DASHBOARD_MODEL.table(spark, data_dir)
     if published.exists():
         return published.read().select(*SERVED_COLUMNS)
@@ -39,8 +43,24 @@ def served_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the extract of the nine dashboard columns that the app serves from."""
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/serving/extract")
-    return table.replace(served_games(spark, data_dir))
+    origin = dashboard_version(spark, data_dir)
+    table = _extract_table(spark, output_folder(spark, output_dir))
+    return table.replace(served_games(spark, data_dir), origin)
+
+
+def dashboard_version(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The property by which a served table remembers the dashboard that it was made from."""
+    folders = DASHBOARD_MODEL.table(spark, data_dir).folders()
+    return {"dashboard": [folder.rpartition("/")[2] for folder in folders]}
+
+
+def is_up_to_date(served: StoredTable, data_dir: str) -> bool:
+    """Whether a served table exists, and nothing in `data_dir` can be newer than it."""
+    if not served.exists():
+        return False
+    if version := dashboard_version(served.spark, data_dir)["dashboard"]:
+        return served.properties().get("dashboard") == version
+    return not Folder(served.spark, data_dir).has("games.parquet")
 
 
 def headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +75,7 @@ def headline(served: DataFrame) -> DataFrame:
         F.count("id").alias("games_count"),
         F.coalesce(F.sum("rating_count"), F.lit(0)).alias("ratings_count"),
     )
+
+
+def _extract_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, f"{root}/serving/extract")

@@ -1,21 +1,24 @@
 """Pages of cards, laid out in a grid."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.operators.ranking import Order, with_position
+from playshelf.sources.partitioned import Partitioning
+from playshelf.sources.stored import StoredTable
 
 CARDS_PER_PAGE = 20
 CARDS_PER_ROW = 4
 
+# What every card shows besides the figures of its view.
+CARD_FACE = ("name", "cover_url", "site_url")
+
 # Up to this position a page is a top-k search; deeper ones would burden its one merging task.
 DEEPEST_TOP_K = 1_000
 
 
 def page_of(rows: DataFrame, order: Order, page: int) -> DataFrame:
-    """The rows of one page, with position, grid place and totals. Past the end there are none."""
-    if page < 1:
-        raise ValueError("pages count from 1")
+    """The rows of one page (from 1), with position, grid place and totals; none past the end."""
     skipped, last = (page - 1) * CARDS_PER_PAGE, page * CARDS_PER_PAGE
     if last <= DEEPEST_TOP_K:
         cards = rows.orderBy(*order).offset(skipped).limit(CARDS_PER_PAGE)
@@ -24,11 +27,18 @@ def page_of(rows: DataFrame, order: Order, page: int) -> DataFrame:
         cards = cards.withColumn("position", place + skipped)
     else:
         cards = with_position(rows, order).where(F.col("position").between(skipped + 1, last))
-    return (
-        with_grid(cards)
-        .withColumn("total_games", rows.agg(F.count("*")).scalar())
-        .withColumn("total_pages", page_total(F.col("total_games")))
-    )
+    return _with_totals(with_grid(cards), rows)
+
+
+def pages_table(spark: SparkSession, root: str, view: str) -> StoredTable:
+    """The exported pages of a view. Its partitions are named like 'rating_desc'."""
+    return StoredTable(spark, f"{root}/serving/{view}_pages", Partitioning("ordering"))
+
+
+def exported_page(pages: StoredTable, sort_by: str, direction: str, page: int) -> DataFrame:
+    """Like `page_of`, from a `pages_table`. Its files are sorted, so Parquet skips nearly all."""
+    cards = pages.read([f"{sort_by}_{direction}"])
+    return _with_totals(cards.where(F.col("page") == page), cards)
 
 
 def with_grid(cards: DataFrame) -> DataFrame:
@@ -52,3 +62,8 @@ def sort_key(column: Column, direction: str) -> Column:
     if direction not in ("asc", "desc"):
         raise ValueError(f"direction must be 'asc' or 'desc', not {direction!r}")
     return column.asc() if direction == "asc" else column.desc()
+
+
+def _with_totals(cards: DataFrame, all_cards: DataFrame) -> DataFrame:
+    counted = cards.withColumn("total_games", all_cards.agg(F.count("*")).scalar())
+    return counted.withColumn("total_pages", page_total(F.col("total_games")))

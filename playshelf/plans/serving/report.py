@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from playshelf.metrics import ALL_METRICS
 from playshelf.operators.latest import latest_per_key
 from playshelf.operators.ranking import top_per_group
-from playshelf.plans.games import REPORT_DATE, rating_band, valid_rating
+from playshelf.plans.games import rating_band, report_date, valid_rating
 from playshelf.plans.warehouse.facets import facet_links
-from playshelf.plans.warehouse.models import DASHBOARD_MODEL, current_models
-from playshelf.sources.inputs import read_tables
+from playshelf.plans.warehouse.models import define_dashboard, read_sources
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -22,8 +21,7 @@ MIN_RATINGS_FOR_CHART = 10
 
 _SCORES = [metric.column for metric in ALL_METRICS]
 
-# Of two versions of a game the report shows the greater in these columns; counts grow over time.
-_VERSION_ORDER = [
+_SHOWN = [
     "rating_count",
     "hypes",
     "rating",
@@ -35,13 +33,18 @@ _VERSION_ORDER = [
 
 
 def hosted_report_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
-    """Write the points of every chart of the hosted report as one small table."""
-    dashboard = current_models(spark, data_dir)[DASHBOARD_MODEL]
-    links = facet_links(*read_tables(spark, data_dir, "games", "genres", "platforms"))
+    """Write the points of every chart of the hosted report as one small table.
+
+    A game with several versions counts once, in that with the greatest updated_at.
+    """
+    sources = read_sources(spark, data_dir)
+    newest = latest_per_key(sources["games"], ["id"], ["updated_at"])
+    dashboard = define_dashboard(sources | {"games": newest})
+    links = facet_links(sources["games"], sources["genres"], sources["platforms"])
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/serving/report_charts")
-    return table.replace(chart_points(dashboard, links, today))
+    return table.replace(chart_points(dashboard, links, report_date(today)))
 
 
 def chart_points(
@@ -51,10 +54,9 @@ def chart_points(
 
     Rankings show the best-rated, most rated and most anticipated games and the leaders on each
     score. Breakdowns count all games by release year, rating band, type and status, and through
-    `links` by genre and platform; they have no game_id. A game with several versions counts once.
+    `links` by genre and platform; they have no game_id. `dashboard` has one row per game.
     """
-    shown = dashboard.select("id", *_VERSION_ORDER, *_SCORES)
-    games = materialize(latest_per_key(shown, ["id"], _VERSION_ORDER), "report-games")
+    games = materialize(dashboard.select("id", *_SHOWN, *_SCORES), "report-games")
     breakdowns = _breakdowns(games, links)
     return _rankings(games, today, bars).unionByName(breakdowns, allowMissingColumns=True)
 

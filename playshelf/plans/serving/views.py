@@ -1,20 +1,32 @@
-"""The app's views of popular games and upcoming releases: searched, filtered, sorted and paged."""
+"""The app's views of popular games and upcoming releases: searched, filtered, sorted and paged.
+
+A view without filters is served from its exported pages, where the folder has current ones.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.text import rating_text, release_text, title_matches
-from playshelf.plans.games import HIGHEST_RATING, LOWEST_RATING, REPORT_DATE
-from playshelf.plans.serving.extract import served_games
-from playshelf.plans.serving.paging import CARDS_PER_PAGE, page_of, page_total, sort_key
+from playshelf.plans.games import HIGHEST_RATING, LOWEST_RATING, report_date
+from playshelf.plans.serving.extract import is_up_to_date, served_games
+from playshelf.plans.serving.paging import (
+    CARD_FACE,
+    CARDS_PER_PAGE,
+    exported_page,
+    page_of,
+    page_total,
+    pages_table,
+    sort_key,
+)
+from playshelf.sources.stored import StoredTable
 
 POPULAR_SORTS = ("rating_count", "rating")
 UPCOMING_SORTS = ("hypes", "first_release_date")
 
-_CARD = ("position", "grid_row", "grid_column", "id", "name", "cover_url", "site_url")
+_CARD = ("position", "grid_row", "grid_column", "id", *CARD_FACE)
 _TOTALS = ("total_games", "total_pages")
 
 
@@ -31,7 +43,10 @@ def popular_games_view(
 ) -> DataFrame:
     """Serve a page of rated games; by default the first, with the most rated games first."""
     games = popular_games(served_games(spark, data_dir), search, min_rating, max_rating, min_count)
-    return popular_page(games, sort_by, direction, page)
+    exported = pages_table(spark, data_dir, "popular")
+    is_whole = (search, min_rating, max_rating, min_count) == ("", LOWEST_RATING, HIGHEST_RATING, 0)
+    is_exported = is_whole and is_up_to_date(exported, data_dir)
+    return popular_page(exported if is_exported else games, sort_by, direction, page)
 
 
 def top_rated_page(
@@ -66,10 +81,13 @@ def popular_games(
 
 
 def popular_page(
-    games: DataFrame, sort_by: str = "rating_count", direction: str = "desc", page: int = 1
+    games: DataFrame | StoredTable,
+    sort_by: str = "rating_count",
+    direction: str = "desc",
+    page: int = 1,
 ) -> DataFrame:
-    """One page of cards for the result of `popular_games`."""
-    cards = page_of(games, _card_order(POPULAR_SORTS, sort_by, direction), page)
+    """One page of cards for the result of `popular_games`, or from its exported pages."""
+    cards = _cards(games, POPULAR_SORTS, sort_by, direction, page)
     shown = rating_text(F.col("rating")).alias("rating_text")
     return cards.select(*_CARD, "rating", shown, "rating_count", *_TOTALS)
 
@@ -77,7 +95,7 @@ def popular_page(
 def upcoming_releases_view(
     spark: SparkSession,
     data_dir: str,
-    today: date = REPORT_DATE,
+    today: date | None = None,
     search: str = "",
     min_hypes: int = 0,
     max_hypes: int | None = None,
@@ -86,8 +104,13 @@ def upcoming_releases_view(
     page: int = 1,
 ) -> DataFrame:
     """Serve a page of games due after today; by default the first, with the most hyped first."""
-    served = served_games(spark, data_dir)
+    served, today = served_games(spark, data_dir), report_date(today)
     games = upcoming_games(served, today, search, min_hypes, max_hypes)
+    exported = pages_table(spark, data_dir, "upcoming")
+    settings = search, min_hypes, max_hypes, today.isoformat()
+    is_whole = settings == ("", 0, None, exported.properties().get("today"))
+    if is_whole and is_up_to_date(exported, data_dir):
+        games = exported
     return upcoming_page(games, hypes_limit(served, today), sort_by, direction, page)
 
 
@@ -114,14 +137,14 @@ def hypes_limit(served: DataFrame, today: date) -> DataFrame:
 
 
 def upcoming_page(
-    games: DataFrame,
+    games: DataFrame | StoredTable,
     limit: DataFrame,
     sort_by: str = "hypes",
     direction: str = "desc",
     page: int = 1,
 ) -> DataFrame:
     """One page of cards for the result of `upcoming_games`, with that of `hypes_limit`."""
-    cards = page_of(games, _card_order(UPCOMING_SORTS, sort_by, direction), page)
+    cards = _cards(games, UPCOMING_SORTS, sort_by, direction, page)
     return cards.select(
         *_CARD,
         "first_release_date",
@@ -159,9 +182,16 @@ def count_pages(
     )
 
 
-def _card_order(sorts: Sequence[str], sort_by: str, direction: str) -> list[Column | str]:
+def _cards(
+    games: DataFrame | StoredTable, sorts: Sequence[str], sort_by: str, direction: str, page: int
+) -> DataFrame:
     """Ties are broken by everything that a card shows, so pages neither repeat nor lose cards."""
     if sort_by not in sorts:
         raise ValueError(f"sort_by must be one of {sorts}, not {sort_by!r}")
+    if page < 1:
+        raise ValueError("pages count from 1")
     others = [name for name in sorts if name != sort_by]
-    return [sort_key(F.col(sort_by), direction), "id", *others, "name", "cover_url", "site_url"]
+    order = [sort_key(F.col(sort_by), direction), "id", *others, *CARD_FACE]
+    if isinstance(games, StoredTable):
+        return exported_page(games, sort_by, direction, page)
+    return page_of(games, order, page)

@@ -14,7 +14,7 @@ from playshelf.plans.warehouse.descriptions import DASHBOARD_COLUMNS, SITE_COLUM
 from playshelf.plans.warehouse.popularity import source_scores
 from playshelf.plans.warehouse.source_tables import prepare
 from playshelf.sources.inputs import read_table
-from playshelf.sources.scratch import output_folder
+from playshelf.sources.scratch import is_scratch, output_folder
 from playshelf.sources.stored import StoredTable
 
 MODEL_SOURCES = (
@@ -42,16 +42,23 @@ class Model:
         return (self.key, *self.required)
 
     def table(self, spark: SparkSession, root: str) -> StoredTable:
-        return StoredTable(spark, f"{root}/models/{self.name}")
+        return StoredTable(spark, f"{root}/versions/models/{self.name}")
 
     def replace(self, rows: DataFrame, root: str) -> DataFrame:
-        """Replace the table; its descriptions are stored in the same step. Returns the new rows."""
+        """Replace the table; its descriptions are stored in the same step. Returns the new rows.
+
+        They are then copied to `<root>/models/<name>`, a plain folder for any Parquet reader.
+        """
         described = [
             F.col(name).alias(name, metadata={"comment": text})
             for name, text in self.columns.items()
         ]
-        table = self.table(rows.sparkSession, root)
-        return table.replace(rows.select(*described), {"description": self.description})
+        spark = rows.sparkSession
+        about = {"description": self.description}
+        written = self.table(spark, root).replace(rows.select(*described), about)
+        if not is_scratch(spark, root):
+            written.write.mode("overwrite").parquet(f"{root}/models/{self.name}")
+        return written
 
 
 SITE_MODEL = Model(

@@ -48,6 +48,9 @@ class Parts:
     def read(self, *names: str) -> DataFrame:
         return self._table.read(names, self._schema)
 
+    def read_all(self) -> DataFrame:
+        return self.read(*self._names)
+
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
@@ -70,6 +73,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{_application_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path was made up for this application, so that nobody else will look there."""
+    return path.startswith(f"{_application_folder(spark)}/")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may do without naming one."""
     context = spark.sparkContext
@@ -78,12 +86,13 @@ def shared_folder(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not is_local(context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="playshelf-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process alone, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="playshelf-", ignore_cleanup_errors=True)
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -66,14 +66,14 @@ def write_tables(data_dir: str | Path, **tables: Iterable[dict]) -> str:
     return str(data_dir)
 
 
-def add_file(data_dir: str | Path, name: str, rows: Iterable[dict]) -> None:
-    """Add a file to a table. A stream meets the files in the order in which they were added."""
+def add_file(data_dir: str | Path, name: str, rows: Iterable[dict], days_old: int = 0) -> None:
+    """Add a file to a table. A stream meets files of one age in the order of their adding."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"part-{number}.parquet"
     pq.write_table(_arrow(rows, TABLES[name]), path)
-    os.utime(path, (NOON.timestamp() + number,) * 2)
+    os.utime(path, (NOON.timestamp() + number - days_old * DAY,) * 2)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:

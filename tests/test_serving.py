@@ -1,22 +1,25 @@
 """The paged views with their parameters, the exported pages, and the report's charts."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from playshelf.metrics import ALL_METRICS
 from playshelf.plain_sql import statement
-from playshelf.plans.games import REPORT_DATE
+from playshelf.plans.games import TODAY_VARIABLE, report_date
 from playshelf.plans.serving import paging
-from playshelf.plans.serving.exports import exported_page, pages_table, popular_pages_export
+from playshelf.plans.serving.exports import popular_pages_export, upcoming_pages_export
+from playshelf.plans.serving.extract import serving_extract
+from playshelf.plans.serving.paging import exported_page, pages_table
 from playshelf.plans.serving.report import BARS_PER_CHART, hosted_report_extracts
 from playshelf.plans.serving.views import (
     popular_games_view,
     upcoming_releases_view,
     view_page_counts,
 )
-from tests.building import DAY, game, write_tables
+from playshelf.plans.warehouse.models import games_dashboard
+from tests.building import DAY, NOON, add_file, game, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_catalogue import odd_tables
 
@@ -48,6 +51,35 @@ def test_served_and_exported_pages_agree(spark, catalogue, exported, sort_by, di
         assert rows_of(cards, "position", "grid_row", "grid_column", "id") == expected
 
 
+def test_views_use_the_extract_and_exported_pages_while_these_are_current(spark, data_dir):
+    def served_from(cards) -> set[str]:
+        return {name.split("/write-")[0].rpartition("/")[2] for name in cards.inputFiles()}
+
+    def views():
+        upcoming = upcoming_releases_view(spark, data_dir, today=date(1970, 1, 11))
+        return popular_games_view(spark, data_dir, page=2), upcoming
+
+    games_dashboard(spark, write_tables(data_dir, games=GAMES), data_dir)
+    expected = list(map(rows_of, views()))
+    serving_extract(spark, data_dir, data_dir)
+    popular_pages_export(spark, data_dir, data_dir)
+    upcoming_pages_export(spark, data_dir, data_dir, today=date(1970, 1, 11))
+    assert list(map(rows_of, views())) == expected
+    assert list(map(served_from, views())) == [{"popular_pages"}, {"upcoming_pages"}]
+    assert served_from(popular_games_view(spark, data_dir, min_count=1)) == {"extract"}
+    assert served_from(upcoming_releases_view(spark, data_dir)) == {"extract"}
+
+    add_file(data_dir, "games", [game(100)])
+    games_dashboard(spark, data_dir, data_dir)
+    assert list(map(served_from, views())) == [{"games_dashboard"}] * 2
+
+
+def test_today_follows_the_clock_unless_it_is_pinned_or_named(monkeypatch):
+    assert (report_date(), report_date(date.min)) == (NOON.date(), date.min)
+    monkeypatch.delenv(TODAY_VARIABLE)
+    assert datetime.now(UTC).date() <= report_date() <= datetime.now(UTC).date()
+
+
 def test_a_deep_page_is_the_same_by_a_full_sort(spark, catalogue, monkeypatch):
     by_top_k = rows_of(popular_games_view(spark, catalogue, page=3))
     monkeypatch.setattr(paging, "DEEPEST_TOP_K", 0)
@@ -84,8 +116,8 @@ def test_senseless_settings_are_refused(spark, catalogue, setting):
         popular_games_view(spark, catalogue, **setting)
 
 
-def test_the_report_counts_a_game_with_two_versions_once(spark, data_dir):
-    write_tables(data_dir, games=[game(1, rating_count=5), game(1, updated_at=2, rating_count=6)])
+def test_the_report_counts_a_game_once_in_its_newest_version(spark, data_dir):
+    write_tables(data_dir, games=[game(1, rating_count=9), game(1, updated_at=2, rating_count=6)])
     points = hosted_report_extracts(spark, data_dir)
     chosen = points.where("chart IN ('most_rated', 'games_by_type')")
     assert rows_of(chosen, "chart", "value") == [("games_by_type", 1), ("most_rated", 6)]
@@ -124,7 +156,7 @@ def valid_rating(row: dict) -> float | None:
 
 
 def measures(row: dict) -> dict:
-    is_upcoming = (row["first_release_date"] or date.min) > REPORT_DATE
+    is_upcoming = (row["first_release_date"] or date.min) > NOON.date()
     return {
         "top_rated": valid_rating(row) if (row["rating_count"] or 0) >= 10 else None,
         "most_rated": row["rating_count"],
