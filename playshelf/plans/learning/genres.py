@@ -1,17 +1,16 @@
 """Suggest a genre from the words of a game's name and description.
 
 The model is complement naive Bayes (Rennie et al., 2003), which copes with genres of very
-different sizes and is trained in one aggregation.
+different sizes. It is a table with a row for every word of the train games, however rare, made by
+one aggregation and applied by one join.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.operators.spread import spread_join
 from playshelf.plans.games import current_games, with_known_ids
 from playshelf.plans.learning.saved import SavedModel
 from playshelf.sources.inputs import read_tables
@@ -20,41 +19,39 @@ from playshelf.sources.scratch import materialize, output_folder
 # Every fifth game is held out to measure the hit rate.
 TEST_EVERY = 5
 
-# Rarer words are mostly invented names, which only add noise. The share keeps the number of words
-# that qualify from growing with the catalogue.
-MIN_GAMES_PER_WORD = 5
-MIN_SHARE_PER_WORD = 1e-5
-
-# The model has one weight per genre for each of the commonest words, and so a fixed size.
-MAX_WORDS = 2**18
-
 
 @dataclass(frozen=True)
 class GenreModel:
-    """The genres of the train games, commonest first, and the classifier that picks one."""
+    """The genres of the train games, commonest first, and the folder with the table of words.
+
+    Per word, `elsewhere` counts for each genre the games outside it that have the word, plus one.
+    `totals` are the sums of those counts over all words.
+    """
 
     genres: list[int]
-    classifier: PipelineModel | None
+    totals: list[float]
+    words: str | None
 
     def suggest(self, games: DataFrame) -> DataFrame:
-        """Add `suggested_genre_id` to rows with a name and a summary."""
-        if self.classifier is None:
-            return games.withColumn("suggested_genre_id", F.lit(None).cast("bigint"))
-        genre = _id_list(self.genres)[F.col("prediction").cast("int")]
-        classified = self.classifier.transform(_with_words(games))
-        return classified.select(*games.columns, genre.alias("suggested_genre_id"))
-
-    def save(self, saved: SavedModel, report: DataFrame) -> None:
-        folder = saved.new_folder() if self.classifier else None
-        if folder:
-            self.classifier.save(folder)
-        saved.publish({"genres": self.genres, "classifier": folder}, report)
+        """Replace the name and summary of rows with a unique game_id by `suggested_genre_id`."""
+        others = [name for name in games.columns if name not in ("name", "summary")]
+        if not self.genres:
+            return games.select(*others, F.lit(None).cast("bigint").alias("suggested_genre_id"))
+        # A word speaks for the genre outside which it is rarest.
+        scores = ", ".join(
+            f"struct(sum(ln({total!r}D / elsewhere[{at}])), {-at}, {genre}L AS genre)"
+            for at, (genre, total) in enumerate(zip(self.genres, self.totals))
+        )
+        known = games.sparkSession.read.parquet(self.words)
+        return (
+            spread_join(games.select(*others, _each_word()), known, ["word"], ["game_id"])
+            .groupBy(*others)
+            .agg(F.expr(f"array_max(array({scores})).genre AS suggested_genre_id"))
+        )
 
     @classmethod
     def load(cls, saved: SavedModel) -> "GenreModel":
-        parameters = saved.parameters()
-        folder = parameters["classifier"]
-        return cls(parameters["genres"], PipelineModel.load(folder) if folder else None)
+        return cls(**saved.parameters())
 
 
 def genre_suggestion(
@@ -66,14 +63,15 @@ def genre_suggestion(
     """
     described = described_games(*read_tables(spark, data_dir, "games", "genres"))
     games = materialize(described, "described-games")
-    model = learn_genres(games.where("split = 'train'"))
-    suggestions = materialize(model.suggest(games).drop("name", "summary"), "suggestions")
+    saved = SavedModel(spark, output_folder(spark, output_dir), "genres")
+    model = learn_genres(games.where("split = 'train'"), saved.new_folder())
+    suggestions = materialize(model.suggest(games), "suggestions")
     report = suggestions.where("split = 'test'").agg(
         F.count("*").alias("tested"),
         _hit_rate(F.col("suggested_genre_id")).alias("hit_rate"),
-        _hit_rate(F.get(_id_list(model.genres), 0)).alias("baseline_hit_rate"),
+        _hit_rate(F.get(F.lit(model.genres).cast("array<bigint>"), 0)).alias("baseline_hit_rate"),
     )
-    model.save(SavedModel(spark, output_folder(spark, output_dir), "genres"), report)
+    saved.publish(vars(model), report)
     return suggestions.drop("genres")
 
 
@@ -91,38 +89,36 @@ def described_games(games: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
-def learn_genres(train: DataFrame) -> GenreModel:
-    """Fit the model. A game with several genres is shared equally between them."""
+def learn_genres(train: DataFrame, folder: str) -> GenreModel:
+    """Fit the model into a new folder. A game is shared equally between its genres."""
     memberships = train.select(F.explode("genres").alias("genre"))
     sizes = dict(memberships.groupBy("genre").count().collect())
     if not sizes:
-        return GenreModel([], None)
+        return GenreModel([], [], None)
     genres = sorted(sizes, key=lambda genre: (-sizes[genre], genre))
-    # Among very few games every word is rare, and all must be used.
-    min_games = min(MIN_GAMES_PER_WORD, 1 + sizes[genres[0]] // 20)
-    min_games = max(min_games, sum(sizes.values()) * MIN_SHARE_PER_WORD)
-    worded = _with_words(train)
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=min_games, vocabSize=MAX_WORDS
-    ).fit(worded)
-    examples = (
-        vectorizer.transform(worded)
-        .selectExpr("features", "1 / size(genres) AS share", "explode(genres) AS genre")
-        .withColumn("label", F.array_position(_id_list(genres), F.col("genre")) - 1)
+    places = range(len(genres))
+    outside = [
+        f"1 - int(array_contains(genres, {genre}L)) / size(genres) AS outside_{at}"
+        for at, genre in enumerate(genres)
+    ]
+    elsewhere = ", ".join(f"sum(outside_{at}) + 1" for at in places)
+    words = (
+        train.selectExpr("name", "summary", *outside)
+        .select("*", _each_word())
+        .groupBy("word")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({elsewhere}) AS elsewhere"))
     )
-    bayes = NaiveBayes(modelType="complement", weightCol="share").fit(examples)
-    return GenreModel(genres, PipelineModel([vectorizer, bayes]))
+    words.write.parquet(folder)
+    written = train.sparkSession.read.schema(words.schema).parquet(folder)
+    totals = written.selectExpr(*(f"sum(elsewhere[{at}])" for at in places)).first()
+    return GenreModel(genres, list(totals), folder)
 
 
-def _with_words(games: DataFrame) -> DataFrame:
-    # The leading space gives every game the empty word, so the vocabulary is never empty.
+def _each_word() -> Column:
+    # The leading space gives every game the empty word, so every game has one that is known.
     text = F.lower(F.concat_ws(" ", F.lit(" "), "name", "summary"))
-    return games.withColumn("words", F.array_distinct(F.split(text, r"[^\p{L}\p{M}\p{N}]+")))
+    return F.explode(F.array_distinct(F.split(text, r"[^\p{L}\p{M}\p{N}]+"))).alias("word")
 
 
 def _hit_rate(suggested: Column) -> Column:
     return F.avg(F.array_contains("genres", suggested).cast("int"))
-
-
-def _id_list(ids: list[int]) -> Column:
-    return F.lit(ids).cast("array<bigint>")

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
 from playshelf.metrics import NEGATIVE_REVIEWS, PLAYED, POSITIVE_REVIEWS, VISITS
+from playshelf.operators.lookups import translate_array
 from playshelf.plans.games import HIGHEST_RATING, LOWEST_RATING, current_games, valid_rating
 from playshelf.plans.learning.linear import clamp, error_report, fit_linear, predict_linear
 from playshelf.plans.learning.saved import SavedModel
@@ -17,8 +18,8 @@ from playshelf.sources.scratch import materialize, output_folder
 # Every fifth game is held out to measure the error.
 TEST_EVERY = 5
 
-# Genre ids are folded into this many bits of a mask, so that the model's size is fixed.
-_GENRE_SLOTS = 40
+# A genre's effect is estimated as if it had this many more games with the mean rating.
+_GENRE_PRIOR_GAMES = 20
 
 _METRICS = (VISITS, PLAYED, POSITIVE_REVIEWS, NEGATIVE_REVIEWS)
 
@@ -40,7 +41,8 @@ _FEATURES = {
     **_MEASURES,
     **{f"no_{name}": f"({measure}) IS NULL" for name, measure in _MEASURES.items()},
     "is_add_on": "parent_game IS NOT NULL",
-    **{f"genre_{slot}": f"sign(genre_mask & {1 << slot}L)" for slot in range(_GENRE_SLOTS)},
+    "genre_sum": "aggregate(genres, 0D, (total, effect) -> total + effect)",
+    "genre_mean": "aggregate(genres, 0D, (total, effect) -> total + effect / size(genres))",
 }
 
 
@@ -54,13 +56,13 @@ def rating_prediction(
     inputs = rating_inputs(*read_tables(spark, data_dir, "games", "popularity_primitives"))
     inputs = materialize(inputs, "rating-inputs")
     train = inputs.where("split = 'train'")
-    middle = (LOWEST_RATING + HIGHEST_RATING) / 2
-    weights = fit_linear(train, "actual_rating", _FEATURES, ridge=0.01, prior=middle)
-    predictions = predict_ratings(inputs, weights)
+    saved = SavedModel(spark, output_folder(spark, output_dir), "ratings")
+    model = learn_ratings(train, saved.new_folder())
+    predictions = predict_ratings(inputs, model)
     mean = train.agg(F.avg("actual_rating")).scalar()
     tested = predictions.where("split = 'test'").withColumn("mean", mean)
     report = error_report(tested, "predicted_rating - actual_rating", "mean - actual_rating")
-    SavedModel(spark, output_folder(spark, output_dir), "ratings").publish(weights, report)
+    saved.publish(model, report)
     return predictions
 
 
@@ -72,24 +74,40 @@ def rating_inputs(games: DataFrame, popularity: DataFrame) -> DataFrame:
         .when(F.col("id") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    genre_mask = F.aggregate(id_array(F.col("genres")), F.lit(0).cast("bigint"), _with_genre_bit)
     return with_scores(current, popularity, _METRICS).select(
         F.col("id").alias("game_id"),
         split.alias("split"),
         valid_rating().alias("actual_rating"),
         valid_rating("aggregated_rating").alias("critic_rating"),
-        genre_mask.alias("genre_mask"),
+        F.array_distinct(id_array(F.col("genres"))).alias("genres"),
         *_COPIED,
         *[metric.column for metric in _METRICS],
     )
 
 
-def predict_ratings(inputs: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Apply fitted or saved weights to the result of `rating_inputs`."""
-    predicted = clamp(predict_linear(weights, _FEATURES), LOWEST_RATING, HIGHEST_RATING)
-    return inputs.select("game_id", "split", "actual_rating", predicted.alias("predicted_rating"))
+def learn_ratings(train: DataFrame, folder: str) -> dict:
+    """Write the effect of every genre id to a new folder, and fit the weights on top of them."""
+    deviation = F.col("actual_rating") - train.agg(F.avg("actual_rating")).scalar()
+    effects = (
+        train.select(F.explode("genres").alias("id"), deviation.alias("deviation"))
+        .groupBy("id")
+        .agg(F.expr(f"sum(deviation) / (count(*) + {_GENRE_PRIOR_GAMES}) AS effect"))
+    )
+    effects.write.parquet(folder)
+    examples, middle = _with_genre_effects(train, folder), (LOWEST_RATING + HIGHEST_RATING) / 2
+    weights = fit_linear(examples, "actual_rating", _FEATURES, ridge=0.01, prior=middle)
+    return {"weights": weights, "genre_effects": folder}
+
+
+def predict_ratings(inputs: DataFrame, model: Mapping) -> DataFrame:
+    """Apply a fitted or saved model to the result of `rating_inputs`."""
+    predicted = clamp(predict_linear(model["weights"], _FEATURES), LOWEST_RATING, HIGHEST_RATING)
+    return _with_genre_effects(inputs, model["genre_effects"]).select(
+        "game_id", "split", "actual_rating", predicted.alias("predicted_rating")
+    )
 
 
-def _with_genre_bit(mask: Column, genre: Column) -> Column:
-    bit = F.pow(F.lit(2), F.pmod(genre, _GENRE_SLOTS)).cast("bigint")
-    return F.coalesce(mask.bitwiseOR(bit), mask)
+def _with_genre_effects(inputs: DataFrame, folder: str) -> DataFrame:
+    """Replace genre ids by their effects. An id that no train game has is dropped."""
+    effects = inputs.sparkSession.read.schema("id bigint, effect double").parquet(folder)
+    return translate_array(inputs, "genres", effects)

@@ -203,6 +203,21 @@ def test_one_example_without_words_is_enough_to_learn_from(spark, data_dir):
     assert rows_of(genre_suggestion(spark, data_dir)) == [(1, "train", 3), (2, "unlabelled", 3)]
 
 
+def test_a_word_of_one_train_game_can_decide_a_suggestion(run):
+    games = [game(5 * n + 1, name=None, summary="A game", genres=f"[{n % 2}]") for n in range(400)]
+    rare = {2: ("Blimp", "[1]"), 3: ("Blimp", None), 4: ("Plough", "[0]"), 7: ("plough", None)}
+    games += [game(id, name=None, summary=word, genres=ids) for id, (word, ids) in rare.items()]
+    suggested = run("genre_suggestion", games=games, genres=labels({0: "Farm", 1: "Air"}))
+    assert {id: genre for id, split, genre in suggested if split == "unlabelled"} == {3: 1, 7: 0}
+
+
+def test_an_unknown_genre_id_passes_for_no_other(run):
+    games = [game(5 * n + 1, genres=f"[{n % 2}]", rating=20.0 + n % 2 * 60) for n in range(200)]
+    games += [game(2, genres="[1]"), game(3, genres="[41]"), game(4)]
+    predicted = {row.game_id: row.predicted_rating for row in run("rating_prediction", games=games)}
+    assert (predicted[2], predicted[3], predicted[4]) == pytest.approx((80, 50, 50), abs=1)
+
+
 def test_few_different_points_get_a_segment_each(spark, data_dir):
     values = {1: 0.5, 2: 0.5, 3: 0.1, 4: 0.0}
     write_tables(data_dir, popularity_primitives=[reading(*score) for score in values.items()])
