@@ -2,7 +2,8 @@
 
 Spark's JSON readers are lenient: they ignore text after the first value, accept single quotes, turn
 12 into "12" and give up on a whole array for one odd element. Here a text is either valid JSON or
-null, and a value of the wrong kind is null without affecting its neighbours.
+null, and a value of the wrong kind is null without affecting its neighbours. Kinds are judged by
+how a value is written, and no result depends on a setting of the session.
 """
 
 from collections.abc import Callable
@@ -16,8 +17,11 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "parse_error",
 }
 
-# The type that holds any JSON object, with the kind of each of its members.
-ANY_OBJECT = "map<string, variant>"
+# What stands between the quotes of a string in valid JSON.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+# Any string. The group holds its content only if it names a member.
+_STRING = rf'"(?:({STRING_CONTENT})(?="\s*+:)|{STRING_CONTENT})"'
 
 # Nearly all landed values have one of these plain forms, which need no JSON parser.
 _ID = r"(?:0|[1-9][0-9]{0,17})"
@@ -28,13 +32,18 @@ _PLAIN_COVER = rf'\A\{{"id":{_ID},"image_id":{_UNESCAPED},"url":{_UNESCAPED}\}}\
 
 def parse_strictly(text: Column, data_type: str) -> Column:
     """`text` as `data_type`; null unless it is exactly one valid JSON value of that type."""
-    # The closing member is only reached if nothing but white space follows the value.
+    # The closing member is only reached if nothing but white space follows the value, or if the
+    # text closes the bracket itself. Then it cannot also make two elements with a further one.
     wrapped = F.concat(F.lit('{"text_value":['), text, F.lit('],"text_ended":true}'))
+    stays_inside = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     schema = f"text_value array<{data_type}>, text_ended boolean, parse_error string"
-    return _bind(
+    return bind(
         F.from_json(wrapped, schema, STRICT_OPTIONS),
         lambda parsed: F.when(
-            parsed.text_ended & parsed.parse_error.isNull() & (F.size(parsed.text_value) == 1),
+            parsed.text_ended
+            & parsed.parse_error.isNull()
+            & (F.size(parsed.text_value) == 1)
+            & stays_inside,
             parsed.text_value[0],
         ),
     )
@@ -47,9 +56,13 @@ def element_texts(text: Column) -> Column:
     """
     # Spark takes the quotes off an element that is a string. Where that could make one look like
     # an object, a second parse finds the strings and puts their quotes back.
-    texts = parse_strictly(text, "array<string>")
-    requoted = F.zip_with(texts, parse_strictly(text, "array<variant>"), requote)
-    return F.coalesce(F.when(text.contains('"{') | text.contains('"\\u007'), requoted), texts)
+    misleading = text.contains('"{') | text.contains('"\\u007')
+    return bind(
+        parse_strictly(text, "array<string>"),
+        lambda bare: F.when(misleading, _requote(bare, _blanked(text, "array<string>"))).otherwise(
+            bare
+        ),
+    )
 
 
 def is_object(element_text: Column) -> Column:
@@ -57,54 +70,69 @@ def is_object(element_text: Column) -> Column:
     return element_text.startswith("{")
 
 
-def each_object(text: Column, parse: Callable[[Column], Column]) -> Column:
-    """Apply `parse` to the text of each object of a JSON array; other elements become null.
+def each_object(texts: Column, parse: Callable[[Column], Column]) -> Column:
+    """Apply `parse` to each object among `element_texts`; other elements become null.
 
     This is the slow way for arrays that one typed parse cannot read.
     """
-    return F.transform(element_texts(text), lambda item: F.when(is_object(item), parse(item)))
+    return F.transform(texts, lambda item: F.when(is_object(item), parse(item)))
 
 
-def as_integer(value: Column) -> Column:
-    """A variant as bigint, if it was written without fraction or exponent and fits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+def member_texts(object_text: Column) -> Column:
+    """A map from the names in a valid object to the JSON text of their last value."""
 
+    def as_json(bare: Column) -> Column:
+        blanked = F.map_values(_blanked(object_text, "map<string, string>"))
+        texts = _requote(F.map_values(bare), blanked)
+        spelled = F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
+        return _last_of_each(F.map_keys(bare), spelled)
 
-def as_string(value: Column) -> Column:
-    """A variant as unescaped text, if it is a JSON string."""
-    # Of the JSON kinds only a string casts to binary, which is cheaper than asking for its type.
-    return value.try_cast("binary").cast("string")
+    return bind(F.from_json(object_text, "map<string, string>"), as_json)
 
 
-def requote(bare_text: Column, value: Column) -> Column:
-    """The JSON text of a value that Spark has read both as a string and as a variant.
-
-    The first is JSON text already, except that a JSON string has lost its quotes.
-    """
-    return F.when(as_string(value).isNotNull(), F.to_json(value)).otherwise(bare_text)
+def member_kinds(object_text: Column) -> Column:
+    """A map from the names in a valid object to the `json_kind` of their last value."""
+    return bind(
+        _blanked(object_text, "map<string, string>"),
+        lambda members: _last_of_each(
+            F.map_keys(members), F.transform(F.map_values(members), json_kind)
+        ),
+    )
 
 
-def json_kind(variant_schema: Column) -> Column:
-    """The JSON kind (integer, float, string, ...) for a result of `schema_of_variant`."""
+def json_kind(text: Column) -> Column:
+    """The kind of a value by its text. An integer is written without fraction or exponent."""
+    first = F.substring(text, 1, 1)
     return (
-        F.when(variant_schema.rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))"), "integer")
-        .when(variant_schema.rlike("^(DECIMAL|DOUBLE)"), "float")
-        .when(variant_schema.startswith("STRING"), "string")
-        .when(variant_schema.startswith("BOOLEAN"), "boolean")
-        .when(variant_schema.startswith("ARRAY"), "array")
-        .when(variant_schema.startswith("OBJECT"), "object")
-        .otherwise("null")
+        F.when(text.isNull() | (first == "n"), "null")
+        .when(first.isin("", '"'), "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(F.btrim(text, F.lit("-0123456789")) == "", "integer")
+        .otherwise("float")
     )
 
 
+def as_integer(text: Column) -> Column:
+    """A value's JSON text as bigint, if it is an integer that fits."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+
+
+def as_string(text: Column) -> Column:
+    """A value's JSON text unescaped, if it is a string."""
+    return F.when(text.startswith('"'), F.get_json_object(text, "$"))
+
+
 def id_array(text: Column) -> Column:
     """A JSON array as bigints, with null in the place of every element that is no integer.
 
     The result is null if `text` is no valid JSON array.
     """
     plain = F.split(F.btrim(text, F.lit("[]")), ",").cast("array<bigint>")
-    parsed = F.transform(parse_strictly(text, "array<variant>"), as_integer)
-    return F.when(text.rlike(_PLAIN_ID_ARRAY), plain).when(text.isNotNull(), parsed)
+    is_valid = text.isNotNull() & parse_strictly(text, "array<string>").isNotNull()
+    parsed = F.transform(_blanked(text, "array<string>"), as_integer)
+    return F.when(text.rlike(_PLAIN_ID_ARRAY), plain).when(is_valid, parsed)
 
 
 def cover_struct(text: Column) -> Column:
@@ -114,24 +142,56 @@ def cover_struct(text: Column) -> Column:
         _nth_quoted(text, 3).alias("image_id"),
         _nth_quoted(text, 5).alias("url"),
     )
-    parsed = _bind(
-        parse_strictly(text, "struct<id: variant, image_id: variant, url: variant>"),
-        lambda cover: F.when(
-            cover.isNotNull(),
+    members = "struct<id: string, image_id: string, url: string>"
+    parsed = F.zip_with(
+        F.array(parse_strictly(text, members)),
+        F.array(_blanked(text, members)),
+        lambda bare, blanked: F.when(
+            bare.isNotNull(),
             F.struct(
-                as_integer(cover["id"]).alias("id"),
-                as_string(cover["image_id"]).alias("image_id"),
-                as_string(cover["url"]).alias("url"),
+                as_integer(blanked["id"]).alias("id"),
+                F.when(blanked["image_id"] == "", bare["image_id"]).alias("image_id"),
+                F.when(blanked["url"] == "", bare["url"]).alias("url"),
             ),
         ),
     )
-    return F.when(text.rlike(_PLAIN_COVER), plain).when(text.isNotNull(), parsed)
+    return F.when(text.rlike(_PLAIN_COVER), plain).when(text.isNotNull(), parsed[0])
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
+def _blanked(text: Column, data_type: str) -> Column:
+    """Parse valid JSON with every string value emptied, which tells "12" from 12."""
+    return F.from_json(F.regexp_replace(text, _STRING, '"$1"'), data_type)
+
+
+def _requote(bare: Column, blanked: Column) -> Column:
+    """Make JSON text again of the values that were strings, and so are empty when `_blanked`."""
+
+    def json_text(value: Column, blank: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        return F.when(blank == "", quoted).otherwise(value)
+
+    return F.zip_with(bare, blanked, json_text)
+
+
+def _last_of_each(names: Column, values: Column) -> Column:
+    """A map in which a repeated name has its last value."""
+
+    def without_repeats(entries: Column) -> Column:
+        places = F.transform(
+            F.array_distinct(entries["name"]),
+            lambda name: F.array_position(F.reverse(entries["name"]), name).cast("int"),
+        )
+        is_unique = F.size(F.array_distinct(entries["name"])) == F.size(entries)
+        last = F.transform(places, lambda place: F.element_at(entries, -place))
+        return F.map_from_entries(F.when(is_unique, entries).otherwise(last))
+
+    return bind(F.arrays_zip(names.alias("name"), values.alias("value")), without_repeats)
+
+
 def _nth_quoted(text: Column, number: int) -> Column:
     return F.substring_index(F.substring_index(text, '"', 2 * number), '"', -1)

@@ -52,13 +52,11 @@ def load_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_volume(records: DataFrame) -> DataFrame:
     """Per table_name and load_id: its rows and ids, the ids gained and lost, and whether it shrank.
 
-    Blocks of 64 neighbouring ids are packed into the bits of a bigint before the shuffle, which
-    also folds copies. Both windows therefore hold one row per load at most.
+    It works on `id_blocks`, so both windows hold one row per load at most.
     """
     sightings = Window.partitionBy("table_name", "block").orderBy("load_id")
     blocks = (
-        records.groupBy("table_name", "load_id", F.expr("shiftright(id, 6) AS block"))
-        .agg(F.expr("count(*) AS row_count"), F.expr("bit_or(shiftleft(1L, int(id & 63))) AS ids"))
+        id_blocks(records, "table_name", "load_id")
         .withColumn("last_seen", F.lag("load_id").over(sightings))
         .withColumn("ids_last_seen", F.lag("ids").over(sightings))
     )
@@ -80,16 +78,26 @@ def monitor_volume(records: DataFrame) -> DataFrame:
     # Ids that are seen again are carried over only if they were last seen in the load before.
     in_order = Window.partitionBy("table_name").orderBy("load_id")
     follows = F.col("last_seen") == F.lag("load_id").over(in_order)
-    return (
-        loads.withColumn("carried", F.when(follows, F.col("seen_again")).otherwise(0))
-        .withColumn("previous_ids", F.lag("distinct_ids", default=0).over(in_order))
-        .selectExpr(
-            "table_name",
-            "load_id",
-            "row_count",
-            "distinct_ids",
-            "distinct_ids - carried AS new_ids",
-            "previous_ids - carried AS dropped_ids",
-            f"distinct_ids * 100 < previous_ids * {MIN_PERCENT_OF_PREVIOUS} AS shrunk",
-        )
+    carried = F.when(follows, F.col("seen_again")).otherwise(0)
+    previous_ids = F.lag("distinct_ids", default=0).over(in_order)
+    return volume_change(loads.withColumns({"carried": carried, "previous_ids": previous_ids}))
+
+
+def id_blocks(records: DataFrame, *keys: str) -> DataFrame:
+    """Pack each `block` of 64 neighbouring ids into the bits of `ids`, ahead of the shuffle."""
+    return records.groupBy(*keys, F.expr("shiftright(id, 6) AS block")).agg(
+        F.expr("count(*) AS row_count"), F.expr("bit_or(shiftleft(1L, int(id & 63))) AS ids")
+    )
+
+
+def volume_change(loads: DataFrame) -> DataFrame:
+    """Judge loads by their distinct_ids, the previous_ids, and how many were `carried` over."""
+    return loads.selectExpr(
+        "table_name",
+        "load_id",
+        "row_count",
+        "distinct_ids",
+        "distinct_ids - carried AS new_ids",
+        "previous_ids - carried AS dropped_ids",
+        f"distinct_ids * 100 < previous_ids * {MIN_PERCENT_OF_PREVIOUS} AS shrunk",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.json_text import ANY_OBJECT, each_object, json_kind, parse_strictly
+from playshelf.functions.json_text import each_object, element_texts, member_kinds
 from playshelf.plans.landing.pages import RECORDS_PER_PAGE, first_replies, page_sizes, was_answered
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
@@ -15,12 +15,13 @@ def page_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_fields(pages: DataFrame) -> DataFrame:
-    """Count the objects of all good pages by resource, top-level field and kind of value."""
-    # Nested types are cut off: they may differ for every record.
-    outer_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("outer_type")
+    """Count the objects of all good pages by resource, top-level field and kind of value.
+
+    A field that an object repeats counts once, with its last value.
+    """
     tally = materialize(
         _members(pages)
-        .groupBy("resource", "field", outer_type)
+        .groupBy("resource", "field", "kind")
         .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(opens_object) AS objects")),
         "fields",
     )
@@ -28,8 +29,7 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
     kinds = F.count_if(F.col("kind") != "null").over(Window.partitionBy("resource", "field"))
     return (
         tally.where("field IS NOT NULL")
-        .groupBy("resource", "field", json_kind(F.col("outer_type")).alias("kind"))
-        .agg(F.sum("occurrences").alias("occurrences"))
+        .drop("objects")
         .join(objects, "resource")
         .withColumn("mixed", kinds > 1)
     )
@@ -37,15 +37,13 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
 
 def _members(pages: DataFrame) -> DataFrame:
     """One row per member of each object. An object without members has one with a null field."""
-    body = F.col("body")
-    at_once = parse_strictly(body, f"array<{ANY_OBJECT}>")
-    one_by_one = each_object(body, lambda text: F.from_json(text, ANY_OBJECT))
+    objects = each_object(element_texts(F.col("body")), member_kinds)
     return (
         pages.where(was_answered())
-        .select("resource", F.explode(F.coalesce(at_once, one_by_one)).alias("object"))
+        .select("resource", F.explode(objects).alias("object"))
         .where("object IS NOT NULL")
-        .select("resource", F.posexplode_outer("object").alias("place", "field", "value"))
-        .selectExpr("resource", "field", "value", "coalesce(place, 0) = 0 AS opens_object")
+        .select("resource", F.posexplode_outer("object").alias("place", "field", "kind"))
+        .selectExpr("resource", "field", "kind", "coalesce(place, 0) = 0 AS opens_object")
     )
 
 

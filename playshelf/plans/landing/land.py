@@ -43,11 +43,16 @@ def land_popularity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def land_resource(pages: DataFrame, resource: str, root: str) -> DataFrame:
-    """Land one resource, and return its landing table. A load landed before is replaced."""
-    counted = counted_pages(_whole_crawls(pages, F.col("resource") == resource))
-    table = landing_table(pages.sparkSession, root, resource)
-    table.replace_partitions(typed_records(counted, resource))
-    return table.read(schema=landed_schema(resource))
+    """Land one resource, and return the rows of the loads at hand. Other loads stay as they are."""
+    spark, is_wanted = pages.sparkSession, F.col("resource") == resource
+    counted, loads = run_together(
+        spark,
+        [
+            lambda: counted_pages(_whole_crawls(pages, is_wanted)),
+            lambda: _loads_by_resource(pages.where(is_wanted))[resource],
+        ],
+    )
+    return _replace_loads(counted, resource, loads, root)
 
 
 def land_pages(pages: DataFrame, root: str) -> DataFrame:
@@ -60,26 +65,26 @@ def land_pages(pages: DataFrame, root: str) -> DataFrame:
     skipped, loads = run_together(
         spark, [partial(passed_over, described), partial(_loads_by_resource, described)]
     )
+    arrivals = [f"{load_id}+{resource}" for resource in loads for load_id in loads[resource]]
     left_out = broadcast_if_few(skipped)
     judged = described.join(skipped.drop("resource"), "page_id", "left").withColumn(
         "fault", F.coalesce("fault", "passed_over_for")
     )
 
     def land(resource: str) -> DataFrame:
-        counted = pages.join(left_out.where(F.col("resource") == resource), "page_id", "left_anti")
-        table = landing_table(spark, root, resource)
-        table.replace_partitions(typed_records(counted, resource))
-        landed = table.read(loads[resource], landed_schema(resource))
+        own = left_out.where(F.col("resource") == resource)
+        counted = described.join(own, "page_id", "left_anti").where("fault IS NULL")
+        landed = _replace_loads(counted, resource, loads[resource], root)
         return landed.select(F.lit(resource).alias("resource"), "load_id", "id")
 
     def reject() -> None:
-        landing_log(spark, root, "set_aside").replace_partitions(set_aside(judged))
+        unusable = set_aside(described, skipped)
+        landing_log(spark, root, "set_aside").replace_partitions(unusable, arrivals)
 
     *landed, _ = run_together(spark, [*(partial(land, resource) for resource in loads), reject])
     summary = _summarize(judged, landed)
     log = landing_log(spark, root, "load_summary")
     log.replace_partitions(summary)
-    arrivals = [f"{load_id}+{resource}" for resource in loads for load_id in loads[resource]]
     return log.read(arrivals, summary.schema)
 
 
@@ -102,6 +107,13 @@ def landing_log(spark: SparkSession, root: str, name: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/reports/{name}", by_arrival)
 
 
+def _replace_loads(counted: DataFrame, resource: str, loads: list[str], root: str) -> DataFrame:
+    """Give each of `loads` its records, even if it now has none, and read them back."""
+    table = landing_table(counted.sparkSession, root, resource)
+    table.replace_partitions(typed_records(counted, resource), loads)
+    return table.read(loads, landed_schema(resource))
+
+
 def _whole_crawls(pages: DataFrame, wanted: Column) -> DataFrame:
     """The wanted pages, or all if a crawl has others too: those also decide which pages count."""
     mixed = (F.bool_or(wanted) != F.bool_and(wanted)).alias("mixed")

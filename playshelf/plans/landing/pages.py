@@ -18,7 +18,7 @@ from playshelf.functions.json_text import (
 from playshelf.operators.hot_keys import find_hot_keys
 from playshelf.operators.lookups import broadcast_if_few
 from playshelf.operators.split_windows import Over, SplitWindow
-from playshelf.sources.scratch import materialize
+from playshelf.sources.scratch import Parts, materialize
 
 RECORDS_PER_PAGE = 500
 HTTP_OK = 200
@@ -42,10 +42,11 @@ def page_sizes(pages: DataFrame) -> DataFrame:
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
-    """Like `page_sizes`, but with all that reports need to know about a reply.
+    """Like `page_sizes`, but with all that landing and its reports need, from one pass.
 
     Good replies also have records, min_id, max_id and their `rejected` elements; bad ones have a
-    `fault` and keep their `body`.
+    `fault`. These, and the good ones of each resource, get files of their own, so that a filter
+    reads no other bodies.
     """
     is_bad = F.col("ids").isNull()
     rejected = F.array_compact(F.transform(element_texts(F.col("body")), _rejection))
@@ -60,9 +61,10 @@ def describe_pages(pages: DataFrame) -> DataFrame:
         F.expr("array_max(ids) AS max_id"),
         F.when(F.exists("ids", F.isnull), rejected).alias("rejected"),
         F.when(is_bad, _fault()).alias("fault"),
-        F.when(is_bad, F.col("body")).alias("body"),
+        "http_status",
+        "body",
     )
-    return materialize(described, "pages")
+    return Parts(described, "pages", "if(fault IS NULL, md5(resource), 'faulty')").read_all()
 
 
 def first_replies(sizes: DataFrame, *further: Column) -> DataFrame:
@@ -100,14 +102,21 @@ def counted_pages(pages: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_few(skipped), "page_id", "left_anti")
 
 
-def set_aside(described: DataFrame) -> DataFrame:
-    """Replies with a fault, and the rejected elements of the others, with reason and content.
+def set_aside(described: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """Replies with a fault or `passed_over`, and the rejected elements of the others, with reasons.
 
-    Only elements have a position.
+    Only elements have a position, and a reply that was passed over has no content.
     """
-    whole_page = "array(struct(int(NULL) AS position, fault AS reason, body AS content))"
-    unusable = f"inline(if(fault IS NULL, rejected, {whole_page}))"
-    return described.selectExpr("resource", "load_id", "page_id", *OFFSET_KEY, unusable)
+    where = ["resource", "load_id", "page_id", *OFFSET_KEY]
+    faulty = described.where("fault IS NOT NULL").selectExpr(
+        *where, "int(NULL) AS position", "fault AS reason", "body AS content"
+    )
+    unusable = "rejected"
+    if skipped is not None:
+        described = described.join(skipped.drop("resource"), "page_id", "left")
+        reply = "struct(int(NULL) AS position, passed_over_for AS reason, string(NULL) AS content)"
+        unusable = f"if(passed_over_for IS NULL, rejected, array({reply}))"
+    return faulty.union(described.selectExpr(*where, f"inline({unusable})"))
 
 
 def element_ids() -> Column:
@@ -115,7 +124,9 @@ def element_ids() -> Column:
     # One parse reads a page of objects whose ids are integers or absent; others take two.
     body = F.col("body")
     at_once = parse_strictly(body, "array<struct<id: bigint>>")["id"]
-    one_by_one = each_object(body, lambda text: F.from_json(text, "id bigint", STRICT_OPTIONS).id)
+    one_by_one = each_object(
+        element_texts(body), lambda text: F.from_json(text, "id bigint", STRICT_OPTIONS).id
+    )
     return F.when(was_answered(), F.coalesce(at_once, one_by_one))
 
 

@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.plans.history.loads import monitor_volume
+from playshelf.plans.history.loads import id_blocks, volume_change
 from playshelf.plans.landing.audits import inventory_fields
 from playshelf.plans.landing.pages import counted_pages, element_ids
 from playshelf.schemas import JSON_COLUMNS, RESOURCES
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.inputs import read_table
+from playshelf.sources.scratch import materialize
 
 # Whether a kind of JSON value can fill a column of the declared type.
 _FITS = """
@@ -28,19 +29,30 @@ def incoming_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_with_held(pages: DataFrame, held: Mapping[str, DataFrame]) -> DataFrame:
-    """Like `monitor_volume`, for each resource and load that has records in `pages`.
+    """Like `monitor_volume`, but every resource and load of `pages` against its table in `held`.
 
-    A resource's first load is compared with its table in `held`.
+    One whose pages brought no record has a row too, in which all held ids are dropped.
     """
-    # The prefix makes every incoming load sort after the held rows.
-    incoming = counted_pages(pages).select(
-        F.col("resource").alias("table_name"),
-        F.concat(F.lit("+"), "load_id").alias("load_id"),
-        F.explode(element_ids()).alias("id"),
+    load = ["table_name", "load_id"]
+    replies = counted_pages(pages).withColumnRenamed("resource", "table_name")
+    records = replies.select(*load, F.explode(element_ids()).alias("id")).where("id IS NOT NULL")
+    incoming = id_blocks(records, *load)
+    tables = [rows.select(F.lit(name).alias("table_name"), "id") for name, rows in held.items()]
+    before = id_blocks(reduce(DataFrame.union, tables), "table_name")
+    before = materialize(before.selectExpr("table_name", "block", "ids AS held"), "held-ids")
+    sizes = before.groupBy("table_name").agg(F.expr("sum(bit_count(held)) AS previous_ids"))
+    return volume_change(
+        incoming.join(before, ["table_name", "block"], "left")
+        .groupBy(*load)
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(bit_count(ids)) AS distinct_ids"),
+            F.expr("sum(bit_count(ids & held)) AS carried"),
+        )
+        .join(pages.selectExpr("resource AS table_name", "load_id").distinct(), load, "right")
+        .join(sizes, "table_name", "left")
+        .fillna(0)
     )
-    before = [rows.select(F.lit(name), F.lit(""), "id") for name, rows in held.items()]
-    volume = monitor_volume(reduce(DataFrame.union, before, incoming.where("id IS NOT NULL")))
-    return volume.where("load_id != ''").withColumn("load_id", F.substr("load_id", F.lit(2)))
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +63,9 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_drift(inventory: DataFrame) -> DataFrame:
     """The findings in a result of `inventory_fields`, with the share of objects that each affects.
 
-    A 'new_field' or a value of the 'wrong_kind' is landed in extra_fields only. A declared field
-    that was 'never_sent' leaves its column empty.
+    A 'new_field' or a value of the 'wrong_kind' is landed in extra_fields. A declared field
+    that was 'never_sent' leaves its column empty. A resource without any field is listed once, as
+    having 'no_records'.
     """
     fields = [
         (resource, f.name, "json" if f.name in JSON_COLUMNS else f.dataType.simpleString())
@@ -63,7 +76,11 @@ def find_drift(inventory: DataFrame) -> DataFrame:
     declared = constant_rows(
         inventory.sparkSession, fields, resource="string", field="string", declared_as="string"
     )
-    findings = inventory.join(declared, ["resource", "field"], "full").selectExpr(
+    expected = declared.join(inventory, "resource", "left_semi")
+    silent = declared.join(inventory, "resource", "left_anti").selectExpr(
+        "resource", "'no_records' AS finding", "0L AS occurrences"
+    )
+    findings = inventory.join(expected, ["resource", "field"], "full").selectExpr(
         "resource",
         "field",
         "declared_as",
@@ -74,4 +91,5 @@ def find_drift(inventory: DataFrame) -> DataFrame:
         "coalesce(occurrences, 0) AS occurrences",
         "occurrences / objects AS share",
     )
-    return findings.where("finding IS NOT NULL")
+    findings = findings.where("finding IS NOT NULL")
+    return findings.unionByName(silent.distinct(), allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """From the elements of pages to typed rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,18 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField, StructType
 
 from playshelf.functions.json_text import (
-    ANY_OBJECT,
     STRICT_OPTIONS,
+    STRING_CONTENT,
     as_string,
+    bind,
     each_object,
-    parse_strictly,
-    requote,
+    element_texts,
+    is_object,
+    json_kind,
+    member_texts,
 )
 from playshelf.plans.landing.pages import was_answered
-from playshelf.schemas import JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
+from playshelf.schemas import BIGINT, DOUBLE, JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
 
 EXTRA_FIELDS = "extra_fields"
 
+# A table gains columns for this many new fields, the commonest. All stay in `extra_fields` too.
+MAX_NEW_COLUMNS = 200
+
+# The values that fill a column of each type without doubt, in compact JSON.
+_PLAIN_VALUES = {BIGINT: r"-?\d{1,18}+", DOUBLE: r"[-+.\dEe]++", STRING: f'"{STRING_CONTENT}"'}
+_PLAIN_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|"{STRING_CONTENT}")*+[\]}}]'
+
 
 def landed_schema(resource: str) -> StructType:
     """The columns of `typed_records`."""
@@ -30,59 +41,88 @@ def typed_records(pages: DataFrame, resource: str, *page_columns: str) -> DataFr
     """One row per object with an integer id in the good pages of `resource`.
 
     A declared field that is absent or of the wrong kind is null. Nothing is lost: undeclared fields
-    and values of the wrong kind are kept as JSON text in the map `extra_fields`.
+    and values of the wrong kind are kept as JSON text in the map `extra_fields`. Only a record that
+    may have such a member is taken apart member by member.
     """
     fields = [f for f in RESOURCES.get(resource, UNKNOWN_RESOURCE) if f.name != "load_id"]
     names = [field.name for field in fields]
     carried = ["load_id", *page_columns]
+    text = F.col("text")
     return (
         pages.where((F.col("resource") == resource) & was_answered())
         .select(*carried, F.inline_outer(_parse_objects(F.col("body"), fields)))
         .where("typed.id IS NOT NULL")
+        .withColumn("members", F.when(~text.rlike(_plain_record(fields)), member_texts(text)))
         .select(*carried, "members", *map(_landed_value, fields))
         .select(*names, *carried, _left_over(names).alias(EXTRA_FIELDS))
     )
 
 
-def _parse_objects(body: Column, fields: Sequence[StructField]) -> Column:
-    """Each object of a valid array twice: `typed` by the declared fields, and as all `members`."""
-    typed = f"struct<{', '.join(map(_parsed_as, fields))}>"
-    at_once = F.arrays_zip(
-        F.from_json(body, f"array<{typed}>", STRICT_OPTIONS).alias("typed"),
-        parse_strictly(body, f"array<{ANY_OBJECT}>").alias("members"),
-    )
-    one_by_one = each_object(
-        body,
-        lambda text: F.struct(
-            F.from_json(text, typed, STRICT_OPTIONS).alias("typed"),
-            F.from_json(text, ANY_OBJECT).alias("members"),
-        ),
+def with_new_fields(landed: DataFrame) -> DataFrame:
+    """Add a column for each undeclared field in `extra_fields` that has a plain lower-case name.
+
+    It is bigint, double, boolean or string if all the field's values are, and else their JSON text.
+    """
+    value = F.col("value")
+    kind = F.when(value.try_cast("bigint").isNotNull(), "bigint").otherwise(json_kind(value))
+    fields = (
+        landed.select(F.explode(EXTRA_FIELDS))
+        .where(F.col("key").rlike(r"\A[a-z][a-z0-9_]*\z") & ~F.col("key").isin(landed.columns))
+        .groupBy("key")
+        .agg(F.collect_set(kind).alias("kinds"), F.count("*").alias("records"))
+        .orderBy(F.desc("records"), "key")
+        .take(MAX_NEW_COLUMNS)
     )
-    return F.coalesce(at_once, one_by_one)
+    return landed.select("*", *(_new_column(name, set(kinds)) for name, kinds, _ in sorted(fields)))
+
+
+def _new_column(name: str, kinds: set[str]) -> Column:
+    text = F.nullif(F.col(EXTRA_FIELDS)[name], F.lit("null"))
+    holds = {"bigint": {"bigint"}, "double": {"bigint", "integer", "float"}, "boolean": {"boolean"}}
+    kinds = kinds - {"null"}
+    for data_type, fitting in holds.items():
+        if kinds and kinds <= fitting:
+            return text.cast(data_type).alias(name)
+    return (as_string(text) if kinds == {"string"} else text).alias(name)
+
+
+def _parse_objects(body: Column, fields: Sequence[StructField]) -> Column:
+    """Each element of a valid array twice: `typed` by the declared fields, and as its `text`."""
+    typed = StructType(list(fields)).simpleString()
 
+    def with_types(texts: Column) -> Column:
+        only_objects = F.forall(texts, lambda text: text.isNull() | is_object(text))
+        at_once = F.when(only_objects, F.from_json(body, f"array<{typed}>", STRICT_OPTIONS))
+        one_by_one = each_object(texts, lambda text: F.from_json(text, typed, STRICT_OPTIONS))
+        return F.arrays_zip(F.coalesce(at_once, one_by_one).alias("typed"), texts.alias("text"))
 
-def _is_text(field: StructField) -> bool:
-    return field.dataType == STRING and field.name not in JSON_COLUMNS
+    return bind(element_texts(body), with_types)
 
 
-def _parsed_as(field: StructField) -> str:
-    # A string field would accept a value of any kind; a variant remembers which it was.
-    return f"{field.name} {'variant' if _is_text(field) else field.dataType.simpleString()}"
+def _plain_record(fields: Sequence[StructField]) -> str:
+    """A pattern for compact objects that have only declared fields, each with a plain value."""
+    names = defaultdict(list)
+    for field in fields:
+        value = _PLAIN_NESTED if field.name in JSON_COLUMNS else _PLAIN_VALUES[field.dataType]
+        names[value].append(field.name)
+    choices = {value: "|".join(group) for value, group in names.items()}
+    member = "|".join(f'"(?:{name})":{value}' for value, name in choices.items())
+    return rf"\A\{{(?:(?:{member})[,}}])++\z"
 
 
 def _landed_value(field: StructField) -> Column:
-    value = F.col(f"typed.{field.name}")
-    if _is_text(field):
-        value = as_string(value)
-    elif field.name in JSON_COLUMNS:
-        value = requote(value, F.col("members")[field.name])
-    return value.alias(field.name)
+    # A string column has accepted a value of any kind, and JSON text needs a string's quotes.
+    value, member = f"typed.{field.name}", f"members['{field.name}']"
+    if field.name in JSON_COLUMNS:
+        value = f"if(startswith({member}, '\"'), {member}, {value})"
+    elif field.dataType == STRING:
+        value = f"if(members IS NULL OR startswith({member}, '\"'), {value}, NULL)"
+    return F.expr(value).alias(field.name)
 
 
 def _left_over(names: Sequence[str]) -> Column:
     """The record's members that fill none of the columns `names`; null if there are none."""
-    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in names)
     fills_column = " ".join(f"WHEN '{name}' THEN {name} IS NOT NULL" for name in names)
     others = f"map_filter(members, (key, member) -> NOT CASE key {fills_column} ELSE false END)"
-    as_text = F.expr(f"transform_values({others}, (key, member) -> to_json(member))")
-    return F.when(F.size("members") > filled, as_text)
+    return F.expr(f"if(size(members) > {filled}, {others}, NULL)")

@@ -5,8 +5,12 @@ loads AS (
     GROUP BY ALL
 ),
 pairs AS (
-    SELECT *, coalesce(lag(ids) OVER (PARTITION BY resource ORDER BY load_id), held_ids, []) AS earlier
-    FROM loads LEFT JOIN held USING (resource)
+    SELECT
+        resource, load_id, coalesce(row_count, 0) AS row_count, coalesce(ids, []) AS ids,
+        coalesce(held_ids, []) AS earlier
+    FROM (SELECT DISTINCT resource, load_id FROM api_pages)
+    LEFT JOIN loads USING (resource, load_id)
+    LEFT JOIN held USING (resource)
 )
 SELECT
     resource AS table_name, load_id, row_count, len(ids) AS distinct_ids,

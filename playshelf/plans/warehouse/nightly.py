@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.plans.landing.land import land_new_loads
-from playshelf.plans.landing.records import landed_schema
+from playshelf.plans.landing.records import landed_schema, with_new_fields
 from playshelf.plans.warehouse.checks import write_check_results
 from playshelf.plans.warehouse.dictionary import register_warehouse
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL, build_models
@@ -48,9 +48,8 @@ def _load_sources(spark: SparkSession, data_dir: str, root: str) -> dict[str, Da
 
     def newest_records(resource: str) -> DataFrame:
         landed = landing_table(spark, root, resource)
-        loads = landed.partitions()
-        if loads:
-            return landed.read([max(loads)], landed_schema(resource))
+        if loads := landed.filled():
+            return with_new_fields(landed.read([max(loads)], landed_schema(resource)))
         is_given = Folder(spark, data_dir).has(f"{resource}.parquet")
         return read_table(spark, data_dir if is_given else root, resource)
 

@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A reply can take several hundred kilobytes, too much for the default of 4096 rows at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # JSON allows an object to repeat a member.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The nightly run alone generates several times the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression dominates the planning of wide tables.

@@ -15,9 +15,15 @@ from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, read_folder
 from playshelf.sources.stored import StoredTable
 
 # A backlog is worked off in batches, so that a stop loses little work. They grow with the cluster,
-# because every batch also pays for rewriting the part of a stored table that it touches.
+# because every batch also pays for reading the part of a stored table that it touches.
 BATCH_BYTES_PER_CORE = 1024**3
 
+# By default Spark skips a file that is a week older than the newest, such as a restored one.
+_ANY_AGE = f"{2**62}ms"
+
+# Identifies the file of a row as it is now. A filter on it skips files without opening them.
+FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 _RESOURCE_OF = {history: resource for resource, history in HISTORIES.items()}
 
 
@@ -37,11 +43,20 @@ def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return read_folders(spark, paths, None if paths else TABLES[name])
 
 
+def file_stamps(spark: SparkSession, data_dir: str, name: str) -> set[int]:
+    """The `FILE_STAMP` of each file of a table, from a listing that opens none of them."""
+    paths = _paths(spark, data_dir, name)
+    if not paths:
+        return set()
+    files = spark.read.format("binaryFile").load(paths)
+    return {stamp for (stamp,) in files.selectExpr(FILE_STAMP).collect()}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files. A stream of landed loads includes the newest."""
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -76,7 +91,8 @@ def folder_name(resource: str) -> str:
 def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     if Folder(spark, data_dir).has(f"{name}.parquet"):
         return [f"{data_dir}/{name}.parquet"]
-    loads = landing_table(spark, data_dir, _RESOURCE_OF.get(name, name)).folders()
+    landed = landing_table(spark, data_dir, _RESOURCE_OF.get(name, name))
+    loads = landed.folders(landed.filled())
     if loads:
         return loads[:-1] if name in _RESOURCE_OF else loads[-1:]
     # A lookup that never brought a record still has the source table that it started with.

@@ -15,6 +15,7 @@ from playshelf.sources.folder import Folder
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 _FINISHED = "_SUCCESS"
+_EMPTIED = "_EMPTY"
 
 
 class Partitioning(NamedTuple):
@@ -50,18 +51,23 @@ class PartitionedTable:
         self._partitioning = partitioning
 
     def folder_names(self) -> dict[str, str]:
-        """The folder of each partition value that holds rows. Null is the empty text."""
+        """The folder of each partition value. Null is the empty text."""
         prefix = f"{self._partitioning.label}="
         names = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
         values = [unquote(name.removeprefix(prefix)) for name in names]
         return {"" if value == _NO_VALUE else value: name for value, name in zip(values, names)}
 
     def partitions(self) -> list[str]:
-        """The partition values that hold rows, as sorted text."""
+        """The partition values that have a folder, as sorted text."""
         return sorted(self.folder_names())
 
+    def filled(self) -> list[str]:
+        """The partitions that hold rows, because they were not replaced by none."""
+        emptied = set(self._marked(_EMPTIED))
+        return [value for value in self.partitions() if value not in emptied]
+
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """The paths of all or some partitions that hold rows, in the order of their values."""
+        """The paths of all or some partitions, in the order of their values."""
         names = self.folder_names()
         wanted = names.keys() if partitions is None else names.keys() & set(partitions)
         return [f"{self.path}/{names[value]}" for value in sorted(wanted)]
@@ -76,10 +82,16 @@ class PartitionedTable:
         """Write a table that does not exist yet."""
         self._writer(rows).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into. They appear once all are written."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
+        """Replace the partitions that `rows` fall into, and empty any other of `partitions`."""
+        before = {path: Folder(self.spark, path).names() for path in self.folders(partitions)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
+        for path, names in before.items():
+            folder = Folder(self.spark, path)
+            if _EMPTIED not in names and folder.names() == names:
+                no_rows(self.spark, rows.schema).write.mode("overwrite").parquet(path)
+                folder.create_text(_EMPTIED, "")
 
     def mark_finished(self, partitions: Iterable[str] | None = None) -> None:
         """Record that all or some partitions are whole. Replacing one removes its mark."""
@@ -90,9 +102,12 @@ class PartitionedTable:
 
     def finished(self) -> list[str]:
         """The marked partitions. On an object store, a stop can leave any other half filled."""
+        return self._marked(_FINISHED)
+
+    def _marked(self, mark: str) -> list[str]:
         table = Folder(self.spark, self.path)
         names = self.folder_names()
-        return [value for value in sorted(names) if table.has(f"{names[value]}/{_FINISHED}")]
+        return [value for value in sorted(names) if table.has(f"{names[value]}/{mark}")]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         label, value, gather = self._partitioning

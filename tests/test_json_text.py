@@ -12,6 +12,9 @@ from tests.building import frame, page, table
 from tests.odd_catalogue import COVERS, ID_ARRAYS
 
 HAND_WRITTEN = [
+    *('[{"id":3}]],"x":[[2]', '[1]],"text_ended":true}', '{}],"x":[1', '[1,{"a":1,"a":2},"2"]'),
+    '{"id":{"a":1,"a":2},"image_id":"\\":","url" : "x"}',
+    '{"id":"1","image_id":"a","image_id":2}',
     *("[1,]", "[NaN]", "[1e2,-0,1.0]", "[1]\n", "[1],[2]", "[9223372036854775807]", "[1]//"),
     *("[9223372036854775808,1]", '["{\\"id\\":1}",{"id":1}]', '["\\u007b"]', '["a\tb"]'),
     *('{"id":99999999999999999999,"image_id":"a","url":"b"}', '{"image_id":12,"url":[]}'),
@@ -104,8 +107,8 @@ def test_a_page_yields_the_well_typed_fields_of_its_objects_with_an_id(spark):
         assert repr(found[id]) == repr(expected), body
 
 
-def test_a_repeated_member_costs_no_record_in_any_session(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.variant.allowDuplicateKeys", False)
-    pages = table(session, "api_pages", [page(1, 0, '[{"id":1,"cover":{"a":1,"a":2}},{"id":2}]')])
-    assert [row.id for row in typed_records(pages, "games").collect()] == [1, 2]
+def test_a_repeated_member_costs_no_field(spark):
+    body = '[{"id":1,"name":{"a":1,"a":2},"new":1,"new":"[x]","hypes":3},{"id":2}]'
+    records = typed_records(table(spark, "api_pages", [page(1, 0, body)]), "games").collect()
+    assert [(row.id, row.name, row.hypes) for row in records] == [(1, None, 3), (2, None, None)]
+    assert records[0].extra_fields == {"name": '{"a":1,"a":2}', "new": '"[x]"'}

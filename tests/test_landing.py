@@ -11,6 +11,7 @@ from playshelf.plans.landing.land import (
     land_resource,
     landing_log,
 )
+from playshelf.plans.landing.records import with_new_fields
 from playshelf.sources.inputs import landing_table
 from tests.building import LOAD, page, table
 from tests.comparing import rows_of
@@ -108,3 +109,34 @@ def test_the_inventory_tells_integers_from_other_numbers(spark):
         ("a", "float", 2, 4, True),
         ("a", "integer", 1, 4, True),
     ]
+
+
+def test_the_inventory_judges_numbers_by_their_text_and_a_repeated_field_once(spark):
+    members = ['"a":' + "9" * 40, f'"b":{10**19}.0', '"c":1,"c":"1"', '"d":{"x":1,"x":2}']
+    body = "[{" + ",".join([*members, '"e\\":" : "\\":","f":1e300']) + "}]"
+    fields = inventory_fields(table(spark, "api_pages", [page(1, 0, body)]))
+    kinds = dict(a="integer", b="float", c="string", d="object") | {'e":': "string", "f": "float"}
+    assert rows_of(fields.drop("resource")) == [(*kind, 1, 1, False) for kind in kinds.items()]
+
+
+def test_one_resource_returns_only_the_loads_at_hand(spark, output_dir):
+    def land(load_id: str, records: list):
+        pages = table(spark, "api_pages", [page(1, 0, records, load_id=load_id)])
+        return rows_of(land_resource(pages, "games", output_dir), "id")
+
+    assert (land("1.1", [{"id": 1}]), land("2.1", [{"id": 2}])) == ([(1,)], [(2,)])
+    assert land("2.1", []) == []
+    assert rows_of(spark.read.parquet(f"{output_dir}/landing/games"), "id") == [(1,)]
+
+
+def test_new_fields_become_columns_of_the_kind_that_their_values_share(spark, output_dir):
+    records = [
+        {"id": 1, "age": 12, "share": 1, "free": True, "slug": 'a "b"', "tags": [1], "Odd Name": 0},
+        {"id": 2, "age": None, "share": 0.5, "tags": "none", "name": 5},
+    ]
+    pages = table(spark, "api_pages", [page(1, 0, records, resource="genres")])
+    widened = with_new_fields(land_resource(pages, "genres", output_dir))
+    types = dict(age="bigint", free="boolean", share="double", slug="string", tags="string")
+    assert widened.dtypes[4:] == list(types.items())
+    expected = [(1, 12, True, 1.0, 'a "b"', "[1]"), (2, None, None, 0.5, None, '"none"')]
+    assert rows_of(widened, "id", *types) == expected

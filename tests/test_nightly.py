@@ -2,9 +2,11 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from playshelf.plans.history.loads import games_load_diff
+from playshelf.plans.landing.land import landing_log
 from playshelf.plans.quality.freshness import source_freshness
 from playshelf.plans.reports.releases import type_status_rollup
 from playshelf.plans.serving.extract import headline_stats
@@ -12,7 +14,7 @@ from playshelf.plans.warehouse.checks import check_results_table, model_check_fa
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL
 from playshelf.plans.warehouse.nightly import nightly_run
 from playshelf.schemas import RESOURCES
-from playshelf.sources.inputs import landing_table
+from playshelf.sources.inputs import landing_table, read_table
 from playshelf.streaming.current import stream_games_current
 from tests.building import add_file, game, labels, page, write_tables
 from tests.comparing import rows_of
@@ -22,8 +24,9 @@ FIRST_NIGHT = [
     page(1, 0, [{"id": 1, "name": "One", "updated_at": 1}], load_id="100.1"),
     page(2, 0, [{"id": 5, "name": "Racing"}], load_id="100.1", crawl_id=2, resource="genres"),
 ]
+SECOND_GAME = {"id": 2, "name": "Two", "updated_at": 2, "genres": [5], "min_age": 7}
 SECOND_NIGHT = [
-    page(1, 0, [{"id": 2, "name": "Two", "updated_at": 2, "genres": [5]}], load_id="86599.1"),
+    page(1, 0, [SECOND_GAME], load_id="86599.1"),
     page(2, 0, [], load_id="86599.1", crawl_id=2, resource="genres"),
 ]
 GIVEN = {"games": [game(9)], "game_statuses": labels({0: "Released"}, "status")}
@@ -66,6 +69,16 @@ def test_sources_and_check_results_are_published(spark, warehouse):
     assert rows_of(check_results_table(spark, warehouse).read(), "passed") == [(True,)] * 7
 
 
+def test_a_new_field_becomes_a_column_of_its_source_table(spark, warehouse):
+    assert rows_of(spark.table("nightly.games"), "id", "min_age") == [(2, 7)]
+
+
+def test_a_plain_reader_finds_only_the_current_rows_of_a_model(spark, warehouse):
+    folder = f"{warehouse}/models/games_dashboard"
+    assert pq.read_table(folder)["id"].to_pylist() == [2]
+    assert rows_of(spark.read.parquet(folder), "id") == [(2,)]
+
+
 def test_views_are_served_from_the_published_dashboard(spark, warehouse):
     stats = headline_stats(spark, warehouse)
     assert rows_of(stats) == [("1970-01-02 00:03 UTC", 1, 0)]
@@ -89,3 +102,17 @@ def test_reports_and_streams_read_the_landed_loads(spark, warehouse):
     cells = type_status_rollup(spark, warehouse).where("level = 'type_status'")
     assert rows_of(cells, "game_status_name", "games") == [("Released", 1)]
     assert rows_of(stream_games_current(spark, warehouse), "name") == [("One",), ("Two",)]
+
+
+def test_a_retry_that_ends_the_crawl_early_withdraws_what_was_landed(spark, data_dir, output_dir):
+    replies = [page(1, 0, None, http_status=500), page(2, 500, [{"id": 5}, {"id": 6}, None])]
+    write_tables(data_dir, api_pages=replies, **GIVEN)
+    assert rows_of(nightly_run(spark, data_dir, output_dir), "id") == [(5,), (6,)]
+
+    add_file(data_dir, "api_pages", [page(3, 0, [])])
+    assert rows_of(nightly_run(spark, data_dir, output_dir), "id") == [(9,)]
+    assert rows_of(read_table(spark, output_dir, "games"), "id") == [(9,)]
+    assert landing_table(spark, output_dir, "games").read().isEmpty()
+    assert rows_of(landing_log(spark, output_dir, "load_summary").read(), "records") == [(0,)]
+    set_aside = rows_of(landing_log(spark, output_dir, "set_aside").read(), "page_id", "reason")
+    assert set_aside == [(1, "http_500"), (2, "after_empty_page")]
