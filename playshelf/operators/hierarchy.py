@@ -104,9 +104,11 @@ def _double_reach(state: DataFrame, sums: Sequence[str]) -> DataFrame:
     above = state.selectExpr(
         "id AS jump", "jump AS next_jump", "lowest AS next_lowest", "to_lowest AS next_to_lowest"
     )
+    # Most nodes have no jump. In the join they would all share the task of the null key.
+    jumping = state.where("jump IS NOT NULL").join(above, "jump", "left")
     return (
-        state.join(from_below, "id", "left")
-        .join(above, "jump", "left")
+        jumping.unionByName(state.where("jump IS NULL"), allowMissingColumns=True)
+        .join(from_below, "id", "left")
         .selectExpr(
             "id",
             "parent",

@@ -1,6 +1,6 @@
-"""Find the keys that hold too many rows for one task, and fold their copies ahead of a shuffle."""
+"""Find the keys that hold too many rows for one task, and keep those rows spread."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,27 @@ def is_hot(key: str, hot_keys: Sequence[int]) -> Column:
     return F.col(key).isNotNull() & F.col(key).isin(*hot_keys)
 
 
-def count_copies(rows: DataFrame, key: str, hot_keys: Sequence[int]) -> DataFrame:
-    """Each different row once with its `copies`, partitioned by `key` alone.
+def aggregate_by_key(
+    rows: DataFrame, key: str, hot_keys: Sequence[int], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a chain of groupings that all include `key`, with one shuffle for the whole chain.
 
-    Grouping by all columns and then joining on the key would shuffle the rows twice. Here they move
-    once; only those of hot keys are counted beforehand, so that their copies never meet in a task.
+    The rows of hot keys take the shuffle of each grouping instead, and so never meet in one task.
     """
-    counted = rows.withColumn("copies", F.lit(1))
-    if hot_keys:
-        hot = is_hot(key, hot_keys)
-        counted = counted.where(~hot).union(rows.where(hot).groupBy(*rows.columns).count())
-    return counted.repartition(key).groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+    if not hot_keys:
+        return aggregate(rows.repartition(key))
+    hot = is_hot(key, hot_keys)
+    return aggregate(rows.where(~hot).repartition(key)).union(aggregate(rows.where(hot)))
+
+
+def join_hot_rows(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Join the rows of a few hot keys to the one row of their key, spread over all tasks.
+
+    That row may be too large to broadcast, and it can make the result far larger than `rows`, so
+    their partitions are fixed in number and never merged for being small.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(tasks)))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    salted, copies = (side.repartitionById(tasks, "_salt") for side in (salted, copies))
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
 from playshelf.metrics import ALL_METRICS
+from playshelf.operators.hot_keys import aggregate_by_key, find_hot_keys
 from playshelf.plans.games import newest_load
 from playshelf.plans.warehouse.models import define_dashboard, read_sources
 from playshelf.plans.warehouse.source_tables import prepare
@@ -52,7 +53,21 @@ def compare_dashboards(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.selectExpr(*content, "false AS is_new").union(
         new.selectExpr(*content, "true AS is_new")
     )
-    rows = both.groupBy(*content).agg(
+    games = aggregate_by_key(both, "id", find_hot_keys(both, "id"), _compare_sides)
+    return games.selectExpr(
+        "id",
+        """CASE WHEN old_rows = 0 THEN 'inserted'
+                WHEN new_rows = 0 THEN 'deleted'
+                WHEN same_rows THEN 'kept'
+                ELSE 'replaced' END AS action""",
+        "old_rows",
+        "new_rows",
+        "if(old_rows > 0 AND new_rows > 0, NOT same_scores, NULL) AS scores_changed",
+    )
+
+
+def _compare_sides(both: DataFrame) -> DataFrame:
+    rows = both.groupBy(*both.drop("is_new").columns).agg(
         F.expr("count_if(NOT is_new) AS old_rows"), F.expr("count_if(is_new) AS new_rows")
     )
     # On each side, all rows of an id have the same scores.
@@ -60,19 +75,9 @@ def compare_dashboards(old: DataFrame, new: DataFrame) -> DataFrame:
         f"max(if(old_rows > 0, {m.column}, NULL)) <=> max(if(new_rows > 0, {m.column}, NULL))"
         for m in ALL_METRICS
     )
-    games = rows.groupBy("id").agg(
+    return rows.groupBy("id").agg(
         F.expr("sum(old_rows) AS old_rows"),
         F.expr("sum(new_rows) AS new_rows"),
         F.expr("bool_and(old_rows > 0 AND new_rows > 0) AS same_rows"),
         F.expr(f"{same_scores} AS same_scores"),
     )
-    return games.selectExpr(
-        "id",
-        """CASE WHEN old_rows = 0 THEN 'inserted'
-                WHEN new_rows = 0 THEN 'deleted'
-                WHEN same_rows THEN 'kept'
-                ELSE 'replaced' END AS action""",
-        "old_rows",
-        "new_rows",
-        "if(old_rows > 0 AND new_rows > 0, NOT same_scores, NULL) AS scores_changed",
-    )

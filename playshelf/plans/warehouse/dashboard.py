@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.dates import load_timestamp, utc_date
 from playshelf.functions.text import cover_url
-from playshelf.operators.hot_keys import count_copies, find_hot_keys
+from playshelf.operators.hot_keys import find_hot_keys, is_hot, join_hot_rows
 from playshelf.operators.lookups import broadcast_if_small
 from playshelf.plans.games import status_id
 from playshelf.plans.warehouse.descriptions import DASHBOARD_COLUMNS
@@ -44,20 +44,33 @@ def assemble_dashboard(sources: Mapping[str, DataFrame], *scores: DataFrame) ->
     """Join the source tables, and tables that together hold the ten scores, into the dashboard.
 
     Details, name lists and scores are each shuffled once, by game. Copies are folded before any
-    join, and labels are made distinct too, so the joins cannot bring equal rows back.
+    join, and labels are made distinct too, so the joins cannot bring equal rows back. The
+    differing versions of a hot id stay spread over all tasks.
     """
     games = sources["games"]
     types = sources["game_types"].selectExpr("id AS game_type_id", "type AS game_type_name")
     statuses = sources["game_statuses"].selectExpr(
         "id AS game_status_id", "status AS game_status_name"
     )
+    lookups = sources["genres"], sources["platforms"]
+    scores = [per_game.withColumnRenamed("game_id", "id") for per_game in scores]
     hot_ids = find_hot_keys(games, "id")
-    names = name_lists(games, sources["genres"], sources["platforms"], hot_ids)
-    dashboard = count_copies(game_details(games), "id", hot_ids).join(names, "id", "left")
-    for per_game in scores:
-        dashboard = dashboard.join(per_game.withColumnRenamed("game_id", "id"), "id", "left")
+    hot = is_hot("id", hot_ids)
+    details = game_details(games.where(~hot)).repartition("id").distinct()
+    dashboard = _join_by_id(details, name_lists(games.where(~hot), *lookups, []), *scores)
+    if hot_ids:
+        names = name_lists(games.where(hot), *lookups, hot_ids)
+        shared = _join_by_id(names, *(per_game.where(hot) for per_game in scores))
+        versions = game_details(games.where(hot)).distinct()
+        dashboard = dashboard.unionByName(join_hot_rows(versions, shared, "id"))
     return (
         dashboard.join(broadcast_if_small(types.distinct()), "game_type_id", "left")
         .join(broadcast_if_small(statuses.distinct()), "game_status_id", "left")
         .select(*DASHBOARD_COLUMNS)
     )
+
+
+def _join_by_id(rows: DataFrame, *per_game: DataFrame) -> DataFrame:
+    for columns in per_game:
+        rows = rows.join(columns, "id", "left")
+    return rows

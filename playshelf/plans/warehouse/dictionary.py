@@ -1,5 +1,6 @@
 """The warehouse as its users see it: names and descriptions in the catalog, and their accuracy."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -69,12 +70,15 @@ def audit_columns(rows: DataFrame, documented: Sequence[str]) -> DataFrame:
 
 
 def warehouse_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "playshelf"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Build the models, make them queryable by name, and list the catalog's columns.
 
-    Returns a row per model and column with its type, description, filled rows and null rows.
+    Returns a row per model and column with its type, description, filled rows and null rows. The
+    database is `playshelf` by default. A trial without `output_dir` gets one of its own, so that it
+    never points the live names at scratch tables.
     """
+    database = database or ("playshelf" if output_dir else f"playshelf_trial_{uuid.uuid4().hex}")
     root = output_folder(spark, output_dir)
     build_models(read_sources(spark, data_dir), root)
     register_warehouse(spark, root, database)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import id_array
-from playshelf.operators.hot_keys import count_copies, find_hot_keys
+from playshelf.operators.hot_keys import find_hot_keys, is_hot
 from playshelf.operators.lookups import broadcast_if_small, translate_array
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_tables
@@ -28,12 +28,33 @@ def name_lists(
     """Per id, the sorted names for the array elements of all its rows, and how many they are.
 
     Repeats stay: a game that was landed twice lists each name twice. Copies stay a count until the
-    text is written, so an id collects the names of each different array only once.
+    text is written, so an id collects each different array only once, and a hot id each name.
     """
-    landings = count_copies(games.select("id", "genres", "platforms"), "id", hot_ids)
-    for column, lookup in (("genres", genres), ("platforms", platforms)):
-        parsed = landings.withColumn(column, id_array(F.col(column)))
-        landings = translate_array(parsed, column, lookup.select("id", "name"))
+
+    def named(rows: DataFrame) -> DataFrame:
+        landings = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        for column, lookup in (("genres", genres), ("platforms", platforms)):
+            parsed = landings.withColumn(column, id_array(F.col(column)))
+            landings = translate_array(parsed, column, lookup.select("id", "name"))
+        return landings
+
+    arrays, hot = games.select("id", "genres", "platforms"), is_hot("id", hot_ids)
+    lists = _gather(named(arrays.where(~hot).repartition("id")))
+    return lists.union(_gather(_one_per_name(named(arrays.where(hot))))) if hot_ids else lists
+
+
+def _one_per_name(landings: DataFrame) -> DataFrame:
+    """The same names as landings of one name each, and one of none, which keeps a nameless id."""
+    none = "cast(array() AS array<string>)"
+    singles = f"""inline(concat(
+        transform(genres, name -> struct(array(name) AS genres, {none} AS platforms)),
+        transform(platforms, name -> struct({none} AS genres, array(name) AS platforms)),
+        array(struct({none} AS genres, {none} AS platforms))))"""
+    by_name = landings.selectExpr("id", singles, "copies").groupBy("id", "genres", "platforms")
+    return by_name.agg(F.sum("copies").alias("copies"))
+
+
+def _gather(landings: DataFrame) -> DataFrame:
     gathered = landings.groupBy("id").agg(
         F.expr("collect_list(struct(genres, platforms, copies)) AS landings"),
         F.expr("sum(copies) AS copies"),

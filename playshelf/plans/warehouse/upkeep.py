@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.sources.constants import constant_rows
 from playshelf.sources.folder import Folder
+from playshelf.sources.keyed import KeyedTable
 from playshelf.sources.stored import StoredTable
 
 
 def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the current rows of the stored table in a folder, to show or export them."""
-    return StoredTable(spark, data_dir).read()
+    table = StoredTable(spark, data_dir)
+    keys = table.properties().get("keys")
+    return (KeyedTable(spark, data_dir, keys) if keys else table).read()
 
 
 def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,14 @@
-"""A stored table that is updated by key, rewriting only the buckets in which a key changes."""
+"""A stored table that is updated by key, writing only the rows that change.
 
-from collections.abc import Callable, Mapping, Sequence
+Changes are appended beside the settled rows and hide those of their keys from readers. Once they
+are many, the next update settles them all, in as many buckets as the table's size then needs.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playshelf.operators.lookups import broadcast_if_few
 from playshelf.sources.partitioned import Partitioning
@@ -10,74 +16,108 @@ from playshelf.sources.scratch import materialize
 from playshelf.sources.stored import StoredTable
 
 # Records arrive in pages of neighbouring ids. Keeping neighbours in one bucket lets a small update
-# touch few buckets.
+# read few buckets.
 NEIGHBOURS_PER_BLOCK = 4096
 
-BUCKETS_PER_CORE = 3
+ROWS_PER_BUCKET = 20_000_000
 
+# Changes are settled when they pass this share of the settled rows, and gathered into one folder
+# after this many updates.
+MAX_CHANGED_SHARE = 0.25
+MAX_CHANGE_FOLDERS = 16
 
-class KeyedTable:
-    """A table at `path` with non-null `keys`, the last of which is an integer.
+_CHANGES = "changes"
+_BOOKKEEPING = ("_update", "_deleted")
 
-    The number of buckets is fixed by the first write; its default follows the size of the cluster.
-    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
-    ):
+class KeyedTable:
+    """A table at `path` with non-null `keys`, the last of which is an integer."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self._buckets = (
-            StoredTable(spark, path).properties().get("buckets")
-            or buckets
-            or BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
-        )
-        block = ", ".join([*keys[:-1], f"{keys[-1]} div {NEIGHBOURS_PER_BLOCK}"])
-        self._bucket = f"pmod(xxhash64({block}), {self._buckets})"
-        self.table = StoredTable(spark, path, Partitioning("bucket", self._bucket, gather=True))
+        self.table = StoredTable(spark, path, Partitioning("bucket", F.lit(_CHANGES)))
 
     def exists(self) -> bool:
         return self.table.exists()
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets into which the keys of `rows` fall."""
-        return self.table.read(self._buckets_of(rows))
-
-    def create(self, rows: DataFrame) -> None:
+        return self._read_buckets(set(self.table.partitions()) - {_CHANGES})
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of a written table. Only their buckets are read."""
+        buckets = self.table.properties()["buckets"]
+        if buckets > 1:
+            touched = wanted.selectExpr(self._bucket(buckets)).distinct().collect()
+            near = self._read_buckets(bucket for (bucket,) in touched)
+        else:
+            near = self.read()
+        return self._join(near, wanted, "left_semi")
+
+    def create(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Write the starting rows, unless the table exists."""
         if not self.exists():
-            self._rewrite([], rows)
-
-    def replace_keys(self, changed: DataFrame, rows: DataFrame) -> None:
-        """Give each key of `changed` the rows that it has in `rows`; with none it is deleted."""
-        buckets = self._buckets_of(changed)
-        if buckets:
-            keys = broadcast_if_few(changed.select(*self.keys))
-            untouched = self.table.read(buckets).join(keys, self.keys, "left_anti")
-            arriving = rows.join(keys, self.keys, "left_semi")
-            self._rewrite(buckets, untouched.unionByName(arriving, allowMissingColumns=True))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        fold: Callable[[DataFrame], DataFrame],
-        properties: Mapping | None = None,
+            self._settle(rows, 0, properties)
+
+    def replace_keys(
+        self, changed: DataFrame, rows: DataFrame, properties: Mapping | None = None
     ) -> None:
+        """Give each key of the written table `changed` its `rows`; with none it is deleted."""
+        if changed.isEmpty():
+            self.table.set_properties(properties or {})
+            return
+        arriving = self._join(rows, changed, "left_semi")
+        about = self.table.properties()
+        stored, pending = self.table.read().count(), self.table.read([_CHANGES]).count()
+        outgrown = stored > 2 * ROWS_PER_BUCKET * about["buckets"]
+        if outgrown or pending > MAX_CHANGED_SHARE * (stored - pending):
+            staying = self._join(self.read(), changed, "left_anti")
+            updated = staying.unionByName(arriving, allowMissingColumns=True)
+            self._settle(updated, stored, properties)
+            return
+        deleted = changed.select(*self.keys).join(arriving, self.keys, "left_anti")
+        changes = (
+            arriving.withColumn("_deleted", F.lit(False))
+            .unionByName(deleted.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_update", F.lit(update := about.get("updates", 0) + 1))
+        )
+        self.table.append(changes, {**(properties or {}), "updates": update})
+        if len(self.table.folders([_CHANGES])) > MAX_CHANGE_FOLDERS:
+            self.table.replace_partitions(self._latest_changes())
+
+    def merge(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Merge `rows` in. `fold` reduces rows, stored or new, to one of the same shape per key."""
         if not self.exists():
-            self._rewrite([], fold(rows), properties)
+            self.create(fold(rows))
             return
         incoming = materialize(fold(rows), "incoming")
-        buckets = self._buckets_of(incoming)
-        self._rewrite(buckets, fold(self.table.read(buckets).unionByName(incoming)), properties)
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.selectExpr(self._bucket).distinct().collect()]
-
-    def _rewrite(
-        self, buckets: list[int], rows: DataFrame, properties: Mapping | None = None
-    ) -> None:
-        properties = {**(properties or {}), "buckets": self._buckets}
-        self.table.replace_partitions(rows, buckets, properties)
+        stored = materialize(self.read_keys(incoming), "stored")
+        changed = materialize(fold(stored.unionByName(incoming)).subtract(stored), "changed")
+        self.replace_keys(changed, changed)
+
+    def _read_buckets(self, buckets: Iterable) -> DataFrame:
+        settled = self.table.read(buckets)
+        if _CHANGES not in self.table.partitions():
+            return settled
+        unchanged = self._join(settled, self.table.read([_CHANGES]), "left_anti")
+        return unchanged.union(self._latest_changes().where("NOT _deleted")).drop(*_BOOKKEEPING)
+
+    def _latest_changes(self) -> DataFrame:
+        changes = self.table.read([_CHANGES])
+        if len(self.table.folders([_CHANGES])) == 1:
+            return changes
+        latest = changes.groupBy(*self.keys).agg(F.max("_update").alias("_update"))
+        return changes.join(latest, latest.columns, "left_semi").select(*changes.columns)
+
+    def _settle(self, rows: DataFrame, expected_rows: int, properties: Mapping | None) -> None:
+        buckets = max(1, math.ceil(expected_rows / ROWS_PER_BUCKET))
+        layout = Partitioning("bucket", self._bucket(buckets), gather=buckets > 1)
+        about = {**(properties or {}), "buckets": buckets, "keys": self.keys}
+        StoredTable(self.table.spark, self.table.path, layout).replace(rows, about)
+
+    def _bucket(self, buckets: int) -> str:
+        block = ", ".join([*self.keys[:-1], f"{self.keys[-1]} div {NEIGHBOURS_PER_BLOCK}"])
+        return f"pmod(xxhash64({block}), {buckets})" if buckets > 1 else "0"
+
+    def _join(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_few(others.select(*self.keys))
+        return rows.join(keys, self.keys, how).select(*rows.columns)

@@ -101,11 +101,17 @@ class StoredTable:
         kept = {name: value for name, value in before.folders.items() if value not in replaced}
         self._commit(before, schema, kept | folders, properties)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Add rows without rewriting any. Columns match by name; new ones are null in old rows."""
         before = self._latest()
         schema = _widened(before.schema, self._stored_schema(rows))
-        self._commit(before, schema, before.folders | self._write_folders(rows), None)
+        self._commit(before, schema, before.folders | self._write_folders(rows), properties)
+
+    def set_properties(self, properties: Mapping) -> None:
+        """Record properties without writing rows."""
+        before = self._latest()
+        if {**before.properties, **properties} != before.properties:
+            self._commit(before, before.schema, before.folders, properties)
 
     def _stored_schema(self, rows: DataFrame) -> StructType:
         label = self._partitioning.label if self._partitioning else None

@@ -1,5 +1,7 @@
 """Land pages as they are fetched."""
 
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 from playshelf.streaming.batches import batch_stamp, drain, was_applied
 
+# So many folders of one age are merged into one, which keeps their number logarithmic.
+FOLDERS_PER_MERGE = 16
+
 _KEPT = ("page_id", "resource", "load_id", "records", "min_id", "max_id", "batch_id")
 
 
@@ -28,14 +33,14 @@ def stream_page_landing(
     """Land pages as they arrive, and return the first good reply of each offset, which is kept."""
     lander = PageLander(spark, f"{output_folder(spark, output_dir)}/streams/page_landing")
     stream = stream_table(spark, data_dir, "api_pages", files_per_batch)
-    return drain(stream, lander.root, lander.land, lander.kept.table).drop("batch_id")
+    return drain(stream, lander.root, lander.land, lander.kept).drop("batch_id")
 
 
 class PageLander:
     """The tables of the page stream: kept pages, their records by resource, and what was set aside.
 
-    Records are stored by the batch that brought them. When an earlier reply arrives late, only the
-    folder that holds the records of the displaced reply is rewritten.
+    Records are stored by the batch that brought them, and older batches share ever larger folders.
+    When an earlier reply arrives late, only the folder with the displaced records is rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,37 +59,69 @@ class PageLander:
         stamp = F.lit(batch_id).cast("bigint")
         described = describe_pages(pages).withColumn("batch_id", stamp)
         winners = materialize(self._winners(described), "winners")
-        stamped, chosen = pages.withColumn("batch_id", stamp), broadcast_if_few(winners)
+        good, chosen = described.where("fault IS NULL"), broadcast_if_few(winners)
         writes = [
-            partial(self._land_records, stamped, chosen, *rewrite)
+            partial(self._land_records, good, chosen, batch_id, *rewrite)
             for rewrite in _batches_to_rewrite(winners).items()
         ]
         unusable = set_aside(described).withColumn("batch_id", stamp)
-        run_together(self.spark, [*writes, partial(self.set_aside.replace_partitions, unusable)])
-        self.kept.merge(winners.drop("old"), _first_per_offset, batch_stamp(batch_id))
+        if self.set_aside.exists():
+            earlier = self.set_aside.read().where(F.col("batch_id") < batch_id)
+            unusable = unusable.join(broadcast_if_few(earlier), "page_id", "left_anti")
+        run_together(self.spark, [*writes, partial(_store, self.set_aside, unusable, batch_id)])
+        if self.kept.exists():
+            self.kept.replace_keys(winners, winners.drop("old"), batch_stamp(batch_id))
+        else:
+            self.kept.create(winners.drop("old"), batch_stamp(batch_id))
 
     def _winners(self, described: DataFrame) -> DataFrame:
         """The replies now first at their offset, with any `old` one that they displace."""
         arrived = _first_per_offset(described.where("element_count IS NOT NULL"))
-        stored = self.kept.read_near(described) if self.kept.exists() else arrived.limit(0)
+        stored = self.kept.read_keys(described) if self.kept.exists() else arrived.limit(0)
         holders = stored.select(*OFFSET_KEY, F.struct(*_KEPT).alias("old"))
         contests = arrived.join(holders, OFFSET_KEY, "left")
         return contests.where("old IS NULL OR page_id < old.page_id")
 
     def _land_records(
-        self, pages: DataFrame, winners: DataFrame, resource: str, old_batches: set[int]
+        self, pages: DataFrame, winners: DataFrame, batch_id: int, resource: str, losing: set[int]
     ) -> None:
-        table = self.records(resource)
         winning = pages.join(winners.where(F.col("resource") == resource), "page_id", "left_semi")
         records = typed_records(winning, resource, "page_id", "batch_id")
-        if old_batches:
-            displaced = winners.where(F.col("old.resource") == resource).select("old.page_id")
-            staying = table.read(old_batches).join(displaced, "page_id", "left_anti")
-            records = records.unionByName(staying)
-        table.replace_partitions(records, old_batches)
+        displaced = winners.where(F.col("old.resource") == resource).select("old.page_id")
+        _store(self.records(resource), records, batch_id, losing, displaced)
 
     def _by_batch(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", Partitioning("batch", "batch_id"))
+        return StoredTable(self.spark, f"{self.root}/{name}", Partitioning("batch"))
+
+
+def _store(
+    table: StoredTable,
+    rows: DataFrame,
+    batch_id: int,
+    losing: Iterable[int] = (),
+    displaced: DataFrame | None = None,
+) -> None:
+    """Write a batch, take `displaced` pages out of the `losing` batches, and merge old folders."""
+    merged = defaultdict(list)
+    for folder in map(int, table.partitions()):
+        merged[_first_in_folder(folder, batch_id)].append(folder)
+    rewritten = {_first_in_folder(batch, batch_id) for batch in losing}
+    rewritten |= {first for first, folders in merged.items() if len(folders) > 1}
+    rows, replaced = rows.withColumn("batch", F.lit(batch_id)), []
+    for first in rewritten:
+        staying = table.read(merged[first]).withColumn("batch", F.lit(first))
+        if displaced is not None:
+            staying = staying.join(displaced, "page_id", "left_anti")
+        rows, replaced = rows.unionByName(staying), replaced + merged[first]
+    table.replace_partitions(rows, replaced)
+
+
+def _first_in_folder(batch_id: int, now: int) -> int:
+    """The start of the batch's largest block, a power of FOLDERS_PER_MERGE, complete by `now`."""
+    span = 1
+    while batch_id // (span * FOLDERS_PER_MERGE) < now // (span * FOLDERS_PER_MERGE):
+        span *= FOLDERS_PER_MERGE
+    return batch_id - batch_id % span
 
 
 def _batches_to_rewrite(winners: DataFrame) -> dict[str, set[int]]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.dates import day_number
 from playshelf.sources.constants import no_rows
+from playshelf.sources.keyed import KeyedTable
 from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.scratch import scratch_scope
 from playshelf.sources.stored import StoredTable
@@ -17,7 +18,9 @@ ApplyBatch = Callable[[DataFrame, int], None]
 _LAST_BATCH = "last_batch"
 
 
-def drain(stream: DataFrame, root: str, apply_batch: ApplyBatch, result: StoredTable) -> DataFrame:
+def drain(
+    stream: DataFrame, root: str, apply_batch: ApplyBatch, result: StoredTable | KeyedTable
+) -> DataFrame:
     """Apply everything that arrived since the last run below `root`, and return `result`.
 
     After a stop Spark delivers the unfinished batch again, so `apply_batch` must bear repeating.

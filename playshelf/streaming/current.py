@@ -1,6 +1,7 @@
 """Tables of one row per game, kept current from a stream.
 
-Both merges only take minima and maxima, so neither order nor repetition changes the outcome.
+Both merges only take minima and maxima, so neither order nor repetition matters. A batch
+writes only the games that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ def stream_games_current(
         games.merge(batch.selectExpr("id", *_VERSION, *loads), _newest_versions)
 
     stream = stream_table(spark, data_dir, "games_history", files_per_batch)
-    return drain(stream, root, merge, games.table).drop("version_load_id")
+    return drain(stream, root, merge, games).drop("version_load_id")
 
 
 def stream_popularity_peaks(
@@ -56,7 +57,7 @@ def stream_popularity_peaks(
         peaks.merge(source_scores(batch.where("game_id IS NOT NULL"), STORE, SITE), _highest_scores)
 
     stream = stream_table(spark, data_dir, "popularity_history", files_per_batch)
-    return drain(stream, root, merge, peaks.table)
+    return drain(stream, root, merge, peaks)
 
 
 def _newest_versions(games: DataFrame) -> DataFrame:

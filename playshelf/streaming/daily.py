@@ -1,31 +1,45 @@
 """Daily tables kept current from a stream of readings that repeat and arrive late.
 
-Each job first brings its state of readings or daily scores up to date, then recomputes the result
-for the days that the batch touched. Both steps give the same outcome when they are repeated.
+A batch is first compared with the stored state of its days, and only the rows that change something
+go further. They update the result, which is stamped with the batch, and are then appended to the
+state. A batch that is repeated after a stop thus finds the same changes, or none.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.metrics import VISITS
+from playshelf.operators.lookups import broadcast_if_few
 from playshelf.plans.games import current_games, explode_known
 from playshelf.plans.scores import SERIES, daily_scores, dated_readings
 from playshelf.sources.inputs import read_tables, stream_table
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
-from playshelf.streaming.batches import daily_result, daily_state, days_of, drain, on_days
+from playshelf.streaming.batches import (
+    batch_stamp,
+    daily_result,
+    daily_state,
+    days_of,
+    drain,
+    on_days,
+    was_applied,
+)
 
 WINDOW_DAYS = 3
 
 # A day's score must be at least this many times that of the day before to raise an alert.
 SPIKE_FACTOR = 4
 
-# After this many batches, a day's stored readings are rewritten into larger files.
+# After this many batches, a day's stored rows are rewritten into larger files.
 MAX_APPENDS_PER_DAY = 32
 
+_READING = [*SERIES, "calculated_at", "value"]
+
 
 def stream_popularity_daily(
     spark: SparkSession,
@@ -37,9 +51,18 @@ def stream_popularity_daily(
     root = f"{output_folder(spark, output_dir)}/streams/popularity_daily"
     seen, totals = daily_state(spark, f"{root}/readings"), daily_result(spark, f"{root}/totals")
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        days = _remember_readings(seen, batch)
-        totals.replace_partitions(daily_totals(seen.read(days)))
+    def add_to_totals(fresh: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
+        series_day = [*SERIES, "score_date"]
+        counted = _matching(seen.read(days), fresh, series_day).select(*series_day).distinct()
+        # A game that the day has counted already adds readings, but no game.
+        marked = fresh.join(counted.withColumn("counted", F.lit(True)), series_day, "left")
+        added = daily_totals(marked.withColumn("game_id", F.expr("if(counted, NULL, game_id)")))
+        games = F.sum("games").alias("games")
+        summed = _add_up(totals.read(days).union(added), *series_day[1:], also=[games])
+        return summed.select(*added.columns), days
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _apply(_READINGS, seen, totals, batch, batch_id, daily_totals, add_to_totals)
 
     stream = stream_table(spark, data_dir, "popularity_history", files_per_batch)
     return drain(stream, root, update, totals)
@@ -68,13 +91,16 @@ def stream_genre_popularity(
     games, genres = read_tables(spark, data_dir, "games", "genres")
     memberships = explode_known(current_games(games, "genres"), "genres", genres, "genre_id")
     game_genres = materialize(memberships.withColumnRenamed("id", "game_id"), "game-genres")
+    in_windows = partial(genre_windows, game_genres=game_genres)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        days = _remember_readings(seen, batch.where(VISITS.condition))
+    def add_to_windows(fresh: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
         starts = _shifted(days, range(1 - WINDOW_DAYS, 1))
-        covered = seen.read(_shifted(starts, range(WINDOW_DAYS)))
-        touched = genre_windows(covered, game_genres).where(on_days("window_start", starts))
-        windows.replace_partitions(touched, starts)
+        both = windows.read(starts).union(in_windows(fresh))
+        return _add_up(both, "genre_id", "window_start"), starts
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        visits = batch.where(VISITS.condition)
+        _apply(_READINGS, seen, windows, visits, batch_id, in_windows, add_to_windows)
 
     stream = stream_table(spark, data_dir, "popularity_history", files_per_batch)
     return drain(stream, root, update, windows)
@@ -107,10 +133,16 @@ def stream_score_spikes(
     root = f"{output_folder(spark, output_dir)}/streams/score_spikes"
     scores, alerts = daily_state(spark, f"{root}/scores"), daily_result(spark, f"{root}/alerts")
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        days = _shifted(_raise_scores(scores, batch), (0, 1))
-        spikes = find_spikes(scores.read(_shifted(days, (-1, 0))))
-        alerts.replace_partitions(spikes.where(on_days("score_date", days)), days)
+    def revise_alerts(raised: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
+        days = _shifted(days, (0, 1))
+        nearby = _matching(scores.read(_shifted(days, (-1, 0))), raised, SERIES)
+        spikes = find_spikes(_highest(nearby.unionByName(raised)))
+        spikes = spikes.where(on_days("score_date", days))
+        others = alerts.read(days).join(broadcast_if_few(raised), SERIES, "left_anti")
+        return others.unionByName(spikes), days
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _apply(_DAILY_SCORES, scores, alerts, batch, batch_id, find_spikes, revise_alerts)
 
     stream = stream_table(spark, data_dir, "popularity_history", files_per_batch)
     return drain(stream, root, update, alerts)
@@ -125,43 +157,71 @@ def find_spikes(scores: DataFrame) -> DataFrame:
     )
 
 
-def _remember_readings(seen: StoredTable, batch: DataFrame) -> list[date]:
-    """Append the batch's readings that are not stored yet, and return all the days it has."""
-    reading = [*SERIES, "calculated_at", "value"]
-    arrived = dated_readings(batch).select(*reading, "score_date").distinct()
-    if not seen.exists():
-        return _start(seen, arrived)
-    arrived = materialize(arrived, "readings")
-    days = days_of(arrived)
-    seen.append(arrived.join(seen.read(days), reading, "left_anti"))
-    crowded = [day for day in days if len(seen.folders([day])) > MAX_APPENDS_PER_DAY]
-    if crowded:
-        seen.replace_partitions(seen.read(crowded))
-    return days
+class _StateKind(NamedTuple):
+    """How a batch becomes rows of a state, which of them change it, and how its rows are folded."""
+
+    rows_of: Callable[[DataFrame], DataFrame]
+    changes: Callable[[DataFrame, DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame]
+
+
+def _apply(
+    kind: _StateKind,
+    state: StoredTable,
+    result: StoredTable,
+    batch: DataFrame,
+    batch_id: int,
+    compute: Callable[[DataFrame], DataFrame],
+    revise: Callable[[DataFrame, list[date]], tuple[DataFrame, list[date]]],
+) -> None:
+    """`compute` gives the first result. `revise` gives the rows and days that changes replace."""
+    if not result.exists():
+        result.replace(compute(state.replace(kind.rows_of(batch))), batch_stamp(batch_id))
+        return
+    arrived = materialize(kind.rows_of(batch), "arrived")
+    changes = materialize(kind.changes(arrived, state.read(days_of(arrived))), "changes")
+    if not (days := days_of(changes)):
+        return
+    if not was_applied(result, batch_id):
+        result.replace_partitions(*revise(changes, days), batch_stamp(batch_id))
+    state.append(changes)
+    if crowded := [day for day in days if len(state.folders([day])) > MAX_APPENDS_PER_DAY]:
+        state.replace_partitions(kind.fold(state.read(crowded)))
+
+
+def _distinct_readings(batch: DataFrame) -> DataFrame:
+    return dated_readings(batch).select(*_READING, "score_date").distinct()
+
+
+def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    return arrived.join(_matching(seen, arrived, _READING), _READING, "left_anti")
+
+
+def _raised(arrived: DataFrame, scores: DataFrame) -> DataFrame:
+    series_day = [*SERIES, "score_date"]
+    held = _highest(_matching(scores, arrived, series_day)).withColumnRenamed("score", "held")
+    return arrived.join(held, series_day, "left").where("held IS NULL OR score > held").drop("held")
+
+
+def _highest(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(*SERIES, "score_date").agg(F.max("score").alias("score"))
 
 
-def _raise_scores(scores: StoredTable, batch: DataFrame) -> list[date]:
-    """Raise the stored daily scores to those of the batch, and return the days it has."""
-    if not scores.exists():
-        return _start(scores, daily_scores(batch))
-    arrived = materialize(daily_scores(batch), "scores")
-    days = days_of(arrived)
-    both = scores.read(days).unionByName(arrived)
-    highest = both.groupBy(*SERIES, "score_date").agg(F.max("score").alias("score"))
-    scores.replace_partitions(highest)
-    return days
+_READINGS = _StateKind(_distinct_readings, _unseen, fold=lambda readings: readings)
+_DAILY_SCORES = _StateKind(daily_scores, _raised, _highest)
 
 
-def _start(state: StoredTable, rows: DataFrame) -> list[date]:
-    state.replace(rows)
-    return [date.fromisoformat(day) for day in state.partitions()]
+def _matching(state: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The state's rows with the keys of a written table. If that is small, no state is shuffled."""
+    return state.join(broadcast_if_few(rows.select(*keys)), keys, "left_semi")
 
 
-def _add_up(totals: DataFrame, *keys: str) -> DataFrame:
+def _add_up(totals: DataFrame, *keys: str, also: Iterable[Column] = ()) -> DataFrame:
     return totals.groupBy(*keys).agg(
         F.sum("readings").alias("readings"),
         F.sum("value_sum").alias("value_sum"),
         F.max("max_value").alias("max_value"),
+        *also,
     )
 
 

@@ -90,3 +90,14 @@ def test_ranking_all_games_needs_no_single_task(plans):
     plan = plans("store_relative_popularity")
     assert "SinglePartition" not in plan
     assert sum("shufflepartitionidpassthrough" in keys for keys in shuffles(plan)) == 1
+
+
+def test_landing_scans_the_given_bodies_once(plans):
+    scans = re.findall(r"FileScan parquet \[[^\]]*body#.*", plans("land_api_pages"))
+    assert sum("api_pages.parquet" in scan for scan in scans) == 1
+
+
+def test_games_without_a_parent_stay_out_of_the_join_on_the_parent(plans):
+    first_pass = plans("family_rollup").split("== Physical")[2]
+    inputs = re.findall(r"Exchange hashpartitioning\(jump#.*?FileScan[^\n]*", first_pass, re.DOTALL)
+    assert len(inputs) == 3 and all(re.search(r"IsNotNull\((parent|id)\)", side) for side in inputs)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from playshelf.concurrency import run_together
+from playshelf.plans.warehouse.upkeep import stored_rows
+from playshelf.sources import keyed
 from playshelf.sources.folder import Folder
 from playshelf.sources.inputs import folder_name, read_table
 from playshelf.sources.keyed import NEIGHBOURS_PER_BLOCK, KeyedTable
@@ -76,18 +78,31 @@ def test_load_ids_survive_as_folder_names(spark, output_dir):
     assert rows_of(table.read()) == [(load, int(load == "1.5")) for load in loads]
 
 
-def test_an_update_by_key_leaves_the_other_buckets_alone(spark, output_dir):
-    ids = [block * NEIGHBOURS_PER_BLOCK for block in range(20)]
-    table = KeyedTable(spark, output_dir, ["id"], buckets=8)
-    table.create(frame(spark, [(id, "old") for id in ids], "id bigint, note string"))
-    before = set(table.table.folders())
+def test_updates_by_key_are_appended_and_then_settled_by_size(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 15)
+    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
+    table = KeyedTable(spark, output_dir, ["id"])
+    expected = dict.fromkeys(range(20), "old")
 
-    changed = frame(spark, [(ids[0],), (ids[1],)], "id bigint")
-    rows = frame(spark, [(ids[1], "new"), (ids[2], "ignored")], "id bigint, note string")
-    KeyedTable(spark, output_dir, ["id"], buckets=99).replace_keys(changed, rows)
+    def notes(by_block: dict):
+        rows = [(note, block * NEIGHBOURS_PER_BLOCK) for block, note in by_block.items()]
+        return frame(spark, rows, "note string, id bigint").coalesce(1)
 
-    assert rows_of(table.read()) == [(ids[1], "new"), *[(id, "old") for id in ids[2:]]]
-    assert 1 <= len(before - set(table.table.folders())) <= 2
+    def update(changes: dict) -> None:
+        table.replace_keys(notes(changes), notes(changes | {19: "ignored"}).dropna())
+        expected.update(changes)
+        assert rows_of(stored_rows(spark, output_dir)) == rows_of(notes(expected).dropna())
+
+    table.create(notes(expected))
+    settled = set(table.table.folders())
+    for changes in ({0: None, 1: "a"}, {0: "back", 1: None, 50: "b"}, {2: "c", 3: "c", 4: None}):
+        update(changes)
+    assert settled < set(table.table.folders()) and len(table.table.folders()) == 2
+
+    update({5: "d"})
+    assert table.table.partitions() == ["0", "1"]
+    found = table.read_keys(notes({5: None}))
+    assert rows_of(found, "note") == [("d",)] and len(found.inputFiles()) == 1
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):

@@ -1,13 +1,14 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playshelf.sources.stored import StoredTable
-from playshelf.streaming import daily
+from playshelf.streaming import arrivals, daily
 from playshelf.streaming.arrivals import PageLander, stream_page_landing
 from playshelf.streaming.batches import batch_stamp, was_applied
 from playshelf.streaming.bursts import stream_landing_bursts
@@ -17,7 +18,7 @@ from playshelf.streaming.daily import (
     stream_popularity_daily,
     stream_score_spikes,
 )
-from tests.building import DAY, add_file, listed, page, reading, write_tables
+from tests.building import DAY, add_file, game, listed, page, reading, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_catalogue import odd_tables
 from tests.running import Stopped, side_by_side
@@ -33,9 +34,13 @@ STREAMED_TABLES = {
 }
 
 
+def stored_files(output_dir: str) -> set[Path]:
+    return set(Path(output_dir).rglob("*.parquet"))
+
+
 @pytest.fixture(scope="module")
 def interrupted(request, spark, tmp_path_factory):
-    """Feed a job four files. In the second batch it is stopped after each table that it changes."""
+    """Feed a job four files, one dated a year back, and stop it after each table it changes."""
     folder = tmp_path_factory.mktemp("streams")
     stops: dict[str, set[str]] = {}
     commit = StoredTable._commit
@@ -53,7 +58,7 @@ def interrupted(request, spark, tmp_path_factory):
         rows = Random(7).sample(tables[name], len(tables[name]))
         job(spark, write_tables(data_dir, **tables | {name: rows[0::4]}), output_dir)
         for first in (1, 2, 3):
-            add_file(data_dir, name, rows[first::4])
+            add_file(data_dir, name, rows[first::4], days_old=365 if first == 3 else 0)
         stops[output_dir], result = set(), None
         while result is None:
             before = len(stops[output_dir])
@@ -64,6 +69,13 @@ def interrupted(request, spark, tmp_path_factory):
                     raise
         assert stops[output_dir]
         assert_matches_sql(result, job.__name__, data_dir)
+
+        # A batch of nothing but copies writes no row. Only bursts count a repeated one again.
+        before = stored_files(output_dir)
+        if job is not stream_landing_bursts:
+            add_file(data_dir, name, rows[::3])
+        job(spark, data_dir, output_dir)
+        assert stored_files(output_dir) == before
         return result, output_dir
 
     with pytest.MonkeyPatch.context() as patch:
@@ -120,6 +132,28 @@ def test_many_small_batches_do_not_pile_up_folders(spark, data_dir, output_dir,
     assert len(StoredTable(spark, f"{output_dir}/streams/popularity_daily/readings").folders()) == 1
 
 
+def test_a_few_changed_games_write_only_themselves(spark, data_dir, output_dir):
+    add_file(data_dir, "games_history", [game(id * 1000) for id in range(1000)])
+    stream_games_current(spark, data_dir, output_dir)
+    before = stored_files(output_dir)
+    half_newer = [game(id * 5000, updated_at=id % 2 * 2) for id in range(200)]
+    add_file(data_dir, "games_history", half_newer)
+    assert stream_games_current(spark, data_dir, output_dir).where("updated_at = 2").count() == 100
+    assert spark.read.parquet(*map(str, stored_files(output_dir) - before)).count() == 100
+
+
+def test_the_folders_of_old_page_batches_are_merged(spark, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(arrivals, "FOLDERS_PER_MERGE", 2)
+    replies = [page(10 + n, 500 * n, [{"id": n}, None]) for n in range(4)]
+    for reply in [*replies[:3], page(1, 500, [{"id": 11}]), replies[3]]:
+        add_file(data_dir, "api_pages", [reply])
+    stream_page_landing(spark, data_dir, output_dir, files_per_batch=1)
+    lander = PageLander(spark, f"{output_dir}/streams/page_landing")
+    assert rows_of(lander.records("games").read(), "id") == [(0,), (2,), (3,), (11,)]
+    assert lander.records("games").partitions() == lander.set_aside.partitions() == ["0", "4"]
+    assert lander.set_aside.read().count() == 4
+
+
 def test_a_late_file_unites_two_bursts(spark, data_dir, output_dir):
     def arrive(*minutes):
         add_file(data_dir, "landed_files", [listed(f"landing/games/{m}", m) for m in minutes])

@@ -6,15 +6,19 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from playshelf.metrics import PLAYED, WISHLISTS
+from playshelf.operators import hot_keys
 from playshelf.plans.warehouse.checks import check_results_table, model_checks
 from playshelf.plans.warehouse.dictionary import warehouse_catalog
 from playshelf.plans.warehouse.facets import name_lists
 from playshelf.plans.warehouse.models import (
     DASHBOARD_MODEL,
     MODELS,
+    define_dashboard,
     games_dashboard,
+    read_sources,
     warehouse_build,
 )
 from playshelf.plans.warehouse.source_tables import (
@@ -71,6 +75,18 @@ def test_a_heap_of_copies_lists_every_name(spark):
     assert rows_of(name_lists(games, lookup, lookup, hot_ids=[1])) == [expected]
 
 
+def test_the_versions_of_a_hot_id_are_built_in_several_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 0)
+    games = [game(1, hypes=count, genres=f"[1,{count}]") for count in range(2, 42)] + [game(2)]
+    tables = {"genres": labels({1: "A", 2: "B"}), "popularity_primitives": [reading(1, 0.5)]}
+    dashboard = define_dashboard(read_sources(spark, write_tables(data_dir, games=games, **tables)))
+    task = spark_partition_id()
+    rows = rows_of(dashboard, "id", "hypes", "genre_names", "site_visits_score", task)
+    expected = [(1, count, "A, " * 40 + "B", 0.5) for count in range(2, 42)]
+    assert [row[:-1] for row in rows] == [*expected, (2, None, None, None)]
+    assert len({task for *_, task in rows[:-1]}) > 1
+
+
 def test_all_checks_run_and_are_written_although_some_fail(spark, catalogue, output_dir):
     model_checks(spark, catalogue, output_dir)
     results = check_results_table(spark, output_dir).read()
@@ -112,6 +128,12 @@ def test_models_can_be_queried_by_name_with_their_descriptions(spark, catalogue,
     assert spark.table(f"described.{DASHBOARD_MODEL.name}").count() == 3
 
 
+def test_a_trial_of_the_catalog_leaves_the_live_names_alone(spark, catalogue, tmp_path, output_dir):
+    warehouse_catalog(spark, catalogue, output_dir)
+    warehouse_catalog(spark, write_tables(tmp_path / "other"))
+    assert spark.table("playshelf.games_dashboard").count() == 3
+
+
 def test_the_source_table_of_games_gains_columns_and_a_cover_struct(spark, catalogue, output_dir):
     source = source_table(spark, output_dir, "games")
     source.replace(table(spark, "games_history", [game(9)]))
