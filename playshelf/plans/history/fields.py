@@ -1,19 +1,18 @@
 """Loads whose columns differ, stored as one table and profiled column by column."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import run_together
 from playshelf.operators.lookups import broadcast_if_small
 from playshelf.sources.inputs import read_all_columns
-from playshelf.sources.partitioned import PartitionedTable, Partitioning
+from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning
 from playshelf.sources.scratch import materialize, output_folder
 
-_EARLIER_LOADS = "history"
-
 # The loads in which a value occurs are noted as the bits of a bigint.
 _LOADS_PER_MASK = 64
 
@@ -21,26 +20,40 @@ _LOADS_PER_MASK = 64
 def games_field_addition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add a load with new columns to the stored earlier loads, and profile each column per load."""
-    path = f"{output_folder(spark, output_dir)}/history/game_loads"
+    """Add a load with new columns to the stored earlier loads, and profile each column per load.
+
+    Only loads that are new or have changed are written. One that was added on an earlier night
+    keeps its own columns when it turns up in the history.
+    """
+    root = f"{output_folder(spark, output_dir)}/history/game_loads"
     earlier = read_all_columns(spark, data_dir, "games_history")
-    table = _deliveries(spark, path, _EARLIER_LOADS)
-    if _EARLIER_LOADS not in table.finished():
-        table.replace_partitions(earlier)
-        table.mark_finished([_EARLIER_LOADS])
     load = read_all_columns(spark, data_dir, "games")
-    add_load(load, path)
-    stored = table.read() if table.partitions() else earlier
-    # A load without rows leaves no file, but its columns still count.
-    widened = stored.unionByName(load.limit(0), allowMissingColumns=True)
-    return profile_columns(widened, earlier.columns)
-
-
-def add_load(load: DataFrame, path: str) -> None:
-    """Store a load in a folder of its own, with its own schema. Other folders stay as they are."""
     # Rows patched by hand have words for a load id, which sort after the digits of the real one.
-    (load_id,) = load.agg(F.min("load_id")).first()
-    _deliveries(load.sparkSession, path, f"load-{load_id}").replace_partitions(load)
+    tonight = str(load.agg(F.min("load_id")).first()[0])
+    added = PartitionedTable(spark, f"{root}/added", Partitioning("night", F.lit(tonight)))
+    history = PartitionedTable(spark, f"{root}/earlier", BY_LOAD)
+    other_nights = _read(added, set(added.partitions()) - {tonight})
+
+    def add_history() -> None:
+        rows = earlier
+        if held := _fingerprints(other_nights + _read(history), earlier.columns):
+            offered = _fingerprints([earlier], earlier.columns)
+            rows = earlier.where(_among(id for id in offered if offered[id] != held.get(id)))
+        history.replace_partitions(rows)
+
+    def add_load() -> None:
+        held = _fingerprints(_read(added, [tonight]), load.columns)
+        if not held or held != _fingerprints([load], load.columns):
+            added.replace_partitions(load)
+
+    run_together(spark, [add_history, add_load])
+    superseded = _among(history.partitions())
+    stored = _read(history) + _read(added, [tonight])
+    stored += [rows.where(~superseded) for rows in other_nights]
+    # A load without rows leaves no file, but its columns still count.
+    widen = partial(DataFrame.unionByName, allowMissingColumns=True)
+    loads = reduce(widen, [earlier.limit(0), load.limit(0), *stored])
+    return profile_columns(loads, earlier.columns)
 
 
 def profile_columns(loads: DataFrame, original: Collection[str]) -> DataFrame:
@@ -68,9 +81,23 @@ def profile_columns(loads: DataFrame, original: Collection[str]) -> DataFrame:
     )
 
 
-def _deliveries(spark: SparkSession, path: str, name: str) -> PartitionedTable:
-    """The table of all loads, set up to write into the folder of the delivery `name`."""
-    return PartitionedTable(spark, path, Partitioning("delivery", F.lit(name)))
+def _read(table: PartitionedTable, partitions: Iterable[str] | None = None) -> list[DataFrame]:
+    """The rows with every column that their files have; an empty list if there are no files."""
+    return [table.read(partitions)] if table.folders(partitions) else []
+
+
+def _among(load_ids: Iterable[str]) -> Column:
+    return F.col("load_id").isin(list(load_ids))
+
+
+def _fingerprints(tables: Iterable[DataFrame], columns: Sequence[str]) -> dict[str, tuple]:
+    """Each load's row count and a checksum of `columns`, from the last table that has it."""
+    found = {}
+    for rows in tables:
+        checksum = F.xxhash64(*(name for name in columns if name in rows.columns))
+        totals = rows.groupBy("load_id").agg(F.count("*"), F.sum(checksum.cast("decimal(38)")))
+        found |= {load_id: tuple(sums) for load_id, *sums in totals.collect()}
+    return found
 
 
 def _distinct_values(numbered: DataFrame, names: Sequence[str]) -> DataFrame:

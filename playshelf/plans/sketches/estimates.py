@@ -1,12 +1,15 @@
 """Distinct games, score quantiles and flooding games per load, from fixed-size sketches."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.plans.scores import SERIES, readings
-from playshelf.sources.inputs import read_table
-from playshelf.sources.partitioned import BY_LOAD, PartitionedTable
+from playshelf.sources.inputs import FILE_STAMP, file_stamps, read_table
+from playshelf.sources.partitioned import BY_LOAD
 from playshelf.sources.scratch import output_folder
+from playshelf.sources.stored import StoredTable
 
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 HLL_PRECISION = 15
@@ -20,31 +23,37 @@ TRACKED_GAMES = 3_000
 # Reporting from 0.75% of the rows therefore finds every game with 1%, and none below 0.5%.
 HEAVY_SHARE = 0.0075
 
+_HISTORY = "popularity_history"
+
 
 def approx_scored_games(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate how many different games each source scores, per load and over all loads so far.
 
-    One sketch per source and load is stored, and loads that have theirs are not read again.
+    One sketch per source and load is stored with the files that it covers. A load is sketched again
+    when those change, and it keeps its sketch when they are all gone. No other file is read.
     """
     path = f"{output_folder(spark, output_dir)}/sketches/scored_games"
-    table = PartitionedTable(spark, path, BY_LOAD)
-    history = read_table(spark, data_dir, "popularity_history")
-    sketches = sketch_games(history.where(~F.col("load_id").isin(table.finished())))
-    table.replace_partitions(sketches)
-    table.mark_finished()
-    return estimate_games(table.read(schema=sketches.schema))
+    table = StoredTable(spark, path, BY_LOAD)
+    history = read_table(spark, data_dir, _HISTORY)
+    history = history.withColumn("file", F.expr(FILE_STAMP if history.inputFiles() else "0L"))
+    if not table.exists():
+        table.replace(sketch_games(history))
+    elif loads := _changed_loads(table.read(), history, file_stamps(spark, data_dir, _HISTORY)):
+        table.replace_partitions(sketch_games(history.where(F.col("load_id").isin(loads))), loads)
+    return estimate_games(table.read())
 
 
 def sketch_games(popularity: DataFrame) -> DataFrame:
-    """Per source and load, the rows with a game and a value, and a sketch of their games."""
+    """Per source and load: the rows with a game and a value, a sketch of the games, each `file`."""
     return (
         _by_game_and_source(popularity.where("value IS NOT NULL"))
         .groupBy("source", "load_id")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("game_id", HLL_PRECISION).alias("sketch"),
+            F.collect_set("file").alias("files"),
         )
     )
 
@@ -63,7 +72,7 @@ def estimate_games(sketches: DataFrame) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of each metric per load, for slider ranges and drift checks."""
-    return score_quantiles(read_table(spark, data_dir, "popularity_history"))
+    return score_quantiles(read_table(spark, data_dir, _HISTORY))
 
 
 def score_quantiles(popularity: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def score_quantiles(popularity: DataFrame) -> DataFrame:
 
 def approx_heavy_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the games that hold about a hundredth or more of a source's rows in a load."""
-    return heavy_games(read_table(spark, data_dir, "popularity_history"))
+    return heavy_games(read_table(spark, data_dir, _HISTORY))
 
 
 def heavy_games(popularity: DataFrame) -> DataFrame:
@@ -104,6 +113,19 @@ def heavy_games(popularity: DataFrame) -> DataFrame:
     ).where(F.col("rows_estimate") >= F.col("total_rows") * HEAVY_SHARE)
 
 
+def _changed_loads(sketches: DataFrame, history: DataFrame, present: set[int]) -> set[str]:
+    """The loads with rows in a file that no sketch covers, or that lost some of their files."""
+    covered = defaultdict(set)
+    for load_id, files in sketches.select("load_id", "files").collect():
+        covered[load_id].update(files)
+    loads = {load_id for load_id, files in covered.items() if files & present and files - present}
+    if unseen := present.difference(*covered.values()):
+        stamps = ", ".join(f"{stamp}L" for stamp in unseen)
+        arrived = history.where(f"file IN ({stamps})")
+        loads |= {load_id for (load_id,) in arrived.select("load_id").distinct().collect()}
+    return loads
+
+
 def _by_game_and_source(popularity: DataFrame) -> DataFrame:
     renamed = popularity.withColumnRenamed("external_popularity_source", "source")
     return renamed.where("game_id IS NOT NULL AND source IS NOT NULL")

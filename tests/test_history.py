@@ -12,6 +12,7 @@ from playshelf.plans.history.refresh import dashboard_incremental_refresh
 from playshelf.plans.history.upserts import games_upsert, merged_table, popularity_upsert
 from playshelf.plans.history.versions import validity_periods
 from playshelf.plans.warehouse.models import games_dashboard
+from playshelf.sources.keyed import KeyedTable
 from playshelf.sources.partitioned import BY_LOAD, PartitionedTable
 from playshelf.sources.stored import StoredTable
 from tests.building import DAY, add_file, frame, game, reading, table, write_tables
@@ -73,7 +74,7 @@ def test_a_refresh_ends_with_the_new_dashboard_and_spares_equal_games(spark, dat
     ]
     again = dashboard_incremental_refresh(spark, data_dir, output_dir)
     assert rows_of(again, "action") == [("kept",)] * 4
-    stored = StoredTable(spark, f"{output_dir}/merged/games_dashboard").read()
+    stored = KeyedTable(spark, f"{output_dir}/merged/games_dashboard", ["id"]).read()
     rebuilt = games_dashboard(spark, data_dir)
     assert rows_of(stored.drop("load_timestamp")) == rows_of(rebuilt.drop("load_timestamp"))
     assert rows_of(stored.where("year(load_timestamp) = 1970"), "id") == [(1,)]
@@ -113,7 +114,7 @@ def test_an_archive_that_lost_rows_is_not_published(spark, data_dir, output_dir,
 
 def test_adding_a_load_does_not_rewrite_the_earlier_ones(spark, data_dir, output_dir):
     def earlier_files():
-        return sorted(Path(output_dir).glob("history/game_loads/delivery=history/*.parquet"))
+        return sorted(Path(output_dir).glob("history/game_loads/earlier/*/*.parquet"))
 
     write_tables(data_dir, games_history=[game(1, load_id="1.1")], games=[game(1, summary="")])
     games_field_addition(spark, data_dir, output_dir)
@@ -127,6 +128,21 @@ def test_adding_a_load_does_not_rewrite_the_earlier_ones(spark, data_dir, output
     assert "summary" not in spark.read.parquet(*map(str, before)).columns
 
 
+def test_a_history_that_has_grown_adds_its_new_and_changed_loads(spark, tmp_path, output_dir):
+    def night(tonight: str, sizes: dict[str, int]):
+        history = [game(id, load_id=load) for load, size in sizes.items() for id in range(size)]
+        games = [game(0, load_id=tonight, summary="New")]
+        folder = write_tables(tmp_path / tonight, games_history=history, games=games)
+        profile = games_field_addition(spark, folder, output_dir).where("added")
+        return rows_of(profile, "load_id", "row_count", "filled_rows")
+
+    night("2", {"0": 1, "1": 1})
+    unchanged = [path for path in Path(output_dir).rglob("*.parquet") if "load=0" not in path.parts]
+    loads = night("4", {"0": 2, "1": 1, "2": 1, "3": 1})
+    assert loads == [("0", 2, 0), ("1", 1, 0), ("2", 1, 1), ("3", 1, 0), ("4", 1, 1)]
+    assert len(unchanged) == 2 and all(path.exists() for path in unchanged)
+
+
 def test_columns_are_profiled_over_hundreds_of_loads(spark):
     rows = [(f"{load:03}", value % 5) for load in range(200) for value in range(load % 8 + 1)]
     profile = profile_columns(frame(spark, rows, "load_id string, value bigint"), ["value"])

@@ -1,6 +1,8 @@
 """The estimates against exact answers, on the largest sample and on odd rows."""
 
+import os
 from bisect import bisect_left, bisect_right
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,7 @@ from playshelf.plans.sketches.estimates import (
     approx_score_quantiles,
     approx_scored_games,
 )
-from tests.building import reading, write_tables
+from tests.building import add_file, reading, write_tables
 from tests.comparing import rows_of, run_sql
 from tests.odd_catalogue import odd_tables
 
@@ -41,6 +43,27 @@ def test_a_new_load_needs_only_the_sketches_of_the_earlier_ones(spark, tmp_path,
     assert rows_of(estimates.drop("source")) == [("1.1", 2, 2, 2), ("2.1", 3, 3, 4)]
 
 
+def test_a_load_is_sketched_again_when_its_files_change(spark, data_dir, output_dir):
+    def estimates():
+        return rows_of(approx_scored_games(spark, data_dir, output_dir).drop("source"))
+
+    add_file(data_dir, "popularity_history", [reading(id, 1.0, load_id="1") for id in range(10)])
+    assert estimates() == [("1", 10, 10, 10)]
+    later = [reading(id, 1.0, load_id="1") for id in range(10, 100)]
+    add_file(data_dir, "popularity_history", later)
+    assert estimates() == [("1", 100, 100, 100)]
+
+    first, second = sorted(Path(data_dir).glob("*/*.parquet"))
+    first.unlink()
+    assert estimates() == [("1", 90, 90, 90)]
+
+    # The file is corrupted on purpose but looks unchanged, which shows that it is not read again.
+    looks = second.stat()
+    second.write_bytes(bytes(looks.st_size))
+    os.utime(second, (looks.st_mtime,) * 2)
+    assert estimates() == [("1", 90, 90, 90)]
+
+
 def test_quantiles_are_scores_near_their_place(spark, catalogue):
     groups = exact(catalogue, "sorted_scores")
     estimates = rows_of(approx_score_quantiles(spark, catalogue))
