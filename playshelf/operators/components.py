@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.operators.hierarchy import find_roots
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 
@@ -22,11 +23,9 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("parent"))
         roots = find_roots(hooks).select("id", "root")
         contractions.append(roots)
-        edges = _canonical(
-            edges.join(roots.toDF("low", "low_root"), "low", "left")
-            .join(roots.toDF("high", "high_root"), "high")
-            .select(F.coalesce("low_root", "low"), "high_root")
-        )
+        edges = spread_join(edges, roots.toDF("low", "low_root"), ["low"], ["high"], "left")
+        edges = spread_join(edges, roots.toDF("high", "high_root"), ["high"], ["low"])
+        edges = _canonical(edges.select(F.coalesce("low_root", "low"), "high_root"))
         if edges.isEmpty():
             break
     if len(contractions) == 1:

@@ -1,8 +1,8 @@
 """Walks along parent links of any depth, with loops allowed.
 
 Both operators use pointer jumping: every pass at least doubles the distance that a link spans, so a
-chain of depth d takes about log2(d) passes, none with more than one row per node. Each pass joins
-written tables, which lets adaptive execution split the children of a very large parent.
+chain of depth d takes about log2(d) passes, none with more than one row per node. The children of
+a very large parent are spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.lookups import is_small
 from playshelf.operators.split_windows import Over, SplitWindow
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import Parts, materialize
 
-# Three jumps between writes take a walk four times as far.
+# Where jumps need no shuffle, three between writes take a walk four times as far.
 _JUMPS_PER_PASS = 3
 
 # A very long loop is handled in stretches of this many nodes.
@@ -41,8 +43,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     finished = walks.limit(0)
     while True:
         onward = finished.union(walks).toDF("root", "next", "more", "next_ended")
-        for _ in range(_JUMPS_PER_PASS):
-            walks = walks.join(onward, "root", "left").selectExpr(
+        for _ in range(_JUMPS_PER_PASS if is_small(onward) else 1):
+            walks = spread_join(walks, onward, ["root"], ["id"], "left").selectExpr(
                 "id",
                 "coalesce(next, root) AS root",
                 "depth + coalesce(more, 0) AS depth",
@@ -104,8 +106,8 @@ def _double_reach(state: DataFrame, sums: Sequence[str]) -> DataFrame:
     above = state.selectExpr(
         "id AS jump", "jump AS next_jump", "lowest AS next_lowest", "to_lowest AS next_to_lowest"
     )
-    # Most nodes have no jump. In the join they would all share the task of the null key.
-    jumping = state.where("jump IS NOT NULL").join(above, "jump", "left")
+    # Most nodes have no jump, and need not be shuffled for one.
+    jumping = spread_join(state.where("jump IS NOT NULL"), above, ["jump"], ["id"], "left")
     return (
         jumping.unionByName(state.where("jump IS NULL"), allowMissingColumns=True)
         .join(from_below, "id", "left")

@@ -23,14 +23,19 @@ MAX_BROADCAST_BYTES = 4 * 1024**2
 MAX_BROADCAST_IDS = 10_000_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcasting if the files that they are selected from are small."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` are selected from files that are small enough to broadcast."""
     total = 0
     for file in rows.inputFiles():
         total += Folder(rows.sparkSession, unquote(file)).size()
         if total > MAX_BROADCAST_BYTES:
-            return rows
-    return F.broadcast(rows) if total else rows
+            return False
+    return total > 0
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcasting if the files that they are selected from are small."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -73,16 +74,17 @@ def with_running_totals(
 def with_rank(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add `rank`: 1 plus the rows of the group with greater `values`. Nulls are lowest and tie.
 
-    Ties are counted before anything is sorted. Many ties make the table of ranks small enough to
-    broadcast; if it is not, adaptive execution splits the rows of a frequent value.
+    Ties are counted before anything is sorted, and the rows of a frequent value stay spread.
     """
     keys = [*group, *values]
-    tally = rows.groupBy(*keys).agg(F.count("*").alias("_ties"))
-    ranks = with_running_totals(tally, group, list(map(F.desc, values)), "_ties").select(
-        *[F.col(key).alias(f"_{key}") for key in keys], F.expr("_ties_so_far - _ties + 1 AS rank")
+    tally = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    # Inside a struct, null equals null.
+    tie = F.struct(*keys).alias("_tie")
+    ranks = with_running_totals(tally, group, list(map(F.desc, values)), "n_rows").select(
+        tie, "n_rows", F.expr("n_rows_so_far - n_rows + 1 AS rank")
     )
-    same_value = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return rows.join(ranks, same_value, "left").select(*rows.columns, "rank")
+    ranked = spread_join(rows.select("*", tie), ranks, ["_tie"], rows.columns, "left")
+    return ranked.select(*rows.columns, "rank")
 
 
 def median_and_sums(

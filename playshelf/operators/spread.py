@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A join that stays balanced when one key holds a large share of the rows, in any session."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.lookups import broadcast_if_small
+from playshelf.operators.lookups import is_small
 
 # A key with more rows than this is dealt out over several tasks.
 ROWS_PER_SALT = 1_000
@@ -15,29 +15,31 @@ MAX_SALTED_KEYS = 10_000
 def spread_join(
     rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a written table that has few rows per key and counts theirs in `n_rows`.
+    """Join `rows` to a selection from written tables that has few rows per key.
 
-    A small table is broadcast. Otherwise the rows of each frequent key are dealt out by their
-    `spread_by` columns, and the key's entries are repeated for each share.
+    If those tables are small, it is broadcast. Otherwise the rows of each frequent or null key are
+    dealt out by their `spread_by` columns, and the key's entries are repeated for each share. The
+    rows are counted for that, unless `per_key` brings their number as `n_rows`.
     """
-    small = broadcast_if_small(per_key)
-    if small is not per_key:
-        return rows.join(small, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.least(F.ceil(F.max("n_rows") / ROWS_PER_SALT), F.lit(4 * partitions))
+    if is_small(per_key):
+        return rows.join(F.broadcast(per_key), keys, how)
+    most_salts = F.lit(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_counted = "n_rows" in per_key.columns
+    source, count = (per_key, F.max("n_rows")) if is_counted else (rows, F.count("*"))
     frequent = F.broadcast(
-        per_key.where(F.col("n_rows") > ROWS_PER_SALT)
-        .groupBy(*keys)
-        .agg(F.max("n_rows").alias("_rows"), shares.alias("_salts"))
+        source.groupBy(*keys)
+        .agg(count.alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_SALTED_KEYS)
-        .drop("_rows")
+        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), most_salts).alias("_salt"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    lacks_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    salts = F.coalesce("_salt", F.lit(1))
     dealt = rows.join(frequent, keys, "left").withColumn(
-        "_salts", F.pmod(F.xxhash64(*spread_by), salts)
+        "_salt", F.pmod(F.xxhash64(*spread_by), F.when(lacks_key, most_salts).otherwise(salts))
     )
     repeated = per_key.join(frequent, keys, "left").withColumn(
-        "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return dealt.join(repeated, [*keys, "_salts"], how).drop("_salts")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -8,8 +8,8 @@ from playshelf.functions.json_text import cover_struct
 from playshelf.functions.text import normalized_title
 from playshelf.operators.components import smallest_connected
 from playshelf.operators.hot_keys import find_hot_keys
-from playshelf.operators.lookups import broadcast_if_small
 from playshelf.operators.split_windows import Over, SplitWindow
+from playshelf.operators.spread import spread_join
 from playshelf.plans.games import current_games
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
@@ -31,21 +31,20 @@ def group_duplicates(games: DataFrame) -> DataFrame:
     """
     marks = _identifying_marks(games)
     shared = materialize(
-        marks.groupBy("mark", "release_day")
-        .agg(F.min("id").alias("hub"), F.count("*").alias("games"))
-        .where("games > 1"),
+        marks.groupBy("mark")
+        .agg(F.min("id").alias("hub"), F.count("*").alias("n_rows"))
+        .where("n_rows > 1"),
         "shared-marks",
-    ).toDF("shared_mark", "shared_day", "hub", "games")
-    same_mark = F.expr("mark = shared_mark AND release_day <=> shared_day")
+    )
     # A game has two marks at most. If their hubs differ, it is a bridge between them.
     members = materialize(
-        marks.join(broadcast_if_small(shared), same_mark)
+        spread_join(marks, shared, ["mark"], ["id"])
         .groupBy(F.col("id").alias("game_id"))
         .agg(F.min("hub").alias("hub"), F.max("hub").alias("other_hub")),
         "members",
     )
     merged = smallest_connected(members.select("hub", "other_hub")).toDF("hub", "root")
-    groups = members.join(merged, "hub", "left").selectExpr(
+    groups = spread_join(members, merged, ["hub"], ["game_id"], "left").selectExpr(
         "game_id", "coalesce(root, hub) AS group_id"
     )
     salt = f"pmod(xxhash64(game_id), {_SALTS})"
@@ -66,4 +65,5 @@ def _identifying_marks(games: DataFrame) -> DataFrame:
         )
         .selectExpr("id", "stack(2, title, day, image_id, NULL) AS (mark, release_day)")
         .where("mark != ''")
+        .selectExpr("id", "struct(mark, release_day) AS mark")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.metrics import VISITS
 from playshelf.operators.hierarchy import descendant_totals, find_roots
+from playshelf.operators.spread import spread_join
 from playshelf.plans.games import current_games
 from playshelf.plans.scores import with_scores
 from playshelf.sources.inputs import read_table, read_tables
@@ -22,9 +23,10 @@ def trace_roots(games: DataFrame) -> DataFrame:
     """
     current = materialize(current_games(games, "name", "parent_game"), "games")
     known = current.selectExpr("id AS parent")
-    links = current.selectExpr("id", "parent_game AS parent").join(known, "parent", "left_semi")
-    walked = find_roots(links)
-    descendants = walked.join(current.withColumnRenamed("id", "root"), "root", "left")
+    links = current.selectExpr("id", "parent_game AS parent")
+    walked = find_roots(spread_join(links, known, ["parent"], ["id"], "left_semi"))
+    as_roots = current.withColumnRenamed("id", "root")
+    descendants = spread_join(walked, as_roots, ["root"], ["id"], "left")
     roots = current.join(walked, "id", "left_anti").selectExpr("*", "id AS root", "0L AS depth")
     return descendants.unionByName(roots).selectExpr(
         "id AS game_id",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.operators.lookups import broadcast_if_small
 from playshelf.operators.ranking import top_per_group
+from playshelf.operators.spread import spread_join
 from playshelf.plans.games import current_games, explode_known, with_known_ids
 from playshelf.sources.inputs import read_tables
 from playshelf.sources.scratch import materialize
@@ -33,7 +33,7 @@ def find_related(
     leaders = materialize(top_per_group(offered, shelf, order, count + 1), "shelf-leaders")
     # A game has few candidates, so one shuffle by game serves both the count and the ranking.
     candidates = (
-        shelved.join(broadcast_if_small(leaders), shelf)
+        spread_join(shelved, leaders, shelf, ["id"])
         .where("id != related_id")
         .repartition("id")
         .groupBy(F.col("id").alias("game_id"), "related_id", "related_rating_count")

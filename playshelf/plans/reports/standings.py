@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.metrics import ALL_METRICS, STORE_METRICS
 from playshelf.operators.ranking import top_per_group, with_running_totals
+from playshelf.operators.spread import spread_join
 from playshelf.plans.games import current_games
 from playshelf.plans.scores import metric_records, pivot_scores, score_rows
 from playshelf.sources.constants import constant_rows
@@ -39,7 +40,8 @@ def relative_standing(popularity: DataFrame) -> DataFrame:
         F.count("*").alias("games"), F.sum("score").alias("scores")
     )
     standings = with_running_totals(ties, ["popularity_type"], [F.desc("score")], "games", "scores")
-    return scores.join(standings, ["popularity_type", "score"]).selectExpr(
+    standings = standings.withColumn("n_rows", F.col("games"))
+    return spread_join(scores, standings, ["popularity_type", "score"], ["game_id"]).selectExpr(
         "popularity_type",
         "game_id",
         "score",

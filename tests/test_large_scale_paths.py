@@ -6,7 +6,7 @@ Every size bound is set to nothing, so that keys count as hot and no lookup coun
 import pytest
 
 from playshelf.jobs import JOBS
-from playshelf.operators import hierarchy, hot_keys, lookups
+from playshelf.operators import hierarchy, hot_keys, lookups, spread
 from playshelf.plans.serving import paging
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
@@ -15,6 +15,8 @@ from tests.running import side_by_side
 
 JOBS_WITH_A_SIZE_CHECK = [
     "family_rollup",
+    "game_family_roots",
+    "popularity_movers",
     "duplicate_entry_groups",
     "dashboard_incremental_refresh",
     "land_games",
@@ -49,6 +51,7 @@ def outcomes(request, spark, tmp_path_factory):
         patch.setattr(lookups, "MAX_INLINED_ROWS", 0)
         patch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
         patch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(spread, "ROWS_PER_SALT", 1)
         patch.setattr(paging, "DEEPEST_TOP_K", 0)
         patch.setattr(hierarchy, "_LOOP_STRETCH", 1)
         yield from side_by_side(request, check)

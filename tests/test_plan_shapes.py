@@ -99,5 +99,5 @@ def test_landing_scans_the_given_bodies_once(plans):
 
 def test_games_without_a_parent_stay_out_of_the_join_on_the_parent(plans):
     first_pass = plans("family_rollup").split("== Physical")[2]
-    inputs = re.findall(r"Exchange hashpartitioning\(jump#.*?FileScan[^\n]*", first_pass, re.DOTALL)
-    assert len(inputs) == 3 and all(re.search(r"IsNotNull\((parent|id)\)", side) for side in inputs)
+    (joined,) = re.findall(r"Join \[jump#.*?(FileScan[^\n]*)", first_pass, re.DOTALL)
+    assert "IsNotNull(parent)" in joined
