@@ -67,20 +67,22 @@ class KeyedTable:
             return
         arriving = self._join(rows, changed, "left_semi")
         about = self.table.properties()
-        stored, pending = self.table.read().count(), self.table.read([_CHANGES]).count()
-        outgrown = stored > 2 * ROWS_PER_BUCKET * about["buckets"]
-        if outgrown or pending > MAX_CHANGED_SHARE * (stored - pending):
+        settled = about["settled_rows"] if about["updates"] else self.table.read().count()
+        pending = self.table.read([_CHANGES]).count() if about["updates"] else 0
+        outgrown = settled > 2 * ROWS_PER_BUCKET * about["buckets"]
+        if outgrown or pending > MAX_CHANGED_SHARE * settled:
             staying = self._join(self.read(), changed, "left_anti")
             updated = staying.unionByName(arriving, allowMissingColumns=True)
-            self._settle(updated, stored, properties)
+            self._settle(updated, settled + pending, properties)
             return
         deleted = changed.select(*self.keys).join(arriving, self.keys, "left_anti")
         changes = (
             arriving.withColumn("_deleted", F.lit(False))
             .unionByName(deleted.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-            .withColumn("_update", F.lit(update := about.get("updates", 0) + 1))
+            .withColumn("_update", F.lit(about["updates"]))
         )
-        self.table.append(changes, {**(properties or {}), "updates": update})
+        counts = {"updates": about["updates"] + 1, "settled_rows": settled}
+        self.table.append(changes, {**(properties or {}), **counts})
         if len(self.table.folders([_CHANGES])) > MAX_CHANGE_FOLDERS:
             self.table.replace_partitions(self._latest_changes())
 
@@ -111,7 +113,7 @@ class KeyedTable:
     def _settle(self, rows: DataFrame, expected_rows: int, properties: Mapping | None) -> None:
         buckets = max(1, math.ceil(expected_rows / ROWS_PER_BUCKET))
         layout = Partitioning("bucket", self._bucket(buckets), gather=buckets > 1)
-        about = {**(properties or {}), "buckets": buckets, "keys": self.keys}
+        about = {**(properties or {}), "keys": self.keys, "buckets": buckets, "updates": 0}
         StoredTable(self.table.spark, self.table.path, layout).replace(rows, about)
 
     def _bucket(self, buckets: int) -> str:

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Stopped(Exception):
@@ -30,6 +31,27 @@ def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[Ca
     pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Again and again, make Spark forget all shuffle output, as when an executor is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    done = Event()
+
+    def lose_the_executor():
+        # The pauses grow, so that even a slow machine gets through.
+        pause = 0.3
+        while not done.wait(pause := pause * 1.1):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = Thread(target=lose_the_executor)
+    losses.start()
+    try:
+        yield
+    finally:
+        done.set()
+        losses.join()
+
+
 @contextmanager
 def stopping_after_write(place: str) -> Iterator[None]:
     """Raise Stopped as soon as files have been written to a path that contains `place`."""

@@ -1,12 +1,10 @@
 """Jobs give the same results when shuffle output is lost and has to be computed again."""
 
-from threading import Event, Thread
-
 import pytest
 
 from playshelf.jobs import JOBS
 from tests.comparing import assert_matches_sql
-from tests.running import side_by_side
+from tests.running import losing_shuffle_output, side_by_side
 
 # These number rows, iterate or merge, where a recomputed partition could most easily differ.
 DELICATE_JOBS = [
@@ -22,23 +20,12 @@ DELICATE_JOBS = [
 @pytest.fixture(scope="module")
 def outcomes(request, spark, scattered, sample_tables):
     catalogue = str(sample_tables / "sf0.01")
-    environment = spark.sparkContext._jsc.sc().env()
-    done = Event()
-
-    def lose_the_executor():
-        # The pauses grow, so that even a slow machine gets through.
-        pause = 0.3
-        while not done.wait(pause := pause * 1.1):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     def check(name):
         assert_matches_sql(JOBS[name](scattered, catalogue), name, catalogue)
 
-    losses = Thread(target=lose_the_executor)
-    losses.start()
-    yield from side_by_side(request, check)
-    done.set()
-    losses.join()
+    with losing_shuffle_output(spark):
+        yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", DELICATE_JOBS)
