@@ -28,6 +28,7 @@ class _Block(NamedTuple):
     path: tuple[Node, ...]
     is_links: bool
     is_constant: bool
+    differs_elsewhere: bool
     weight: float
 
     @property
@@ -63,11 +64,11 @@ def _blocks(
         if not (slot := child.slot):
             yield from _blocks(child, path, texts, least_pages, factor)
             continue
-        constants = slot.constants if slot.pages >= least_pages else ()
         for place in slot.blocks:
-            is_constant = bool(constants) and text_hash(texts[place]) in constants
+            differs = not (slot.constants and text_hash(texts[place]) in slot.constants)
+            is_constant = not differs and slot.pages >= least_pages
             weight = len(texts[place]) + slot.chars / slot.pages / len(slot.blocks)
-            yield _Block(place, path, child.label == LINKS, is_constant, factor * weight)
+            yield _Block(place, path, child.label == LINKS, is_constant, differs, factor * weight)
 
 
 def _without_furniture(blocks: list[_Block]) -> list[_Block]:
@@ -86,7 +87,9 @@ def _without_furniture(blocks: list[_Block]) -> list[_Block]:
         in_article = False
         for node in block.path:
             if _is_furniture(node.label) and id(node) not in frames:
-                return in_article and block.is_title and "header" in node.label.split(".")
+                # A header holds either the site's name or the title of this very page.
+                is_own_title = block.is_title and (in_article or block.differs_elsewhere)
+                return is_own_title and "header" in node.label.split(".")
             in_article = in_article or node.label.startswith(("article", "main"))
         return True
 

@@ -3,6 +3,7 @@
 import functools
 import io
 import itertools
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,6 +24,7 @@ from playshelf.sources.scratch import output_folder
 SLICE_BYTES = 512 * 1024
 
 _applications_with_library: set[str] = set()
+_shipping = threading.Lock()
 
 
 def annotate(
@@ -101,9 +103,11 @@ def share_file(spark: SparkSession, name: str, content: bytes) -> str:
 def ship_library(spark: SparkSession) -> None:
     """Let every executor import this library, whether or not it is installed there."""
     context = spark.sparkContext
-    if context.applicationId not in _applications_with_library:
-        context.addPyFile(share_file(spark, f"playshelf-{uuid.uuid4().hex}.zip", _library_zip()))
-        _applications_with_library.add(context.applicationId)
+    with _shipping:
+        if context.applicationId not in _applications_with_library:
+            name = f"playshelf-{uuid.uuid4().hex}.zip"
+            context.addPyFile(share_file(spark, name, _library_zip()))
+            _applications_with_library.add(context.applicationId)
 
 
 @functools.cache

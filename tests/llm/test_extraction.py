@@ -31,7 +31,8 @@ TEMPLATES = {
         <section><article><p>{comment}</p></article></section></article>
         <aside><p>{aside}</p></aside></main><footer>&copy; {aside}</footer>""",
     "named": """<div class="page has-sidebar"><div id="topMenu">{menu}</div>
-        <div class="cookie-banner">{aside}</div><div class="post-7"><h1>{title}</h1>
+        <div class="cookie-banner">{aside}</div><div class="post-7">
+        <div class="entry-header"><h1>{title}</h1></div>
         <div class="ad-slot">{aside}</div><div class="text">{body}</div></div>
         <div id="comments"><div><p>{comment}</p></div></div>
         <div class="sidebar">{aside}</div></div>""",
