@@ -9,8 +9,10 @@ from playshelf.metrics import ALL_METRICS
 from playshelf.operators.latest import latest_per_key
 from playshelf.operators.ranking import top_per_group
 from playshelf.plans.games import rating_band, report_date, valid_rating
+from playshelf.plans.scores import with_scores
+from playshelf.plans.warehouse.dashboard import game_details, with_labels
 from playshelf.plans.warehouse.facets import facet_links
-from playshelf.plans.warehouse.models import define_dashboard, read_sources
+from playshelf.plans.warehouse.models import read_sources
 from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -41,7 +43,8 @@ def hosted_report_extracts(
     """
     sources = read_sources(spark, data_dir)
     newest = latest_per_key(sources["games"], ["id"], ["updated_at"])
-    dashboard = define_dashboard(sources | {"games": newest})
+    details = with_labels(game_details(newest), sources)
+    dashboard = with_scores(details, sources["popularity_primitives"], ALL_METRICS)
     links = facet_links(sources["games"], sources["genres"], sources["platforms"])
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/serving/report_charts")
     return table.replace(chart_points(dashboard, links, report_date(today)))

@@ -48,10 +48,6 @@ def assemble_dashboard(sources: Mapping[str, DataFrame], *scores: DataFrame) ->
     differing versions of a hot id stay spread over all tasks.
     """
     games = sources["games"]
-    types = sources["game_types"].selectExpr("id AS game_type_id", "type AS game_type_name")
-    statuses = sources["game_statuses"].selectExpr(
-        "id AS game_status_id", "status AS game_status_name"
-    )
     lookups = sources["genres"], sources["platforms"]
     scores = [per_game.withColumnRenamed("game_id", "id") for per_game in scores]
     hot_ids = find_hot_keys(games, "id")
@@ -63,11 +59,17 @@ def assemble_dashboard(sources: Mapping[str, DataFrame], *scores: DataFrame) ->
         shared = _join_by_id(names, *(per_game.where(hot) for per_game in scores))
         versions = game_details(games.where(hot)).distinct()
         dashboard = dashboard.unionByName(join_hot_rows(versions, shared, "id"))
-    return (
-        dashboard.join(broadcast_if_small(types.distinct()), "game_type_id", "left")
-        .join(broadcast_if_small(statuses.distinct()), "game_status_id", "left")
-        .select(*DASHBOARD_COLUMNS)
+    return with_labels(dashboard, sources).select(*DASHBOARD_COLUMNS)
+
+
+def with_labels(details: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the names of the type and the status to `game_details`."""
+    types = sources["game_types"].selectExpr("id AS game_type_id", "type AS game_type_name")
+    statuses = sources["game_statuses"].selectExpr(
+        "id AS game_status_id", "status AS game_status_name"
     )
+    typed = details.join(broadcast_if_small(types.distinct()), "game_type_id", "left")
+    return typed.join(broadcast_if_small(statuses.distinct()), "game_status_id", "left")
 
 
 def _join_by_id(rows: DataFrame, *per_game: DataFrame) -> DataFrame:
