@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from playshelf.llm.joins import identified_texts, same_document
 from playshelf.llm.qgrams import PassageIndex, fold
 from playshelf.llm.tasks import annotate, map_batches, slices, valid_text
-from playshelf.operators.lookups import broadcast_if_small
+from playshelf.operators.lookups import broadcast_if_few, broadcast_if_small
+from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 # The index of this many passage characters takes about 45 MB on each executor core.
@@ -78,8 +79,7 @@ def find_quotations(
         for block in range(blocks)
     ]
     return (
-        reduce(DataFrame.union, found)
-        .join(broadcast_if_small(passages), "passage")
+        spread_join(reduce(DataFrame.union, found), passages, ["passage"], ["doc_id", "variant"])
         .groupBy("doc_id", "variant", "item_id")
         .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "min(edits) AS edits"]))
     )
@@ -89,13 +89,16 @@ def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Every row's doc_id, contaminated, n_items and quotations; see `find_quotations`."""
-    quotations = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
-    found = find_quotations(docs, benchmark, matching).groupBy("doc_id", "variant")
-    found = broadcast_if_small(materialize(found.agg(quotations.alias("found")), "quotations"))
-    docs = docs.select("doc_id", "text")
+    # Inside a struct, a null id equals a null id.
+    found = find_quotations(docs, benchmark, matching).groupBy(
+        F.struct("doc_id", "variant").alias("document")
+    )
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
+    found = materialize(found.agg(listed.alias("found")), "quotations")
+    names = identified_texts(docs).select(F.struct("doc_id", "variant").alias("document"))
     quotations = F.coalesce("found", F.array())
-    return docs.join(found, same_document(docs, found), "left").select(
-        docs["doc_id"],
+    return names.join(broadcast_if_small(found), "document", "left").select(
+        "document.doc_id",
         F.col("found").isNotNull().alias("contaminated"),
         F.size(quotations).cast("long").alias("n_items"),
         quotations.alias("quotations"),
@@ -107,7 +110,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that quote no item; see `find_quotations`."""
     found = find_quotations(docs, benchmark, matching).select("doc_id", "variant").distinct()
-    found = broadcast_if_small(materialize(found, "contaminated"))
+    found = broadcast_if_few(materialize(found, "contaminated"))
     return docs.join(found, same_document(docs, found), "anti")
 
 

@@ -24,13 +24,16 @@ from playshelf.sources.scratch import materialize
 
 PARTS_PER_HOST = 256
 
-# A task hands on its folded shapes after this much HTML.
+# After this much HTML a task hands on its folded shapes, except for so many of the commonest.
 FOLDED_CHARS = 8 * 1024**2
+COMMON_SHAPES = 64
 
 # A stored wrapper does not grow beyond this. A shape that it lacks is aligned with it when its
 # page is extracted, so that page loses nothing.
 MAX_WRAPPER_CHARS = 32 * 1024
 
+_MERGED_AT_ONCE = 16
+_CHARS_OF_AN_EMPTY_PAGE = 256
 _PARTIAL = "host string, shape long, n_rows long, wrapper string"
 
 
@@ -87,20 +90,24 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
 
 def _fold_equal_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
-    for opening in pages:
-        shapes, counts, chars = defaultdict(list), Counter(), 0
-        for host, html in itertools.chain([opening], pages):
-            page, _ = wrappers.page_wrapper(html or "")
-            key = host, wrappers.text_hash(wrappers.pattern(page)) >> 1
-            counts[key] += 1
-            shapes[key].append(page)
-            if len(shapes[key]) == 16:
-                shapes[key] = [wrappers.generalize(*shapes[key])]
-            chars += len(html or "") + 256
-            if chars >= FOLDED_CHARS:
-                break
-        for key, alike in shapes.items():
-            yield *key, counts[key], wrappers.to_json(wrappers.generalize(*alike))
+    shapes, counts, chars = defaultdict(list), Counter(), 0
+
+    def hand_on(spared: int) -> Iterator[tuple]:
+        for key, _ in counts.most_common()[spared:]:
+            yield *key, counts.pop(key), wrappers.to_json(wrappers.generalize(*shapes.pop(key)))
+
+    for host, html in pages:
+        page, _ = wrappers.page_wrapper(html or "")
+        key = host, wrappers.text_hash(wrappers.pattern(page)) >> 1
+        counts[key] += 1
+        shapes[key].append(page)
+        if len(shapes[key]) == _MERGED_AT_ONCE:
+            shapes[key] = [wrappers.generalize(*shapes[key])]
+        chars += len(html or "") + _CHARS_OF_AN_EMPTY_PAGE
+        if chars >= FOLDED_CHARS:
+            yield from hand_on(spared=COMMON_SHAPES)
+            chars = 0
+    yield from hand_on(spared=0)
 
 
 def _align_shapes(partials: Iterator[tuple]) -> Iterator[tuple]:

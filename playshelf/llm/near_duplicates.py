@@ -27,7 +27,7 @@ from playshelf.llm.joins import same_document, variant
 from playshelf.llm.ragged import Ragged
 from playshelf.llm.tasks import annotate, valid_text
 from playshelf.operators.components import smallest_connected
-from playshelf.operators.lookups import broadcast_if_few, broadcast_if_small
+from playshelf.operators.lookups import broadcast_if_few
 from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
@@ -44,6 +44,7 @@ class Similarity:
 
     Words are cut at ASCII white space, with A to Z in lower case. Signatures are made so long that
     the index misses a pair right at the threshold at `miss_rate`, and closer ones far more rarely.
+    At 0.8 they have 160 symbols, and every pair within a Hamming distance of 39 is found.
     """
 
     threshold: float = 0.8
@@ -195,7 +196,7 @@ def _candidates(
         return shingles.to_lists(), minhash.signatures(sets, similarity.chunks).to_lists()
 
     members = sketches.select("node", "doc_id", "variant").join(cells, "node", "semi")
-    members = broadcast_if_small(materialize(members, "candidates"))
+    members = broadcast_if_few(materialize(members, "candidates"))
     texts = docs.join(members, same_document(docs, members)).select("node", "text")
     schema = "shingles array<long>, signature array<long>"
     size = F.size("shingles")

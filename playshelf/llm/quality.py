@@ -89,14 +89,15 @@ def _fit_per_group(rows: DataFrame, rules: QualityRules) -> DataFrame:
     groups = rows.groupBy("language", "group").agg(
         F.count("*").alias("n_rows"), F.count_if(~F.col("base_failed")).alias("in_group")
     )
+    groups = materialize(groups, "quality-groups")
     languages = groups.groupBy("language").agg(F.sum("in_group").alias("in_language"))
     scope = (
         F.when(F.col("in_group") >= rules.min_group, F.col("group"))
         .when(F.col("in_language") >= rules.min_group, F.col("language"))
         .otherwise(_WHOLE_CORPUS)
     )
-    scopes = groups.join(languages, "language").select("group", "n_rows", scope.alias("scope"))
-    scopes = materialize(scopes, "quality-scopes")
+    scopes = spread_join(groups, languages, ["language"], ["group"])
+    scopes = materialize(scopes.select("group", "n_rows", scope.alias("scope")), "quality-scopes")
     enclosing = F.explode(F.array("group", "language", F.lit(_WHOLE_CORPUS)))
     points = (
         rows.where("NOT base_failed")
@@ -104,4 +105,5 @@ def _fit_per_group(rows: DataFrame, rules: QualityRules) -> DataFrame:
         .join(broadcast_if_few(scopes), "scope", "semi")
     )
     fits = fit_mcd(materialize(points, "points"), list(FEATURES), rules.support, rules.min_group)
-    return scopes.join(fits.select("scope", "centre", "whitening"), "scope")
+    fits = materialize(fits.select("scope", "centre", "whitening"), "mcd-fits")
+    return spread_join(scopes, fits, ["scope"], ["group"])

@@ -1,5 +1,7 @@
 """The helpers that all operators run on."""
 
+from playshelf.cli import main
+from playshelf.llm.__main__ import JOBS
 from playshelf.llm.pseudonyms import pseudonymize
 
 
@@ -15,3 +17,7 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT string(X'61FF31') AS text")
     assert pseudonymize(docs, b"test").first().text == "a\ufffd1"
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir):
+    assert main(["url_verdicts", sample_dir, "--fail-if", "verdict = 'block'"], JOBS) == 1
