@@ -8,8 +8,8 @@ beyond that distance that share a key are candidates too. Links are confirmed on
 No list of pairs is ever made:
 
 1. Documents with equal sets are folded into one representative.
-2. The holders of a key join the cell of its smallest holder. Cells are cut into blocks of bounded
-   size, and each block returns a spanning forest of its confirmed links.
+2. The holders of a key join the cell of the smallest of them, its leader. Cells are cut into blocks
+   of bounded size, each with the leader, and a block returns a spanning forest of its links.
 3. Where a cell had several blocks, its largest group needs no more work within itself. Only its
    other members are compared with the rest, block against block.
 """
@@ -164,20 +164,26 @@ def _with_leaders(rows: DataFrame) -> DataFrame:
 
 def _link(cells: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The node and root of each representative that is linked with a smaller one."""
-    members = cells.join(candidates.select("node", "load"), "node")
-    sizes = members.groupBy("leader").agg(F.count("*").alias("n_rows"), F.sum("load").alias("all"))
-    crowded = materialize(sizes.where("all > 1"), "crowded-cells")
-    block = _block_among(F.coalesce(F.ceil("all"), F.lit(1)))
-    blocks = spread_join(cells, crowded, ["leader"], ["node"], "left").withColumns(
-        {"group": F.col("node"), "block": block, "partner": block}
+    members = cells.join(candidates.select("node", "size", "load"), "node")
+    sizes = members.groupBy("leader").agg(
+        F.count("*").alias("n_rows"),
+        F.ceil(F.sum("load")).alias("blocks"),
+        F.min("size").alias("least_size"),
+    )
+    crowded = materialize(sizes.where("blocks > 1"), "crowded-cells")
+    count = F.coalesce("blocks", F.lit(1))
+    everywhere = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), count - 1))
+    blocks = (
+        spread_join(cells, crowded, ["leader"], ["node"], "left")
+        .withColumn("block", F.explode(everywhere.otherwise(F.array(_block_among(count)))))
+        .withColumns({"group": F.col("node"), "partner": F.col("block")})
     )
     roots = smallest_connected(_confirm(blocks, candidates, similarity))
     if crowded.isEmpty():
         return roots
-    members = spread_join(members, crowded, ["leader"], ["node"]).select(*members.columns)
-    members = materialize(members, "crowded-members")
+    members = materialize(spread_join(members, crowded, ["leader"], ["node"]), "crowded-members")
     members = (
-        members.join(_not_too_original(members, candidates, similarity), "node", "semi")
+        _not_too_original(members, candidates, similarity)
         .join(roots.toDF("node", "root"), "node", "left")
         .select("leader", "node", "load", F.coalesce("root", "node").alias("group"))
     )
@@ -208,22 +214,24 @@ def _candidates(
 def _not_too_original(
     members: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members with enough shingles that any other member has; the rest can have no link here.
+    """Drop the members that can have no link in their cell, for shingles that only they have.
 
-    This empties the large cells of documents that share only a passage.
+    Those are missing from any intersection and add to any union. This empties the large cells of
+    documents that share only a passage.
     """
-    crowd = candidates.join(broadcast_if_few(members), "node", "semi")
     unique = (
-        crowd.select("node", F.explode("shingles").alias("shingle"))
+        candidates.join(broadcast_if_few(members), "node", "semi")
+        .select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
         .groupBy("node")
         .count()
     )
-    shared = F.col("size") - F.coalesce("count", F.lit(0))
-    enough = shared >= F.floor(F.col("size") * similarity.threshold)
-    return crowd.select("node", "size").join(unique, "node", "left").where(enough)
+    own = F.coalesce("count", F.lit(0))
+    least_union = F.greatest("size", F.col("least_size") + own)
+    may_link = F.col("size") - own >= F.floor(least_union * similarity.threshold)
+    return members.join(unique, "node", "left").where(may_link)
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -268,10 +276,11 @@ def _confirm(blocks: DataFrame, candidates: DataFrame, similarity: Similarity) -
         merged = minhash.merge_groups(groups, sets, close, threshold)
         return pa.table({"id": groups, "root": merged}).filter(merged != groups)
 
+    blocks = blocks.select("leader", "node", "group", "block", "partner")
+    sets = candidates.select("node", "shingles", "signature")
     return (
-        blocks.select("leader", "node", "group", "block", "partner")
+        spread_join(blocks, sets, ["node"], ["block", "partner"])
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .join(candidates.drop("load"), "node")
         .groupBy("leader", "low", "high")
         .applyInArrow(spanning_forest, "id long, root long")
     )

@@ -95,6 +95,21 @@ def test_crowded_cells_give_the_groups_of_all_pairs(at_scale, monkeypatch):
     assert rows_of(groups, *RESULT) == plain_groups(rows, 80)
 
 
+def test_near_copies_and_a_shared_passage_need_no_pairs_of_blocks(spark, monkeypatch):
+    def no_block_pairs(members):
+        paired = block_pairs(members)
+        assert paired.isEmpty()
+        return paired
+
+    block_pairs = near_duplicates._block_pairs
+    monkeypatch.setattr(near_duplicates, "_block_pairs", no_block_pairs)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    texts = [prose(1), *(f"{prose(1)} {number}" for number in range(300))]
+    texts += [f"{prose(2)} {prose(seed, 24)}" for seed in range(10, 310)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert rows_of(groups.where("kept"), "doc_id") == [(id,) for id in (0, *range(301, 601))]
+
+
 def test_the_threshold_is_inclusive_and_odd_texts_are_defined(spark):
     base, other, long = words(1, 104), words(2, 104), prose(3, 50_000)
     texts = [base, base[:89], other, other[:88]]
