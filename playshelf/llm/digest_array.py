@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.llm.ragged import Ragged
-from playshelf.llm.tasks import annotate, share_file, ship_library
+from playshelf.llm.tasks import annotate, prepare_tasks, share_file
 from playshelf.operators.lookups import translate_array
 from playshelf.sources.scratch import materialize
 
@@ -96,7 +96,7 @@ def look_up(rows: DataFrame, column: str, entries: DataFrame) -> DataFrame:
 def _distribute(entries: DataFrame, shards: int) -> dict[int, str]:
     """Build the shards in tasks and publish them one at a time. Returns their file names."""
     spark = entries.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def build(shard: pa.Table) -> pa.Table:
         return pa.table({"shard": shard["shard"][:1], "content": [DigestArray.pack(shard)]})

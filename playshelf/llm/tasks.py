@@ -23,6 +23,11 @@ from playshelf.sources.scratch import output_folder
 # Working arrays take some dozen times the bytes of their texts, and are fastest while in the cache.
 SLICE_BYTES = 512 * 1024
 
+# A batch is held several times over outside the JVM's heap, on its way to Python and back. Spark's
+# default of 64 MB can outgrow an executor's memory overhead.
+BATCH_BYTES = 4 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _applications_with_library: set[str] = set()
 _shipping = threading.Lock()
 
@@ -39,7 +44,7 @@ def annotate(
     `compute` takes one Arrow array per input and returns one array or list per new column. It gets
     about `slice_bytes` of the first input at a time. No other column leaves the JVM.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
@@ -61,7 +66,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Turn each partition into new rows. `compute` yields them as one array or list per column."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
         lambda batches: (_batch(columns, fields) for columns in compute(batches)), schema
@@ -100,8 +105,10 @@ def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     return f"{folder.full_path()}/{name}"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let every executor import this library, whether or not it is installed there."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let every executor import this library, and bound batches unless the session does so."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId not in _applications_with_library:
