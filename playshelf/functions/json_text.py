@@ -18,10 +18,21 @@ STRICT_OPTIONS = {
 }
 
 # What stands between the quotes of a string in valid JSON.
-STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 # Any string. The group holds its content only if it names a member.
-_STRING = rf'"(?:({STRING_CONTENT})(?="\s*+:)|{STRING_CONTENT})"'
+_STRING = rf'"(?:({_CONTENT})(?="\s*+:)|{_CONTENT})"'
+
+# A value of each kind.
+_SAMPLES = {
+    "integer": "0",
+    "float": "0.5",
+    "string": '""',
+    "boolean": "true",
+    "array": "[]",
+    "object": "{}",
+    "null": "null",
+}
 
 # Nearly all landed values have one of these plain forms, which need no JSON parser.
 _ID = r"(?:0|[1-9][0-9]{0,17})"
@@ -57,12 +68,9 @@ def element_texts(text: Column) -> Column:
     # Spark takes the quotes off an element that is a string. Where that could make one look like
     # an object, a second parse finds the strings and puts their quotes back.
     misleading = text.contains('"{') | text.contains('"\\u007')
-    return bind(
-        parse_strictly(text, "array<string>"),
-        lambda bare: F.when(misleading, _requote(bare, _blanked(text, "array<string>"))).otherwise(
-            bare
-        ),
-    )
+    texts = parse_strictly(text, "array<string>")
+    requoted = F.zip_with(texts, _blanked(text, "array<string>"), _requote)
+    return F.coalesce(F.when(misleading, requoted), texts)
 
 
 def is_object(element_text: Column) -> Column:
@@ -80,26 +88,54 @@ def each_object(texts: Column, parse: Callable[[Column], Column]) -> Column:
 
 def member_texts(object_text: Column) -> Column:
     """A map from the names in a valid object to the JSON text of their last value."""
+    bare = F.from_json(object_text, "map<string, string>")
+    blanked = _blanked(object_text, "map<string, string>")
+    return F.map_zip_with(
+        bind(bare, last_of_each),
+        bind(blanked, last_of_each),
+        lambda _, value, blank: F.coalesce(_requote(value, blank), F.lit("null")),
+    )
 
-    def as_json(bare: Column) -> Column:
-        blanked = F.map_values(_blanked(object_text, "map<string, string>"))
-        texts = _requote(F.map_values(bare), blanked)
-        spelled = F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
-        return _last_of_each(F.map_keys(bare), spelled)
 
-    return bind(F.from_json(object_text, "map<string, string>"), as_json)
+def object_kinds(text: Column) -> Column:
+    """Per element of a JSON array that is an object, a map from its names to a value of their kind.
 
+    The values are variants for `variant_kind`. A name that an object repeats may occur twice.
+    """
 
-def member_kinds(object_text: Column) -> Column:
-    """A map from the names in a valid object to the `json_kind` of their last value."""
-    return bind(
-        _blanked(object_text, "map<string, string>"),
-        lambda members: _last_of_each(
-            F.map_keys(members), F.transform(F.map_values(members), json_kind)
-        ),
+    def by_text(object_text: Column) -> Column:
+        samples = F.create_map(*(F.lit(part) for pair in _SAMPLES.items() for part in pair))
+        members = _blanked(object_text, "map<string, string>")
+        return F.transform_values(members, lambda _, value: F.parse_json(samples[json_kind(value)]))
+
+    # A variant forgets how a very long number was written, and may refuse a repeated name.
+    at_once = F.when(~text.rlike(r"\d{19}"), parse_strictly(text, "array<map<string, variant>>"))
+    return F.coalesce(at_once, each_object(element_texts(text), by_text))
+
+
+def variant_kind(variant_schema: Column) -> Column:
+    """The `json_kind` for the `schema_of_variant` of a value of `object_kinds`."""
+    outer_type = F.lower(F.regexp_extract(variant_schema, "[A-Z]+", 0))
+    return (
+        F.when(outer_type == "bigint", "integer")
+        .when(outer_type.isin("decimal", "double"), "float")
+        .when(outer_type.isin(*_SAMPLES), outer_type)
+        .otherwise("null")
     )
 
 
+def last_of_each(members: Column) -> Column:
+    """A parsed object in which a repeated name has only its last value."""
+    names = F.map_keys(members)
+
+    def last_entry(name: Column) -> Column:
+        from_the_end = F.array_position(F.reverse(names), name).cast("int")
+        return F.element_at(F.map_entries(members), -from_the_end)
+
+    folded = F.map_from_entries(F.transform(F.array_distinct(names), last_entry))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), folded).otherwise(members)
+
+
 def json_kind(text: Column) -> Column:
     """The kind of a value by its text. An integer is written without fraction or exponent."""
     first = F.substring(text, 1, 1)
@@ -169,28 +205,8 @@ def _blanked(text: Column, data_type: str) -> Column:
 
 
 def _requote(bare: Column, blanked: Column) -> Column:
-    """Make JSON text again of the values that were strings, and so are empty when `_blanked`."""
-
-    def json_text(value: Column, blank: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        return F.when(blank == "", quoted).otherwise(value)
-
-    return F.zip_with(bare, blanked, json_text)
-
-
-def _last_of_each(names: Column, values: Column) -> Column:
-    """A map in which a repeated name has its last value."""
-
-    def without_repeats(entries: Column) -> Column:
-        places = F.transform(
-            F.array_distinct(entries["name"]),
-            lambda name: F.array_position(F.reverse(entries["name"]), name).cast("int"),
-        )
-        is_unique = F.size(F.array_distinct(entries["name"])) == F.size(entries)
-        last = F.transform(places, lambda place: F.element_at(entries, -place))
-        return F.map_from_entries(F.when(is_unique, entries).otherwise(last))
-
-    return bind(F.arrays_zip(names.alias("name"), values.alias("value")), without_repeats)
+    """Make JSON text again of a value that was a string, and so is empty when `_blanked`."""
+    return F.when(blanked == "", F.btrim(F.to_json(F.array(bare)), F.lit("[]"))).otherwise(bare)
 
 
 def _nth_quoted(text: Column, number: int) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.json_text import each_object, element_texts, member_kinds
+from playshelf.functions.json_text import last_of_each, object_kinds, variant_kind
 from playshelf.plans.landing.pages import RECORDS_PER_PAGE, first_replies, page_sizes, was_answered
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
@@ -19,9 +19,11 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
 
     A field that an object repeats counts once, with its last value.
     """
+    # Nested types are cut off: they may differ for every record.
+    outer_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("outer_type")
     tally = materialize(
         _members(pages)
-        .groupBy("resource", "field", "kind")
+        .groupBy("resource", "field", outer_type)
         .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(opens_object) AS objects")),
         "fields",
     )
@@ -29,7 +31,8 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
     kinds = F.count_if(F.col("kind") != "null").over(Window.partitionBy("resource", "field"))
     return (
         tally.where("field IS NOT NULL")
-        .drop("objects")
+        .groupBy("resource", "field", variant_kind(F.col("outer_type")).alias("kind"))
+        .agg(F.sum("occurrences").alias("occurrences"))
         .join(objects, "resource")
         .withColumn("mixed", kinds > 1)
     )
@@ -37,13 +40,13 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
 
 def _members(pages: DataFrame) -> DataFrame:
     """One row per member of each object. An object without members has one with a null field."""
-    objects = each_object(element_texts(F.col("body")), member_kinds)
     return (
         pages.where(was_answered())
-        .select("resource", F.explode(objects).alias("object"))
+        .select("resource", F.explode(object_kinds(F.col("body"))).alias("object"))
         .where("object IS NOT NULL")
-        .select("resource", F.posexplode_outer("object").alias("place", "field", "kind"))
-        .selectExpr("resource", "field", "kind", "coalesce(place, 0) = 0 AS opens_object")
+        .withColumn("object", last_of_each(F.col("object")))
+        .select("resource", F.posexplode_outer("object").alias("place", "field", "value"))
+        .selectExpr("resource", "field", "value", "coalesce(place, 0) = 0 AS opens_object")
     )
 
 

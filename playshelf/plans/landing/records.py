@@ -1,6 +1,5 @@
 """From the elements of pages to typed rows."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,6 @@ from pyspark.sql.types import MapType, StructField, StructType
 
 from playshelf.functions.json_text import (
     STRICT_OPTIONS,
-    STRING_CONTENT,
     as_string,
     bind,
     each_object,
@@ -19,17 +17,13 @@ from playshelf.functions.json_text import (
     member_texts,
 )
 from playshelf.plans.landing.pages import was_answered
-from playshelf.schemas import BIGINT, DOUBLE, JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
+from playshelf.schemas import JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
 
 EXTRA_FIELDS = "extra_fields"
 
 # A table gains columns for this many new fields, the commonest. All stay in `extra_fields` too.
 MAX_NEW_COLUMNS = 200
 
-# The values that fill a column of each type without doubt, in compact JSON.
-_PLAIN_VALUES = {BIGINT: r"-?\d{1,18}+", DOUBLE: r"[-+.\dEe]++", STRING: f'"{STRING_CONTENT}"'}
-_PLAIN_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|"{STRING_CONTENT}")*+[\]}}]'
-
 
 def landed_schema(resource: str) -> StructType:
     """The columns of `typed_records`."""
@@ -47,12 +41,11 @@ def typed_records(pages: DataFrame, resource: str, *page_columns: str) -> DataFr
     fields = [f for f in RESOURCES.get(resource, UNKNOWN_RESOURCE) if f.name != "load_id"]
     names = [field.name for field in fields]
     carried = ["load_id", *page_columns]
-    text = F.col("text")
     return (
         pages.where((F.col("resource") == resource) & was_answered())
         .select(*carried, F.inline_outer(_parse_objects(F.col("body"), fields)))
         .where("typed.id IS NOT NULL")
-        .withColumn("members", F.when(~text.rlike(_plain_record(fields)), member_texts(text)))
+        .withColumn("members", F.when(_may_be_odd(fields), member_texts(F.col("text"))))
         .select(*carried, "members", *map(_landed_value, fields))
         .select(*names, *carried, _left_over(names).alias(EXTRA_FIELDS))
     )
@@ -99,15 +92,23 @@ def _parse_objects(body: Column, fields: Sequence[StructField]) -> Column:
     return bind(element_texts(body), with_types)
 
 
-def _plain_record(fields: Sequence[StructField]) -> str:
-    """A pattern for compact objects that have only declared fields, each with a plain value."""
-    names = defaultdict(list)
-    for field in fields:
-        value = _PLAIN_NESTED if field.name in JSON_COLUMNS else _PLAIN_VALUES[field.dataType]
-        names[value].append(field.name)
-    choices = {value: "|".join(group) for value, group in names.items()}
-    member = "|".join(f'"(?:{name})":{value}' for value, name in choices.items())
-    return rf"\A\{{(?:(?:{member})[,}}])++\z"
+def _may_be_odd(fields: Sequence[StructField]) -> Column:
+    """Whether a record's compact text may have a member that its typed columns don't show as is.
+
+    Every member has a quote before its colon. A string column takes the text of any other kind of
+    value, which then follows that colon directly, and JSON text that was a string lost its quotes.
+    """
+
+    def members_in(text: str) -> str:
+        return f"""coalesce(octet_length({text}) - octet_length(replace({text}, '":', ':')), 0)"""
+
+    shown, signs = [f"int(typed.{field.name} IS NOT NULL)" for field in fields], []
+    for name in (field.name for field in fields if field.dataType == STRING):
+        if name in JSON_COLUMNS:
+            shown.append(members_in(f"typed.{name}"))
+        opening = "'\"'" if name in JSON_COLUMNS else f"left(typed.{name}, 1)"
+        signs.append(f"""contains(text, '"{name}":' || {opening})""")
+    return F.expr(" OR ".join([f"{members_in('text')} > {' + '.join(shown)}", *signs]))
 
 
 def _landed_value(field: StructField) -> Column:
