@@ -32,7 +32,7 @@ from playshelf.operators.spread import spread_join
 from playshelf.sources.scratch import materialize
 
 # A block holds about this many documents, or fewer if they have more shingles than this in all.
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 512 * 1024
 
 _DIGEST = ["digest_high", "digest_low"]
