@@ -9,7 +9,7 @@ No list of pairs is ever made:
 
 1. Documents with equal sets are folded into one representative.
 2. The holders of a key join the cell of the smallest of them, its leader. Cells are cut into blocks
-   of bounded size, each with the leader, and a block returns a spanning forest of its links.
+   of bounded size that overlap a little, and each block returns a spanning forest of its links.
 3. Where a cell had several blocks, its largest group needs no more work within itself. Only its
    other members are compared with the rest, block against block.
 """
@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.llm import minhash
@@ -27,14 +27,20 @@ from playshelf.llm.joins import same_document, variant
 from playshelf.llm.ragged import Ragged
 from playshelf.llm.tasks import annotate, valid_text
 from playshelf.operators.components import smallest_connected
-from playshelf.operators.lookups import broadcast_if_few
-from playshelf.operators.spread import spread_join
+from playshelf.operators.lookups import broadcast_if_few, broadcast_if_small
+from playshelf.operators.spread import MAX_SALTED_KEYS, ROWS_PER_SALT, spread_join
 from playshelf.sources.scratch import materialize
 
 # A block holds about this many documents, or fewer if they have more shingles than this in all.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 512 * 1024
 
+# So many members of a block also join a second one, which ties a large group's blocks together.
+BRIDGES_PER_BLOCK = 16
+
+# One signature in this many is enough to tell which halves are frequent.
+_PEEK_AT = 128
+
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -74,9 +80,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     copies = materialize(_shared_keys(sketches.where("n_shingles > 0"), _DIGEST), "equal-sets")
     folded = spread_join(sketches, copies, _DIGEST, ["node"], "left")
     representatives = folded.where("n_shingles > 0 AND node = coalesce(leader, node)")
-    cells = materialize(hamming_cells(representatives), "cells")
-    candidates = materialize(_candidates(docs, sketches, cells, similarity), "candidate-sets")
-    roots = _link(cells, candidates, similarity)
+    members = hamming_cells(representatives).join(sketches.drop("signature", *_DIGEST), "node")
+    roots = _link(docs, materialize(members, "cells"), similarity)
 
     copies = copies.join(roots.toDF("leader", "root"), "leader", "left")
     copies = copies.select(*_DIGEST, "n_rows", F.coalesce("root", "leader").alias("copied"))
@@ -118,7 +123,7 @@ def hamming_cells(signed: DataFrame) -> DataFrame:
         F.xxhash64("key", F.lit(shift), F.col("other").bitwiseOR(F.shiftleft(symbol, shift)))
         for shift in range(0, 64, minhash.SYMBOL_BITS)
     ]
-    keys = _with_leaders(halves).select("node", F.explode(F.array(*with_one_error)).alias("key"))
+    keys = _shared_halves(halves).select("node", F.explode(F.array(*with_one_error)).alias("key"))
     keys = materialize(keys, "chunk-keys")
     return _with_leaders(keys).select("leader", "node").distinct()
 
@@ -157,71 +162,94 @@ def _shared_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return counted.where("leader != last").drop("last")
 
 
+def _shared_halves(halves: DataFrame) -> DataFrame:
+    """The rows whose key another row has too, by one shuffle.
+
+    A key that a part of the rows already shows to be frequent is shared, so its rows need not meet.
+    """
+    frequent = (
+        halves.where(F.xxhash64("node") % _PEEK_AT == 0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") > max(1, ROWS_PER_SALT / _PEEK_AT))
+        .orderBy(F.desc("count"), "key")
+        .limit(MAX_SALTED_KEYS)
+    )
+    apart = F.when(F.col("count").isNotNull(), F.col("node")).alias("apart")
+    rows = halves.join(F.broadcast(frequent), "key", "left").select(*halves.columns, apart)
+    holders = F.count("*").over(Window.partitionBy("key", "apart"))
+    return rows.withColumn("holders", holders).where("apart IS NOT NULL OR holders > 1")
+
+
 def _with_leaders(rows: DataFrame) -> DataFrame:
     shared = materialize(_shared_keys(rows, ["key"]), "shared-keys")
     return spread_join(rows, shared, ["key"], ["node"])
 
 
-def _link(cells: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The node and root of each representative that is linked with a smaller one."""
-    members = cells.join(candidates.select("node", "size", "load"), "node")
+def _link(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The node and root of each member of a cell that is linked with a smaller one."""
+    share_of_a_block = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+    members = members.withColumn("load", share_of_a_block)
     sizes = members.groupBy("leader").agg(
         F.count("*").alias("n_rows"),
         F.ceil(F.sum("load")).alias("blocks"),
-        F.min("size").alias("least_size"),
+        F.min("n_shingles").alias("fewest_shingles"),
     )
     crowded = materialize(sizes.where("blocks > 1"), "crowded-cells")
-    count = F.coalesce("blocks", F.lit(1))
-    everywhere = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), count - 1))
-    blocks = (
-        spread_join(cells, crowded, ["leader"], ["node"], "left")
-        .withColumn("block", F.explode(everywhere.otherwise(F.array(_block_among(count)))))
-        .withColumns({"group": F.col("node"), "partner": F.col("block")})
-    )
-    roots = smallest_connected(_confirm(blocks, candidates, similarity))
+    members = spread_join(members, crowded, ["leader"], ["node"], "left").fillna(1, ["blocks"])
+    candidates = materialize(_candidates(docs, members, similarity), "candidate-sets")
+    roots = smallest_connected(_confirm(_own_blocks(candidates), similarity))
     if crowded.isEmpty():
         return roots
-    members = materialize(spread_join(members, crowded, ["leader"], ["node"]), "crowded-members")
+
+    members = materialize(members.where("blocks > 1"), "crowded-members")
+    sets = candidates.select("node", "shingles", "signature")
+    sets = sets.join(broadcast_if_few(members), "node", "semi")
     members = (
-        _not_too_original(members, candidates, similarity)
+        _not_too_original(members, sets, similarity)
         .join(roots.toDF("node", "root"), "node", "left")
         .select("leader", "node", "load", F.coalesce("root", "node").alias("group"))
     )
-    across = _confirm(_block_pairs(materialize(members, "open-members")), candidates, similarity)
-    return smallest_connected(roots.union(across))
+    paired = _block_pairs(materialize(members, "open-members"), sets)
+    return smallest_connected(roots.union(_confirm(paired, similarity)))
 
 
-def _candidates(
-    docs: DataFrame, sketches: DataFrame, cells: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The full sets of the cells' members, and the share of a block that each takes as its load."""
+def _candidates(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member once, with its full set and its cells, of which it has at most one per key."""
 
     def describe(texts: pa.Array):
         sets = minhash.shingle_sets(texts, similarity.shingle_words)
         shingles = Ragged(sets.values.view(np.int64), sets.offsets)
         return shingles.to_lists(), minhash.signatures(sets, similarity.chunks).to_lists()
 
-    members = sketches.select("node", "doc_id", "variant").join(cells, "node", "semi")
-    members = broadcast_if_few(materialize(members, "candidates"))
-    texts = docs.join(members, same_document(docs, members)).select("node", "text")
+    cells = F.collect_list(F.struct("leader", "blocks")).alias("cells")
+    wanted = members.groupBy("node", "doc_id", "variant", "load").agg(cells)
+    wanted = broadcast_if_small(materialize(wanted, "candidates"))
+    texts = docs.join(wanted, same_document(docs, wanted)).select("node", "load", "cells", "text")
     schema = "shingles array<long>, signature array<long>"
-    size = F.size("shingles")
-    load = F.greatest(size / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    described = annotate(texts, describe, schema, valid_text("text")).drop("text")
-    return described.withColumns({"size": size, "load": load})
+    return annotate(texts, describe, schema, valid_text("text")).drop("text")
 
 
-def _not_too_original(
-    members: DataFrame, candidates: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _own_blocks(candidates: DataFrame) -> DataFrame:
+    """Put each candidate into one block of each of its cells, and a few into a second."""
+    draw = F.xxhash64("node", "leader", F.lit("bridge")) / 2.0**64 + 0.5
+    first, second = _block_among(F.col("blocks")), F.pmod(F.xxhash64("node", "leader"), "blocks")
+    both = F.array(first, F.when(draw < BRIDGES_PER_BLOCK * F.col("load"), second).otherwise(first))
+    return (
+        candidates.select("*", F.inline("cells"))
+        .withColumn("block", F.explode(F.array_distinct(both)))
+        .withColumns({"group": F.col("node"), "partner": F.col("block")})
+    )
+
+
+def _not_too_original(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop the members that can have no link in their cell, for shingles that only they have.
 
     Those are missing from any intersection and add to any union. This empties the large cells of
     documents that share only a passage.
     """
     unique = (
-        candidates.join(broadcast_if_few(members), "node", "semi")
-        .select("node", F.explode("shingles").alias("shingle"))
+        sets.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
@@ -229,12 +257,12 @@ def _not_too_original(
         .count()
     )
     own = F.coalesce("count", F.lit(0))
-    least_union = F.greatest("size", F.col("least_size") + own)
-    may_link = F.col("size") - own >= F.floor(least_union * similarity.threshold)
+    least_union = F.greatest("n_shingles", F.col("fewest_shingles") + own)
+    may_link = F.col("n_shingles") - own >= F.floor(least_union * similarity.threshold)
     return members.join(unique, "node", "left").where(may_link)
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
+def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pair each block of members outside their cell's main group with every block of the cell."""
     plans = (
         members.groupBy("leader", "group")
@@ -253,6 +281,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     partners = F.when(is_main, loose).otherwise(loose + main)
     return (
         spread_join(members, materialize(plans, "open-cells"), ["leader"], ["node"])
+        .join(sets, "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
@@ -263,7 +292,7 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), blocks)
 
 
-def _confirm(blocks: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges between the groups that turn out to be linked when a block meets its partner."""
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
@@ -276,10 +305,8 @@ def _confirm(blocks: DataFrame, candidates: DataFrame, similarity: Similarity) -
         merged = minhash.merge_groups(groups, sets, close, threshold)
         return pa.table({"id": groups, "root": merged}).filter(merged != groups)
 
-    blocks = blocks.select("leader", "node", "group", "block", "partner")
-    sets = candidates.select("node", "shingles", "signature")
     return (
-        spread_join(blocks, sets, ["node"], ["block", "partner"])
+        blocks.select("leader", "group", "block", "partner", "shingles", "signature")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("leader", "low", "high")
         .applyInArrow(spanning_forest, "id long, root long")

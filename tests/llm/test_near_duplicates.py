@@ -84,6 +84,8 @@ def test_every_pair_under_the_signature_distance_shares_a_cell(at_scale):
 
 def test_crowded_cells_give_the_groups_of_all_pairs(at_scale, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "_PEEK_AT", 4)
+    monkeypatch.setattr(near_duplicates, "ROWS_PER_SALT", 2)
     chain, passage = words(1, 400), words(2, 100)
     texts = [" ".join(chain[at : at + 100]) for at in range(0, 300, 8)]
     texts += variants(words(3, 100), 150, range(3, 5), seed=1)
@@ -96,8 +98,8 @@ def test_crowded_cells_give_the_groups_of_all_pairs(at_scale, monkeypatch):
 
 
 def test_near_copies_and_a_shared_passage_need_no_pairs_of_blocks(spark, monkeypatch):
-    def no_block_pairs(members):
-        paired = block_pairs(members)
+    def no_block_pairs(members, sets):
+        paired = block_pairs(members, sets)
         assert paired.isEmpty()
         return paired
 
