@@ -48,7 +48,7 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     wrapped = F.concat(F.lit('{"text_value":['), text, F.lit('],"text_ended":true}'))
     stays_inside = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     schema = f"text_value array<{data_type}>, text_ended boolean, parse_error string"
-    return bind(
+    return _bind(
         F.from_json(wrapped, schema, STRICT_OPTIONS),
         lambda parsed: F.when(
             parsed.text_ended
@@ -91,8 +91,8 @@ def member_texts(object_text: Column) -> Column:
     bare = F.from_json(object_text, "map<string, string>")
     blanked = _blanked(object_text, "map<string, string>")
     return F.map_zip_with(
-        bind(bare, last_of_each),
-        bind(blanked, last_of_each),
+        _bind(bare, last_of_each),
+        _bind(blanked, last_of_each),
         lambda _, value, blank: F.coalesce(_requote(value, blank), F.lit("null")),
     )
 
@@ -194,7 +194,7 @@ def cover_struct(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_COVER), plain).when(text.isNotNull(), parsed[0])
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
 

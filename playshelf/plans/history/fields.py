@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import run_together
 from playshelf.operators.lookups import broadcast_if_small
 from playshelf.sources.inputs import read_all_columns
-from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning
+from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning, read_folders
 from playshelf.sources.scratch import materialize, output_folder
 
 # The loads in which a value occurs are noted as the bits of a bigint.
@@ -32,23 +32,23 @@ def games_field_addition(
     tonight = str(load.agg(F.min("load_id")).first()[0])
     added = PartitionedTable(spark, f"{root}/added", Partitioning("night", F.lit(tonight)))
     history = PartitionedTable(spark, f"{root}/earlier", BY_LOAD)
-    other_nights = _read(added, set(added.partitions()) - {tonight})
+    other_nights = _read(spark, added.folders(set(added.partitions()) - {tonight}))
 
     def add_history() -> None:
         rows = earlier
-        if held := _fingerprints(other_nights + _read(history), earlier.columns):
+        if held := _fingerprints(other_nights + _read(spark, history.folders()), earlier.columns):
             offered = _fingerprints([earlier], earlier.columns)
             rows = earlier.where(_among(id for id in offered if offered[id] != held.get(id)))
         history.replace_partitions(rows)
 
     def add_load() -> None:
-        held = _fingerprints(_read(added, [tonight]), load.columns)
+        held = _fingerprints(_read(spark, added.folders([tonight])), load.columns)
         if not held or held != _fingerprints([load], load.columns):
             added.replace_partitions(load)
 
     run_together(spark, [add_history, add_load])
     superseded = _among(history.partitions())
-    stored = _read(history) + _read(added, [tonight])
+    stored = _read(spark, history.folders() + added.folders([tonight]))
     stored += [rows.where(~superseded) for rows in other_nights]
     # A load without rows leaves no file, but its columns still count.
     widen = partial(DataFrame.unionByName, allowMissingColumns=True)
@@ -81,9 +81,9 @@ def profile_columns(loads: DataFrame, original: Collection[str]) -> DataFrame:
     )
 
 
-def _read(table: PartitionedTable, partitions: Iterable[str] | None = None) -> list[DataFrame]:
+def _read(spark: SparkSession, folders: list[str]) -> list[DataFrame]:
     """The rows with every column that their files have; an empty list if there are no files."""
-    return [table.read(partitions)] if table.folders(partitions) else []
+    return [read_folders(spark, folders, None)] if folders else []
 
 
 def _among(load_ids: Iterable[str]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.json_text import last_of_each, object_kinds, variant_kind
+from playshelf.operators.small_inputs import deal_out_if_small
 from playshelf.plans.landing.pages import RECORDS_PER_PAGE, first_replies, page_sizes, was_answered
 from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import materialize
@@ -41,7 +42,7 @@ def inventory_fields(pages: DataFrame) -> DataFrame:
 def _members(pages: DataFrame) -> DataFrame:
     """One row per member of each object. An object without members has one with a null field."""
     return (
-        pages.where(was_answered())
+        deal_out_if_small(pages.where(was_answered()))
         .select("resource", F.explode(object_kinds(F.col("body"))).alias("object"))
         .where("object IS NOT NULL")
         .withColumn("object", last_of_each(F.col("object")))

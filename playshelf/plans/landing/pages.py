@@ -17,6 +17,7 @@ from playshelf.functions.json_text import (
 )
 from playshelf.operators.hot_keys import find_hot_keys
 from playshelf.operators.lookups import broadcast_if_few
+from playshelf.operators.small_inputs import deal_out_if_small
 from playshelf.operators.split_windows import Over, SplitWindow
 from playshelf.sources.scratch import Parts, materialize
 
@@ -50,7 +51,8 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     """
     is_bad = F.col("ids").isNull()
     rejected = F.array_compact(F.transform(element_texts(F.col("body")), _rejection))
-    described = pages.withColumn("ids", element_ids()).select(
+    parsed = deal_out_if_small(pages).withColumn("ids", element_ids())
+    described = parsed.select(
         "page_id",
         *OFFSET_KEY,
         "resource",
@@ -99,7 +101,7 @@ def passed_over(sizes: DataFrame) -> DataFrame:
 def counted_pages(pages: DataFrame) -> DataFrame:
     """`pages` without those that are passed over. Bad replies stay, but yield no records."""
     skipped = passed_over(page_sizes(pages))
-    return pages.join(broadcast_if_few(skipped), "page_id", "left_anti")
+    return deal_out_if_small(pages).join(broadcast_if_few(skipped), "page_id", "left_anti")
 
 
 def set_aside(described: DataFrame, skipped: DataFrame | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """From the elements of pages to typed rows."""
 
+import functools
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,7 @@ from pyspark.sql.types import MapType, StructField, StructType
 from playshelf.functions.json_text import (
     STRICT_OPTIONS,
     as_string,
-    bind,
-    each_object,
     element_texts,
-    is_object,
     json_kind,
     member_texts,
 )
@@ -24,6 +23,8 @@ EXTRA_FIELDS = "extra_fields"
 # A table gains columns for this many new fields, the commonest. All stay in `extra_fields` too.
 MAX_NEW_COLUMNS = 200
 
+_building = threading.Lock()
+
 
 def landed_schema(resource: str) -> StructType:
     """The columns of `typed_records`."""
@@ -41,11 +42,14 @@ def typed_records(pages: DataFrame, resource: str, *page_columns: str) -> DataFr
     fields = [f for f in RESOURCES.get(resource, UNKNOWN_RESOURCE) if f.name != "load_id"]
     names = [field.name for field in fields]
     carried = ["load_id", *page_columns]
+    with _building:
+        texts, members = _untyped_parsers()
     return (
         pages.where((F.col("resource") == resource) & was_answered())
-        .select(*carried, F.inline_outer(_parse_objects(F.col("body"), fields)))
+        .withColumn("texts", texts)
+        .select(*carried, F.inline_outer(_parse_objects(fields)))
         .where("typed.id IS NOT NULL")
-        .withColumn("members", F.when(_may_be_odd(fields), member_texts(F.col("text"))))
+        .withColumn("members", F.when(_may_be_odd(fields), members))
         .select(*carried, "members", *map(_landed_value, fields))
         .select(*names, *carried, _left_over(names).alias(EXTRA_FIELDS))
     )
@@ -79,17 +83,22 @@ def _new_column(name: str, kinds: set[str]) -> Column:
     return (as_string(text) if kinds == {"string"} else text).alias(name)
 
 
-def _parse_objects(body: Column, fields: Sequence[StructField]) -> Column:
-    """Each element of a valid array twice: `typed` by the declared fields, and as its `text`."""
-    typed = StructType(list(fields)).simpleString()
+@functools.cache
+def _untyped_parsers() -> tuple[Column, Column]:
+    """These take hundreds of calls to the JVM to build, and are the same for every resource."""
+    return element_texts(F.col("body")), member_texts(F.col("text"))
 
-    def with_types(texts: Column) -> Column:
-        only_objects = F.forall(texts, lambda text: text.isNull() | is_object(text))
-        at_once = F.when(only_objects, F.from_json(body, f"array<{typed}>", STRICT_OPTIONS))
-        one_by_one = each_object(texts, lambda text: F.from_json(text, typed, STRICT_OPTIONS))
-        return F.arrays_zip(F.coalesce(at_once, one_by_one).alias("typed"), texts.alias("text"))
 
-    return bind(element_texts(body), with_types)
+def _parse_objects(fields: Sequence[StructField]) -> Column:
+    """Each of the body's element `texts` as `text`, beside its `typed` declared fields."""
+    typed = StructType(list(fields)).simpleString()
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_OPTIONS.items())
+    at_once = f"""if(forall(texts, item -> item IS NULL OR startswith(item, '{{')),
+                     from_json(body, 'array<{typed}>', map({options})), NULL)"""
+    one_by_one = f"""transform(texts, item ->
+        if(startswith(item, '{{'), from_json(item, '{typed}', map({options})), NULL))"""
+    parsed = F.expr(f"coalesce({at_once}, {one_by_one})")
+    return F.arrays_zip(parsed.alias("typed"), F.col("texts").alias("text"))
 
 
 def _may_be_odd(fields: Sequence[StructField]) -> Column:
