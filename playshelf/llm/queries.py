@@ -23,15 +23,11 @@ from playshelf.llm.quality import judge_quality
 from playshelf.llm.sentence_spans import remove_repeated_spans
 from playshelf.llm.tasks import annotate, valid_text
 from playshelf.llm.urls import judge_urls
+from playshelf.operators.small_inputs import deal_out_if_small
 from playshelf.sources.constants import constant_rows
-from playshelf.sources.folder import Folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Spark gives each row group of a Parquet file to a single task, and one may be this large.
-ROW_GROUP_BYTES = 128 * 1024**2
-LEAST_TASK_BYTES = 1024**2
-
 URL_RULES = [
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
@@ -45,14 +41,7 @@ KEY_SETTING = "spark.playshelf.pseudonyms.secret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table. One that is too small to give each core a file or row group is dealt out."""
-    path = f"{data_dir}/{name}.parquet"
-    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    if files < cores and (size := Folder(spark, path).size()) < files * ROW_GROUP_BYTES:
-        if (tasks := min(cores, size // LEAST_TASK_BYTES)) > 2 * files:
-            return rows.repartition(tasks)
-    return rows
+    return deal_out_if_small(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
