@@ -6,7 +6,7 @@ Every size bound is set to nothing, so that keys count as hot and no lookup coun
 import pytest
 
 from playshelf.jobs import JOBS
-from playshelf.operators import hierarchy, hot_keys, lookups, spread
+from playshelf.operators import hierarchy, hot_keys, lookups, small_inputs, spread
 from playshelf.plans.serving import paging
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
@@ -60,3 +60,13 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS_WITH_A_SIZE_CHECK)
 def test_job(outcomes, name):
     outcomes(name=name)
+
+
+def test_one_small_file_is_dealt_out_and_a_larger_one_is_not(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(small_inputs, "LEAST_TASK_BYTES", 1)
+    catalogue = str(sample_tables / "sf0.001")
+    pages = spark.read.parquet(f"{catalogue}/api_pages.parquet")
+    assert small_inputs.deal_out_if_small(pages) is not pages
+    assert_matches_sql(JOBS["land_api_pages"](spark, catalogue), "land_api_pages", catalogue)
+    monkeypatch.setattr(small_inputs, "ROW_GROUP_BYTES", 1)
+    assert small_inputs.deal_out_if_small(pages) is pages
