@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import run_together
 from playshelf.metrics import ALL_METRICS
 from playshelf.operators.hot_keys import aggregate_by_key, find_hot_keys
-from playshelf.plans.games import newest_load
-from playshelf.plans.warehouse.models import define_dashboard, read_sources
-from playshelf.plans.warehouse.source_tables import prepare
-from playshelf.sources.inputs import read_table
+from playshelf.plans.warehouse.models import define_dashboard, previous_sources, read_sources
 from playshelf.sources.keyed import KeyedTable
 from playshelf.sources.scratch import materialize, output_folder
 
@@ -21,11 +18,7 @@ def dashboard_incremental_refresh(
 
     If no dashboard is stored yet, it is first built from the last load of the history.
     """
-    today = read_sources(spark, data_dir)
-    yesterday = today | {
-        "games": prepare("games", newest_load(read_table(spark, data_dir, "games_history"))),
-        "popularity_primitives": newest_load(read_table(spark, data_dir, "popularity_history")),
-    }
+    yesterday, today = previous_sources(spark, data_dir), read_sources(spark, data_dir)
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/merged/games_dashboard", ["id"])
     _, dashboard = run_together(
         spark,

@@ -2,11 +2,12 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import run_together
 from playshelf.plans.warehouse.models import (
     DASHBOARD_MODEL,
     MODELS,
@@ -78,7 +79,7 @@ def warehouse_catalog(
     database is `playshelf` by default. A trial without `output_dir` gets one of its own, so that it
     never points the live names at scratch tables.
     """
-    database = database or ("playshelf" if output_dir else f"playshelf_trial_{uuid.uuid4().hex}")
+    database = database or default_database(output_dir)
     root = output_folder(spark, output_dir)
     build_models(read_sources(spark, data_dir), root)
     register_warehouse(spark, root, database)
@@ -95,12 +96,23 @@ def warehouse_catalog(
     return reduce(DataFrame.union, entries)
 
 
+def default_database(output_dir: str | None) -> str:
+    """The live database, or a new one for a trial whose tables lie in a scratch folder."""
+    return "playshelf" if output_dir else f"playshelf_trial_{uuid.uuid4().hex}"
+
+
 def register_warehouse(spark: SparkSession, root: str, database: str) -> None:
-    """Name the source tables and models that exist below `root` in a database of the catalog."""
-    tables = {name: source_table(spark, root, name) for name in RESOURCES}
-    tables |= {model.name: model.table(spark, root) for model in MODELS}
-    existing = {name: table for name, table in tables.items() if table.exists()}
-    register_tables(spark, database, f"{root}/catalog", existing)
+    """Name the source tables and models that exist below `root` in a database of the catalog.
+
+    A model's name reads its plain folder, which is first brought up to date if it lags behind.
+    """
+    built = [model for model in MODELS if model.table(spark, root).exists()]
+    run_together(spark, [partial(model.publish, spark, root) for model in built])
+    sources = {name: source_table(spark, root, name) for name in RESOURCES}
+    tables = {name: table for name, table in sources.items() if table.exists()}
+    tables |= {model.name: model.table(spark, root) for model in built}
+    copies = {model.name: model.folder(root) for model in built}
+    register_tables(spark, database, f"{root}/catalog", tables, copies)
 
 
 def _fill_counts(rows: DataFrame, **labels: list[str]) -> DataFrame:

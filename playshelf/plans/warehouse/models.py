@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from playshelf.concurrency import run_together
 from playshelf.metrics import SITE, STORE
+from playshelf.plans.games import newest_load
 from playshelf.plans.warehouse.dashboard import assemble_dashboard
 from playshelf.plans.warehouse.descriptions import DASHBOARD_COLUMNS, SITE_COLUMNS, STORE_COLUMNS
 from playshelf.plans.warehouse.popularity import source_scores
 from playshelf.plans.warehouse.source_tables import prepare
+from playshelf.schemas import HISTORIES
 from playshelf.sources.inputs import read_table
+from playshelf.sources.published import publish_copy
 from playshelf.sources.scratch import is_scratch, output_folder
 from playshelf.sources.stored import StoredTable
 
@@ -47,7 +50,7 @@ class Model:
     def replace(self, rows: DataFrame, root: str) -> DataFrame:
         """Replace the table; its descriptions are stored in the same step. Returns the new rows.
 
-        They are then copied to `<root>/models/<name>`, a plain folder for any Parquet reader.
+        They are then published, unless `root` is a scratch folder that nobody else can know.
         """
         described = [
             F.col(name).alias(name, metadata={"comment": text})
@@ -57,9 +60,17 @@ class Model:
         about = {"description": self.description}
         written = self.table(spark, root).replace(rows.select(*described), about)
         if not is_scratch(spark, root):
-            written.write.mode("overwrite").parquet(f"{root}/models/{self.name}")
+            self.publish(spark, root)
         return written
 
+    def folder(self, root: str) -> str:
+        """The plain folder in which any Parquet reader finds the published rows."""
+        return f"{root}/models/{self.name}"
+
+    def publish(self, spark: SparkSession, root: str) -> None:
+        """Bring the plain folder up to date with the table."""
+        publish_copy(self.table(spark, root), self.folder(root))
+
 
 SITE_MODEL = Model(
     "site_popularity_model", "The catalogue site's four scores per game.", SITE_COLUMNS, "game_id"
@@ -110,6 +121,14 @@ def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: prepare(name, read_table(spark, data_dir, name)) for name in MODEL_SOURCES}
 
 
+def previous_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Like `read_sources`, but a table that has a history is that history's last load."""
+    return read_sources(spark, data_dir) | {
+        name: prepare(name, newest_load(read_table(spark, data_dir, history)))
+        for name, history in HISTORIES.items()
+    }
+
+
 def define_dashboard(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The dashboard straight from the source tables, with all ten scores from one pass."""
     return assemble_dashboard(sources, source_scores(sources["popularity_primitives"], SITE, STORE))
@@ -146,8 +165,8 @@ def build_models(sources: Mapping[str, DataFrame], root: str) -> dict[Model, Dat
     return dict(zip(MODELS, [site, store, dashboard]))
 
 
-def profile_model(model: Model, rows: DataFrame) -> DataFrame:
-    """One row with a table's rows, games, columns, null cells and the sum of all its scores."""
+def profile_model(model: Model, rows: DataFrame, *more: str) -> DataFrame:
+    """One row with a table's rows, games, columns, null cells, score sum and `more` aggregates."""
     nulls = " + ".join(f"int({name} IS NULL)" for name in rows.columns)
     scores = " + ".join(f"coalesce({name}, 0)" for name in rows.columns if name.endswith("_score"))
     return rows.selectExpr(
@@ -157,4 +176,5 @@ def profile_model(model: Model, rows: DataFrame) -> DataFrame:
         f"{len(rows.columns)} AS column_count",
         f"coalesce(sum({nulls}), 0) AS null_cells",
         f"coalesce(sum({scores}), 0) AS score_sum",
+        *more,
     )

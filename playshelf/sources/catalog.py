@@ -9,16 +9,22 @@ from playshelf.sources.stored import StoredTable
 
 
 def register_tables(
-    spark: SparkSession, database: str, location: str, tables: Mapping[str, StoredTable]
+    spark: SparkSession,
+    database: str,
+    location: str,
+    tables: Mapping[str, StoredTable],
+    copies: Mapping[str, str],
 ) -> None:
     """Point `<database>.<name>` at the current rows of each unpartitioned table.
 
     Each name is a view, because replacing a view switches rows, columns and descriptions at once.
+    A name in `copies` reads that published folder instead, and so always agrees with it.
     """
     location = Folder(spark, location).full_path()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(location)}")
     for name, table in tables.items():
-        (folder,) = [Folder(spark, path).full_path() for path in table.folders()]
+        (current,) = table.folders()
+        folder = Folder(spark, copies.get(name, current)).full_path()
         columns = ", ".join(
             _identifier(column.name) + _comment(column.metadata.get("comment"))
             for column in table.read().schema

@@ -54,6 +54,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder. Nothing may be at `path` yet."""
+        target = self._path_class(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"{self._path.toString()} could not be moved to {path}")
+
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
         """Make a new folder with a random name inside this one, and remove it after the block."""

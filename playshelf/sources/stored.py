@@ -51,6 +51,10 @@ class StoredTable:
     def properties(self) -> dict:
         return self._latest().properties
 
+    def version(self) -> list[str]:
+        """The ids of the writes that hold the current rows. No other table has any of them."""
+        return sorted({name.split("/")[0] for name in self._latest().folders})
+
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as sorted text. Null is the empty text."""
         return sorted(set(self._latest().folders.values()))
@@ -61,7 +65,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which hold no current rows."""
-        used = {name.split("/")[0] for name in self._latest().folders}
+        used = set(self.version())
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{n}" for n in names if n.startswith("write-") and n not in used]
 
