@@ -8,21 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField, StructType
 
-from playshelf.functions.json_text import (
-    STRICT_OPTIONS,
-    as_string,
-    element_texts,
-    json_kind,
-    member_texts,
-)
+from playshelf.functions.json_text import STRICT_OPTIONS, element_texts, member_texts
 from playshelf.plans.landing.pages import was_answered
 from playshelf.schemas import JSON_COLUMNS, RESOURCES, STRING, UNKNOWN_RESOURCE
 
 EXTRA_FIELDS = "extra_fields"
 
-# A table gains columns for this many new fields, the commonest. All stay in `extra_fields` too.
-MAX_NEW_COLUMNS = 200
-
 _building = threading.Lock()
 
 
@@ -55,34 +46,6 @@ def typed_records(pages: DataFrame, resource: str, *page_columns: str) -> DataFr
     )
 
 
-def with_new_fields(landed: DataFrame) -> DataFrame:
-    """Add a column for each undeclared field in `extra_fields` that has a plain lower-case name.
-
-    It is bigint, double, boolean or string if all the field's values are, and else their JSON text.
-    """
-    value = F.col("value")
-    kind = F.when(value.try_cast("bigint").isNotNull(), "bigint").otherwise(json_kind(value))
-    fields = (
-        landed.select(F.explode(EXTRA_FIELDS))
-        .where(F.col("key").rlike(r"\A[a-z][a-z0-9_]*\z") & ~F.col("key").isin(landed.columns))
-        .groupBy("key")
-        .agg(F.collect_set(kind).alias("kinds"), F.count("*").alias("records"))
-        .orderBy(F.desc("records"), "key")
-        .take(MAX_NEW_COLUMNS)
-    )
-    return landed.select("*", *(_new_column(name, set(kinds)) for name, kinds, _ in sorted(fields)))
-
-
-def _new_column(name: str, kinds: set[str]) -> Column:
-    text = F.nullif(F.col(EXTRA_FIELDS)[name], F.lit("null"))
-    holds = {"bigint": {"bigint"}, "double": {"bigint", "integer", "float"}, "boolean": {"boolean"}}
-    kinds = kinds - {"null"}
-    for data_type, fitting in holds.items():
-        if kinds and kinds <= fitting:
-            return text.cast(data_type).alias(name)
-    return (as_string(text) if kinds == {"string"} else text).alias(name)
-
-
 @functools.cache
 def _untyped_parsers() -> tuple[Column, Column]:
     """These take hundreds of calls to the JVM to build, and are the same for every resource."""

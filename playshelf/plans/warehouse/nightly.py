@@ -5,14 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.plans.landing.land import land_new_loads
-from playshelf.plans.landing.records import landed_schema, with_new_fields
 from playshelf.plans.warehouse.checks import write_check_results
-from playshelf.plans.warehouse.dictionary import register_warehouse
+from playshelf.plans.warehouse.dictionary import default_database, register_warehouse
+from playshelf.plans.warehouse.growth import load_landed_sources
 from playshelf.plans.warehouse.models import DASHBOARD_MODEL, build_models
-from playshelf.plans.warehouse.source_tables import replace_sources
-from playshelf.schemas import RESOURCES
-from playshelf.sources.folder import Folder
-from playshelf.sources.inputs import landing_table, read_table
+from playshelf.sources.inputs import read_table
 from playshelf.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -25,35 +22,20 @@ def nightly_run(
 
     A stage that breaks raises, and the later ones don't run. The cure is to run again: a finished
     landing is skipped, and every other write replaces what it wrote before. Failed checks are
-    reported and withhold no rows. With a `database`, the tables can afterwards be queried by name.
+    reported and withhold no rows. The tables can afterwards be queried by name, by default in the
+    database `playshelf`; a trial without `output_dir` gets names only if it gives a `database`.
     """
     root = output_folder(spark, output_dir)
     log.info("landing new loads in %s", root)
     land_new_loads(read_table(spark, data_dir, "api_pages"), root)
     log.info("replacing the source tables")
-    sources = _load_sources(spark, data_dir, root)
+    sources = load_landed_sources(spark, data_dir, root)
     log.info("building and checking the models")
     models = build_models(sources, root)
     for check in write_check_results(models, root).where("NOT passed").collect():
         log.warning(
             "%(model)s.%(column_name)s: %(failures)d failures of %(check_name)s", check.asDict()
         )
-    if database:
-        register_warehouse(spark, root, database)
+    if database or output_dir:
+        register_warehouse(spark, root, database or default_database(output_dir))
     return models[DASHBOARD_MODEL]
-
-
-def _load_sources(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
-    """A resource that never brought a record takes the given table, or else keeps its old one."""
-
-    def newest_records(resource: str) -> DataFrame:
-        landed = landing_table(spark, root, resource)
-        if loads := landed.filled():
-            return with_new_fields(landed.read([max(loads)], landed_schema(resource)))
-        is_given = Folder(spark, data_dir).has(f"{resource}.parquet")
-        return read_table(spark, data_dir if is_given else root, resource)
-
-    sources, errors = replace_sources(spark, root, list(RESOURCES), newest_records)
-    if errors:
-        raise ExceptionGroup(f"source tables not replaced: {list(errors)}", list(errors.values()))
-    return sources

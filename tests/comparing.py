@@ -28,7 +28,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
     actual, expected = result.toArrow(), run_sql(data_dir, statement(name))
     assert _columns(actual) == _columns(expected)
     # Landing is free in the spacing and member order of the JSON text that it writes.
-    reprinted = JSON_COLUMNS if name == "land_games" else ()
+    reprinted = JSON_COLUMNS if name == "land_games" else ("json_value",)
     assert_same_rows(_rows(actual, reprinted), _rows(expected, reprinted))
 
 
