@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playshelf.functions.text import release_text
 from playshelf.operators.ranking import with_position
 from playshelf.plans.games import report_date
-from playshelf.plans.serving.extract import dashboard_version, served_games
+from playshelf.plans.serving.extract import served_games, served_version
 from playshelf.plans.serving.paging import CARD_FACE, pages_table, sort_key, with_grid
 from playshelf.plans.serving.views import (
     POPULAR_SORTS,
@@ -27,22 +27,32 @@ def popular_pages_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write all pages of the popular view, with one folder for each of its four orderings."""
-    origin = dashboard_version(spark, data_dir)
-    pages = lay_out_pages(popular_games(served_games(spark, data_dir)), POPULAR_SORTS)
-    table = pages_table(spark, output_folder(spark, output_dir), "popular")
-    return _publish(table, pages, origin, "rating", "rating_count")
+    origin, root = served_version(spark, data_dir), output_folder(spark, output_dir)
+    return export_popular(served_games(spark, data_dir), root, origin)
 
 
 def upcoming_pages_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Write all pages of the upcoming view, with one folder for each of its four orderings."""
-    today = report_date(today)
-    origin = dashboard_version(spark, data_dir) | {"today": today.isoformat()}
-    pages = lay_out_pages(upcoming_games(served_games(spark, data_dir), today), UPCOMING_SORTS)
+    origin, root = served_version(spark, data_dir), output_folder(spark, output_dir)
+    return export_upcoming(served_games(spark, data_dir), root, origin, report_date(today))
+
+
+def export_popular(served: DataFrame, root: str, origin: dict) -> DataFrame:
+    """Replace the popular view's pages. `origin` tells which versions `served` comes from."""
+    pages = lay_out_pages(popular_games(served), POPULAR_SORTS)
+    table = pages_table(served.sparkSession, root, "popular")
+    return _publish(table, pages, origin, "rating", "rating_count")
+
+
+def export_upcoming(served: DataFrame, root: str, origin: dict, today: date) -> DataFrame:
+    """Replace the upcoming view's pages, which hold for one day only."""
+    pages = lay_out_pages(upcoming_games(served, today), UPCOMING_SORTS)
     shown = release_text(F.col("first_release_date")).alias("release_text")
-    table = pages_table(spark, output_folder(spark, output_dir), "upcoming")
-    return _publish(table, pages, origin, "first_release_date", shown, "hypes")
+    table = pages_table(served.sparkSession, root, "upcoming")
+    dated = origin | {"today": today.isoformat()}
+    return _publish(table, pages, dated, "first_release_date", shown, "hypes")
 
 
 def lay_out_pages(games: DataFrame, sorts: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def served_games(spark: SparkSession, data_dir: str) -> DataFrame:
     They are read from the folder's extract if that is up to date, or else from its dashboard.
     Without either they are worked out from the games, since none needs the dashboard's joins.
     """
-    extract = _extract_table(spark, data_dir)
+    extract = extract_table(spark, data_dir)
     if is_up_to_date(extract, data_dir):
         return extract.read()
     published = DASHBOARD_MODEL.table(spark, data_dir)
@@ -44,14 +44,20 @@ def served_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the extract of the nine dashboard columns that the app serves from."""
     origin = dashboard_version(spark, data_dir)
-    table = _extract_table(spark, output_folder(spark, output_dir))
+    table = extract_table(spark, output_folder(spark, output_dir))
     return table.replace(served_games(spark, data_dir), origin)
 
 
 def dashboard_version(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """The property by which a served table remembers the dashboard that it was made from."""
-    folders = DASHBOARD_MODEL.table(spark, data_dir).folders()
-    return {"dashboard": [folder.rpartition("/")[2] for folder in folders]}
+    return {"dashboard": DASHBOARD_MODEL.table(spark, data_dir).version()}
+
+
+def served_version(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """Like `dashboard_version`, together with the extract that `served_games` reads, if any."""
+    extract = extract_table(spark, data_dir)
+    version = extract.version() if is_up_to_date(extract, data_dir) else []
+    return dashboard_version(spark, data_dir) | {"extract": version}
 
 
 def is_up_to_date(served: StoredTable, data_dir: str) -> bool:
@@ -77,5 +83,6 @@ def headline(served: DataFrame) -> DataFrame:
     )
 
 
-def _extract_table(spark: SparkSession, root: str) -> StoredTable:
+def extract_table(spark: SparkSession, root: str) -> StoredTable:
+    """The published extract."""
     return StoredTable(spark, f"{root}/serving/extract")

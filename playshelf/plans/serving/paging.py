@@ -1,33 +1,49 @@
 """Pages of cards, laid out in a grid."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.operators.ranking import Order, with_position
+from playshelf.operators.ranking import with_position
 from playshelf.sources.partitioned import Partitioning
 from playshelf.sources.stored import StoredTable
 
 CARDS_PER_PAGE = 20
 CARDS_PER_ROW = 4
+DIRECTIONS = ("asc", "desc")
 
 # What every card shows besides the figures of its view.
 CARD_FACE = ("name", "cover_url", "site_url")
 
-# Up to this position a page is a top-k search; deeper ones would burden its one merging task.
+# This near to either end a page is a top-k search; deeper ones would burden its one merging task.
 DEEPEST_TOP_K = 1_000
 
+_OPPOSITE = {"asc": "desc", "desc": "asc"}
+
+
+def page_of(
+    rows: DataFrame, order: Mapping[str, str], page: int, total: int | None = None
+) -> DataFrame:
+    """The rows of one page (from 1), with position, grid place and totals; none past the end.
 
-def page_of(rows: DataFrame, order: Order, page: int) -> DataFrame:
-    """The rows of one page (from 1), with position, grid place and totals; none past the end."""
+    `order` gives each sort column's direction. A known `total` saves counting the rows.
+    """
     skipped, last = (page - 1) * CARDS_PER_PAGE, page * CARDS_PER_PAGE
+    keys = [sort_key(F.col(name), direction) for name, direction in order.items()]
+    # The window holds the cards of this page only.
+    position = F.row_number().over(Window.orderBy(*keys)).cast("bigint") + skipped
     if last <= DEEPEST_TOP_K:
-        cards = rows.orderBy(*order).offset(skipped).limit(CARDS_PER_PAGE)
-        # The window holds the cards of this page only.
-        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        cards = cards.withColumn("position", place + skipped)
+        cards = rows.orderBy(*keys).offset(skipped).limit(CARDS_PER_PAGE)
+        return _with_totals(with_grid(cards.withColumn("position", position)), rows, total)
+    total = rows.count() if total is None else total
+    if total - skipped <= DEEPEST_TOP_K:
+        backwards = [sort_key(F.col(name), _OPPOSITE[way]) for name, way in order.items()]
+        rest = rows.orderBy(*backwards).limit(max(total - skipped, 0))
+        cards = rest.orderBy(*keys).limit(CARDS_PER_PAGE).withColumn("position", position)
     else:
-        cards = with_position(rows, order).where(F.col("position").between(skipped + 1, last))
-    return _with_totals(with_grid(cards), rows)
+        cards = with_position(rows, keys).where(F.col("position").between(skipped + 1, last))
+    return _with_totals(with_grid(cards), rows, total)
 
 
 def pages_table(spark: SparkSession, root: str, view: str) -> StoredTable:
@@ -35,10 +51,12 @@ def pages_table(spark: SparkSession, root: str, view: str) -> StoredTable:
     return StoredTable(spark, f"{root}/serving/{view}_pages", Partitioning("ordering"))
 
 
-def exported_page(pages: StoredTable, sort_by: str, direction: str, page: int) -> DataFrame:
+def exported_page(
+    pages: StoredTable, sort_by: str, direction: str, page: int, total: int | None = None
+) -> DataFrame:
     """Like `page_of`, from a `pages_table`. Its files are sorted, so Parquet skips nearly all."""
     cards = pages.read([f"{sort_by}_{direction}"])
-    return _with_totals(cards.where(F.col("page") == page), cards)
+    return _with_totals(cards.where(F.col("page") == page), cards, total)
 
 
 def with_grid(cards: DataFrame) -> DataFrame:
@@ -59,11 +77,10 @@ def page_total(games: Column) -> Column:
 
 def sort_key(column: Column, direction: str) -> Column:
     """`column` in the direction 'asc' or 'desc'."""
-    if direction not in ("asc", "desc"):
-        raise ValueError(f"direction must be 'asc' or 'desc', not {direction!r}")
     return column.asc() if direction == "asc" else column.desc()
 
 
-def _with_totals(cards: DataFrame, all_cards: DataFrame) -> DataFrame:
-    counted = cards.withColumn("total_games", all_cards.agg(F.count("*")).scalar())
+def _with_totals(cards: DataFrame, all_cards: DataFrame, total: int | None) -> DataFrame:
+    games = all_cards.agg(F.count("*")).scalar() if total is None else F.lit(total).cast("bigint")
+    counted = cards.withColumn("total_games", games)
     return counted.withColumn("total_pages", page_total(F.col("total_games")))

@@ -15,6 +15,7 @@ from playshelf.plans.serving.extract import is_up_to_date, served_games
 from playshelf.plans.serving.paging import (
     CARD_FACE,
     CARDS_PER_PAGE,
+    DIRECTIONS,
     exported_page,
     page_of,
     page_total,
@@ -87,7 +88,7 @@ def popular_page(
     page: int = 1,
 ) -> DataFrame:
     """One page of cards for the result of `popular_games`, or from its exported pages."""
-    cards = _cards(games, POPULAR_SORTS, sort_by, direction, page)
+    cards = view_cards(games, POPULAR_SORTS, sort_by, direction, page)
     shown = rating_text(F.col("rating")).alias("rating_text")
     return cards.select(*_CARD, "rating", shown, "rating_count", *_TOTALS)
 
@@ -144,7 +145,7 @@ def upcoming_page(
     page: int = 1,
 ) -> DataFrame:
     """One page of cards for the result of `upcoming_games`, with that of `hypes_limit`."""
-    cards = _cards(games, UPCOMING_SORTS, sort_by, direction, page)
+    cards = view_cards(games, UPCOMING_SORTS, sort_by, direction, page)
     return cards.select(
         *_CARD,
         "first_release_date",
@@ -182,16 +183,25 @@ def count_pages(
     )
 
 
-def _cards(
-    games: DataFrame | StoredTable, sorts: Sequence[str], sort_by: str, direction: str, page: int
+def view_cards(
+    games: DataFrame | StoredTable,
+    sorts: Sequence[str],
+    sort_by: str,
+    direction: str,
+    page: int,
+    total: int | None = None,
 ) -> DataFrame:
-    """Ties are broken by everything that a card shows, so pages neither repeat nor lose cards."""
+    """One page of a view, from its games or from its exported pages.
+
+    Ties are broken by everything that a card shows, so pages neither repeat nor lose cards.
+    """
     if sort_by not in sorts:
         raise ValueError(f"sort_by must be one of {sorts}, not {sort_by!r}")
+    if direction not in DIRECTIONS:
+        raise ValueError(f"direction must be one of {DIRECTIONS}, not {direction!r}")
     if page < 1:
         raise ValueError("pages count from 1")
-    others = [name for name in sorts if name != sort_by]
-    order = [sort_key(F.col(sort_by), direction), "id", *others, *CARD_FACE]
     if isinstance(games, StoredTable):
-        return exported_page(games, sort_by, direction, page)
-    return page_of(games, order, page)
+        return exported_page(games, sort_by, direction, page, total)
+    ties = {name: "asc" for name in ("id", *sorts, *CARD_FACE) if name != sort_by}
+    return page_of(games, {sort_by: direction} | ties, page, total)
