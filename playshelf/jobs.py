@@ -50,6 +50,7 @@ from playshelf.plans.reports.trends import (
     popularity_movers,
     popularity_trailing_average,
 )
+from playshelf.plans.serving.app import app_page, app_serving_run
 from playshelf.plans.serving.exports import popular_pages_export, upcoming_pages_export
 from playshelf.plans.serving.extract import headline_stats, serving_extract
 from playshelf.plans.serving.report import hosted_report_extracts
@@ -68,6 +69,7 @@ from playshelf.plans.sketches.estimates import (
 from playshelf.plans.warehouse.checks import model_check_failures, model_checks
 from playshelf.plans.warehouse.dictionary import documented_columns_audit, warehouse_catalog
 from playshelf.plans.warehouse.facets import game_facet_links, game_name_lists
+from playshelf.plans.warehouse.growth import source_schema_growth
 from playshelf.plans.warehouse.models import (
     games_dashboard,
     site_popularity_model,
@@ -75,6 +77,7 @@ from playshelf.plans.warehouse.models import (
     warehouse_build,
 )
 from playshelf.plans.warehouse.nightly import nightly_run
+from playshelf.plans.warehouse.publishing import warehouse_publish
 from playshelf.plans.warehouse.source_tables import (
     source_games_load,
     source_load,
@@ -107,10 +110,12 @@ TABLE_JOBS = {
         nightly_run,
         source_load,
         source_games_load,
+        source_schema_growth,
         site_popularity_model,
         store_popularity_model,
         games_dashboard,
         warehouse_build,
+        warehouse_publish,
         warehouse_catalog,
         model_checks,
         model_check_failures,
@@ -127,6 +132,7 @@ TABLE_JOBS = {
         title_search,
         popular_pages_export,
         upcoming_pages_export,
+        app_serving_run,
         hosted_report_extracts,
         # History
         games_upsert,
@@ -192,7 +198,7 @@ TABLE_JOBS = {
 # Jobs that read another kind of folder.
 FOLDER_JOBS = {
     job.__name__: job
-    for job in (land_page_files, source_load_from_store, stored_rows, unused_folders)
+    for job in (land_page_files, source_load_from_store, app_page, stored_rows, unused_folders)
 }
 
 JOBS = TABLE_JOBS | FOLDER_JOBS
