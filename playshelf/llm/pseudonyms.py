@@ -20,10 +20,60 @@ from playshelf.llm.tasks import annotate, valid_text
 
 # Dates are permuted among the days of these two centuries.
 _DAYS = range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal())
-_MONTHS = (
+
+# The names of the months.
+_ENGLISH = (
     "January February March April May June July August September October November December"
 ).split()
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_GERMAN = (
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+).split()
+_FRENCH = (
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+).split()
+_SPANISH = (
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
+
+# Each pattern of a date that names its month, with the names that it uses.
+_ORDINAL = "(?:st|nd|rd|th)"
+_ENGLISH_DATE = rf"MONTH \d\d?{_ORDINAL}?, \d{{4}}|\d\d?{_ORDINAL}? MONTH \d{{4}}"
+_WRITTEN_DATES = {
+    layout.replace("MONTH", f"(?:{'|'.join(months)})"): months
+    for layout, months in [
+        (_ENGLISH_DATE, _ENGLISH),
+        (_ENGLISH_DATE, [name[:3] for name in _ENGLISH]),
+        (r"\d\d?\. MONTH \d{4}", _GERMAN),
+        (r"\d\d? MONTH \d{4}", _FRENCH),
+        (r"\d\d? de MONTH de \d{4}", _SPANISH),
+    ]
+}
+_DATE_PART = re.compile(rf"(\d+|\w{{3,}})({_ORDINAL}?)")
+
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+_LISTED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 # An octet of an address keeps its number of digits, and a hexadecimal secret stays hexadecimal.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -86,16 +136,18 @@ def _ip_address(value: str, permutation: Permutation) -> str | None:
 
 
 def _date(value: str, permutation: Permutation) -> str | None:
-    """Days that exist. With slashes, the month comes first unless that number is over 12."""
-    parts = re.findall(r"\w+", value)
-    slashed_day_first = "/" in value and len(parts[0]) <= 2 and int(parts[0]) > 12
+    """Days that exist. With slashes or dashes, the month comes first unless that is over 12."""
+    months = next((m for pattern, m in _WRITTEN_DATES.items() if re.fullmatch(pattern, value)), [])
+    parts = [part for part, _ in _DATE_PART.findall(value)]
+    either_way = re.match(r"\d\d?[/-]", value)
+    day_shows_order = either_way and int(parts[0]) > 12
     if parts[0].isdigit() and len(parts[0]) == 4:
         order = ("year", "month", "day")
-    elif parts[0] in _MONTHS or ("/" in value and not slashed_day_first):
+    elif parts[0] in months or (either_way and not day_shows_order):
         order = ("month", "day", "year")
     else:
         order = ("day", "month", "year")
-    numbers = [_MONTHS.index(part) + 1 if part in _MONTHS else int(part) for part in parts]
+    numbers = [months.index(part) + 1 if part in months else int(part) for part in parts]
     try:
         index = _DAYS.index(datetime.date(**dict(zip(order, numbers))).toordinal())
     except ValueError:
@@ -103,17 +155,19 @@ def _date(value: str, permutation: Permutation) -> str | None:
     while True:
         index = permutation.number(index, len(_DAYS), "date")
         day = datetime.date.fromordinal(_DAYS[index])
-        if day.day > 12 or not slashed_day_first:
+        if day.day > 12 or not day_shows_order:
             break
     fields = iter(order)
 
     def write(part: re.Match) -> str:
         number = getattr(day, next(fields))
-        if part[0] in _MONTHS:
-            return _MONTHS[number - 1]
-        return str(number).zfill(0 if " " in value else len(part[0]))
+        if part[0] in months:
+            return months[number - 1]
+        if part[2]:
+            return _ordinal(number)
+        return str(number).zfill(0 if months and part[0][0] != "0" else len(part[0]))
 
-    return re.sub(r"\w+", write, value)
+    return _DATE_PART.sub(write, value)
 
 
 def _email(value: str, permutation: Permutation) -> str:
@@ -141,18 +195,22 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
         rf"|{_SECRET_LABEL}(?=[^\s\d]{{0,256}}\d)[\w+/.~!@#$%^&*-]{{6,}}",
         _secret,
     ),
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)", _iban),
+    "iban": (
+        rf"(?=[A-Z]{{2}}\d\d)(?:{_LISTED_IBAN}"
+        r"|....(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?))",
+        _iban,
+    ),
     "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ip_address": (r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ip_address),
     "social_security": (r"\d{3}-\d\d-\d{4}", _social_security),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[.-]\d{4}"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
         r"|\+1(?:[ .()-]{0,2}\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}",
         _phone,
     ),
     "date": (
         r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}"
-        rf"|{_MONTH} \d\d?, \d{{4}}|\d\d? {_MONTH} \d{{4}}",
+        rf"|\d\d-\d\d-\d{{4}}|{'|'.join(_WRITTEN_DATES)}",
         _date,
     ),
 }
@@ -171,9 +229,10 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     """Replace the values of `KINDS` in the whole `text`; add n_pseudonyms and pseudonyms.
 
     The latter lists kind, start and end, in characters of the new text. A value that fails its
-    validation stays. `restore` undoes the change with the same key, up to a date's leading zeros.
-    A null text stays null, with no pseudonyms. Each row is changed alone, so repeated rows stay
-    equal. Other columns stay, unless they have the name of a new one.
+    validation stays. `restore` undoes the change with the same key, up to a date's leading zeros
+    and the abbreviation of its month. A null text stays null, with no pseudonyms. Each row is
+    changed alone, so repeated rows stay equal. Other columns stay, unless they have the name of a
+    new one.
     """
     permutation = Permutation(key, inverse=restore)
 
@@ -223,6 +282,11 @@ def _refill(value: str, characters: str) -> str:
     return "".join(next(new) if old.isalnum() else old for old in value)
 
 
+def _ordinal(day: int) -> str:
+    endings = {} if 10 < day < 20 else {1: "st", 2: "nd", 3: "rd"}
+    return f"{day}{endings.get(day % 10, 'th')}"
+
+
 def _luhn_digit(body: str) -> str:
     doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in body[::-2])
     return str(-(doubled + sum(map(int, body[-2::-2]))) % 10)
