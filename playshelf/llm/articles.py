@@ -2,7 +2,7 @@
 
 import functools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from playshelf.llm.html_tokens import HEADINGS, LINKS
@@ -72,7 +72,10 @@ def _blocks(
 
 
 def _without_furniture(blocks: list[_Block]) -> list[_Block]:
-    """A name such as `has-sidebar` does not condemn a box with the title and most of the text."""
+    """A name such as `sidebar-left` does not condemn a frame of the whole page.
+
+    That is a box with the title and most of the text, or one of `_marked_frames`.
+    """
     weights = _weights([block for block in blocks if block.varies])
     half = max(weights.values(), default=0) / 2
     frames = {
@@ -82,6 +85,7 @@ def _without_furniture(blocks: list[_Block]) -> list[_Block]:
         for node in title.path
         if _tag(node) in (*_BOXES, "form") and weights[id(node)] - title.weight > half
     }
+    frames.update(id(node) for block in blocks for node in _marked_frames(block.path))
 
     def is_content(block: _Block) -> bool:
         in_article = False
@@ -96,6 +100,16 @@ def _without_furniture(blocks: list[_Block]) -> list[_Block]:
     return list(filter(is_content, blocks))
 
 
+def _marked_frames(path: tuple[Node, ...]) -> Sequence[Node]:
+    """Whatever encloses a `main` element, or the forms that enclose an `article`."""
+    for depth, node in enumerate(path):
+        if node.label.startswith("main"):
+            return path[:depth]
+        if node.label.startswith("article"):
+            return [outer for outer in path[:depth] if _tag(outer) == "form"]
+    return ()
+
+
 def _marked_article(blocks: list[_Block]) -> list[_Block]:
     """The `article` with the title or a good part of the text. Nested ones are comments on it."""
     articles = {}

@@ -31,11 +31,20 @@ _IMPLIED_ENDS = {
 }
 _ENDED_BY = {tag: {"p", *HEADINGS, *_IMPLIED_ENDS.get(tag, ())} for tag in _BLOCKS}
 
+# Inline elements lose their text if one of these words names them. Other words, such as "comment",
+# also mark parts of an article's own sentences and code.
+_NAMED_INLINES = frozenset("a ins small span".split())
+_UNWANTED_WORDS = frozenset("ad ads advert advertisement hidden sponsored".split())
+_MAY_BE_NAMED = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
+
+# Names that tell what an element has or is about, not what it is: "with-sidebar", "tag-cookies".
+_TRAIT = re.compile(r"(?<!\S)(?:has|with|without|no|overflow|category|tag)[-_A-Z]\S*")
+
 # Comments, elements whose content is never shown as text, tags, and declarations.
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-    |(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])[^>]*+(?<!/)>
-        .*?(?:</\1\b[^>]*+>?|\Z)
+    |(script|style|title|textarea|noscript|template|iframe|svg|video|audio|canvas|datalist)
+        (?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\b[^>]*+>?|\Z)
     |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     |[!?/][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -48,13 +57,16 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
     """Yield (OPEN, label), (CLOSE, "") and (TEXT or LINKS, block).
 
     Inline tags dissolve into their block, whose references are decoded and whose white space is
-    collapsed. Missing end tags are supplied, and stray ones only end a block.
+    collapsed. Inline adverts, form labels and hidden text are left out, to the end of their block
+    at most. Missing end tags are supplied, and stray ones only end a block.
     """
     parts = _MARKUP.split(html)
     open_tags, pieces, linked, in_link = [], [parts[0]], 0, False
+    unwanted = []
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         tag = tag and tag.lower()
         if tag in _BLOCKS or tag == "hr":
+            unwanted = []
             if pieces:
                 yield from _block(pieces, linked)
                 pieces, linked = [], 0
@@ -70,11 +82,18 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
                 if len(open_tags) < MAX_DEPTH:
                     open_tags.append(tag)
                     yield OPEN, _label(tag, attributes) if attributes else tag
+        elif unwanted and tag == unwanted[0]:
+            if slash:
+                unwanted.pop()
+            else:
+                unwanted.append(tag)
+        elif not (slash or unwanted) and _is_unwanted(tag, attributes):
+            unwanted = [tag]
         elif tag == "a":
             in_link = not slash and "href" in attributes.lower()
         elif tag == "br":
             pieces.append(" ")
-        if text:
+        if text and not unwanted:
             pieces.append(text)
             if in_link:
                 linked += len(text.strip())
@@ -94,14 +113,24 @@ def _block(pieces: list[str], linked: int) -> Iterator[tuple[str, str]]:
         yield LINKS if is_links else TEXT, text
 
 
+def _is_unwanted(tag: str | None, attributes: str | None) -> bool:
+    if tag in _NAMED_INLINES and _MAY_BE_NAMED.search(attributes) and attributes[-1] != "/":
+        return not _UNWANTED_WORDS.isdisjoint(_label(tag, attributes).split("."))
+    return tag == "label"
+
+
 @functools.lru_cache(maxsize=1024)
 def _label(tag: str, attributes: str) -> str:
-    """The tag and the words that name its purpose, joined by dots; digits vary and are left out."""
+    """The tag and the words that name its purpose, joined by dots.
+
+    Digits vary and are left out, and so is a heading's id, which usually repeats its text.
+    """
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role"):
-            words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))
+        if name in ("class", "role") or (name == "id" and tag not in HEADINGS):
+            purpose = _TRAIT.sub("", value)
+            words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", purpose))
         elif name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value)):
             words.add("hidden")
     return ".".join([tag, *sorted(words)])

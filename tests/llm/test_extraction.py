@@ -134,6 +134,37 @@ def test_markup_and_references(page, text):
     assert texts_of(*[page] * 4) == [text] * 4
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<div class="page with-sidebar"><article>{}</article><div class="sidebar">Side</div></div>',
+        '<div class="hasComments overflow-hidden">{}</div>',
+        '<article class="post category-social tag-cookies">{}</article>',
+        '<div class="content-sidebar-wrap"><main>{}</main><aside>Side</aside></div>',
+        '<form id="page"><article>{}</article></form>',
+    ],
+)
+def test_a_name_of_the_layout_or_topic_does_not_hide_the_article(frame):
+    assert texts_of(frame.format("<h2>Title</h2><p>The story.</p>")) == ["Title\n\nThe story."]
+
+
+@pytest.mark.parametrize(
+    "body, text",
+    [
+        ('<p>a <span class="ad">Buy <span>this</span> now</span> b', "a b"),
+        ('<p>a <span hidden>x</span><a style="display: none" href=x>y</a> b', "a b"),
+        ('<p>a</p><ins class="advert">Buy</ins><label>Mail <input></label><p>b', "a\n\nb"),
+        ("<p>a</p><video src=x>This cannot be played.</video><p>b", "a\n\nb"),
+        ('<p>a <span class="ad">never closed<p>b', "a\n\nb"),
+        ('<p>a <img class="ad"> b <a href="/ads/hidden">c</a>', "a b c"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<p>a<h2 id="social-media">Social media</h2><p>b', "a\n\nSocial media\n\nb"),
+    ],
+)
+def test_within_the_article_only_adverts_and_unseen_text_go(body, text):
+    assert texts_of(f"<article>{body}</article>") == [text]
+
+
 @examples
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_balanced_stream(parts):
