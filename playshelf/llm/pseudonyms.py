@@ -6,6 +6,7 @@ and run, whatever their separators, without a table of values and without a shuf
 """
 
 import datetime
+import ipaddress
 import re
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -135,6 +136,21 @@ def _ip_address(value: str, permutation: Permutation) -> str | None:
     return ".".join(str(ord(octet)) for octet in packed)
 
 
+def _ipv6_address(value: str, permutation: Permutation) -> str | None:
+    """Public addresses. The first digit stays, and so do zeros, which spellings may leave out."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    rest = re.sub("[0:]", "", value[1:].lower())
+    new = iter(permutation.string(rest, _alphabets(rest, digits[1:], "abcdef"), "long address"))
+
+    def write(old: re.Match) -> str:
+        return next(new).upper() if old[0].isupper() else next(new)
+
+    return value[0] + re.sub("[^0:]", write, value[1:])
+
+
 def _date(value: str, permutation: Permutation) -> str | None:
     """Days that exist. With slashes or dashes, the month comes first unless that is over 12."""
     months = next((m for pattern, m in _WRITTEN_DATES.items() if re.fullmatch(pattern, value)), [])
@@ -202,6 +218,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     ),
     "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ip_address": (r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ip_address),
+    "ipv6_address": (r"[23][A-Fa-f\d]{3}(?:::?[A-Fa-f\d]{1,4}){2,7}", _ipv6_address),
     "social_security": (r"\d{3}-\d\d-\d{4}", _social_security),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
