@@ -21,6 +21,8 @@ PACKAGE_RECORDS = 100_000
 _ARCHIVE_NAME = "data.warc.gz"
 _BLANK_LINE = b"\r\n\r\n"
 _NOT_IN_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class Capture(NamedTuple):
@@ -94,8 +96,10 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     if not (version.startswith("WARC/") and length.isdecimal() and int(length) <= len(rest)):
         raise ValueError("not a whole WARC record")
     block = rest[: int(length)]
-    is_http = fields.get("content-type", "").startswith("application/http")
-    return fields, block.partition(_BLANK_LINE)[2] if is_http else block
+    if not fields.get("content-type", "").startswith("application/http"):
+        return fields, block
+    head, _, body = block.partition(_BLANK_LINE)
+    return fields, _join_chunks(body) if _IS_CHUNKED.search(head) else body
 
 
 def write_package(file: BinaryIO, entries: Iterator[Entry], date: str) -> int:
@@ -125,6 +129,17 @@ def write_package(file: BinaryIO, entries: Iterator[Entry], date: str) -> int:
     return len(index)
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """A body without its chunk sizes. Some crawlers store it so but keep the header: it stays."""
+    chunks, at = [], 0
+    while announced := _CHUNK_SIZE.match(body, at):
+        if not (size := int(announced[1], 16)):
+            return b"".join(chunks)
+        at = announced.end() + size
+        chunks.append(body[announced.end() : at])
+    return body
+
+
 def _sort_key(url: str) -> str:
     """The URL with the labels of its host reversed, so that a site's pages are neighbours."""
     host, _, rest = url.lower().split("://", 1)[-1].partition("/")

@@ -141,3 +141,18 @@ def test_the_sample_makes_the_round_trip(spark, sample_tables, sample_dir):
         kind = ("response", None) if first == page["page_id"] else ("revisit", first)
         expected.append((page["page_id"], len(payload), digest(payload), *kind))
     assert rows_of(archived_pages(spark, sample_dir)) == expected
+
+
+@pytest.mark.parametrize(
+    "coding, body, payload",
+    [
+        (b"Chunked", b"3\r\n<p>\r\nA;x=1\r\n0\r\n\r\n12345\r\n0\r\n\r\n", b"<p>0\r\n\r\n12345"),
+        (b"chunked", b"<p>already joined", b"<p>already joined"),
+        (b"chunked", b"ff\r\ncut off", b"ff\r\ncut off"),
+        (b"identity", b"1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+    ],
+)
+def test_a_reply_that_came_in_chunks_gives_its_plain_payload(coding, body, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %b\r\n\r\n%b" % (coding, body)
+    header = b"WARC/1.0\r\nContent-Type: application/http\r\nContent-Length: %d" % len(block)
+    assert warc.parse_record(b"%b\r\n\r\n%b\r\n\r\n" % (header, block))[1] == payload
