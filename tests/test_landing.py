@@ -11,7 +11,7 @@ from playshelf.plans.landing.land import (
     land_resource,
     landing_log,
 )
-from playshelf.plans.landing.records import with_new_fields
+from playshelf.plans.landing.new_fields import with_new_fields
 from playshelf.sources.inputs import landing_table
 from tests.building import LOAD, page, table
 from tests.comparing import rows_of
@@ -137,6 +137,7 @@ def test_new_fields_become_columns_of_the_kind_that_their_values_share(spark, ou
     pages = table(spark, "api_pages", [page(1, 0, records, resource="genres")])
     widened = with_new_fields(land_resource(pages, "genres", output_dir))
     types = dict(age="bigint", free="boolean", share="double", slug="string", tags="string")
+    types = {"field_odd_name_196cbf209b48": "bigint"} | types
     assert widened.dtypes[4:] == list(types.items())
-    expected = [(1, 12, True, 1.0, 'a "b"', "[1]"), (2, None, None, 0.5, None, '"none"')]
+    expected = [(1, 0, 12, True, 1.0, 'a "b"', "[1]"), (2, None, None, None, 0.5, None, '"none"')]
     assert rows_of(widened, "id", *types) == expected
