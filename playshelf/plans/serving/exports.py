@@ -10,7 +10,7 @@ from playshelf.functions.text import release_text
 from playshelf.operators.ranking import with_position
 from playshelf.plans.games import report_date
 from playshelf.plans.serving.extract import served_games, served_version
-from playshelf.plans.serving.paging import CARD_FACE, pages_table, sort_key, with_grid
+from playshelf.plans.serving.paging import CARD_FACE, DIRECTIONS, pages_table, sort_key, with_grid
 from playshelf.plans.serving.views import (
     POPULAR_SORTS,
     UPCOMING_SORTS,
@@ -60,7 +60,7 @@ def lay_out_pages(games: DataFrame, sorts: Sequence[str]) -> DataFrame:
 
     One distributed sort lays the orderings end to end; all have the same length.
     """
-    orderings = [(column, direction) for column in sorts for direction in ("asc", "desc")]
+    orderings = [(column, direction) for column in sorts for direction in DIRECTIONS]
     listed = ", ".join(
         f"struct({number} AS ordering, '{column}' AS sort_by, '{direction}' AS direction)"
         for number, (column, direction) in enumerate(orderings)

@@ -20,7 +20,6 @@ from playshelf.plans.serving.paging import (
     page_of,
     page_total,
     pages_table,
-    sort_key,
 )
 from playshelf.sources.stored import StoredTable
 
