@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from playshelf.llm.html_tokens import HEADINGS, LINKS
-from playshelf.llm.wrappers import Node, text_hash
+from playshelf.llm.wrappers import Node, Slot, text_hash
 
 # A text is part of the template if its slot held it on every page, and on at least this many.
 MIN_TEMPLATE_PAGES = 3
@@ -40,20 +40,28 @@ class _Block(NamedTuple):
         return not (self.is_links or self.is_constant)
 
 
-def article_text(filled: Node, texts: list[str], host_pages: int) -> str:
+def article_text(
+    filled: Node, texts: list[str], host_pages: int, counted: dict[int, Slot] | None = None
+) -> str:
     """The article's blocks in page order, joined by blank lines.
 
     Slots under furniture go first. The article is then an `article` element, or else the box with
-    most of the variable text. Menus and template text inside it go too.
+    most of the variable text. Menus and template text inside it go too. `counted` replaces the
+    slots of blocks, by their places, where the wrapper does not hold all the host's pages.
     """
     least_pages = max(MIN_TEMPLATE_PAGES, host_pages / 2)
-    blocks = _without_furniture(sorted(_blocks(filled, (), texts, least_pages, 1.0)))
+    blocks = _without_furniture(sorted(_blocks(filled, (), texts, counted or {}, least_pages, 1.0)))
     chosen = _marked_article(blocks) or _densest_box(blocks)
     return "\n\n".join(texts[block.place] for block in chosen)
 
 
 def _blocks(
-    node: Node, path: tuple[Node, ...], texts: list[str], least_pages: float, factor: float
+    node: Node,
+    path: tuple[Node, ...],
+    texts: list[str],
+    counted: dict[int, Slot],
+    least_pages: float,
+    factor: float,
 ) -> Iterator[_Block]:
     """A block weighs its own length plus its slot's usual one, and less in a list of records."""
     if not node.is_group:
@@ -61,10 +69,11 @@ def _blocks(
         if node.repeated and len(node.children) > 1:
             factor /= 8
     for child in node.children:
-        if not (slot := child.slot):
-            yield from _blocks(child, path, texts, least_pages, factor)
+        if not child.slot:
+            yield from _blocks(child, path, texts, counted, least_pages, factor)
             continue
-        for place in slot.blocks:
+        for place in child.slot.blocks:
+            slot = counted.get(place, child.slot)
             differs = not (slot.constants and text_hash(texts[place]) in slot.constants)
             is_constant = not differs and slot.pages >= least_pages
             weight = len(texts[place]) + slot.chars / slot.pages / len(slot.blocks)

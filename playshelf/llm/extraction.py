@@ -3,12 +3,14 @@
 Inference is a tree reduction, so no task sees all pages of a host. Each task first folds its pages
 of equal shape; a host's shapes are then aligned in several parts, and the parts with each other.
 Only wrappers are shuffled for that, and in a fixed order, so partitioning does not change them.
+Where a host's shapes do not fit into one stored wrapper, its slots are counted over all its pages.
 """
 
 import functools
 import itertools
+import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
@@ -29,33 +31,36 @@ FOLDED_CHARS = 8 * 1024**2
 COMMON_SHAPES = 64
 
 # A stored wrapper does not grow beyond this. A shape that it lacks is aligned with it when its
-# page is extracted, so that page loses nothing.
+# page is extracted, and `_count_slots` then tells what the host's slots hold.
 MAX_WRAPPER_CHARS = 32 * 1024
 
 _MERGED_AT_ONCE = 16
 _CHARS_OF_AN_EMPTY_PAGE = 256
-_PARTIAL = "host string, shape long, n_rows long, wrapper string"
+_PARTIAL = "host string, shape long, n_rows long, wrapper string, is_whole boolean"
+_SLOT_TEXTS = "host string, key long, text long, pages long, chars long, least_pages double"
+
+# Text hashes are unsigned, and Spark's longs are not.
+_HASH_OFFSET = 2**63
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """For each host of `pages` (url, html): host, n_rows, wrapper (as JSON) and its pattern.
+    """For each host of `pages` (url, html): host, n_rows, wrapper and slots (as JSON), and pattern.
 
-    Null html is an empty page. Pages without a host share no template and are left out.
+    `slots` is null if the wrapper holds all the host's pages, and else has the counts over all of
+    them. Null html is an empty page. Pages without a host share no template and are left out.
     """
     rows = pages.select(url_host(valid_text("url")).alias("host"), valid_text("html").alias("html"))
     partial = map_rows(rows.where("host != ''"), _fold_equal_shapes, _PARTIAL)
-    for parts in (PARTS_PER_HOST, 1):
-        ordered = (
-            partial.selectExpr("host", f"shape % {parts} AS part", "shape", "n_rows", "wrapper")
-            .repartition("host", "part")
-            .sortWithinPartitions("host", "part", "shape")
-        )
-        partial = map_rows(ordered, _align_shapes, _PARTIAL)
+    shapes = materialize(_reduce(partial, "shape", _unite_equal_shapes), "shapes")
+    parts = _reduce(shapes, f"shape % {PARTS_PER_HOST}", _align_shapes)
+    hosts = materialize(_reduce(parts, "shape % 1", _align_shapes), "aligned-shapes")
+    slots = _count_slots(shapes, hosts.where("NOT is_whole").select("host", "n_rows"))
+    hosts = hosts.drop("shape", "is_whole").join(slots, "host", "left")
 
     def patterns(stored: pa.Array):
         return [[wrappers.pattern(wrappers.from_json(text)) for text in stored.to_pylist()]]
 
-    return annotate(partial.drop("shape"), patterns, "pattern string", F.col("wrapper"))
+    return annotate(hosts, patterns, "pattern string", F.col("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -68,23 +73,24 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     rows get equal results. Other columns are ignored.
     """
     known = infer_wrappers(pages) if host_wrappers is None else host_wrappers
-    known = materialize(known.select("host", "n_rows", "wrapper"), "wrappers")
+    known = materialize(known.select("host", "n_rows", "wrapper", "slots"), "wrappers")
     rows = pages.select("page_id", "url", "html", url_host(valid_text("url")).alias("host"))
     # No host has a slash, so pages without one are scattered over keys that match no wrapper.
     nowhere = F.concat(F.lit("/"), F.hash("page_id", "url"))
     rows = rows.withColumn("host", F.coalesce(F.nullif("host", F.lit("")), nowhere))
 
     def extract(*columns: pa.Array):
-        load = functools.cache(wrappers.from_json)
+        load, load_slots = functools.cache(wrappers.from_json), functools.cache(_slots_from_json)
         texts = []
-        for html, stored, host_pages in zip(*(column.to_pylist() for column in columns)):
+        for html, stored, slots, host_pages in zip(*(column.to_pylist() for column in columns)):
             page, blocks = wrappers.page_wrapper(html or "")
             filled = wrappers.fill(load(stored), page) if stored else page
-            texts.append(article_text(filled, blocks, host_pages or 1))
+            counted = wrappers.look_up_slots(page, blocks, load_slots(slots)) if slots else None
+            texts.append(article_text(filled, blocks, host_pages or 1, counted))
         return texts, list(map(len, texts))
 
     rows = spread_join(rows, known, ["host"], ["page_id", "url"], "left")
-    inputs = valid_text("html"), F.col("wrapper"), F.col("n_rows")
+    inputs = valid_text("html"), F.col("wrapper"), F.col("slots"), F.col("n_rows")
     extracted = annotate(rows, extract, "text string, n_chars long", *inputs)
     return extracted.select("page_id", "url", "text", "n_chars")
 
@@ -94,7 +100,8 @@ def _fold_equal_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
 
     def hand_on(spared: int) -> Iterator[tuple]:
         for key, _ in counts.most_common()[spared:]:
-            yield *key, counts.pop(key), wrappers.to_json(wrappers.generalize(*shapes.pop(key)))
+            shape = wrappers.generalize(*shapes.pop(key))
+            yield *key, counts.pop(key), wrappers.to_json(shape), True
 
     for host, html in pages:
         page, _ = wrappers.page_wrapper(html or "")
@@ -110,16 +117,78 @@ def _fold_equal_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
     yield from hand_on(spared=0)
 
 
+def _reduce(partial: DataFrame, part: str, fold: Callable) -> DataFrame:
+    """Give `fold` sorted rows of host, part, shape, n_rows, wrapper and is_whole."""
+    ordered = (
+        partial.selectExpr("host", f"{part} AS part", "shape", "n_rows", "wrapper", "is_whole")
+        .repartition("host", "part")
+        .sortWithinPartitions("host", "part", "shape")
+    )
+    return map_rows(ordered, fold, _PARTIAL)
+
+
+def _unite_equal_shapes(partials: Iterator[tuple]) -> Iterator[tuple]:
+    for key, alike in itertools.groupby(partials, itemgetter(0, 1)):
+        shape, pages = None, 0
+        for *_, count, stored, _ in alike:
+            pages += count
+            shape = wrappers.generalize(*filter(None, [shape, wrappers.from_json(stored)]))
+        yield *key, pages, wrappers.to_json(shape), True
+
+
 def _align_shapes(partials: Iterator[tuple]) -> Iterator[tuple]:
-    """Fold sorted rows of host, part, shape, n_rows and wrapper into one per host and part."""
-    for (host, part), own in itertools.groupby(partials, itemgetter(0, 1)):
-        wrapper, pages = None, 0
-        for _, alike in itertools.groupby(own, itemgetter(2)):
-            shape = None
-            for *_, count, stored in alike:
-                pages += count
-                shape = wrappers.generalize(*filter(None, [shape, wrappers.from_json(stored)]))
+    """One wrapper per host and part, and whether it holds all their pages."""
+    for key, own in itertools.groupby(partials, itemgetter(0, 1)):
+        wrapper, pages, is_whole = None, 0, True
+        for *_, count, stored, was_whole in own:
+            pages += count
+            shape = wrappers.from_json(stored)
             wider = wrappers.generalize(wrapper, shape) if wrapper else shape
-            if len(wrappers.to_json(wider)) <= MAX_WRAPPER_CHARS:
+            if fits := len(wrappers.to_json(wider)) <= MAX_WRAPPER_CHARS:
                 wrapper = wider
-        yield host, part, pages, wrappers.to_json(wrapper or wrappers.EMPTY)
+            is_whole = is_whole and was_whole and fits
+        yield *key, pages, wrappers.to_json(wrapper or wrappers.EMPTY), is_whole
+
+
+def _count_slots(shapes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """For each of `hosts` (host, n_rows): what its slots held on all its pages, as JSON.
+
+    Only a slot on half the pages can hold template text, so the result stays near the size of a
+    page. Rarer slots are kept for titles, where two pages tell the site's name from their own.
+    """
+    rows = spread_join(shapes.select("host", "shape", "wrapper"), hosts, ["host"], ["shape"])
+    on_every_page = "transform(filter(texts, each -> each.pages = pages), each -> each.text)"
+    return (
+        map_rows(rows.select("host", "n_rows", "wrapper"), _slot_texts, _SLOT_TEXTS)
+        .groupBy("host", "key", "text", "least_pages")
+        .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
+        .where("pages >= least_pages")
+        .groupBy("host", "key")
+        .agg(
+            F.collect_list(F.struct("text", "pages")).alias("texts"),
+            F.max("pages").alias("pages"),
+            F.max("chars").alias("chars"),
+        )
+        .withColumn("texts", F.sort_array(F.array_compact(F.expr(on_every_page))))
+        .groupBy("host")
+        .agg(F.expr("to_json(sort_array(collect_list(struct(key, pages, chars, texts)))) AS slots"))
+    )
+
+
+def _slot_texts(shapes: Iterator[tuple]) -> Iterator[tuple]:
+    """For each slot of a shape, a row without a text and one per text that all its pages have."""
+    for host, host_pages, stored in shapes:
+        for key, slot in wrappers.keyed_slots(wrappers.from_json(stored)).items():
+            least_pages = 2.0 if key.is_title else host_pages / 2
+            yield host, key.path, None, slot.pages, slot.chars, least_pages
+            for text in slot.constants:
+                yield host, key.path, text - _HASH_OFFSET, slot.pages, 0, least_pages
+
+
+def _slots_from_json(stored: str) -> dict[int, wrappers.Slot]:
+    return {
+        slot["key"]: wrappers.Slot(
+            slot["pages"], slot["chars"], frozenset(text + _HASH_OFFSET for text in slot["texts"])
+        )
+        for slot in json.loads(stored)
+    }

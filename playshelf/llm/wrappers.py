@@ -9,7 +9,8 @@ becomes a repeated group, and whatever only one side has becomes optional.
 import functools
 import itertools
 import json
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from operator import attrgetter
 from typing import NamedTuple
@@ -48,6 +49,13 @@ class Node(NamedTuple):
         return self.label.startswith("(")
 
 
+class SlotKey(NamedTuple):
+    """Names a slot on any page of a host, without an alignment. `path` is a hash."""
+
+    path: int
+    is_title: bool = False
+
+
 EMPTY = Node("page")
 
 _Combine = Callable[[Sequence[Slot]], Slot]
@@ -82,6 +90,44 @@ def fill(wrapper: Node, page: Node) -> Node:
     return _merge([wrapper, page], lambda slots: Slot(*slots[0][:3], slots[1].blocks))
 
 
+def keyed_slots(shape: Node) -> dict[SlotKey, Slot]:
+    """The slots of a page, or of pages of equal shape, each under two keys.
+
+    One is the path of labels to it. The other adds the outline of the box around its element,
+    which tells a notice from a story where both are paragraphs in a bare div.
+    """
+    found = defaultdict(list)
+
+    def visit(element: Node, path: int, box: int) -> None:
+        members = list(_members(element))
+        outline = text_hash(" ".join(sorted(set(map(_label, members))))) >> 1
+        for member in members:
+            below = text_hash(f"{path} {member.label}") >> 1
+            if member.slot:
+                found[SlotKey(below, element.label.partition(".")[0] == "h1")].append(member.slot)
+                found[SlotKey(below ^ box)].append(member.slot)
+            else:
+                visit(member, below, outline)
+
+    visit(shape, 0, 1)
+    return {key: _within_page(own)._replace(pages=own[0].pages) for key, own in found.items()}
+
+
+def look_up_slots(page: Node, texts: list[str], counted: dict[int, Slot]) -> dict[int, Slot]:
+    """By a block's place, its counted slot: one in which it is constant, or else the narrower."""
+    choices = defaultdict(list)
+    for key, own in keyed_slots(page).items():
+        if slot := counted.get(key.path):
+            for place in own.blocks:
+                choices[place].append(slot._replace(blocks=own.blocks))
+
+    def best(place: int) -> Slot:
+        text = text_hash(texts[place])
+        return min(choices[place], key=lambda slot: (text not in slot.constants, slot.chars))
+
+    return {place: best(place) for place in choices}
+
+
 def text_hash(text: str) -> int:
     return xxh64_intdigest(text.encode())
 
@@ -122,6 +168,12 @@ def _across_pages(slots: Sequence[Slot]) -> Slot:
     return Slot(sum(pages), sum(chars), frozenset.intersection(*texts))
 
 
+def _members(node: Node) -> Iterator[Node]:
+    """The slots and elements right inside an element, whether grouped or not."""
+    for child in node.children:
+        yield from _members(child) if child.is_group else [child]
+
+
 def _outline(node: Node) -> tuple:
     """Tells apart siblings of one label, such as a menu and a story that are both a bare div."""
     return node.label, frozenset(map(_label, node.children))

@@ -16,7 +16,7 @@ from playshelf.llm.html_tokens import CLOSE, OPEN, tokenize
 from playshelf.llm.queries import page_texts
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import examples, prose, sample_rows
+from tests.llm.corpus import examples, prose, sample_rows, words
 
 COLUMNS = "page_id bigint, url string, html string"
 MENU = '<a href="/">Home</a> | <a href="/n">News</a> | <a href="/c">Contact us</a>'
@@ -194,6 +194,36 @@ def test_hot_hosts_odd_rows_and_wrappers_that_are_full(at_scale, monkeypatch):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def varied_site(spark, templates: list[str], count: int, boxes: int):
+    """A host whose pages each have boxes of their own, and the id and article of each page."""
+    rows, articles = [], []
+    for id in range(count):
+        page, article = site(templates[id % len(templates)], id + 1)[id]
+        names = ("-".join(words(1000 * id + box, 3)) for box in range(boxes))
+        page += "".join(f'<div class="{name}"><a href=x>More</a></div>' for name in names)
+        rows.append((id, "http://varied.test/", page))
+        articles.append((id, article))
+    whole = wrapper_of(*(page for *_, page in rows))
+    assert len(wrappers.to_json(whole)) > 3 * extraction.MAX_WRAPPER_CHARS
+    return frame(spark, rows, COLUMNS), articles
+
+
+@pytest.mark.parametrize("count, boxes", [(60, 20), (4, 400)], ids=["many shapes", "huge pages"])
+def test_an_unnamed_notice_goes_on_a_host_that_outgrows_its_wrapper(at_scale, count, boxes):
+    pages, articles = varied_site(at_scale, [TEMPLATES["bare"]], count, boxes)
+    assert rows_of(extract_main_text(pages), "page_id", "text") == articles
+
+
+def test_counted_slots_tell_an_optional_notice_from_common_text_and_rare_titles(spark):
+    story = "<div><h1>{title}</h1><p>Often said.</p>{body}</div>"
+    noticed = "<div><h1>{title}</h1></div><div><p>A notice.</p></div><div><pre></pre>{body}</div>"
+    rare = "<section><header><h1>{title}</h1></header>{body}</section>"
+    pages, articles = varied_site(spark, [noticed, noticed, noticed, story, rare], 10, 400)
+    for id, article in articles[3::5]:
+        articles[id] = id, article.replace("\n\n", "\n\nOften said.\n\n", 1)
+    assert rows_of(extract_main_text(pages), "page_id", "text") == articles
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     mixed = [page for template in TEMPLATES.values() for page, _ in site(template, 5)]
     pages = frame(spark, [(id, "http://One.test", page) for id, page in enumerate(mixed)], COLUMNS)
