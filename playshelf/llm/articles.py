@@ -1,24 +1,15 @@
 """Choose the slots of a filled wrapper that hold the page's article."""
 
-import functools
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from playshelf.llm.html_tokens import HEADINGS, LINKS
+from playshelf.llm.html_tokens import HEADINGS, LINKS, is_furniture
 from playshelf.llm.wrappers import Node, Slot, text_hash
 
 # A text is part of the template if its slot held it on every page, and on at least this many.
 MIN_TEMPLATE_PAGES = 3
 
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer footer header hidden "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
-)
 _BOXES = frozenset("article center div main page section td".split())
 _PROSE = HEADINGS | frozenset("blockquote dd dt li p pre td th".split())
 
@@ -99,7 +90,7 @@ def _without_furniture(blocks: list[_Block]) -> list[_Block]:
     def is_content(block: _Block) -> bool:
         in_article = False
         for node in block.path:
-            if _is_furniture(node.label) and id(node) not in frames:
+            if is_furniture(node.label) and id(node) not in frames:
                 # A header holds either the site's name or the title of this very page.
                 is_own_title = block.is_title and (in_article or block.differs_elsewhere)
                 return is_own_title and "header" in node.label.split(".")
@@ -178,9 +169,3 @@ def _weights(blocks: list[_Block]) -> Counter:
 
 def _tag(node: Node) -> str:
     return node.label.partition(".")[0]
-
-
-@functools.lru_cache(maxsize=4096)
-def _is_furniture(label: str) -> bool:
-    tag, *words = label.split(".")
-    return tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)

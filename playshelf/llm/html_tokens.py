@@ -2,14 +2,19 @@
 
 import functools
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
 OPEN, CLOSE, TEXT, LINKS = "open", "close", "#text", "#links"
 
-# Deeper tags still end a block of text, but open no further element.
+# Deeper elements still end a block of text, but only those that tell what it is are opened:
+# furniture, articles, paragraphs and headings.
 MAX_DEPTH = 64
 
+# Wrappers are walked by recursion, so from here on these stand beside their parent, not inside it.
+MAX_TELLING_DEPTH = MAX_DEPTH + 16
+
 # A block with more than this share of its characters in links is of the kind LINKS.
 LINK_SHARE = 0.7
 
@@ -29,7 +34,18 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_ENDED_BY = {tag: {"p", *HEADINGS, *_IMPLIED_ENDS.get(tag, ())} for tag in _BLOCKS}
+_LEAVES = HEADINGS | {"p"}
+_ENDED_BY = {tag: {*_LEAVES, *_IMPLIED_ENDS.get(tag, ())} for tag in _BLOCKS}
+_TELLING = _LEAVES | {"article", "main"}
+
+# Tags, and words in a class, id or role, that mark what surrounds an article.
+_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer footer header hidden "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+)
 
 # Inline elements lose their text if one of these words names them. Other words, such as "comment",
 # also mark parts of an article's own sentences and code.
@@ -53,6 +69,34 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class _OpenElements:
+    """All open elements at any depth, and the tokens that open and close those that are shown."""
+
+    def __init__(self):
+        self.tags, self.counts = [], defaultdict(int)
+        self._are_shown, self._labels = [], []
+
+    def open(self, tag: str, label: str) -> Iterator[tuple[str, str]]:
+        is_shown = len(self.tags) < MAX_DEPTH or tag in _TELLING or is_furniture(label)
+        self.tags.append(tag)
+        self.counts[tag] += 1
+        self._are_shown.append(is_shown)
+        if is_shown:
+            if len(self._labels) >= MAX_TELLING_DEPTH and tag not in _LEAVES:
+                yield CLOSE, ""
+            self._labels.append(label)
+            yield OPEN, label
+
+    def close(self) -> Iterator[tuple[str, str]]:
+        tag = self.tags.pop()
+        self.counts[tag] -= 1
+        if self._are_shown.pop():
+            self._labels.pop()
+            yield CLOSE, ""
+            if len(self._labels) >= MAX_TELLING_DEPTH and tag not in _LEAVES:
+                yield OPEN, self._labels[-1]
+
+
 def tokenize(html: str) -> Iterator[tuple[str, str]]:
     """Yield (OPEN, label), (CLOSE, "") and (TEXT or LINKS, block).
 
@@ -61,7 +105,7 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
     at most. Missing end tags are supplied, and stray ones only end a block.
     """
     parts = _MARKUP.split(html)
-    open_tags, pieces, linked, in_link = [], [parts[0]], 0, False
+    elements, pieces, linked, in_link = _OpenElements(), [parts[0]], 0, False
     unwanted = []
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         tag = tag and tag.lower()
@@ -70,18 +114,15 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
             if pieces:
                 yield from _block(pieces, linked)
                 pieces, linked = [], 0
-            if slash and tag in open_tags:
-                while open_tags.pop() != tag:
-                    yield CLOSE, ""
-                yield CLOSE, ""
+            if slash and elements.counts[tag]:
+                while elements.tags[-1] != tag:
+                    yield from elements.close()
+                yield from elements.close()
                 in_link = False
             elif not slash and tag != "hr":
-                while open_tags and open_tags[-1] in _ENDED_BY[tag]:
-                    open_tags.pop()
-                    yield CLOSE, ""
-                if len(open_tags) < MAX_DEPTH:
-                    open_tags.append(tag)
-                    yield OPEN, _label(tag, attributes) if attributes else tag
+                while elements.tags and elements.tags[-1] in _ENDED_BY[tag]:
+                    yield from elements.close()
+                yield from elements.open(tag, _label(tag, attributes) if attributes else tag)
         elif unwanted and tag == unwanted[0]:
             if slash:
                 unwanted.pop()
@@ -98,8 +139,14 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
             if in_link:
                 linked += len(text.strip())
     yield from _block(pieces, linked)
-    for _ in open_tags:
-        yield CLOSE, ""
+    while elements.tags:
+        yield from elements.close()
+
+
+@functools.lru_cache(maxsize=4096)
+def is_furniture(label: str) -> bool:
+    tag, *words = label.split(".")
+    return tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
 
 
 def _block(pieces: list[str], linked: int) -> Iterator[tuple[str, str]]:

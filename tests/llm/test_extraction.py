@@ -165,6 +165,18 @@ def test_within_the_article_only_adverts_and_unseen_text_go(body, text):
     assert texts_of(f"<article>{body}</article>") == [text]
 
 
+@pytest.mark.parametrize(
+    "unclosed",
+    ["<div>" * 64, "<div>" * 5000, '<div class="sidebar-wrap">' * 70 + "<main>", "<main>" * 5000],
+    ids=["at the limit", "far beyond it", "named frames", "telling elements"],
+)
+def test_furniture_is_recognised_at_any_depth(unclosed):
+    page = f"""{unclosed}<h1>Title</h1><p>The story.</p><nav><div>Menu</div>Home</nav>
+        <aside><p>Side</aside><div class="ad"><div>Buy</div>now</div><p>Its ending.</p>
+        {'<div class="comment"><p>Nice' * 2000}"""
+    assert texts_of(page) == ["Title\n\nThe story.\n\nIts ending."]
+
+
 @examples
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_balanced_stream(parts):
