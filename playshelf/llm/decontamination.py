@@ -23,6 +23,9 @@ from playshelf.sources.scratch import materialize
 # The index of this many passage characters takes about 45 MB on each executor core.
 BLOCK_CHARS = 2 * 1024**2
 
+# A longer item is indexed in passages that overlap, so that each window lies whole in one of them.
+INDEXED_CHARS = 512
+
 # The bands of a slice are aligned together, which takes as long for few as for dozens.
 SLICE_BYTES = 2 * 1024**2
 
@@ -31,27 +34,37 @@ SLICE_BYTES = 2 * 1024**2
 class Matching:
     """What counts as a quotation, after case and white space are folded.
 
-    An item is cut into passages of `passage_chars` that overlap by half, so a long part of it is
-    found too. A passage of m characters occurs where at most `error_rate` * m insertions, deletions
-    and substitutions make it part of the text. An item under `min_chars`, such as "yes", occurs
-    everywhere by chance and is no evidence; lower that bound to 1 to search for every item.
+    It is any window of an item, at any offset, of `excerpt_chars` or of `passage_chars` characters,
+    or all of an item that is shorter. A window of m characters occurs where at most `error_rate` *
+    m insertions, deletions and substitutions make it part of the text. So by default every verbatim
+    excerpt of 63 characters is found, and the longer window lets edits bunch together.
+
+    An item under `min_chars`, such as "yes", occurs everywhere by chance and is no evidence; lower
+    that bound to 1 to search for every item.
     """
 
     error_rate: float = 0.1
     passage_chars: int = 128
     min_chars: int = 32
+    excerpt_chars: int = 70
 
     def __post_init__(self):
         if not (0 <= self.error_rate < 0.5 and 1 <= self.min_chars <= self.passage_chars):
             raise ValueError("needs 0 <= error_rate < 0.5 and 1 <= min_chars <= passage_chars")
+        if self.excerpt_chars < 1:
+            raise ValueError("needs excerpt_chars >= 1")
+
+    @property
+    def windows(self) -> tuple[int, int]:
+        return self.excerpt_chars, self.passage_chars
 
     def passages(self, item: str | None) -> list[str]:
         text = fold(item or "")
         if len(text) < self.min_chars:
             return []
-        last = max(0, len(text) - self.passage_chars)
-        starts = [*range(0, last, math.ceil(self.passage_chars / 2)), last]
-        return [text[start : start + self.passage_chars] for start in starts]
+        overlap = max(self.windows) - 1
+        starts = range(0, max(1, len(text) - overlap), INDEXED_CHARS)
+        return [text[start : start + INDEXED_CHARS + overlap] for start in starts]
 
 
 def find_quotations(
@@ -59,8 +72,8 @@ def find_quotations(
 ) -> DataFrame:
     """One row per document (doc_id, text) and benchmark item (item_id, text) that it quotes.
 
-    Returns doc_id, variant, item_id, start and end (the characters from the first passage found to
-    the last) and edits (the fewest of any passage). Null and empty texts quote nothing and are not
+    Returns doc_id, variant, item_id, start and end (the characters from the first window found to
+    the last) and edits (the fewest of any window). Null and empty texts quote nothing and are not
     quoted. Repeated rows count once. Rows that share an id, or have none, are told apart by
     `variant`. Other columns are ignored.
     """
@@ -71,12 +84,12 @@ def find_quotations(
         valid_text("text"),
     ).select("item_id", F.explode("passages").alias("passage"))
     passages = materialize(passages.distinct(), "benchmark-passages")
-    blocks = max(1, math.ceil(passages.count() * matching.passage_chars / BLOCK_CHARS))
+    chars = passages.agg(F.sum(F.length("passage"))).first()[0]
+    blocks = math.ceil((chars or 1) / BLOCK_CHARS)
     texts = identified_texts(docs)
     block_of = F.pmod(F.xxhash64("passage"), F.lit(blocks))
     found = [
-        _search_block(texts, passages.where(block_of == block), matching.error_rate)
-        for block in range(blocks)
+        _search_block(texts, passages.where(block_of == block), matching) for block in range(blocks)
     ]
     return (
         spread_join(reduce(DataFrame.union, found), passages, ["passage"], ["doc_id", "variant"])
@@ -114,14 +127,16 @@ def drop_contaminated(
     return docs.join(found, same_document(docs, found), "anti")
 
 
-def _search_block(texts: DataFrame, passages: DataFrame, error_rate: float) -> DataFrame:
+def _search_block(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
     """Write the occurrences of one block's passages, and let go of its index."""
     spark = texts.sparkSession
     schema = "doc_id long, variant long, passage string, start int, end int, edits int"
     wanted = [row.passage for row in passages.select("passage").distinct().collect()]
     if not wanted:
         return spark.createDataFrame([], schema)
-    shared = spark.sparkContext.broadcast((pa.array(wanted), PassageIndex(wanted, error_rate)))
+    shared = spark.sparkContext.broadcast(
+        (pa.array(wanted), PassageIndex(wanted, matching.error_rate, matching.windows))
+    )
 
     def occurrences(batches: Iterator[pa.RecordBatch]):
         names, index = shared.value

@@ -4,13 +4,14 @@ If a passage of m characters occurs with at most k edits, then at least m + 1 -
 q-grams occur there unchanged, on diagonals (text position minus passage position) at most k apart.
 So hits are counted in overlapping bands of diagonals, and only a band that reaches this bound is
 aligned. The filter loses no occurrence (Jokinen and Ukkonen 1991; Rasmussen, Stoye and Myers 2006).
+The same holds for any window of a passage, so one index of its grams serves windows at all offsets.
 """
 
 import functools
 import itertools
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ MAX_STRETCH_HITS = 2 * 1024**2
 
 ALIGNMENTS_AT_ONCE = 4096
 
+# Shorter grams give more hits to count. With longer ones, any two shared words would fill a band.
+MAX_GRAM = 7
+
+# Inside a band the lemma is applied again, window by window, with grams that make it stricter.
+WINDOW_GRAM = 4
+
 _SPACE = 0x20
 _WALL = sys.maxunicode + 1
 
@@ -60,15 +67,22 @@ class FoldedTexts:
 
 
 class PassageIndex:
-    """The q-grams of folded passages. A passage may differ in `error_rate` of its characters."""
+    """The q-grams of folded passages, which are searched whole or by their `windows`.
+
+    A window is any stretch of one of those lengths, or all of a passage that is shorter. It may
+    differ in `error_rate` of its characters.
+    """
 
-    def __init__(self, passages: list[str], error_rate: float):
+    def __init__(self, passages: list[str], error_rate: float, windows: Sequence[int] = ()):
         self._lengths = np.array([len(passage) for passage in passages])
-        self._budgets = (self._lengths * error_rate + 1e-9).astype(np.int64)
+        # One row per kind of window, one column per passage.
+        self._widths = np.minimum.outer(sorted(windows) or [self._lengths.max()], self._lengths)
+        self._budgets = (self._widths * error_rate + 1e-9).astype(np.int64)
         self._longest, self._most_edits = int(self._lengths.max()), int(self._budgets.max())
-        # The longest gram for which the lemma still promises every passage a hit.
-        self._q = int(min(8, (self._lengths // (self._budgets + 1)).min()))
-        self._needed = self._lengths + 1 - (self._budgets + 1) * self._q
+        self._widest = int(self._widths.max())
+        # The longest gram for which the lemma still promises every window a hit.
+        self._q = int(min(MAX_GRAM, (self._widths // (self._budgets + 1)).min()))
+        self._needed = (self._widths + 1 - (self._budgets + 1) * self._q).min(axis=0)
         # A band is two neighbouring lanes, each of more diagonals than there can be edits.
         self._lane_bits = self._most_edits.bit_length()
         self._aligned_diagonals = (2 << self._lane_bits) + 2 * self._most_edits
@@ -86,16 +100,19 @@ class PassageIndex:
         self._slot_starts = offsets_of(sizes).astype(np.int32)
 
     def search(self, texts: list[str]) -> np.ndarray:
-        """Rows of text, passage, start, end and edits: the best occurrence in each band."""
-        # Walls this thick keep a band from holding occurrences in two texts.
+        """Rows of text, passage, the first start and last end of its windows, and fewest edits."""
+        # Walls this thick keep a band from holding occurrences of one window in two texts.
         folded = FoldedTexts(texts, wall=self._aligned_diagonals)
         found = [np.empty((4, 0), np.int64)]
         bands = self._bands(folded.codes, 0, len(folded.codes))
         while some := list(itertools.islice(bands, ALIGNMENTS_AT_ONCE)):
-            found.append(self._align(folded.codes, *np.array(some).T))
+            found.append(self._confirm(folded, *np.array(some).T))
         passages, starts, ends, edits = np.concatenate(found, axis=1)
         rows, starts, ends = folded.locate(starts, ends)
-        return np.unique(np.column_stack([rows, passages, starts, ends, edits]), axis=0)
+        order = np.lexsort([passages, rows])
+        found = np.column_stack([rows, passages, starts, -ends, edits])[order]
+        firsts = np.flatnonzero(np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1))
+        return np.abs(np.minimum.reduceat(found, firsts))
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The hash slot of the gram at each position. Grams that share one only add hits."""
@@ -105,7 +122,7 @@ class PassageIndex:
 
     def _bands(self, codes: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int]]:
         """The passage and lowest diagonal of each band with enough hits in `codes[start:end]`."""
-        reach = self._longest + self._most_edits
+        reach = self._widest + self._most_edits
         divisible = end - start > 4 * reach
         if not divisible or end - start <= MAX_STRETCH_CHARS:
             slots = self._slots(codes[start:end])
@@ -133,14 +150,75 @@ class PassageIndex:
         full = (last < len(hits)) & (hits.take(last, mode="clip") - hits[first] <= 1)
         return np.divmod(np.unique(hits[first[full]]), 1 << 32)
 
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align whole passages inside their bands, widened by the budget, all bands at once."""
-        lengths, lowest = self._lengths[passages], diagonals - self._most_edits
+    def _confirm(self, texts: FoldedTexts, passages: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """Passage, start, end and edits of the windows that occur in the bands.
+
+        Where a band's outermost windows occur in one text, one of them unchanged, those between
+        add nothing.
+        """
+        bands, kinds, offsets = self._windows(texts.codes, passages, lowest)
+        windows = np.stack([passages[bands], kinds, offsets, lowest[bands]])
+        found = np.full((4, len(bands)), _HOPELESS)
+        budgets = self._budgets[kinds, passages[bands]]
+
+        def align(chosen: np.ndarray) -> None:
+            for at in range(0, len(chosen), ALIGNMENTS_AT_ONCE):
+                some = chosen[at : at + ALIGNMENTS_AT_ONCE]
+                found[:, some] = self._align(texts.codes, *windows[:, some])
+
+        _, firsts, sizes = np.unique(kinds << 32 | bands, return_index=True, return_counts=True)
+        outermost = np.stack([firsts, firsts + sizes - 1])
+        align(np.unique(outermost))
+        edits = found[3, outermost]
+        unsettled = (edits > budgets[outermost]).any(axis=0) | edits.all(axis=0)
+        rows, _, _ = texts.locate(*found[1:3, outermost])
+        unsettled |= rows[0] != rows[1]
+        align(ranges(firsts[unsettled] + 1, (sizes[unsettled] - 2).clip(0)))
+        return found[:, found[3] <= budgets]
+
+    def _windows(self, codes: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """Band, kind and offset of each window that has enough of its grams inside the band."""
+        diagonals, q = 2 << self._lane_bits, min(WINDOW_GRAM, self._q)
+        lengths = self._lengths[passages]
+        sizes = lengths + diagonals
+        origins = offsets_of(sizes)[:-1]
+        # Characters that share their low byte only add grams.
+        text = codes.take(ranges(lowest, sizes), mode="clip").astype(np.uint8)
+        wanted = self._codes.take(ranges(self._starts[passages], sizes), mode="clip")
+        wanted = wanted[: len(wanted) - diagonals].astype(np.uint8)
+        occurs = np.zeros(len(wanted) - q + 1, bool)
+        for shift in range(diagonals):
+            same = wanted == text[shift : shift + len(wanted)]
+            letters = (same[at : at + len(occurs)] for at in range(q))
+            occurs |= functools.reduce(np.logical_and, letters)
+        before = offsets_of(occurs)
+        windows = []
+        for kind, widths in enumerate(self._widths[:, passages]):
+            needed = widths + 1 - (self._budgets[kind, passages] + 1) * q
+            bands = np.flatnonzero(before[origins + lengths - q + 1] - before[origins] >= needed)
+            counts = (lengths - widths + 1)[bands]
+            bands, offsets = np.repeat(bands, counts), ranges(0, counts)
+            starts = origins[bands] + offsets
+            full = before[starts + widths[bands] - q + 1] - before[starts] >= needed[bands]
+            windows.append(np.stack([bands[full], np.full(full.sum(), kind), offsets[full]]))
+        return np.concatenate(windows, axis=1)
+
+    def _align(
+        self,
+        codes: np.ndarray,
+        passages: np.ndarray,
+        kinds: np.ndarray,
+        offsets: np.ndarray,
+        diagonals: np.ndarray,
+    ) -> np.ndarray:
+        """Align windows inside their bands, widened by the budget, all of them at once."""
+        lengths, budgets = self._widths[kinds, passages], self._budgets[kinds, passages]
+        lowest = diagonals + offsets - self._most_edits
         band = np.arange(self._aligned_diagonals)
-        places = np.arange(self._longest + len(band))
+        places = np.arange(self._widest + len(band))
         positions = lowest[:, None] + places
         text = np.where(positions < 0, _WALL, codes.take(positions, mode="clip"))
-        wanted = self._codes.take(self._starts[passages, None] + places, mode="clip")
+        wanted = self._codes.take((self._starts[passages] + offsets)[:, None] + places, mode="clip")
         cells, skipping = np.tile(band, (len(passages), 1)), _EDIT * band
         last_cells, last_places = np.full_like(cells, _HOPELESS), set((lengths - 1).tolist())
         alive = np.arange(len(passages))
@@ -152,14 +230,13 @@ class PassageIndex:
             if place in last_places or place % 8 == 7:
                 ended = lengths[alive] == place + 1
                 last_cells[alive[ended]] = cells[ended]
-                hopeful = ~ended & (cells.min(axis=1) // _EDIT <= self._budgets[passages[alive]])
+                hopeful = ~ended & (cells.min(axis=1) // _EDIT <= budgets[alive])
                 alive, cells = alive[hopeful], cells[hopeful]
                 if not len(alive):
                     break
         edits, began = np.divmod(last_cells.min(axis=1), _EDIT)
         ends = lowest + lengths + last_cells.argmin(axis=1)
-        found = np.stack([passages, lowest + began, ends, edits])
-        return found[:, edits <= self._budgets[passages]]
+        return np.stack([passages, lowest + began, ends, edits])
 
 
 def fold(text: str) -> str:

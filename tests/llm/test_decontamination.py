@@ -68,6 +68,47 @@ def test_the_filter_loses_no_occurrence_and_invents_none(monkeypatch, error_rate
     assert found == expected
 
 
+@pytest.mark.parametrize("error_rate", [0, 0.1, 0.2])
+@pytest.mark.parametrize("letters", ["ab", "abcdeéš日😀"])
+def test_windows_are_found_at_any_offset_as_by_full_alignment(monkeypatch, error_rate, letters):
+    monkeypatch.setattr(qgrams, "MAX_STRETCH_CHARS", 300)
+    monkeypatch.setattr(qgrams, "ALIGNMENTS_AT_ONCE", 200)
+    chance = random.Random(f"{error_rate}{letters}")
+    passages = ["".join(chance.choices(letters, k=length)) for length in (15, 26, 60)]
+    texts = [
+        edited(passage[chance.randrange(len(passage) // 2) :][:35], edits, chance, letters)
+        for passage in passages * 2
+        for edits in range(6)
+    ]
+    expected = {}
+    for number, passage in enumerate(passages):
+        for width in (min(len(passage), 20), min(len(passage), 32)):
+            for at, row in np.ndindex(len(passage) - width + 1, len(texts)):
+                edits = fewest_edits(passage[at : at + width], texts[row])
+                if edits <= int(error_rate * width + 1e-9):
+                    expected[row, number] = min(edits, expected.get((row, number), edits))
+    found = PassageIndex(passages, error_rate, (20, 32)).search(texts)
+    assert {(row, number): edits for row, number, _, _, edits in found} == expected
+
+
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    item = fold(prose(2000, 96))
+    excerpts = [item[at : at + size] for size in (63, 140) for at in range(len(item) - size + 1)]
+    # Damage made up for the test: too dense for the shorter window, but within the longer's budget.
+    excerpts.append(item[5:63] + "#" * 12 + item[75:133])
+    rows = [(id, f"<<<{excerpt}>>>") for id, excerpt in enumerate(excerpts)]
+    docs = documents(spark, [*rows, (-1, item[100:150])])
+    assert rows_of(drop_contaminated(docs, benchmark(spark, [(1, item)])), "doc_id") == [(-1,)]
+
+
+def test_neighbouring_texts_on_one_diagonal_are_each_found():
+    item = fold(prose(2000, 96))
+    index = PassageIndex([item], 0.1, Matching().windows)
+    for step in range(100, 150, 8):
+        found = index.search([item[at : at + 70] for at in (0, step, 2 * step)])
+        assert found.tolist() == [[row, 0, 0, 70, 0] for row in range(3)]
+
+
 def test_a_passage_split_between_two_texts_is_in_neither():
     passage = fold(ITEM)[:100]
     assert len(PassageIndex([passage], 0.1).search([passage[:50], passage[50:]])) == 0
