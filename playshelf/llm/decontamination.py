@@ -4,6 +4,7 @@ The benchmark is indexed in blocks of bounded size, and the corpus is scanned on
 are never shuffled for the search; only what it finds is.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ INDEXED_CHARS = 512
 # The bands of a slice are aligned together, which takes as long for few as for dozens.
 SLICE_BYTES = 2 * 1024**2
 
+_OCCURRENCES = "doc_id long, variant long, passage string, start int, end int, edits int"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -39,14 +42,16 @@ class Matching:
     m insertions, deletions and substitutions make it part of the text. So by default every verbatim
     excerpt of 63 characters is found, and the longer window lets edits bunch together.
 
-    An item under `min_chars`, such as "yes", occurs everywhere by chance and is no evidence; lower
-    that bound to 1 to search for every item.
+    An item under `min_chars` has to occur without edits and at word boundaries. If it also has
+    under `min_words` words, such as "yes", it occurs everywhere by chance and is no evidence. A
+    warning counts the items that are skipped for that; lower either bound to 1 to search for all.
     """
 
     error_rate: float = 0.1
     passage_chars: int = 128
     min_chars: int = 32
     excerpt_chars: int = 70
+    min_words: int = 3
 
     def __post_init__(self):
         if not (0 <= self.error_rate < 0.5 and 1 <= self.min_chars <= self.passage_chars):
@@ -60,7 +65,7 @@ class Matching:
 
     def passages(self, item: str | None) -> list[str]:
         text = fold(item or "")
-        if len(text) < self.min_chars:
+        if not text or (len(text) < self.min_chars and len(text.split()) < self.min_words):
             return []
         overlap = max(self.windows) - 1
         starts = range(0, max(1, len(text) - overlap), INDEXED_CHARS)
@@ -77,20 +82,29 @@ def find_quotations(
     quoted. Repeated rows count once. Rows that share an id, or have none, are told apart by
     `variant`. Other columns are ignored.
     """
-    passages = annotate(
+    items = annotate(
         benchmark.select("item_id", "text"),
         lambda items: [[matching.passages(item) for item in items.to_pylist()]],
         "passages array<string>",
         valid_text("text"),
-    ).select("item_id", F.explode("passages").alias("passage"))
-    passages = materialize(passages.distinct(), "benchmark-passages")
-    chars = passages.agg(F.sum(F.length("passage"))).first()[0]
-    blocks = math.ceil((chars or 1) / BLOCK_CHARS)
+    ).select("item_id", F.explode_outer("passages").alias("passage"))
+    items = materialize(items.distinct(), "benchmark-passages")
+    length = F.length("passage")
+    is_short = length < matching.min_chars
     texts = identified_texts(docs)
-    block_of = F.pmod(F.xxhash64("passage"), F.lit(blocks))
-    found = [
-        _search_block(texts, passages.where(block_of == block), matching) for block in range(blocks)
-    ]
+    found = []
+    for short, count, chars in items.groupBy(is_short).agg(F.count("*"), F.sum(length)).collect():
+        if short is None:
+            message = "%d benchmark items are empty or too short to be searched"
+            logging.getLogger(__name__).warning(message, count)
+            continue
+        blocks = math.ceil(chars / BLOCK_CHARS)
+        block_of = F.pmod(F.xxhash64("passage"), F.lit(blocks))
+        for block in range(blocks):
+            members = items.where((is_short == short) & (block_of == block))
+            found.append(_search_block(texts, members, matching, short))
+    found = found or [docs.sparkSession.createDataFrame([], _OCCURRENCES)]
+    passages = items.where("passage IS NOT NULL")
     return (
         spread_join(reduce(DataFrame.union, found), passages, ["passage"], ["doc_id", "variant"])
         .groupBy("doc_id", "variant", "item_id")
@@ -127,23 +141,28 @@ def drop_contaminated(
     return docs.join(found, same_document(docs, found), "anti")
 
 
-def _search_block(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+def _index(passages: list[str], matching: Matching, short: bool) -> PassageIndex:
+    """Short items have an index of their own, so that they do not weaken the others' filter."""
+    if short:
+        return PassageIndex(passages, 0)
+    return PassageIndex(passages, matching.error_rate, matching.windows)
+
+
+def _search_block(
+    texts: DataFrame, passages: DataFrame, matching: Matching, short: bool
+) -> DataFrame:
     """Write the occurrences of one block's passages, and let go of its index."""
     spark = texts.sparkSession
-    schema = "doc_id long, variant long, passage string, start int, end int, edits int"
     wanted = [row.passage for row in passages.select("passage").distinct().collect()]
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    shared = spark.sparkContext.broadcast(
-        (pa.array(wanted), PassageIndex(wanted, matching.error_rate, matching.windows))
-    )
+    shared = spark.sparkContext.broadcast((pa.array(wanted), _index(wanted, matching, short)))
 
     def occurrences(batches: Iterator[pa.RecordBatch]):
         names, index = shared.value
         for part in (each[rows] for each in batches for rows in slices(each["text"], SLICE_BYTES)):
-            rows, found, *places = index.search(part["text"].fill_null("").to_pylist()).T
+            searched = part["text"].fill_null("").to_pylist()
+            rows, found, *places = index.search(searched, whole_words=short).T
             yield part["doc_id"].take(rows), part["variant"].take(rows), names.take(found), *places
 
-    written = materialize(map_batches(texts, occurrences, schema), "occurrences")
+    written = materialize(map_batches(texts, occurrences, _OCCURRENCES), "occurrences")
     shared.unpersist()
     return written

@@ -65,6 +65,12 @@ class FoldedTexts:
         edges = (np.stack([first, last + 1]) - self._starts[texts]).clip(0, self._lengths[texts])
         return texts, *edges
 
+    def is_inside_word(self, edges: np.ndarray) -> np.ndarray:
+        """Whether letters or digits stand on both sides of each edge of a range of `codes`."""
+        sides = self.codes.take([edges - 1, edges], mode="wrap")
+        letters = np.where(sides == _WALL, _SPACE, sides).astype(np.uint32).view("U1")
+        return np.strings.isalnum(letters).all(axis=0)
+
 
 class PassageIndex:
     """The q-grams of folded passages, which are searched whole or by their `windows`.
@@ -99,15 +105,21 @@ class PassageIndex:
         self._occupied = sizes > 0
         self._slot_starts = offsets_of(sizes).astype(np.int32)
 
-    def search(self, texts: list[str]) -> np.ndarray:
-        """Rows of text, passage, the first start and last end of its windows, and fewest edits."""
+    def search(self, texts: list[str], whole_words: bool = False) -> np.ndarray:
+        """Rows of text, passage, the first start and last end of its windows, and fewest edits.
+
+        With `whole_words`, an occurrence that starts or ends inside a word does not count.
+        """
         # Walls this thick keep a band from holding occurrences of one window in two texts.
         folded = FoldedTexts(texts, wall=self._aligned_diagonals)
         found = [np.empty((4, 0), np.int64)]
         bands = self._bands(folded.codes, 0, len(folded.codes))
         while some := list(itertools.islice(bands, ALIGNMENTS_AT_ONCE)):
             found.append(self._confirm(folded, *np.array(some).T))
-        passages, starts, ends, edits = np.concatenate(found, axis=1)
+        found = np.concatenate(found, axis=1)
+        if whole_words:
+            found = found[:, ~folded.is_inside_word(found[1:3]).any(axis=0)]
+        passages, starts, ends, edits = found
         rows, starts, ends = folded.locate(starts, ends)
         order = np.lexsort([passages, rows])
         found = np.column_stack([rows, passages, starts, -ends, edits])[order]

@@ -149,6 +149,14 @@ def test_quotations_among_odd_rows_with_several_index_blocks(at_scale, monkeypat
     assert [id for (id,) in rows_of(clean, "doc_id")] == [None, 1, 4, *range(100, 109)]
 
 
+def test_a_short_question_is_found_verbatim_and_skipped_items_are_counted(spark, caplog):
+    texts = ["So: WHO  wrote it?", "who wrote it", "who wrote items", "who wrote at", "yes", None]
+    docs = documents(spark, list(enumerate([*texts, "who wrote items, who wrote it"])))
+    items = benchmark(spark, [(1, "Who wrote it"), (2, "yes"), (3, "of course"), (4, ITEM)])
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,), (3,), (4,), (5,)]
+    assert "2 benchmark items are empty or too short" in caplog.text
+
+
 def test_short_items_on_request_and_empty_tables(spark):
     docs, items = documents(spark, [(1, "Oh YES."), (2, "no")]), benchmark(spark, [(1, "yes")])
     assert rows_of(drop_contaminated(docs, items, Matching(min_chars=1)), "doc_id") == [(2,)]
