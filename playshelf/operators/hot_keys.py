@@ -17,12 +17,19 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
 
     They are estimated from a thin sample of that column. An error affects balance, never results.
     """
+    return estimate_rows_and_hot_keys(rows, key)[1]
+
+
+def estimate_rows_and_hot_keys(rows: DataFrame, key: str) -> tuple[int, list[int]]:
+    """About how many rows there are (0 if too few to matter) and their hot keys, in one scan."""
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rate = _SIGHTINGS / max(MIN_HOT_ROWS, _SIGHTINGS)
     counts = rows.select(key).sample(rate, seed=0).rollup(key).count()
     # The first row is the rollup's grand total.
     top = counts.where(F.col("count") > MIN_HOT_ROWS * rate).orderBy(F.desc("count")).take(most + 1)
-    return [value for value, count in top if value is not None and count * most > top[0]["count"]]
+    total = top[0]["count"] if top else 0
+    hot_keys = [value for value, count in top if value is not None and count * most > total]
+    return round(total / rate), hot_keys
 
 
 def is_hot(key: str, hot_keys: Sequence[int]) -> Column:

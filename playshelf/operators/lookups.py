@@ -38,12 +38,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def is_few(ids: DataFrame) -> bool:
+    """Whether a written table has few enough rows to broadcast their ids."""
+    return ids.count() <= MAX_BROADCAST_IDS
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Mark a written table for broadcasting in a semi or anti join on an id, if it has few rows.
 
     Only the ids travel. Spark's own limit would shuffle a huge table for a million of them.
     """
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return F.broadcast(ids) if is_few(ids) else ids
 
 
 def translate_array(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:

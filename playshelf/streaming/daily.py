@@ -13,8 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playshelf.functions.dates import utc_date
 from playshelf.metrics import VISITS
-from playshelf.operators.lookups import broadcast_if_few
+from playshelf.operators.bounded_tasks import aggregate_in_bounded_tasks, tasks_for
+from playshelf.operators.lookups import broadcast_if_few, is_few
 from playshelf.plans.games import current_games, explode_known
 from playshelf.plans.scores import SERIES, daily_scores, dated_readings
 from playshelf.sources.inputs import read_tables, stream_table
@@ -40,6 +42,10 @@ MAX_APPENDS_PER_DAY = 32
 
 _READING = [*SERIES, "calculated_at", "value"]
 
+# The day comes first, so that a task which holds a range of these keys writes to few folders.
+_DAY_AND_SERIES = ["score_date", *SERIES]
+_DAY_AND_READING = ["score_date", *_READING]
+
 
 def stream_popularity_daily(
     spark: SparkSession,
@@ -53,10 +59,10 @@ def stream_popularity_daily(
 
     def add_to_totals(fresh: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
         series_day = [*SERIES, "score_date"]
-        counted = _matching(seen.read(days), fresh, series_day).select(*series_day).distinct()
-        # A game that the day has counted already adds readings, but no game.
-        marked = fresh.join(counted.withColumn("counted", F.lit(True)), series_day, "left")
-        added = daily_totals(marked.withColumn("game_id", F.expr("if(counted, NULL, game_id)")))
+        counted = seen.read(days).select(*series_day)
+        if is_few(fresh):
+            counted = materialize(_matching(counted, fresh, series_day).distinct(), "counted")
+        added = daily_totals(fresh, counted)
         games = F.sum("games").alias("games")
         summed = _add_up(totals.read(days).union(added), *series_day[1:], also=[games])
         return summed.select(*added.columns), days
@@ -68,13 +74,21 @@ def stream_popularity_daily(
     return drain(stream, root, update, totals)
 
 
-def daily_totals(readings: DataFrame) -> DataFrame:
-    """Per metric and day: the readings, their different games, their sum and the greatest."""
-    return readings.groupBy("source", "popularity_type", "score_date").agg(
-        F.count("*").alias("readings"),
-        F.count_distinct("game_id").alias("games"),
-        F.sum("value").alias("value_sum"),
-        F.max("value").alias("max_value"),
+def daily_totals(readings: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Per metric and day: the readings, their different games, their sum and the greatest.
+
+    A game that `counted` has for the same metric and day adds readings, but no game.
+    """
+    rows = readings.select(*_DAY_AND_SERIES, "value", F.lit(True).alias("is_new"))
+    if counted is not None:
+        earlier = counted.select(*_DAY_AND_SERIES, F.lit(False).alias("is_new"))
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    per_game = aggregate_in_bounded_tasks(rows, _DAY_AND_SERIES, _game_totals).where("readings > 0")
+    return per_game.groupBy("source", "popularity_type", "score_date").agg(
+        F.sum("readings").alias("readings"),
+        F.count(F.when(F.col("is_new"), F.col("game_id"))).alias("games"),
+        F.sum("value_sum").alias("value_sum"),
+        F.max("max_value").alias("max_value"),
     )
 
 
@@ -190,11 +204,37 @@ def _apply(
 
 
 def _distinct_readings(batch: DataFrame) -> DataFrame:
-    return dated_readings(batch).select(*_READING, "score_date").distinct()
+    readings = dated_readings(batch).select(*_READING, "score_date")
+    return aggregate_in_bounded_tasks(readings, _DAY_AND_READING, lambda rows: rows.distinct())
+
+
+def _batch_scores(batch: DataFrame) -> DataFrame:
+    # `daily_scores` derives the day anew; only ranges of that same expression spare it a shuffle.
+    keys = [utc_date("calculated_at"), *SERIES]
+    return aggregate_in_bounded_tasks(dated_readings(batch), keys, daily_scores)
+
+
+def _game_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source", "popularity_type", "score_date", "game_id").agg(
+        F.count_if("is_new").alias("readings"),
+        F.every("is_new").alias("is_new"),
+        F.sum("value").alias("value_sum"),
+        F.max("value").alias("max_value"),
+    )
 
 
 def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    return arrived.join(_matching(seen, arrived, _READING), _READING, "left_anti")
+    if is_few(arrived):
+        return arrived.join(_matching(seen, arrived, _READING), _READING, "left_anti")
+
+    def only_new(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new"))
+        return merged.where("is_new").drop("is_new")
+
+    # A join on a double is always shuffled into the session's number of tasks; a grouping is not.
+    both = arrived.withColumn("is_new", F.lit(True))
+    both = both.unionByName(seen.withColumn("is_new", F.lit(False)))
+    return aggregate_in_bounded_tasks(both, _DAY_AND_READING, only_new)
 
 
 def _raised(arrived: DataFrame, scores: DataFrame) -> DataFrame:
@@ -208,12 +248,17 @@ def _highest(scores: DataFrame) -> DataFrame:
 
 
 _READINGS = _StateKind(_distinct_readings, _unseen, fold=lambda readings: readings)
-_DAILY_SCORES = _StateKind(daily_scores, _raised, _highest)
+_DAILY_SCORES = _StateKind(_batch_scores, _raised, _highest)
 
 
 def _matching(state: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """The state's rows with the keys of a written table. If that is small, no state is shuffled."""
-    return state.join(broadcast_if_few(rows.select(*keys)), keys, "left_semi")
+    wanted = rows.select(*keys)
+    if is_few(wanted):
+        return state.join(F.broadcast(wanted), keys, "left_semi")
+    # Spark gives as many tasks to the state, and to the joins and groupings by `keys` that follow.
+    tasks = tasks_for(state.sparkSession, state.count() + wanted.count())
+    return state.join(wanted.repartition(tasks, *keys), keys, "left_semi")
 
 
 def _add_up(totals: DataFrame, *keys: str, also: Iterable[Column] = ()) -> DataFrame:
