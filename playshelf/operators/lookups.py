@@ -22,6 +22,9 @@ MAX_BROADCAST_BYTES = 4 * 1024**2
 # This many bigints make a hash table of a few hundred megabytes.
 MAX_BROADCAST_IDS = 10_000_000
 
+# A key of several numbers is hashed as a whole row of up to 200 bytes, and counts as this many ids.
+_IDS_PER_COMPOSITE_KEY = 10
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` are selected from files that are small enough to broadcast."""
@@ -38,9 +41,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def is_few(ids: DataFrame) -> bool:
-    """Whether a written table has few enough rows to broadcast their ids."""
-    return ids.count() <= MAX_BROADCAST_IDS
+def has_few_keys(rows: DataFrame) -> bool:
+    """Whether a written table has few enough rows to broadcast a key of several columns."""
+    return rows.count() * _IDS_PER_COMPOSITE_KEY <= MAX_BROADCAST_IDS
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
 
     Only the ids travel. Spark's own limit would shuffle a huge table for a million of them.
     """
-    return F.broadcast(ids) if is_few(ids) else ids
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
 def translate_array(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playshelf.functions.dates import utc_date
 from playshelf.metrics import VISITS
 from playshelf.operators.bounded_tasks import aggregate_in_bounded_tasks, tasks_for
-from playshelf.operators.lookups import broadcast_if_few, is_few
+from playshelf.operators.lookups import has_few_keys
 from playshelf.plans.games import current_games, explode_known
 from playshelf.plans.scores import SERIES, daily_scores, dated_readings
 from playshelf.sources.inputs import read_tables, stream_table
@@ -60,7 +60,7 @@ def stream_popularity_daily(
     def add_to_totals(fresh: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
         series_day = [*SERIES, "score_date"]
         counted = seen.read(days).select(*series_day)
-        if is_few(fresh):
+        if has_few_keys(fresh):
             counted = materialize(_matching(counted, fresh, series_day).distinct(), "counted")
         added = daily_totals(fresh, counted)
         games = F.sum("games").alias("games")
@@ -152,7 +152,7 @@ def stream_score_spikes(
         nearby = _matching(scores.read(_shifted(days, (-1, 0))), raised, SERIES)
         spikes = find_spikes(_highest(nearby.unionByName(raised)))
         spikes = spikes.where(on_days("score_date", days))
-        others = alerts.read(days).join(broadcast_if_few(raised), SERIES, "left_anti")
+        others = _matching(alerts.read(days), raised, SERIES, "left_anti")
         return others.unionByName(spikes), days
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -224,7 +224,7 @@ def _game_totals(rows: DataFrame) -> DataFrame:
 
 
 def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    if is_few(arrived):
+    if has_few_keys(arrived):
         return arrived.join(_matching(seen, arrived, _READING), _READING, "left_anti")
 
     def only_new(rows: DataFrame) -> DataFrame:
@@ -251,14 +251,19 @@ _READINGS = _StateKind(_distinct_readings, _unseen, fold=lambda readings: readin
 _DAILY_SCORES = _StateKind(_batch_scores, _raised, _highest)
 
 
-def _matching(state: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The state's rows with the keys of a written table. If that is small, no state is shuffled."""
+def _matching(
+    state: DataFrame, rows: DataFrame, keys: list[str], how: str = "left_semi"
+) -> DataFrame:
+    """The state's rows with the keys of a written table, or by "left_anti" those without them.
+
+    If that table is small, no state is shuffled.
+    """
     wanted = rows.select(*keys)
-    if is_few(wanted):
-        return state.join(F.broadcast(wanted), keys, "left_semi")
+    if has_few_keys(wanted):
+        return state.join(F.broadcast(wanted), keys, how)
     # Spark gives as many tasks to the state, and to the joins and groupings by `keys` that follow.
     tasks = tasks_for(state.sparkSession, state.count() + wanted.count())
-    return state.join(wanted.repartition(tasks, *keys), keys, "left_semi")
+    return state.join(wanted.repartition(tasks, *keys), keys, how)
 
 
 def _add_up(totals: DataFrame, *keys: str, also: Iterable[Column] = ()) -> DataFrame:

@@ -84,6 +84,26 @@ def test_a_large_batch_meets_the_state_in_bounded_tasks(
     assert sum(sizes) == 3001 and max(sizes) < 2 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("job", STATES)
+def test_far_fewer_readings_are_broadcast_than_single_ids(
+    spark, data_dir, output_dir, monkeypatch, job
+):
+    broadcast, sizes = F.broadcast, []
+
+    def broadcast_and_measure(rows):
+        if "popularity_type" in rows.columns:
+            sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 1000)
+    monkeypatch.setattr(F, "broadcast", broadcast_and_measure)
+    write_tables(data_dir, popularity_history=two_days_of(range(100)))
+    add_file(data_dir, "popularity_history", two_days_of(range(50, 300)))
+    add_file(data_dir, "popularity_history", two_days_of(range(300, 310)))
+    assert_matches_sql(job(spark, data_dir, output_dir, files_per_batch=1), job.__name__, data_dir)
+    assert set(sizes) == {20}
+
+
 @pytest.mark.parametrize("job", STATES)
 def test_large_batches_with_a_flood_of_copies(spark, data_dir, output_dir, monkeypatch, job):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
