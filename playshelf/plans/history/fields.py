games_field_addition: read each stored column once

Symptom: Profiling read the stored loads four times, and every column twice.
Evidence: For 2.1 million input rows the job read 10,795,546: one scan of all columns only counted rows and numbered the loads, then one scan per column type counted distinct values.
Fix: Count rows and nulls along with the distinct values, in one scan for texts and one for numbers, and take load ids from the folder names. Texts stay apart so that the largest hash table does not grow.
Effect: at 1 GB of input CPU 697 -> 672 s, shuffle 1.61 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.25 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3137 -> 2989 s, shuffle 13.09 -> 13.32 GB, spill 9.75 -> 8.84 GB, read 23.31 -> 13.34 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 1208 -> 1644 MB; with hot keys, at 1 GB of input CPU 754 -> 678 s, shuffle 1.54 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.26 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,9 +6,12 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from playshelf.concurrency import run_together
 from playshelf.operators.lookups import broadcast_if_small
+from playshelf.plans.games import numbered_loads
+from playshelf.sources.constants import constant_rows
 from playshelf.sources.inputs import read_all_columns
 from playshelf.sources.partitioned import BY_LOAD, PartitionedTable, Partitioning, read_folders
 from playshelf.sources.scratch import materialize, output_folder
@@ -16,6 +19,9 @@ from playshelf.sources.scratch import materialize, output_folder
 # The loads in which a value occurs are noted as the bits of a bigint.
 _LOADS_PER_MASK = 64
 
+# A column that is always null, so that counting its nulls counts the rows.
+_BLANK = "_blank"
+
 
 def games_field_addition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -53,34 +59,49 @@ def games_field_addition(
     # A load without rows leaves no file, but its columns still count.
     widen = partial(DataFrame.unionByName, allowMissingColumns=True)
     loads = reduce(widen, [earlier.limit(0), load.limit(0), *stored])
-    return profile_columns(loads, earlier.columns)
-
-
-def profile_columns(loads: DataFrame, original: Collection[str]) -> DataFrame:
-    """Per load and column: rows, filled rows, exact distinct values, and whether it was added."""
-    names = [name for name in loads.columns if name != "load_id"]
-    # The window holds one row per load.
-    counts = materialize(
-        loads.groupBy("load_id")
-        .agg(F.count("*").alias("row_count"), F.array(*map(F.count, names)).alias("filled"))
-        .withColumn("_load", F.row_number().over(Window.orderBy("load_id"))),
-        "load-counts",
-    )
-    numbered = loads.join(broadcast_if_small(counts.select("load_id", "_load")), "load_id")
-    by_type = defaultdict(list)
-    for name in names:
-        by_type[loads.schema[name].dataType].append(name)
-    distinct = reduce(DataFrame.union, [_distinct_values(numbered, c) for c in by_type.values()])
-    per_column = F.explode(F.map_from_arrays(F.lit(names), "filled"))
+    return profile_columns(loads, earlier.columns, _stored_ids(history, added))
+
+
+def profile_columns(
+    loads: DataFrame, original: Collection[str], load_ids: DataFrame | None = None
+) -> DataFrame:
+    """Per load and column: rows, filled rows, exact distinct values, and whether it was added.
+
+    `load_ids` is a table that has every load_id of `loads`. It saves scanning them for their ids.
+    """
+    numbering = numbered_loads(loads if load_ids is None else load_ids).toDF("_load_id", "_load")
+    numbering = broadcast_if_small(materialize(numbering, "load-numbers"))
+    padded = loads.withColumn(_BLANK, F.lit(None).cast("bigint"))
+    numbered = padded.join(numbering, F.expr("load_id <=> _load_id"))
+    # Each column is read by one scan. Numbers share theirs; with the texts in it too, a task's
+    # hash table would be twice as large.
+    scans = defaultdict(list)
+    for field in padded.drop("load_id").schema:
+        kind = NumericType if isinstance(field.dataType, NumericType) else field.dataType
+        scans[kind].append(field.name)
+    counts = reduce(DataFrame.union, [_distinct_values(numbered, c) for c in scans.values()])
     return (
-        counts.select("*", per_column.alias("column_name", "filled_rows"))
-        .join(distinct, ["_load", "column_name"], "left")
-        .select("load_id", "column_name", "row_count", "filled_rows", "distinct_values")
-        .fillna(0, ["distinct_values"])
+        counts.withColumn("row_count", F.max("nulls").over(Window.partitionBy("_load")))
+        .where(F.col("column_name") != _BLANK)
+        .join(numbering, "_load")
+        .selectExpr(
+            "_load_id AS load_id",
+            "column_name",
+            "row_count",
+            "row_count - nulls AS filled_rows",
+            "if(_load_id IS NULL, 0, distinct_values) AS distinct_values",
+        )
         .withColumn("added", ~F.col("column_name").isin(*original))
     )
 
 
+def _stored_ids(history: PartitionedTable, added: PartitionedTable) -> DataFrame:
+    """Every stored load_id. Only the folders that are not named after their load are opened."""
+    named = constant_rows(history.spark, [[id] for id in history.partitions()], load_id="string")
+    others = history.folders([""]) + added.folders()
+    return named.union(read_folders(history.spark, others, named.schema))
+
+
 def _read(spark: SparkSession, folders: list[str]) -> list[DataFrame]:
     """The rows with every column that their files have; an empty list if there are no files."""
     return [read_folders(spark, folders, None)] if folders else []
@@ -101,24 +122,42 @@ def _fingerprints(tables: Iterable[DataFrame], columns: Sequence[str]) -> dict[s
 
 
 def _distinct_values(numbered: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count the different values per `_load` in columns of one type.
+    """Count the different values and the nulls per `_load` in some columns.
 
     Most values return every night. Each is therefore shuffled once with a mask of its loads,
-    instead of once per load.
+    instead of once per load. A mask starts at the load `base`; nulls have one for each load.
     """
-    cells = numbered.select(
-        F.expr(f"_load - _load % {_LOADS_PER_MASK} AS base"),
-        F.expr(f"shiftleft(1L, _load % {_LOADS_PER_MASK}) AS bit"),
-        F.posexplode(F.array(*names)).alias("place", "value"),
-    )
+    cells = _cells(numbered, names)
+    values = cells.drop("_load", "place").columns
+    is_null = " AND ".join(f"{value} IS NULL" for value in values)
     set_bits = f"filter(sequence(0, {_LOADS_PER_MASK - 1}), at -> bit_get(mask, at) = 1)"
+    width = len(names)
     return (
-        cells.where("value IS NOT NULL")
-        .groupBy("place", "base", "value")
-        .agg(F.bit_or("bit").alias("mask"))
-        .groupBy("place", "base", "mask")
-        .count()
+        cells.withColumn("base", F.expr(f"_load - if({is_null}, 0, _load % {_LOADS_PER_MASK})"))
+        # One number for base and column keeps the many hashed and shuffled rows narrow.
+        .groupBy(F.expr(f"base * {width} + place AS slot"), *values)
+        .agg(
+            F.expr("bit_or(shiftleft(1L, _load - base)) AS mask"),
+            F.expr(f"count_if({is_null}) AS nulls"),
+        )
+        .groupBy(F.expr(f"slot div {width} AS base"), F.expr(f"slot % {width} AS place"), "mask")
+        .agg(F.expr("count_if(nulls = 0) AS count"), F.sum("nulls").alias("nulls"))
         .withColumn("at", F.explode(F.expr(set_bits)))
         .groupBy(F.expr("base + at AS _load"), F.lit(names)[F.col("place")].alias("column_name"))
-        .agg(F.sum("count").alias("distinct_values"))
+        .agg(F.sum("count").alias("distinct_values"), F.sum("nulls").alias("nulls"))
     )
+
+
+def _cells(numbered: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per cell: `_load`, its column's `place`, and its value in a column for that type."""
+    types = {name: numbered.schema[name].dataType for name in names}
+
+    def cell(place: int, name: str) -> Column:
+        values = [
+            (F.col(name) if kind == types[name] else F.lit(None).cast(kind)).alias(f"value_{n}")
+            for n, kind in enumerate(dict.fromkeys(types.values()))
+        ]
+        return F.struct(F.lit(place).alias("place"), *values)
+
+    cells = F.array(*(cell(place, name) for place, name in enumerate(names)))
+    return numbered.select("_load", F.inline(cells))

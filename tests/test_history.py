@@ -150,6 +150,39 @@ def test_columns_are_profiled_over_hundreds_of_loads(spark):
     assert rows_of(profile, "load_id", "distinct_values") == expected
 
 
+def test_a_profile_counts_nulls_repeats_and_empty_values_of_any_type(spark):
+    rows = [
+        ("1", 2**53, 0.0, "", [], None),
+        ("1", 2**53, 0.0, "", [], None),
+        ("1", 2**53 + 1, -0.0, "null", [None], None),
+        ("1", None, float("nan"), None, None, None),
+        ("2", None, None, None, None, True),
+    ]
+    ddl = "load_id string, id bigint, rating double, name string, tags array<int>, free boolean"
+    profile = profile_columns(frame(spark, rows, ddl), ["id", "rating", "name", "tags"])
+    assert rows_of(profile) == [
+        ("1", "free", 4, 0, 0, True),
+        ("1", "id", 4, 3, 2, False),
+        ("1", "name", 4, 3, 2, False),
+        ("1", "rating", 4, 4, 2, False),
+        ("1", "tags", 4, 3, 2, False),
+        ("2", "free", 1, 1, 1, True),
+        *[("2", name, 1, 0, 0, False) for name in ("id", "name", "rating", "tags")],
+    ]
+    assert rows_of(profile_columns(frame(spark, [], ddl), ["id"])) == []
+
+
+@pytest.mark.parametrize("unnamed", [None, "", "__HIVE_DEFAULT_PARTITION__"])
+def test_loads_are_profiled_whatever_their_folders_are_called(run, unnamed):
+    # These malformed load ids are made up for the test.
+    odd_ids = [unnamed, " 1 ", "01.10", "a/b=c%41+é"]
+    history = [game(1, load_id=load_id) for load_id in odd_ids]
+    games = [game(1, load_id="2.1"), game(1, load_id="manual-fix")]
+    profile = run("games_field_addition", games_history=history, games=games)
+    counts = {row.load_id: row[2:5] for row in profile if row.column_name == "id"}
+    assert counts == {id: (1, 1, 0 if id is None else 1) for id in [*odd_ids, "2.1", "manual-fix"]}
+
+
 def test_an_id_that_skips_a_load_is_new_again(spark):
     loads = {"1": [1, 2, 3, 4, 1000], "2": [1, 2, 3, 4, 4], "3": [1, 2, 1000]}
     rows = [("games", load, id) for load, ids in loads.items() for id in ids]

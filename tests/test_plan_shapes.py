@@ -101,3 +101,11 @@ def test_games_without_a_parent_stay_out_of_the_join_on_the_parent(plans):
     first_pass = plans("family_rollup").split("== Physical")[2]
     (joined,) = re.findall(r"Join \[jump#.*?(FileScan[^\n]*)", first_pass, re.DOTALL)
     assert "IsNotNull(parent)" in joined
+
+
+def test_a_profile_reads_each_column_of_the_stored_loads_once(plans):
+    plan = plans("games_field_addition")
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\].*game_loads/earlier", plan)
+    columns = [name for name in re.findall(r"(\w+)#", ",".join(scans)) if name != "load_id"]
+    assert len(scans) == 2
+    assert len(columns) == len(set(columns)) == 20
