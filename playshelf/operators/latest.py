scores_with_game_state: shuffle the readings once

Symptom: The job shuffled 241 MB for 71 MB of input.
Evidence: Readings moved once to drop repeats (90 MB) and again, as wider rows, to meet the game versions (136 MB); 4.6 of 5.3 million rows were still there after the first step.
Fix: Drop repeats on the as-of join's own sorted timeline, which now has narrower rows and gets more tasks as readings grow. Only very busy games are still folded first and split by the hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 504 s, shuffle 2.46 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.80 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1852 -> 1514 s, shuffle 14.55 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 515 -> 527 s, shuffle 2.31 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.88 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -14,3 +14,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
+
+
+def drop_sorted_repeats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Keep each key's row with the greatest `value`, which must not be null.
+
+    This is for rows that another window partitions by some of `keys` and sorts in their order. It
+    shares that shuffle and sort, where a grouping would add hash tables to the task.
+    """
+    next_value = F.lead(value).over(Window.partitionBy(*keys).orderBy(value))
+    return rows.withColumn("_next", next_value).where("_next IS NULL").drop("_next")

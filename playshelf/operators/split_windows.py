@@ -79,20 +79,26 @@ def as_of_join(
     state_time: str,
     hot_keys: Sequence[int],
     span: int,
+    then_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each event the columns of its key's latest state that is not after it, else nulls.
 
     `states` has one row per key and integer time. Events and states are merged into one timeline,
     so the work grows with their sum, not their product. Hot keys are cut every `span` of time.
+
+    Without hot keys, the result is partitioned by key, into `tasks` parts if given, and sorted by
+    key, time and the event columns `then_by`. A window in that order needs no shuffle or sort.
     """
     state = F.struct(state_time, *[c for c in states.columns if c not in (key, state_time)])
-    changes = states.select(
-        key, F.col(state_time).alias("_time"), F.lit(False).alias("_event"), state.alias("_state")
-    )
-    timeline = events.withColumns({"_time": F.col(event_time), "_event": F.lit(True)}).unionByName(
-        changes, allowMissingColumns=True
-    )
-    window = SplitWindow(key, hot_keys, f"_time div {span}", order=["_time", "_event"])
+    changes = states.select(key, F.col(state_time).alias(event_time), state.alias("_state"))
+    timeline = events.unionByName(changes, allowMissingColumns=True)
+    if tasks and not hot_keys:
+        timeline = timeline.repartition(tasks, key)
+    timeline = timeline.withColumn("_event", F.isnull("_state"))
+    # A state is null in `then_by`, so it comes before all events of its time.
+    order = [event_time, *then_by, "_event"]
+    window = SplitWindow(key, hot_keys, f"`{event_time}` div {span}", order)
     filled = window.aggregate(timeline, _in_force=Over("before", "max", "_state"))
     return filled.where("_event").select(*events.columns, "_in_force.*")
 

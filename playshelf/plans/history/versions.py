@@ -1,23 +1,29 @@
 """A game through time: its validity periods, its release date's moves, its state at a reading.
 
-The timeline of a very busy game is split by the hour. Versions and readings are first reduced to
-one per second, so an hour has a bounded number of them.
+The timeline of a very busy game is split by the hour. Its versions and readings are first reduced
+to one per second, so an hour has a bounded number of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_date
-from playshelf.operators.hot_keys import find_hot_keys
+from playshelf.operators.bounded_tasks import tasks_for
+from playshelf.operators.hot_keys import estimate_rows_and_hot_keys, find_hot_keys, is_hot
+from playshelf.operators.latest import drop_sorted_repeats
 from playshelf.operators.split_windows import Over, SplitWindow, as_of_join
 from playshelf.plans.games import game_versions, status_id
 from playshelf.plans.scores import SERIES, dated_readings
 from playshelf.sources.inputs import read_table, read_tables
-from playshelf.sources.scratch import output_folder
+from playshelf.sources.scratch import materialize, output_folder
 from playshelf.sources.stored import StoredTable
 
 _TRACKED = ("name", "first_release_date", "game_status_id")
 
+_METRIC = ("source", "popularity_type")
+
 _SECONDS_PER_PIECE = 3_600
 
 
@@ -85,12 +91,12 @@ def scores_with_game_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_game_state(popularity: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per series and moment, with the game version then in force; nulls if none was."""
-    moments = (
-        dated_readings(popularity)
-        .groupBy(*SERIES, "calculated_at")
-        .agg(F.max("value").alias("value"))
-    )
+    """One row per series and moment, with the game version then in force; nulls if none was.
+
+    Repeated readings lie side by side on the join's sorted timeline, so they are dropped there
+    instead of in a shuffle of their own. Only those of very busy games are folded beforehand.
+    """
+    readings = dated_readings(popularity).select(*SERIES, "calculated_at", "value")
     states = game_versions(history, "game_status", "hypes", "first_release_date").select(
         F.col("id").alias("game_id"),
         F.col("updated_at").alias("version_updated_at"),
@@ -98,15 +104,27 @@ def attach_game_state(popularity: DataFrame, history: DataFrame) -> DataFrame:
         "hypes",
         utc_date("first_release_date").alias("release_day"),
     )
-    joined = as_of_join(
-        moments,
-        states,
-        "game_id",
+    n_readings, often_scored = estimate_rows_and_hot_keys(popularity, "game_id")
+    hot_games = sorted({*often_scored, *find_hot_keys(history, "id")})
+    hot = is_hot("game_id", hot_games)
+    # A game that is not hot may still fill half a shuffle partition, so each task leaves that room.
+    partitions = int(popularity.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks_for(popularity.sparkSession, n_readings), 2 * partitions)
+
+    join = partial(
+        as_of_join,
+        key="game_id",
         event_time="calculated_at",
         state_time="version_updated_at",
-        hot_keys=find_hot_keys(popularity.select("game_id").union(history.select("id")), "game_id"),
         span=_SECONDS_PER_PIECE,
+        then_by=[*_METRIC, "value"],
     )
+    repeated = join(readings.where(~hot), states.where(~hot), hot_keys=[], tasks=tasks)
+    joined = drop_sorted_repeats(repeated, ["game_id", "calculated_at", *_METRIC], "value")
+    if hot_games:
+        by_moment = readings.where(hot).groupBy(*SERIES, "calculated_at")
+        moments = materialize(by_moment.agg(F.max("value").alias("value")), "hot-moments")
+        joined = joined.union(join(moments, states.where(hot), hot_keys=hot_games))
     days_to_release = F.datediff("release_day", utc_date("calculated_at"))
     return joined.withColumn("days_to_release", days_to_release).drop("release_day")
 

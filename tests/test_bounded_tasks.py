@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playshelf.operators import bounded_tasks, hot_keys, lookups
 from playshelf.operators.bounded_tasks import aggregate_in_bounded_tasks
+from playshelf.plans.history import versions
 from playshelf.plans.scores import dated_readings
 from playshelf.streaming import daily
 from playshelf.streaming.daily import (
@@ -18,7 +19,7 @@ from playshelf.streaming.daily import (
     stream_popularity_daily,
     stream_score_spikes,
 )
-from tests.building import DAY, add_file, reading, table, write_tables
+from tests.building import DAY, add_file, game, reading, table, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_catalogue import odd_tables
 
@@ -126,3 +127,20 @@ def test_the_rows_of_a_hot_group_are_aggregated_where_they_are(spark):
     expected = {key: (1, 1) for key in range(1, 2000, 2)} | {None: (1000, 5)}
     found = counts.collect()
     assert len(found) == len(expected) and {key: (n, tasks) for key, n, tasks in found} == expected
+
+
+def test_readings_meet_their_game_state_in_bounded_tasks(spark, monkeypatch):
+    join, sizes = versions.as_of_join, []
+
+    def join_and_measure(*args, **options):
+        joined = join(*args, **options)
+        sizes.extend(joined.rdd.glom().map(len).collect())
+        return joined
+
+    monkeypatch.setattr(versions, "as_of_join", join_and_measure)
+    flood = [reading(1, 9.0)] * 1000
+    popularity = table(spark, "popularity_history", two_days_of(range(2000)) + flood)
+    found = versions.attach_game_state(popularity, table(spark, "games_history", [game(1)]))
+    assert sum(sizes) == found.count() == 4000 and max(sizes) < 2 * ROWS_PER_TASK
+    flooded = found.where("game_id = 1")
+    assert rows_of(flooded, "value", "version_updated_at") == [(4.0, 1), (9.0, None)]

@@ -203,3 +203,36 @@ def test_a_return_to_an_earlier_title_starts_a_new_period(spark):
         (2, 2, 4, None),
         (3, 4, None, "A"),
     ]
+
+
+@pytest.mark.parametrize("hot", [[], [1], [1, 2, 3]])
+def test_repeated_and_incomplete_rows_give_one_state_per_moment(run, monkeypatch, hot):
+    monkeypatch.setattr("playshelf.plans.history.versions.find_hot_keys", lambda rows, key: hot)
+    history = [
+        game(1, updated_at=10, hypes=1),
+        game(2, updated_at=None, hypes=2),
+        game(None, hypes=3),
+    ]
+    required = ["game_id", "external_popularity_source", "popularity_type", "value"]
+    readings = [
+        *[reading(1, value, calculated_at=10) for value in (-2.0, -1.0, -3.0)],
+        reading(1, 4.0, calculated_at=10, popularity_type=-1),
+        reading(1, 5.0, calculated_at=10, external_popularity_source=-1),
+        reading(1, 6.0, calculated_at=-1),
+        reading(1, 7.0, calculated_at=DAY),
+        reading(2, 8.0),
+        reading(3, 9.0),
+        *[reading(1, 99.0) | {name: None} for name in [*required, "calculated_at"]],
+    ]
+    found = run(
+        "scores_with_game_state", games_history=2 * history, popularity_history=2 * readings
+    )
+    assert sorted((row.value, row.version_updated_at, row.hypes) for row in found) == [
+        (-1.0, 10, 1),
+        (4.0, 10, 1),
+        (5.0, 10, 1),
+        (6.0, None, None),
+        (7.0, 10, 1),
+        (8.0, None, 2),
+        (9.0, None, None),
+    ]

@@ -109,3 +109,10 @@ def test_a_profile_reads_each_column_of_the_stored_loads_once(plans):
     columns = [name for name in re.findall(r"(\w+)#", ",".join(scans)) if name != "load_id"]
     assert len(scans) == 2
     assert len(columns) == len(set(columns)) == 20
+
+
+def test_readings_meet_their_game_state_in_one_shuffle_and_one_sort(plans):
+    plan = plans("scores_with_game_state")
+    assert sum("game_id#" in keys for keys in shuffles(plan)) == 1
+    assert plan.count("Sort [game_id#") == 1
+    assert not re.search("HashAggregate|Broadcast", plan)
