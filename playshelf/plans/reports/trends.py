popularity_trailing_average: shuffle the readings once

Symptom: The job shuffled 137 MB for 37 MB of input.
Evidence: The same 3.8 million daily scores moved twice: by series and day for the maximum (62 MB), then by series for the window (75 MB).
Fix: Shuffle by series only, into tasks that grow in number with the input, and take each day's maximum from the window's sorted rows. Flooded days are thinned out first against a high value of their own, from a list of at most 10,000.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 432 -> 405 s, shuffle 1.50 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.62 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 403 -> 50 MB; at 6 GB of input CPU 1493 -> 1378 s, shuffle 9.11 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 3.69 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 416 -> 359 s, shuffle 1.29 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.67 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 369 -> 50 MB.

@@ -54,19 +54,15 @@ def trailing_means(popularity: DataFrame, days: int) -> DataFrame:
 
     The window runs over daily scores, so even the busiest series has one row per day.
     """
-    calendar = Window.partitionBy(*SERIES).orderBy("day")
-    recent = calendar.rangeBetween(1 - days, 0)
-    return (
-        daily_scores(popularity)
-        .withColumn("day", F.unix_date("score_date"))
-        .withColumns(
-            {
-                "days_present": F.count("*").over(recent).cast("int"),
-                "trailing_mean": F.avg("score").over(recent),
-                "previous_day_score": F.max("score").over(calendar.rangeBetween(-1, -1)),
-            }
-        )
-        .drop("day")
+    # Ordering by the date itself reuses the scores' sort; only SQL can state a range of dates.
+    calendar = f"PARTITION BY {', '.join(SERIES)} ORDER BY score_date"
+    recent = f"({calendar} RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
+    day_before = f"({calendar} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    return daily_scores(popularity, by_series=True).selectExpr(
+        "*",
+        f"int(count(*) OVER {recent}) AS days_present",
+        f"avg(score) OVER {recent} AS trailing_mean",
+        f"max(score) OVER {day_before} AS previous_day_score",
     )
 
 

@@ -1,6 +1,6 @@
 """From popularity records to scores. A game's score on a metric is its greatest value.
 
-All of these aggregate before the shuffle, so a game that floods the feed costs one row per task.
+All of these reduce a game that floods the feed to a few rows before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_date
 from playshelf.metrics import Metric
+from playshelf.operators.bounded_tasks import tasks_for
+from playshelf.operators.floods import thin_out_floods
+from playshelf.operators.latest import drop_sorted_repeats
 
 # What identifies one game's readings of one metric.
 SERIES = ["game_id", "source", "popularity_type"]
@@ -51,7 +54,15 @@ def dated_readings(popularity: DataFrame) -> DataFrame:
     return timed.withColumn("score_date", utc_date("calculated_at"))
 
 
-def daily_scores(popularity: DataFrame) -> DataFrame:
-    """One `score` per series and day."""
-    by_day = dated_readings(popularity).groupBy(*SERIES, "score_date")
-    return by_day.agg(F.max("value").alias("score"))
+def daily_scores(popularity: DataFrame, *, by_series: bool = False) -> DataFrame:
+    """One `score` per series and day.
+
+    With `by_series`, the scores come partitioned by series and sorted by `score_date`, so a window
+    over them needs no shuffle or sort of its own.
+    """
+    dated, day = dated_readings(popularity), [*SERIES, "score_date"]
+    if not by_series:
+        return dated.groupBy(*day).agg(F.max("value").alias("score"))
+    n_rows, contenders = thin_out_floods(dated, day, "value")
+    gathered = contenders.repartition(tasks_for(popularity.sparkSession, n_rows), *SERIES)
+    return drop_sorted_repeats(gathered, day, "value").withColumnRenamed("value", "score")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from playshelf.operators import bounded_tasks, hot_keys, lookups
 from playshelf.operators.bounded_tasks import aggregate_in_bounded_tasks
+from playshelf.plans import scores
 from playshelf.plans.history import versions
+from playshelf.plans.reports.trends import trailing_means
 from playshelf.plans.scores import dated_readings
 from playshelf.streaming import daily
 from playshelf.streaming.daily import (
@@ -144,3 +146,18 @@ def test_readings_meet_their_game_state_in_bounded_tasks(spark, monkeypatch):
     assert sum(sizes) == found.count() == 4000 and max(sizes) < 2 * ROWS_PER_TASK
     flooded = found.where("game_id = 1")
     assert rows_of(flooded, "value", "version_updated_at") == [(4.0, 1), (9.0, None)]
+
+
+def test_series_are_smoothed_in_bounded_tasks(spark, monkeypatch):
+    drop, sizes = scores.drop_sorted_repeats, []
+
+    def measure_and_drop(rows, *args):
+        sizes.extend(rows.rdd.glom().map(len).collect())
+        return drop(rows, *args)
+
+    monkeypatch.setattr(scores, "drop_sorted_repeats", measure_and_drop)
+    flood = [reading(1, 1000.0 * (second % 2), calculated_at=second) for second in range(3000)]
+    means = trailing_means(table(spark, "popularity_history", two_days_of(range(2000)) + flood), 3)
+    assert sum(sizes) == means.count() == 4000 and max(sizes) < 2 * ROWS_PER_TASK
+    flooded = means.where("game_id = 1")
+    assert rows_of(flooded, "score", "trailing_mean") == [(4.0, 502.0), (1000.0, 1000.0)]

@@ -6,7 +6,7 @@ Every size bound is set to nothing, so that keys count as hot and no lookup coun
 import pytest
 
 from playshelf.jobs import JOBS
-from playshelf.operators import hierarchy, hot_keys, lookups, small_inputs, spread
+from playshelf.operators import floods, hierarchy, hot_keys, lookups, small_inputs, spread
 from playshelf.plans.serving import paging
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
@@ -17,6 +17,7 @@ JOBS_WITH_A_SIZE_CHECK = [
     "family_rollup",
     "game_family_roots",
     "popularity_movers",
+    "popularity_trailing_average",
     "duplicate_entry_groups",
     "dashboard_incremental_refresh",
     "land_games",
@@ -48,6 +49,7 @@ def outcomes(request, spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(hot_keys, "MIN_HOT_ROWS", 0)
+        patch.setattr(floods, "_ONE_IN", 2)
         patch.setattr(lookups, "MAX_INLINED_ROWS", 0)
         patch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
         patch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)

@@ -116,3 +116,11 @@ def test_readings_meet_their_game_state_in_one_shuffle_and_one_sort(plans):
     assert sum("game_id#" in keys for keys in shuffles(plan)) == 1
     assert plan.count("Sort [game_id#") == 1
     assert not re.search("HashAggregate|Broadcast", plan)
+
+
+def test_a_trailing_average_takes_one_shuffle_and_one_sort(plans):
+    plan = plans("popularity_trailing_average").split("== Physical")[-1]
+    assert len(shuffles(plan)) == plan.count("Sort [") == 1
+    assert "HashAggregate" not in plan
+    (broadcast,) = re.findall(r"BroadcastExchange.*?FileScan", plan, re.DOTALL)
+    assert "TakeOrderedAndProject(limit=10000," in broadcast

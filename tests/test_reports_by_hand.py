@@ -3,6 +3,8 @@
 from datetime import date
 from math import e
 
+import pytest
+
 from playshelf.metrics import (
     NEGATIVE_REVIEWS,
     PEAK_PLAYERS,
@@ -222,3 +224,24 @@ def test_popularity_trailing_average(run):
             (date(1970, 1, 4), 1.0, 2, 5.0, None),
         ],
     )
+
+
+@pytest.mark.parametrize("days, last", [(1, (1, 9.0)), (3, (2, 6.5)), (4, (3, 4.0))])
+def test_a_trailing_average_over_repeated_and_incomplete_rows(run, days, last):
+    required = ["game_id", "external_popularity_source", "popularity_type", "value"]
+    # The last two times are too far off to have a date.
+    values = [(0, -2.0), (1, -1.0), (DAY, 4.0), (3 * DAY, 9.0), (2**62, 7.0), (-(2**62), 8.0)]
+    history = [reading(1, value, calculated_at=time) for time, value in values]
+    history += [reading(1, 5.0, PLAYED, calculated_at=DAY)]
+    history += [reading(1, 99.0) | {name: None} for name in [*required, "calculated_at"]]
+    found = run("popularity_trailing_average", {"days": days}, popularity_history=2 * history)
+    assert_same_rows(
+        [row[3:] for row in found],
+        [
+            (None, 8.0, 1, 8.0, 8.0),
+            (date(1970, 1, 1), -1.0, 1, -1.0, None),
+            (date(1970, 1, 2), 4.0, *((1, 4.0) if days == 1 else (2, 1.5)), -1.0),
+            (date(1970, 1, 4), 9.0, *last, None),
+            (date(1970, 1, 2), 5.0, 1, 5.0, None),
+        ],
+    )
